@@ -1,0 +1,87 @@
+"""A shortcut for the lines that are laid out like their schema.
+
+Nearly every line of a real file has the *usual layout*: only declared attributes, in their
+declared order, none of them empty, in one style of quoting and one spelling per type. A pattern
+made for the schema proves such a line clean and cuts it into cells in a single pass, with no map,
+lambda or further check. All other lines take the general path, so results never depend on this.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from rowhouse.functions.sql import quote
+from rowhouse.schemas import BOOLEAN, DATETIME, INTEGER, REQUIRED, STRING, TableSchema
+
+# Java tests a class of listed characters with one table lookup, but a class of several ranges
+# with a chain of calls that is many times slower. So the control characters are listed.
+CONTROL_CHARACTERS = "".join(f"\\x{code:02X}" for code in range(0x20))
+
+# Spellings that are certain to be valid. The rest, such as 29 February, is left to a full check.
+_DAY = (
+    r"[12]\d\d\d-(?:(?:0[1-9]|1[012])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13456789]|1[012])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+_SAFE_SPELLINGS = {
+    INTEGER: r"-?\d{1,18}",
+    BOOLEAN: r"[Tt]rue|[Ff]alse",
+    DATETIME: _DAY + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{1,6}",
+}
+_NO_LINE = r"\A(?!)"
+
+
+@dataclass(frozen=True)
+class UsualLayout:
+    """The parts of a format's usual line, as patterns, and how its texts are decoded.
+
+    ``attribute`` is a template with the places ``{name}`` and ``{value}``.
+    """
+
+    start: str
+    attribute: str
+    text: str
+    end: str
+    decode: Callable[[str], str]
+
+    def matches(self, line: str, schema: TableSchema) -> str:
+        """Whether the line has the usual layout, which makes it a clean record."""
+        return f"({line} RLIKE {self._pattern(schema)} AND {is_unicode_text(line)})"
+
+    def cells(self, line: str, schema: TableSchema) -> str:
+        """The line as an array for ``was_cut`` and ``texts``."""
+        values = quote("".join(f"\x01${group}" for group in range(1, len(schema.fields) + 1)))
+        cut = f"regexp_replace({line}, {self._pattern(schema)}, {values})"
+        is_safe = rf"{is_unicode_text(line)} AND NOT startswith({line}, '\u0001')"
+        return rf"if({is_safe}, split({cut}, '\u0001'), NULL)"
+
+    @staticmethod
+    def was_cut(cells: str) -> str:
+        """Whether the cells come from a line in the usual layout."""
+        return f"{cells}[0] = ''"
+
+    def texts(self, cells: str, schema: TableSchema) -> dict[str, str]:
+        """For each field of such a line, its decoded text, or null if it is absent."""
+        texts = {}
+        for position, field in enumerate(schema.fields, start=1):
+            cell = f"{cells}[{position}]"
+            decoded = self.decode(cell) if field.type == STRING else cell
+            texts[field.name] = f"if({cell} = '', NULL, {decoded})"
+        return texts
+
+    def _pattern(self, schema: TableSchema) -> str:
+        if not all(re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII) for name in schema.names):
+            return quote(_NO_LINE)
+        pattern = rf"\A{self.start}"
+        for field in schema.fields:
+            spelling = self.text if field.type == STRING else _SAFE_SPELLINGS[field.type]
+            attribute = self.attribute.format(name=field.name, value=f'(?!")((?>{spelling}))')
+            pattern += attribute if field.mode == REQUIRED else f"(?:{attribute})?+"
+        return quote(rf"{pattern}{self.end}\z")
+
+
+def is_unicode_text(line: str) -> str:
+    """Whether the line is valid UTF-8 and free of the two code points that XML rules out."""
+    return rf"""(is_valid_utf8({line})
+        AND NOT contains({line}, '\uFFFE') AND NOT contains({line}, '\uFFFF'))"""
