@@ -46,3 +46,10 @@ def row_json(schema: TableSchema) -> str:
         for f in schema.fields
     }
     return record_json(struct_of(texts))
+
+
+def short_form(value: str, field_type: str) -> str:
+    """At most 32 bytes that are equal only for equal values: the text, or else its SHA-256."""
+    if field_type != STRING:
+        return f"binary(string({value}))"
+    return f"if(octet_length({value}) < 32, binary({value}), unhex(sha2({value}, 256)))"

@@ -54,6 +54,11 @@ def with_column_once(rows: DataFrame, name: str, value: str) -> DataFrame:
     return computed.selectExpr("* EXCEPT (_value)", f"explode_outer(array(_value)) AS {name}")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which the planner judges the rows. It comes from file sizes; no job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Repartition a scan only if it has too few splits to keep the cluster busy."""
     wanted = partitions or rows.sparkSession.sparkContext.defaultParallelism

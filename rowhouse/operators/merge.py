@@ -6,6 +6,7 @@ repeated very often never lands whole in one task. The joins reuse that partitio
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,11 @@ from rowhouse.functions.sql import identifier
 from rowhouse.operators.frames import summarize
 
 
-def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """For each key, the row with the greatest value of the column ``order``, which is dropped."""
     columns = [column for column in rows.columns if column != order]
-    latest = summarize(rows, [key], f"max_by({_other_columns(columns, key)}, {order}) AS latest")
-    return latest.selectExpr(*_unpacked("latest", columns, key))
+    latest = summarize(rows, keys, f"max_by({_other_columns(columns, *keys)}, {order}) AS latest")
+    return latest.selectExpr(*_unpacked("latest", columns, *keys))
 
 
 def upsert(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -71,13 +72,13 @@ def next_versions(versions: DataFrame, snapshot: DataFrame, key: str, day: date)
     return revised.unionByName(versions.where("NOT is_current"))
 
 
-def _other_columns(columns: list[str], key: str) -> str:
-    return f"struct({', '.join(identifier(column) for column in columns if column != key)})"
+def _other_columns(columns: list[str], *keys: str) -> str:
+    return f"struct({', '.join(identifier(column) for column in columns if column not in keys)})"
 
 
 def _packed(rows: DataFrame, key: str, name: str) -> DataFrame:
     return summarize(rows, [key], f"first({_other_columns(rows.columns, key)}) AS {name}")
 
 
-def _unpacked(name: str, columns: list[str], key: str) -> list[str]:
-    return [key if column == key else f"{name}.{identifier(column)}" for column in columns]
+def _unpacked(name: str, columns: list[str], *keys: str) -> list[str]:
+    return [column if column in keys else f"{name}.{identifier(column)}" for column in columns]

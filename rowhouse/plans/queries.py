@@ -6,8 +6,7 @@ read back from there. Jobs that take files get them unpacked from the folder's l
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -15,18 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.functions.sql import quote, total
 from rowhouse.lookups import LOOKUP_TABLES, lookup_schema
-from rowhouse.operators.formats import JSONL, XML
+from rowhouse.operators.formats import JSONL
 from rowhouse.operators.frames import summarize, summarize_each, union_labelled
 from rowhouse.operators.merge import upsert
 from rowhouse.operators.records import clean_rows
 from rowhouse.plans import export, ingest, refresh, release, replay, subset
 from rowhouse.plans.load import OnError, load_table, with_month
 from rowhouse.plans.outcomes import describe_dataset, results_frame
+from rowhouse.plans.unpacking import unpacked, unpacked_dump
 from rowhouse.schemas import (
     BADGES,
     COMMENTS,
     DUMP_SCHEMAS,
-    DUMP_TABLES,
     POST_HISTORY,
     POST_LINKS,
     POSTS,
@@ -37,34 +36,17 @@ from rowhouse.schemas import (
 )
 from rowhouse.sinks.dataset import MONTH, Dataset
 from rowhouse.sinks.tables import Table, TableNotEmptyError
-from rowhouse.sinks.text_files import (
-    unpack_lines,
-    write_json_arrays,
-    write_jsonl_shards,
-    write_single_file,
-)
+from rowhouse.sinks.text_files import write_json_arrays, write_jsonl_shards, write_single_file
 from rowhouse.sources import data_folder
 from rowhouse.sources.data_folder import dump_lines, export_lines, site_table
 from rowhouse.sources.exports import read_objects, text_columns
 from rowhouse.storage.location import Location
-from rowhouse.storage.workspace import new_folder, shared_folder, staging
+from rowhouse.storage.workspace import new_folder
 
 LOADED_ON = date(2020, 6, 1)
 DUMPED_ON = date(2021, 4, 6)
 
 
-@contextmanager
-def unpacked(lines: DataFrame, **options) -> Iterator[Location]:
-    """A folder with the files of a line table, for the length of the block."""
-    with staging(shared_folder(lines.sparkSession)) as folder:
-        yield unpack_lines(lines, folder, **options)
-
-
-def unpacked_dump(spark: SparkSession, data_dir: str, tables: Sequence[str] = DUMP_TABLES):
-    """A folder with one ``<Table>.xml`` per table, for the length of the block."""
-    return unpacked(dump_lines(spark, data_dir, tables), also_if_empty=map(XML.file_name, tables))
-
-
 def ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dump and the lookups, tolerating no error. Per table: its fate and its rows."""
     dataset = Dataset.fresh(spark)

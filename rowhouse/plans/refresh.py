@@ -26,7 +26,7 @@ _MONTH_REPORT = "month: string, action: string, rows_before: bigint, rows_after:
 def current_rows(clean: DataFrame) -> DataFrame:
     """Clean rows with their ``line_id`` as one snake-case row per id: the last in the file."""
     renamed = clean.toDF(*map(snake_case, clean.columns))
-    return latest_per_key(renamed, key="id", order="line_id")
+    return latest_per_key(renamed, ["id"], order="line_id")
 
 
 @contextmanager

@@ -55,16 +55,18 @@ class Table:
             self._publish(rows, self.location)
         return self
 
-    def append_once(self, rows: DataFrame, batch: str) -> None:
-        """Append ``rows`` unless a batch of this name was appended before.
+    def append_once(self, rows: DataFrame, batch: str) -> bool:
+        """Append ``rows`` unless a batch of this name was appended before; tell if it is new.
 
         The batch counts as appended once its files are complete in ``_batches/<batch>``. They are
         then moved among the table's files, which a later call completes if this one is stopped.
         """
         waiting = self.location / _BATCHES / batch
-        if not waiting.exists():
+        is_new = not waiting.exists()
+        if is_new:
             self._publish(rows, waiting)
         _move_files(waiting, self.location, batch)
+        return is_new
 
     def finish_appends(self) -> None:
         """Complete the appends that were stopped while their files were being moved."""
