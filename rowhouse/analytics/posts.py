@@ -11,6 +11,12 @@ from rowhouse.lookups import ANSWER, DOWN_VOTE, QUESTION, UP_VOTE
 from rowhouse.operators.frames import summarize, union_all, union_labelled
 from rowhouse.operators.skew import lookup_join
 
+# A frequent-items sketch that tracks k items is off by less than this many k-ths of all events.
+_SKETCH_ERROR_FACTOR = 3
+
+# The tasks' sketches are merged in this many groups first, so no task has to merge them all.
+_MERGE_GROUPS = 256
+
 
 def question_threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Per question: its answers, comments and participants, the wait and the best answer.
@@ -91,6 +97,31 @@ def linked_hosts(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return per_host.where("host != ''")
 
 
+def hot_posts(*events: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The posts that draw at least ``one_in`` of all rows in ``events``, in a single scan.
+
+    Each task fills a frequent-items sketch of fixed size, so no post id is shuffled. The sketch's
+    error is at most a quarter of the threshold, and the cut lies that far below it: no hot post is
+    missed, and no reported post has less than half of the threshold.
+    """
+    tracked = 4 * _SKETCH_ERROR_FACTOR * one_in
+    post_ids = union_all(rows.select("post_id") for rows in events)
+    sketches = summarize(
+        post_ids.selectExpr("post_id", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"),
+        ["merge_group"],
+        f"approx_top_k_accumulate(post_id, {tracked}) AS sketch",
+        "count(*) AS n",
+    )
+    merged = sketches.selectExpr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in}) AS top",
+        "sum(n) AS total_events",
+    )
+    return (
+        merged.selectExpr("inline(top) AS (post_id, approx_events)", "total_events")
+        .where(f"approx_events >= 0.75D * total_events / {one_in}")
+    )
+
+
 def _participation(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Per thread: its comments, and the different users who posted or commented in it."""
     members = posts.where(f"post_type_id IN ({QUESTION}, {ANSWER})").selectExpr(

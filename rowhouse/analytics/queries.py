@@ -65,6 +65,11 @@ def linked_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.linked_hosts(*site_tables(spark, data_dir, POSTS, COMMENTS))
 
 
+def approx_hot_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that draw a thousandth or more of all votes, comments and history rows."""
+    return posts.hot_posts(*site_tables(spark, data_dir, VOTES, COMMENTS, POST_HISTORY))
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's posts, comments, edits and badges."""
     tables = site_tables(spark, data_dir, USERS, POSTS, COMMENTS, POST_HISTORY, BADGES)
