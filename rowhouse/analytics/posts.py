@@ -112,14 +112,15 @@ def hot_posts(*events: DataFrame, one_in: int = 1000) -> DataFrame:
         f"approx_top_k_accumulate(post_id, {tracked}) AS sketch",
         "count(*) AS n",
     )
-    merged = sketches.selectExpr(
+    # With a constant key there is no row where there is no event. Combining no sketch would fail.
+    merged = summarize(
+        sketches,
+        ["true AS everything"],
         f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in}) AS top",
         "sum(n) AS total_events",
     )
-    return (
-        merged.selectExpr("inline(top) AS (post_id, approx_events)", "total_events")
-        .where(f"approx_events >= 0.75D * total_events / {one_in}")
-    )
+    leaders = merged.selectExpr("inline(top) AS (post_id, approx_events)", "total_events")
+    return leaders.where(f"approx_events >= 0.75D * total_events / {one_in}")
 
 
 def _participation(posts: DataFrame, comments: DataFrame) -> DataFrame:

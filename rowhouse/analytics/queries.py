@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rowhouse.analytics import labelled, lineage, links, posts, revisions, tags, users
 from rowhouse.schemas import BADGES, COMMENTS, POST_HISTORY, POST_LINKS, POSTS, TAGS, USERS, VOTES
 from rowhouse.sinks.dataset import Dataset
-from rowhouse.sources.data_folder import dump_lines, site_table, site_tables
+from rowhouse.sources.data_folder import lines_to_parse, site_table, site_tables
 
 DEFAULT_MOMENT = datetime(2019, 1, 1)
 
 
 def post_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts of each type the raw dump holds, and how they score."""
-    return labelled.post_types_in_dump(dump_lines(spark, data_dir, [POSTS.name]))
+    return labelled.post_types_in_dump(lines_to_parse(spark, data_dir, POSTS))
 
 
 def monthly_vote_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ row per task, table and attribute name.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rowhouse.functions.errors import declared_types
-from rowhouse.functions.sql import constant
-from rowhouse.functions.values import is_valid_value, typed_value
+from rowhouse.functions.sql import constant, quote
+from rowhouse.functions.values import by_declared_type, is_valid
 from rowhouse.operators.frames import literal_frame, summarize, union_all
 from rowhouse.operators.records import attribute_rows, parse_lines
 from rowhouse.schemas import (
@@ -31,8 +31,8 @@ from rowhouse.storage.location import Location
 # A sketch of 2^14 registers takes 16 KB and has a standard error below 1%.
 SKETCH_BITS = 14
 
-# No table is this wide. More names than this mean that the names themselves are data.
-MAX_COLUMNS = 10_000
+# No dump is this wide. More names than this mean that the names themselves are data.
+MAX_COLUMNS = 100_000
 
 # The order in which types are tried: "1" is an integer before it is a boolean.
 _CANDIDATE_TYPES = (INTEGER, BOOLEAN, DATETIME)
@@ -64,14 +64,14 @@ def missing_required(lines: DataFrame, schemas: Sequence[TableSchema] = DUMP_SCH
 
 def schema_drift(lines: DataFrame, schemas: Sequence[TableSchema] = DUMP_SCHEMAS) -> DataFrame:
     """Per attribute that is declared or occurs: how often it is present, empty and invalid."""
-    declared_type = f"{declared_types('table_name', schemas)}[attribute]"
+    by_type = partial(by_declared_type, "table_name", "attribute", schemas)
     observed = _positioned_attributes(lines, "line_id").selectExpr(
         "table_name",
         "attribute",
         "position",
         "line_id",
         "value = '' AS is_empty",
-        f"NOT {is_valid_value('value', declared_type)} AS is_misfit",
+        f"NOT {by_type(partial(is_valid, 'value'))} AS is_invalid",
     )
     declared = literal_frame(
         lines.sparkSession,
@@ -84,18 +84,18 @@ def schema_drift(lines: DataFrame, schemas: Sequence[TableSchema] = DUMP_SCHEMAS
         _COUNT_RECORDS,
         "count(is_empty) AS n_present",
         "count_if(is_empty) AS n_empty",
-        "count_if(is_misfit) AS n_misfits",
+        "count_if(is_invalid) AS n_invalid",
         "min(line_id) AS first_line_id",
     )
     report = counts.selectExpr(
         "table_name",
         "attribute",
-        f"""CASE WHEN {declared_type} IS NULL THEN 'undeclared'
+        f"""CASE WHEN {by_type(quote)} IS NULL THEN 'undeclared'
             WHEN n_present = 0 THEN 'unused' ELSE 'declared' END AS status""",
         "n_present",
         f"{_RECORDS_OF_TABLE} - n_present AS n_absent",
         "n_empty",
-        f"if({declared_type} IS NULL, 0, n_misfits) AS n_invalid",
+        "n_invalid",
         "first_line_id",
     )
     return report.where("attribute IS NOT NULL")
@@ -107,7 +107,7 @@ def infer_fields(lines: DataFrame, min_share: float = 0.95) -> DataFrame:
     The type is the first that fits at least ``min_share`` of the values. ``mean_position`` tells
     where in their records the attribute tends to stand.
     """
-    fits = (f"count({typed_value('value', name)}) AS n_{name}" for name in _CANDIDATE_TYPES)
+    fits = (f"count_if({is_valid('value', name)}) AS n_{name}" for name in _CANDIDATE_TYPES)
     counts = summarize(
         _positioned_attributes(lines),
         ["table_name", "attribute"],
@@ -133,15 +133,15 @@ def infer_fields(lines: DataFrame, min_share: float = 0.95) -> DataFrame:
     return report.where("attribute IS NOT NULL")
 
 
-def write_schema_files(fields: DataFrame, tables: Sequence[str], folder: Location) -> None:
+def write_schema_files(fields: DataFrame, folder: Location) -> None:
     """Write the result of ``infer_fields`` as one ``<Table>.json`` each, as a load accepts them."""
-    most = MAX_COLUMNS * len(tables)
-    rows = fields.orderBy("mean_position", "attribute").limit(most + 1).collect()
-    if len(rows) > most:
-        raise ValueError(f"the dump has over {most} attribute names, too many to be columns")
-    for table in tables:
-        own = (Field(r.attribute, r.field_type, r.field_mode) for r in rows if r.table_name == table)
-        (folder / f"{table}.json").write_bytes(TableSchema(table, tuple(own)).to_json().encode())
+    rows = fields.orderBy("mean_position", "attribute").limit(MAX_COLUMNS + 1).collect()
+    if len(rows) > MAX_COLUMNS:
+        raise ValueError(f"the dump has over {MAX_COLUMNS} attribute names, too many to be columns")
+    for table in {row.table_name for row in rows}:
+        own = (row for row in rows if row.table_name == table)
+        drafted = tuple(Field(row.attribute, row.field_type, row.field_mode) for row in own)
+        (folder / f"{table}.json").write_bytes(TableSchema(table, drafted).to_json().encode())
 
 
 def attribute_cardinality(lines: DataFrame) -> DataFrame:

@@ -6,17 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from rowhouse.functions.fingerprints import text_digest
 from rowhouse.functions.sql import constant, identifier, quote, total
 from rowhouse.functions.times import epoch_micros
-from rowhouse.functions.values import short_form
 from rowhouse.lookups import ANSWER, DOWN_VOTE, QUESTION, UP_VOTE
-from rowhouse.operators.frames import (
-    literal_frame,
-    summarize,
-    union_all,
-    union_labelled,
-)
-from rowhouse.schemas import STRING
+from rowhouse.operators.frames import literal_frame, summarize, union_all, union_labelled
 
 POSTS, USERS = "site_posts", "site_users"
 
@@ -40,6 +34,9 @@ FOREIGN_KEYS = {
 _WORD_BITS = 6
 _LEVEL_BITS = (12, 14, 16, 16)
 
+# Words are numbered from the least possible id, so that the top level also spans the sign.
+_NEGATIVE_WORDS = 2 ** (63 - _WORD_BITS)
+
 
 def dangling_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key column: the rows that use it, and those where it points at nothing.
@@ -145,7 +142,7 @@ def id_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     words = summarize(
         union_labelled({table: rows.select("id") for table, rows in tables.items()}),
-        ["table_name", f"shiftright(id, {_WORD_BITS}) AS block"],
+        ["table_name", f"shiftright(id, {_WORD_BITS}) + {_NEGATIVE_WORDS} AS block"],
         "bit_or(shiftleft(1L, int(id & 63))) AS bits",
         "min(id) AS low",
         "max(id) AS high",
@@ -179,6 +176,6 @@ def id_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _profiled(column: str, data_type: str) -> str:
     """A value's ``measure``, and for a string the ``text`` that tells it from others as long."""
     if data_type == "string":
-        return f"(bigint(length({column})) AS measure, {short_form(column, STRING)} AS text)"
+        return f"(bigint(length({column})) AS measure, {text_digest(column)} AS text)"
     measure = epoch_micros(column) if data_type == "timestamp_ntz" else f"bigint({column})"
     return f"({measure} AS measure, binary(NULL) AS text)"

@@ -1,6 +1,6 @@
 """Compare rows that share an id: within a dump, and between a dump and the loaded dataset.
 
-Long texts are shuffled as SHA-256 digests, so the shuffle is a small fraction of the dump.
+Rows are shuffled as hashes, so the shuffle is a small fraction of the dump.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from rowhouse.functions.fingerprints import row_hashes, value_hash
 from rowhouse.functions.sql import constant, identifier
-from rowhouse.functions.values import record_json, short_form
 from rowhouse.operators.frames import summarize, union_all, union_labelled
 from rowhouse.schemas import TableSchema
 
@@ -20,16 +20,15 @@ def duplicate_ids(dumped: Mapping[TableSchema, DataFrame]) -> DataFrame:
 
     ``dumped`` holds each table's clean rows with their ``line_id``.
     """
-
-    def digests(schema: TableSchema, rows: DataFrame) -> DataFrame:
-        row = record_json(f"struct({', '.join(map(identifier, schema.names))})")
-        return rows.selectExpr("Id AS id", "line_id", f"unhex(sha2({row}, 256)) AS digest")
-
+    hashed = {
+        schema.name: rows.selectExpr("Id id", "line_id", *row_hashes(map(identifier, schema.columns)))
+        for schema, rows in dumped.items()
+    }
     report = summarize(
-        union_labelled({schema.name: digests(schema, rows) for schema, rows in dumped.items()}),
+        union_labelled(hashed),
         ["table_name", "id"],
         "count(*) AS n_records",
-        "count(DISTINCT digest) AS n_variants",
+        "count(DISTINCT hash1, hash2) AS n_variants",
         "min(line_id) AS first_line_id",
         "max(line_id) AS last_line_id",
     )
@@ -47,16 +46,17 @@ def changed_rows(
     """
 
     def cells(schema: TableSchema) -> str:
-        return f"array({', '.join(short_form(identifier(f.name), f.type) for f in schema.fields)})"
+        return f"array({', '.join(value_hash(identifier(name)) for name in schema.columns)})"
 
     def both_sides(schema: TableSchema) -> DataFrame:
-        old = loaded[schema].toDF(*schema.names).selectExpr("Id AS id", f"{cells(schema)} AS old")
+        old = loaded[schema].toDF(*schema.columns).selectExpr("Id AS id", f"{cells(schema)} AS old")
         new = dumped[schema].selectExpr("Id AS id", "line_id", f"{cells(schema)} AS new")
         return union_all([old, new])
 
+    # Aggregating arrays takes a sort, which is fastest if the first key tells the rows apart.
     paired = summarize(
         union_labelled({schema.name: both_sides(schema) for schema in loaded}),
-        ["table_name", "id"],
+        ["id", "table_name"],
         "any_value(old, true) AS old",
         "max_by(new, line_id) AS new",
     )

@@ -13,7 +13,6 @@ from rowhouse.plans.unpacking import unpacked_dump
 from rowhouse.schemas import (
     COMMENTS,
     DUMP_SCHEMAS,
-    DUMP_TABLES,
     POST_HISTORY,
     POSTS,
     USERS,
@@ -23,6 +22,7 @@ from rowhouse.schemas import (
 from rowhouse.sources.data_folder import (
     dump_lines,
     export_lines,
+    lines_to_parse,
     site_table,
     site_table_name,
     site_tables,
@@ -54,20 +54,19 @@ def filter_row_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_row_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute of every post record, as decoded text."""
-    parsed = records.parse_lines(dump_lines(spark, data_dir, [POSTS.name]))
+    parsed = records.parse_lines(lines_to_parse(spark, data_dir, POSTS))
     return records.attribute_rows(parsed, "line_id")
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user record typed leniently, with the number of values that this loses."""
-    parsed = records.parse_lines(dump_lines(spark, data_dir, [USERS.name]))
-    conformed = records.conform_leniently(parsed.where("attrs IS NOT NULL"), USERS)
-    return conformed.select("line_id", "typed.*", "n_invalid", "n_unknown")
+    checked = records.check_lines(lines_to_parse(spark, data_dir, USERS), USERS)
+    return checked.where("is_record").select("line_id", "typed.*", "n_invalid", "n_unknown")
 
 
 def enforce_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's missing required values, and the tables that they make a load refuse."""
-    return attributes.missing_required(dump_lines(spark, data_dir))
+    return attributes.missing_required(lines_to_parse(spark, data_dir))
 
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +84,19 @@ def jsonl_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's attributes beside the declared ones."""
-    return attributes.schema_drift(dump_lines(spark, data_dir))
+    return attributes.schema_drift(lines_to_parse(spark, data_dir))
 
 
 def infer_dump_schema(spark: SparkSession, data_dir: str, min_share: float = 0.95) -> DataFrame:
     """Draft a schema file per table from the dump's own values, and return the drafted fields."""
-    fields = materialize(attributes.infer_fields(dump_lines(spark, data_dir), min_share))
-    attributes.write_schema_files(fields, DUMP_TABLES, new_folder(spark, "schemas"))
+    fields = materialize(attributes.infer_fields(lines_to_parse(spark, data_dir), min_share))
+    attributes.write_schema_files(fields, new_folder(spark, "schemas"))
     return fields.drop("mean_position")
 
 
 def approx_attribute_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different values each attribute of the dump has."""
-    return attributes.attribute_cardinality(dump_lines(spark, data_dir))
+    return attributes.attribute_cardinality(lines_to_parse(spark, data_dir))
 
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:

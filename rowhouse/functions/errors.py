@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from rowhouse.functions.sql import constant, let, quote
-from rowhouse.functions.values import is_valid_value
+from rowhouse.functions.sql import constant, quote
+from rowhouse.functions.values import by_declared_type, is_valid
 from rowhouse.schemas import TableSchema
 
 MALFORMED_RECORD = "malformed_record"
@@ -16,12 +17,6 @@ UNKNOWN_FIELD = "unknown_field"
 ERRORS_TYPE = "array<struct<reason: string, message: string, location: string>>"
 
 
-def declared_types(table_name: str, schemas: Sequence[TableSchema]) -> str:
-    """The map from attribute name to type name for the row's table."""
-    types = {schema.name: {f.name: f.type for f in schema.fields} for schema in schemas}
-    return f"{constant(types, 'map<string,map<string,string>>')}[{table_name}]"
-
-
 def malformed_errors() -> str:
     """The errors of a line that does not parse. There is just one, and it has no location."""
     message = quote("the line is not exactly one well-formed record")
@@ -33,16 +28,19 @@ def record_errors(attrs: str, table_name: str, schemas: Sequence[TableSchema]) -
 
     The rules are looked up by table name, so one scan can check the lines of many tables.
     """
+    by_type = partial(by_declared_type, table_name, "name", schemas)
     required = constant({s.name: s.required for s in schemas}, "map<string,array<string>>")
-    absent = _error(MISSING_REQUIRED, "name", "concat(name, ' is required but absent')")
-    unknown = _error(UNKNOWN_FIELD, "name", "concat(name, ' is not declared')")
-    invalid = _error(INVALID_VALUE, "name", "concat(name, ' is not a valid ', types[name])")
-    misfits = f"map_filter({attrs}, (name, text) -> NOT {is_valid_value('text', 'types[name]')})"
-    errors = f"""concat(
-        transform(filter({required}[{table_name}], name -> {attrs}[name] IS NULL), name -> {absent}),
-        transform(map_keys({misfits}), name -> if(types[name] IS NULL, {unknown}, {invalid})))"""
-    checked = let("types", declared_types(table_name, schemas), errors)
-    return f"if({attrs} IS NULL, {malformed_errors()}, {checked})"
+    missing = f"filter({required}[{table_name}], name -> {attrs}[name] IS NULL)"
+    fits = by_type(partial(is_valid, "text"))
+    misfits = f"map_keys(map_filter({attrs}, (name, text) -> {fits} IS NOT TRUE))"
+
+    def error(reason: str, complaint: str) -> str:
+        return _error(reason, "name", f"concat(name, ' is {complaint}')")
+
+    invalid = by_type(lambda field_type: error(INVALID_VALUE, f"not a valid {field_type}"))
+    return f"""if({attrs} IS NULL, {malformed_errors()}, concat(
+        transform({missing}, name -> {error(MISSING_REQUIRED, "required but absent")}),
+        transform({misfits}, name -> coalesce({invalid}, {error(UNKNOWN_FIELD, "not declared")}))))"""
 
 
 def _error(reason: str, location: str, message: str) -> str:

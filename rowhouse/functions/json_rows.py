@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from rowhouse.functions.layout import CONTROL_CHARACTERS, UsualLayout
-from rowhouse.functions.sql import has_no_repeats, let, quote
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rowhouse.functions.sql import constant, is_one_of, let, quote, struct_of
 
 _STRICT_JSON = f"""map(
     'allowSingleQuotes', 'false',
@@ -11,14 +15,11 @@ _STRICT_JSON = f"""map(
     'maxStringLen', '{2**31 - 1}')"""
 
 _BLANK = quote(r"\A[ \t]*+\z")
-_PLAIN_TEXT = rf'[^"\\{CONTROL_CHARACTERS}]*'
 
-# An escape, other than half of a surrogate pair, which no string column could hold.
-_ESCAPE = (
-    r'\\(?:["\\/bfnrt]|u(?![dD][89abcdefABCDEF])\p{XDigit}{4}'
-    r"|u[dD][89abAB]\p{XDigit}{2}\\u[dD][cdefCDEF]\p{XDigit}{2})"
-)
-_ALL_ESCAPES_LEGAL = quote(rf"\A(?:[^\\]+|{_ESCAPE})*+\z")
+# No string column can hold half of a surrogate pair, so each half must come with the other.
+_WHOLE_PAIRS = quote(r"(?i)\A(?:[^\\]+|\\(?!ud[89a-f]).|\\ud[89ab]\p{XDigit}{2}\\ud[c-f])*+\z")
+
+_MEMBERS = "objects[0]"
 
 
 def is_blank(line: str) -> str:
@@ -30,25 +31,21 @@ def is_row_line(line: str) -> str:
     return f"(startswith({line}, '{{') OR NOT {is_blank(line)})"
 
 
-def attributes(line: str) -> str:
+def attributes(line: str) -> Column:
     """The object's members as a map of strings, or null if the line is malformed.
 
     The line must be exactly one JSON object without a repeated key. A null member is left out,
     and any other value that is not a string becomes its compact JSON text.
-
-    ``from_json`` stops after the first value and overlooks what follows. So the line is parsed as
-    the first item of an array, and is accepted only if the next and last item is its own hash.
     """
-    seal = f"string(xxhash64({line}))"
-    sealed = f"""concat('[', {line}, ',{{"seal":"', {seal}, '"}}]')"""
-    objects = f"from_json({sealed}, 'array<map<string,string>>', {_STRICT_JSON})"
-    members = f"""
-        CASE WHEN size(objects) = 2 AND get(objects, 1)['seal'] = {seal}
-            AND {has_no_repeats("map_keys(get(objects, 0))")}
-        THEN map_filter(get(objects, 0), (key, text) -> text IS NOT NULL) END"""
-    return f"""
-        CASE WHEN is_valid_utf8({line}) AND {line} RLIKE {_ALL_ESCAPES_LEGAL}
-        THEN {let("objects", objects, members)} END"""
+    return _parsed(line, f"map_filter({_MEMBERS}, (key, text) -> text IS NOT NULL)")
+
+
+def cells(line: str, names: Sequence[str]) -> Column:
+    """Like ``attributes``, as a struct of the ``texts`` of ``names`` and the map of ``others``."""
+    texts = f"transform({constant(list(names), 'array<string>')}, name -> {_MEMBERS}[name])"
+    is_other = f"text IS NOT NULL AND NOT {is_one_of('key', names)}"
+    others = f"map_filter({_MEMBERS}, (key, text) -> {is_other})"
+    return _parsed(line, struct_of({"texts": texts, "others": others}))
 
 
 def exported_attributes(line: str) -> str:
@@ -56,16 +53,19 @@ def exported_attributes(line: str) -> str:
     return f"from_json({line}, 'map<string,string>', {_STRICT_JSON})"
 
 
-def decode_escapes(text: str) -> str:
-    """The value of a JSON string, given what stands between its quotes."""
-    parsed = f"""from_json(concat('["', {text}, '"]'), 'array<string>', {_STRICT_JSON})"""
-    return rf"if(contains({text}, '\\'), {parsed}[0], {text})"
-
+def _parsed(line: str, result: str) -> Column:
+    """``result``, an expression of the line's members, or null if the line is malformed.
 
-USUAL_LAYOUT = UsualLayout(
-    start=r"\{",
-    attribute=r'(?:(?<="), ?|(?<!"))"{name}": ?"{value}"',
-    text=rf"{_PLAIN_TEXT}(?:{_ESCAPE}{_PLAIN_TEXT})*+",
-    end=r"\}",
-    decode=decode_escapes,
-)
+    ``from_json`` stops after the first value and overlooks what follows. So the line is parsed as
+    the first item of an array, and is accepted only if the next and last item is its own hash.
+    """
+    seal = f"string(xxhash64({line}))"
+    sealed = f"""concat('[', {line}, ',{{"seal":"', {seal}, '"}}]')"""
+    objects = f"from_json({sealed}, 'array<map<string,string>>', {_STRICT_JSON})"
+    checked = f"""
+        CASE WHEN size(objects) = 2 AND get(objects, 1)['seal'] = {seal} THEN
+            CASE WHEN size(array_distinct(map_keys({_MEMBERS}))) = size({_MEMBERS}) THEN {result} END
+        END"""
+    has_high_escape = rf"(contains({line}, r'\ud') OR contains({line}, r'\uD'))"
+    is_unicode = f"is_valid_utf8({line}) AND (NOT {has_high_escape} OR {line} RLIKE {_WHOLE_PAIRS})"
+    return F.expr(f"CASE WHEN {is_unicode} THEN {let('objects', objects, checked)} END")

@@ -50,10 +50,6 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def has_no_repeats(items: str) -> str:
-    return f"size(array_distinct({items})) = size({items})"
-
-
 def total(values: str) -> str:
     """A sum that is 0, not null, where there is nothing to add."""
     return f"coalesce(sum({values}), 0)"

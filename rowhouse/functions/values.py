@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from rowhouse.functions.sql import identifier, quote, struct_of
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+
+from rowhouse.functions.sql import identifier, is_one_of, quote, struct_of
 from rowhouse.schemas import BOOLEAN, DATETIME, INTEGER, SPARK_TYPES, STRING, TableSchema
 
 # The accepted spellings. Spark's casts alone take more, such as a bare year, and drop time zones.
@@ -19,18 +22,33 @@ def typed_value(text: str, field_type: str) -> str:
     """The text as a value of the type, or null if it is none. Nothing is rounded or repaired."""
     if field_type == STRING:
         return text
-    return f"if({text} RLIKE {_SPELLINGS[field_type]}, {cast_value(text, field_type)}, NULL)"
+    value = f"try_cast({text} AS {SPARK_TYPES[field_type]})"
+    return f"if({text} RLIKE {_SPELLINGS[field_type]}, {value}, NULL)"
 
 
-def cast_value(text: str, field_type: str) -> str:
-    """Like ``typed_value``, for a text that is known to be spelled in an accepted way."""
-    return f"try_cast({text} AS {SPARK_TYPES[field_type]})"
+def is_valid(text: str, field_type: str) -> str:
+    """Whether a text of any kind fits the type. Most texts that do not are ruled out cheaply."""
+    if field_type == STRING:
+        return f"({text} IS NOT NULL)"
+    is_plausible = {
+        INTEGER: f"{text} < 'A'",
+        BOOLEAN: f"octet_length(trim({text})) <= 5",
+        DATETIME: f"octet_length({text}) BETWEEN 10 AND 26",
+    }
+    return f"(({is_plausible[field_type]}) AND {typed_value(text, field_type)} IS NOT NULL)"
 
 
-def is_valid_value(text: str, type_name: str) -> str:
-    """Whether the text fits the type named by an expression that may differ from row to row."""
-    cases = (f"WHEN '{name}' THEN {typed_value(text, name)} IS NOT NULL" for name in SPARK_TYPES)
-    return f"CASE {type_name} {' '.join(cases)} ELSE false END"
+def by_declared_type(
+    table: str, name: str, schemas: Sequence[TableSchema], value: Callable[[str], str]
+) -> str:
+    """The ``value`` for the type that the row's table gives to ``name``; null if it gives none."""
+    names = defaultdict(list)
+    for schema in schemas:
+        for field in schema.fields:
+            names[field.type].append(f"{schema.name}/{field.name}")
+    path = f"concat({table}, '/', {name})"
+    cases = (f"WHEN {is_one_of(path, names[kind])} THEN {value(kind)}" for kind in names)
+    return f"CASE {' '.join(cases)} END"
 
 
 def record_json(record: str) -> str:
@@ -42,14 +60,7 @@ def record_json(record: str) -> str:
 def row_json(schema: TableSchema) -> str:
     """A typed row as a JSON object of strings that loads back to the same row."""
     texts = {
-        f.name: identifier(f.name) if f.type == DATETIME else f"string({identifier(f.name)})"
-        for f in schema.fields
+        field.name: column if field.type == DATETIME else f"string({column})"
+        for field, column in zip(schema.fields, map(identifier, schema.columns))
     }
     return record_json(struct_of(texts))
-
-
-def short_form(value: str, field_type: str) -> str:
-    """At most 32 bytes that are equal only for equal values: the text, or else its SHA-256."""
-    if field_type != STRING:
-        return f"binary(string({value}))"
-    return f"if(octet_length({value}) < 32, binary({value}), unhex(sha2({value}, 256)))"

@@ -1,86 +1,158 @@
 """Read the attributes of a one-line ``<row .../>`` element, without a schema and without loss.
 
-Spark's XML reader cannot do this alone: it does not split a large file, needs the attribute names
-in advance, ignores their case, limits their length and drops whatever follows the element.
+Spark's XML functions cannot do this: they need the attribute names in advance, ignore their case,
+limit their length and drop whatever follows the element. So this one step runs on Arrow batches.
 """
 
 from __future__ import annotations
 
-from rowhouse.functions.layout import CONTROL_CHARACTERS, UsualLayout, is_unicode_text
-from rowhouse.functions.sql import has_no_repeats, let, quote
-
-# The characters that XML 1.0 allows at the start of a name and in the rest of it.
-_NAME_START = (
-    r":A-Z_a-z\xC0-\xD6\xD8-\xF6\xF8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D\u2070-\u218F"
-    r"\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\x{10000}-\x{EFFFF}"
+import sys
+from collections.abc import Sequence
+from xml.parsers import expat
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+
+# Tasks get this module's code with the job, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The escapes that dumps use. Their first four characters tell them apart.
+ENTITIES = {
+    "&lt;": "<",
+    "&gt;": ">",
+    "&amp;": "&",
+    "&quot;": '"',
+    "&apos;": "'",
+    "&#xA;": "\n",
+    "&#xD;": "\r",
+    "&#x9;": "\t",
+}
+
+# A line as dumps write it. Its values hold any character of XML 1.0 but controls, ", & and <.
+_CHARACTER = r"[ !#-%'-;=-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
+_PLAIN_LINE = rf'^ *<row(?: [A-Za-z]\w*="(?:{_CHARACTER}|{"|".join(ENTITIES)})*")* ?/>$'
+
+CELLS_TYPE = (
+    StructType()
+    .add("texts", ArrayType(StringType()))
+    .add("others", MapType(StringType(), StringType()))
 )
-_NAME_REST = _NAME_START + r"\-.0-9\xB7\u0300-\u036F\u203F\u2040"
-
-# Most names are just letters, which are much faster to match than the full ranges.
-_NAME = rf"\p{{Alpha}}+|[{_NAME_START}][{_NAME_REST}]*+"
-_VALUE = rf""" *= *(?:"([^"<{CONTROL_CHARACTERS}]*)"|'([^'<{CONTROL_CHARACTERS}]*)')"""
-
-# One attribute, directly behind the start of the element or behind the attribute before it.
-_NEXT_ATTRIBUTE = quote(rf"\G(?:(?!\A)|\A *<row) +({_NAME}){_VALUE}")
-_ROW_START = quote(r"\A\s*<row")
-_ELEMENT_END = quote(r"\A *(?:/>|></row *>) *\z")
-_BARE_ELEMENT = quote(r"\A *<row *(?:/>|></row *>) *\z")
-
-# No well-formed line holds this character, so it can separate the pieces of one.
-_SEPARATOR = quote("\x01")
-_NAME_AND_VALUE = quote("$1\x01$2$3\x01")
-
-_PLAIN_TEXT = rf'[^"<&{CONTROL_CHARACTERS}]*'
 
 
 def is_row_line(line: str) -> str:
     """Whether the line starts with ``<row`` after white space. It may still be malformed."""
-    return f"(startswith({line}, '  <row') OR {line} RLIKE {_ROW_START})"
+    return rf"(startswith({line}, '  <row') OR {line} RLIKE r'\A\s*<row')"
 
 
-def attributes(line: str) -> str:
+def attributes(line: str) -> Column:
     """The element's decoded attributes as a map, in their order, or null if it is malformed.
 
-    The line must be exactly one well-formed element named ``row``, without content. One pattern
-    both checks the line and cuts it into ``name, value, name, value, ..., rest``.
+    The line must be exactly one well-formed element named ``row``, without content.
     """
-    spaced = rf"if(contains({line}, '\t'), replace({line}, '\t', ' '), {line})"
-    pieces = f"split(regexp_replace({spaced}, {_NEXT_ATTRIBUTE}, {_NAME_AND_VALUE}), {_SEPARATOR})"
-    return f"""
-        CASE WHEN {is_unicode_text(line)} AND NOT contains({line}, {_SEPARATOR})
-        THEN {let("pieces", pieces, _pieces_to_map("pieces"))} END"""
+    return F.arrow_udf(parse_batch, CELLS_TYPE["others"].dataType)(F.expr(line))
 
 
-def decode_entities(text: str) -> str:
-    """Replace each entity and numeric character code, once. Null if any of them is not legal.
+def cells(line: str, names: Sequence[str]) -> Column:
+    """Like ``attributes``, but with the values of ``names`` set apart, in that order.
 
-    The XML parser sees only values that need it, and sees them as element text, which may have
-    any length. The leading dot keeps it from discarding a text that is all white space.
+    The struct has the array ``texts``, with null for an absent name, and the map ``others``, which
+    is null for a malformed line. Spark's maps have no index, so looking the names up one by one
+    would take longer than all of the parsing.
     """
-    escaped = f"if(contains({text}, ']]>'), replace({text}, '>', '&gt;'), {text})"
-    parsed = f"""from_xml(
-        concat('<r><text>.', {escaped}, '</text></r>'),
-        'text string',
-        map('ignoreSurroundingSpaces', 'false'))"""
-    return f"if(contains({text}, '&'), substr({parsed}.text, 2), {text})"
-
-
-def _pieces_to_map(pieces: str) -> str:
-    rest = f"element_at({pieces}, -1)"
-    is_closed = f"if(size({pieces}) = 1, {rest} RLIKE {_BARE_ELEMENT}, {rest} RLIKE {_ELEMENT_END})"
-    names = f"filter(slice({pieces}, 1, size({pieces}) - 1), (piece, i) -> i % 2 = 0)"
-    encoded = f"filter({pieces}, (piece, i) -> i % 2 = 1)"
-    texts = f"transform({encoded}, encoded -> {decode_entities('encoded')})"
-    checked_map = f"""
-        CASE WHEN {has_no_repeats("names")} AND forall(texts, decoded -> decoded IS NOT NULL)
-        THEN map_from_arrays(names, texts) END"""
-    return f"CASE WHEN {is_closed} THEN {let('names', names, let('texts', texts, checked_map))} END"
-
-
-USUAL_LAYOUT = UsualLayout(
-    start=" *<row",
-    attribute=' {name}="{value}"',
-    text=rf"{_PLAIN_TEXT}(?:&(?:lt|gt|quot|amp|apos|#x[AD9]);{_PLAIN_TEXT})*+",
-    end=" />",
-    decode=decode_entities,
-)
+
+    def parse_into_cells(lines: pa.Array) -> pa.Array:
+        return _set_apart(parse_batch(lines), names)
+
+    return F.arrow_udf(parse_into_cells, CELLS_TYPE)(F.expr(line))
+
+
+def parse_batch(lines: pa.Array) -> pa.Array:
+    """Cut the plain lines of a batch apart all at once, and give the few others to a parser."""
+    lines = lines.cast(pa.string())
+    is_plain = pc.match_substring_regex(lines, _PLAIN_LINE).fill_null(False)
+    maps, has_repeats = _cut_at_quotes(pc.if_else(is_plain, lines, ""))
+    others = np.flatnonzero(has_repeats | ~np.asarray(is_plain))
+    if not others.size:
+        return maps
+    parsed = [_parse_element(line) for line in lines.take(others).cast(pa.binary()).to_pylist()]
+    sources = np.arange(len(lines))
+    sources[others] = len(lines) + np.arange(others.size)
+    return pa.concat_arrays([maps, pa.array(parsed, maps.type)]).take(sources)
+
+
+def _cut_at_quotes(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The attributes of plain or empty lines, and for each line whether it repeats a name.
+
+    A line with n attributes falls into 2n + 1 pieces: name, value, name, value, ..., end.
+    """
+    pieces = pc.split_pattern(lines, '"')
+    sizes = np.diff(pieces.offsets) // 2
+    line_of = np.repeat(np.arange(len(lines)), sizes)
+    name_at = 2 * np.arange(line_of.size) + line_of
+
+    spellings = pieces.values.take(name_at).dictionary_encode()
+    known = pc.replace_substring_regex(spellings.dictionary, "^.* |=", "").dictionary_encode()
+    names = known.take(spellings.indices)
+    uses = np.sort(line_of << 32 | names.indices.to_numpy())
+    has_repeats = np.zeros(len(lines), bool)
+    has_repeats[uses[1:][uses[1:] == uses[:-1]] >> 32] = True
+
+    texts = _decode(pieces.values.take(name_at + 1))
+    offsets = np.append(0, np.cumsum(sizes))
+    return pa.MapArray.from_arrays(offsets, names.dictionary_decode(), texts), has_repeats
+
+
+def _decode(texts: pa.Array) -> pa.Array:
+    """Replace the escapes in the values of plain lines, in one pass over the bytes of them all."""
+    _, offset_buffer, byte_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1)
+    data = np.frombuffer(byte_buffer, np.uint8, offsets[-1]).copy()
+    starts = np.flatnonzero(data == ord("&"))
+    if not starts.size:
+        return texts
+    heads = sliding_window_view(data, 4)[starts].view(np.uint32).ravel()
+    is_kept, n_dropped = np.ones(data.size, bool), np.zeros(starts.size + 1, np.int32)
+    for entity, character in ENTITIES.items():
+        found = np.flatnonzero(heads == np.frombuffer(entity.encode(), np.uint32, 1))
+        data[starts[found]] = ord(character)
+        is_kept[np.add.outer(np.arange(1, len(entity)), starts[found])] = False
+        n_dropped[found + 1] = len(entity) - 1
+    offsets = offsets - np.cumsum(n_dropped, dtype=np.int32)[np.searchsorted(starts, offsets)]
+    kept = pa.array(data).filter(is_kept).buffers()[1]
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), kept)
+
+
+def _parse_element(line: bytes | None) -> dict[str, str] | None:
+    found = []
+    parser = expat.ParserCreate("utf-8")
+    parser.StartElementHandler = lambda name, texts: found.append(texts if name == "row" else None)
+    # Anything beside the element, or inside it, is a second find.
+    parser.CharacterDataHandler = parser.StartCdataSectionHandler = lambda *_: found.append(None)
+    parser.CommentHandler = parser.ProcessingInstructionHandler = lambda *_: found.append(None)
+    try:
+        parser.Parse(line or b"", True)
+    except expat.ExpatError:
+        return None
+    return found[0] if len(found) == 1 else None
+
+
+def _set_apart(maps: pa.Array, names: Sequence[str]) -> pa.Array:
+    column_of = pc.index_in(maps.keys, pa.array(names, pa.string())).fill_null(-1).to_numpy()
+    line_of = np.repeat(np.arange(len(maps)), np.diff(maps.offsets))
+    named, other = np.flatnonzero(column_of >= 0), np.flatnonzero(column_of < 0)
+
+    sources = np.full(len(maps) * len(names), -1)
+    sources[line_of[named] * len(names) + column_of[named]] = named
+    values = maps.items.take(pa.array(sources, mask=sources < 0))
+    texts = pa.ListArray.from_arrays(np.arange(len(maps) + 1) * len(names), values)
+
+    offsets = np.searchsorted(other, maps.offsets)
+    entries = maps.keys.take(other), maps.items.take(other)
+    others = pa.MapArray.from_arrays(offsets, *entries, mask=maps.is_null())
+    return pa.StructArray.from_arrays([texts, others], CELLS_TYPE.names)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from rowhouse.operators.frames import cached
+from rowhouse.storage.workspace import new_folder
 
 
 def with_probability(training: DataFrame, scored: DataFrame, label: str, **settings) -> DataFrame:
@@ -18,6 +19,9 @@ def with_probability(training: DataFrame, scored: DataFrame, label: str, **setti
         n_all, n_positive = examples.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
         if n_positive in (0, n_all):
             return scored.selectExpr("*", f"{(n_positive + 1) / (n_all + 2)!r}D AS probability")
-        model = LogisticRegression(probabilityCol="chances", **settings).fit(examples)
+        stored = str(new_folder(training.sparkSession, "model"))
+        LogisticRegression(probabilityCol="chances", **settings).fit(examples).save(stored)
+    # Unlike the fitted model, the stored one does not take its training summary along to each task.
+    model = LogisticRegressionModel.load(stored)
     chance = vector_to_array("chances")[1].alias("probability")
     return model.transform(scored).select(*scored.columns, chance)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
 from rowhouse.functions import json_rows, xml_rows
-from rowhouse.functions.layout import UsualLayout
 
 
 @dataclass(frozen=True)
@@ -15,12 +16,12 @@ class RecordFormat:
 
     extension: str
     is_row_line: Callable[[str], str]
-    attributes: Callable[[str], str]
-    usual: UsualLayout
+    attributes: Callable[[str], Column]
+    cells: Callable[[str, Sequence[str]], Column]
 
     def file_name(self, table: str) -> str:
         return table + self.extension
 
 
-XML = RecordFormat(".xml", xml_rows.is_row_line, xml_rows.attributes, xml_rows.USUAL_LAYOUT)
-JSONL = RecordFormat(".jsonl", json_rows.is_row_line, json_rows.attributes, json_rows.USUAL_LAYOUT)
+XML = RecordFormat(".xml", xml_rows.is_row_line, xml_rows.attributes, xml_rows.cells)
+JSONL = RecordFormat(".jsonl", json_rows.is_row_line, json_rows.attributes, json_rows.cells)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowhouse.functions.sql import constant, exprs, quote
 
@@ -44,13 +44,13 @@ def summarize_each(rows: DataFrame, key: str, names: Iterable[str], *measures: s
     return summarize(union_all([rows, blanks]), [key], *measures)
 
 
-def with_column_once(rows: DataFrame, name: str, value: str) -> DataFrame:
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column that is computed once per row, whatever filters follow.
 
     The optimizer pushes a filter below a projection by copying the projected expression into it,
     once for each mention. It does not do so with the output of a generator.
     """
-    computed = rows.selectExpr("*", f"{value} AS _value")
+    computed = rows.withColumn("_value", value)
     return computed.selectExpr("* EXCEPT (_value)", f"explode_outer(array(_value)) AS {name}")
 
 

@@ -10,16 +10,21 @@ take several schemas. They keep its other columns, parse each line once and neve
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowhouse.functions.errors import ERRORS_TYPE, record_errors
+from rowhouse.functions.errors import record_errors
+from rowhouse.functions.screening import is_surely_clean
 from rowhouse.functions.sql import constant, count_present, identifier, let, quote, struct_of
-from rowhouse.functions.values import cast_value, record_json, typed_value
+from rowhouse.functions.values import record_json, typed_value
 from rowhouse.operators.formats import XML, RecordFormat
 from rowhouse.operators.frames import with_column_once
-from rowhouse.schemas import TableSchema
+from rowhouse.schemas import STRING, TableSchema
+
+# The code generated for more casts than this would be a method too long for the JVM to compile.
+_CASTS_PER_STEP = 9
 
 
 def row_lines(lines: DataFrame, record_format: RecordFormat = XML) -> DataFrame:
@@ -39,62 +44,77 @@ def attribute_rows(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def check_lines(
-    lines: DataFrame,
-    schema: TableSchema,
-    record_format: RecordFormat = XML,
-    outputs: Sequence[str] = ("typed", "errors"),
+    lines: DataFrame, schema: TableSchema, record_format: RecordFormat = XML
 ) -> DataFrame:
-    """The row lines of one table, each with those of these ``outputs`` that are asked for.
-
-    * ``typed``: the row as a struct if the line is a clean record, otherwise null.
-    * ``errors``: why the line is rejected, or null if it is not.
-    * ``json``: the record, clean or not, as an object of untyped texts; null if it is malformed.
+    """The row lines of one table, clean or not, typed as far as they can be.
+
+    * ``typed``: the declared columns as a struct, with null for absent and invalid values.
+    * ``n_invalid``, ``n_unknown``: the attributes that were lost as invalid and as undeclared.
+    * ``is_record``: whether the line is well-formed.
+    * ``is_complete``: whether, beyond that, every required column has a value.
+    * ``is_clean``: whether, beyond that, no attribute was lost.
+    * ``cells``: the attributes as they were written, for ``errors_of`` and ``json_of``.
     """
-    layout = record_format.usual
-    texts = layout.texts("cells", schema)
-    usual = {
-        "typed": struct_of({f.name: cast_value(texts[f.name], f.type) for f in schema.fields}),
-        "errors": f"CAST(NULL AS {ERRORS_TYPE})",
-        "json": record_json(struct_of(texts)),
-    }
-    errors = record_errors("attrs", quote(schema.name), [schema])
-    general = {
-        "typed": "clean",
-        "errors": f"if(clean IS NULL, {errors}, NULL)",
-        "json": record_json("attrs"),
-    }
-    usual_outcome = struct_of({name: usual[name] for name in outputs})
-    general_outcome = let(
-        "attrs",
-        record_format.attributes("line"),
-        let("clean", _row_if_clean(schema), struct_of({name: general[name] for name in outputs})),
+    cells = record_format.cells("line", schema.names)
+    rows = with_column_once(row_lines(lines, record_format), "cells", cells)
+
+    texts = _texts(schema)
+    values = dict(texts)
+    converted = [field for field in schema.fields if field.type != STRING]
+    for first in range(0, len(converted), _CASTS_PER_STEP):
+        step, fields = f"values{first}", converted[first : first + _CASTS_PER_STEP]
+        casts = ", ".join(typed_value(texts[field.name], field.type) for field in fields)
+        rows = with_column_once(rows, step, F.expr(f"struct({casts})"))
+        values |= {field.name: f"{step}.col{n}" for n, field in enumerate(fields, start=1)}
+
+    n_given, n_valid = (count_present(of[f.name] for f in converted) for of in (texts, values))
+    needed = ["cells.others", *(values[name] for name in schema.required)]
+    is_complete = " AND ".join(f"{value} IS NOT NULL" for value in needed)
+    return rows.selectExpr(
+        *map(identifier, lines.columns),
+        "cells",
+        f"{struct_of(dict(zip(schema.columns, values.values())))} AS typed",
+        f"bigint({n_given} - {n_valid}) AS n_invalid",
+        "bigint(size(cells.others)) AS n_unknown",
+        "cells.others IS NOT NULL AS is_record",
+        f"{is_complete} AS is_complete",
+        f"{is_complete} AND {n_given} = {n_valid} AND size(cells.others) = 0 AS is_clean",
     )
-    cut = row_lines(lines, record_format).selectExpr("*", f"{layout.cells('line', schema)} cells")
-    outcome = f"if({layout.was_cut('cells')}, {usual_outcome}, {general_outcome})"
-    return with_column_once(cut, "outcome", outcome).select(*lines.columns, "outcome.*")
+
+
+def errors_of(schema: TableSchema) -> str:
+    """Why a checked line is rejected, or null if it is clean."""
+    errors = record_errors("attrs", quote(schema.name), [schema])
+    return f"if(is_clean, NULL, {let('attrs', _attributes(schema), errors)})"
+
+
+def json_of(schema: TableSchema) -> str:
+    """A checked line as an object of untyped texts, or null if it is malformed."""
+    declared_only, everything = map(record_json, (struct_of(_texts(schema)), _attributes(schema)))
+    return f"if(n_unknown = 0, {declared_only}, {everything})"
 
 
 def clean_rows(
     lines: DataFrame, schema: TableSchema, *keep: str, record_format: RecordFormat = XML
 ) -> DataFrame:
     """The clean records as typed rows, behind the columns named in ``keep``."""
-    return accepted(check_lines(lines, schema, record_format, ["typed"]), *keep)
+    return accepted(check_lines(lines, schema, record_format), *keep)
 
 
 def accepted(checked: DataFrame, *keep: str) -> DataFrame:
-    """The typed rows among the outcomes of ``check_lines``."""
-    return checked.where("typed IS NOT NULL").select(*keep, "typed.*")
+    """The typed rows of the clean ones among checked lines."""
+    return checked.where("is_clean").selectExpr(*keep, "typed.*")
 
 
 def rejected_lines(
     lines: DataFrame, schemas: Sequence[TableSchema], record_format: RecordFormat = XML
 ) -> DataFrame:
     """The rejected lines of any number of tables with their ``errors``, in a single scan."""
-    is_usual = _by_table(schemas, lambda schema: record_format.usual.matches("line", schema))
-    doubtful = row_lines(lines, record_format).where(f"NOT {is_usual}")
-    errors = record_errors("attrs", "table_name", schemas)
-    errors_of_line = let("attrs", record_format.attributes("line"), errors)
-    return with_column_once(doubtful, "errors", errors_of_line).where("size(errors) > 0")
+    if record_format is XML:
+        lines = lines.where(f"NOT {is_surely_clean('line', 'table_name', schemas)}")
+    errors = F.expr(record_errors("attrs", "table_name", schemas))
+    checked = with_column_once(parse_lines(lines, record_format), "errors", errors)
+    return checked.where("size(errors) > 0").drop("attrs")
 
 
 def error_rows(rejected: DataFrame) -> DataFrame:
@@ -102,48 +122,10 @@ def error_rows(rejected: DataFrame) -> DataFrame:
     return rejected.selectExpr("table_name", "file_name", "inline(errors)", "line AS record")
 
 
-def conform_leniently(parsed: DataFrame, schema: TableSchema) -> DataFrame:
-    """Type every parsed record, clean or not, and count what that loses.
-
-    The struct ``typed`` has null for absent and invalid values. ``n_invalid`` counts the values
-    that became null, and ``n_unknown`` the undeclared attributes, which are dropped.
-    """
-    undeclared = f"size(array_except(map_keys(attrs), {constant(schema.names, 'array<string>')}))"
-    members = {
-        "typed": "candidate",
-        "n_invalid": f"bigint(size(attrs) - {undeclared} - {_count_values('candidate', schema)})",
-        "n_unknown": f"bigint({undeclared})",
-    }
-    outcome = let("candidate", _typed_attributes(schema), struct_of(members))
-    return with_column_once(parsed, "outcome", outcome).select(*parsed.columns, "outcome.*")
-
-
-def has_required(row: str, schema: TableSchema) -> str:
-    """Whether the typed struct has a value in each required column."""
-    checks = (f"{row}.{identifier(name)} IS NOT NULL" for name in schema.required)
-    return "(" + " AND ".join(["true", *checks]) + ")"
-
-
-def _by_table(schemas: Sequence[TableSchema], value: Callable[[TableSchema], str]) -> str:
-    cases = " ".join(f"WHEN {quote(schema.name)} THEN {value(schema)}" for schema in schemas)
-    return f"CASE table_name {cases} END"
-
-
-def _typed_attributes(schema: TableSchema) -> str:
-    values = {f.name: typed_value(f"attrs[{quote(f.name)}]", f.type) for f in schema.fields}
-    return struct_of(values)
-
-
-def _row_if_clean(schema: TableSchema) -> str:
-    """The typed struct of ``attrs`` if that is a clean record, otherwise null.
-
-    A record is clean exactly if each of its attributes became a value and the required ones are
-    among them. Counting values is much cheaper than looking for each kind of error.
-    """
-    lost_nothing = f"attrs IS NOT NULL AND {_count_values('candidate', schema)} = size(attrs)"
-    is_clean = f"{lost_nothing} AND {has_required('candidate', schema)}"
-    return let("candidate", _typed_attributes(schema), f"if({is_clean}, candidate, NULL)")
+def _texts(schema: TableSchema) -> dict[str, str]:
+    return {name: f"get(cells.texts, {position})" for position, name in enumerate(schema.names)}
 
 
-def _count_values(row: str, schema: TableSchema) -> str:
-    return count_present(f"{row}.{identifier(name)}" for name in schema.names)
+def _attributes(schema: TableSchema) -> str:
+    declared = f"map_from_arrays({constant(schema.names, 'array<string>')}, cells.texts)"
+    return f"map_concat(map_filter({declared}, (name, text) -> text IS NOT NULL), cells.others)"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from rowhouse.functions.errors import malformed_errors
 from rowhouse.functions.values import record_json, row_json
 from rowhouse.operators.frames import cached
-from rowhouse.operators.records import check_lines, parse_lines
+from rowhouse.operators.records import parse_lines
 from rowhouse.plans.load import exported
 from rowhouse.schemas import TableSchema
 from rowhouse.sinks.tables import VersionedTable
@@ -21,22 +21,19 @@ Written = TypeVar("Written")
 
 
 def export_records(
-    lines: DataFrame,
-    write: Callable[[DataFrame], Written],
-    quarantine: VersionedTable,
-    expected: TableSchema | None = None,
+    lines: DataFrame, write: Callable[[DataFrame], Written], quarantine: VersionedTable
 ) -> Written:
     """Hand every record of a dump file to ``write`` as a JSON text, and quarantine the rest.
 
-    No schema is applied, so only malformed lines are left out. Naming the ``expected`` schema just
-    makes the lines that follow it faster to read.
+    No schema is applied, so only malformed lines are left out.
     """
-    if expected:
-        converted = check_lines(lines, expected, outputs=["json"])
-    else:
-        converted = parse_lines(lines).selectExpr("*", f"{record_json('attrs')} AS json")
-    columns = ["table_name", "file_name", "json", "if(json IS NULL, line, NULL) AS line"]
-    with cached(converted.selectExpr(*columns)) as records:
+    converted = parse_lines(lines).selectExpr(
+        "table_name",
+        "file_name",
+        f"{record_json('attrs')} AS json",
+        "if(attrs IS NULL, line, NULL) AS line",
+    )
+    with cached(converted) as records:
         malformed = records.where("json IS NULL")
         quarantine.replace(malformed.selectExpr("* EXCEPT (json)", f"{malformed_errors()} errors"))
         return write(exported(records))
@@ -46,5 +43,5 @@ def export_table(
     rows: DataFrame, schema: TableSchema, folder: Location, num_shards: int = 0
 ) -> list[Location]:
     """Write typed rows, whose columns are in schema order, as JSONL that loads back to them."""
-    objects = rows.toDF(*schema.names).selectExpr(f"{row_json(schema)} AS json")
+    objects = rows.toDF(*schema.columns).selectExpr(f"{row_json(schema)} AS json")
     return write_jsonl_shards(objects, folder / schema.name, num_shards)

@@ -9,7 +9,7 @@ from functools import partial
 from rowhouse.concurrency import run_together
 from rowhouse.lookups import LOOKUP_TABLES, lookup_jsonl, lookup_schema
 from rowhouse.operators.formats import JSONL
-from rowhouse.plans.load import SKIPPED, LoadFailedError, LoadResult, OnError, load_table
+from rowhouse.plans.load import SKIPPED, Export, LoadFailedError, LoadResult, OnError, load_table
 from rowhouse.schemas import DUMP_TABLES, TableSchema
 from rowhouse.sinks.dataset import Dataset
 from rowhouse.sources.schema_files import find_schemas
@@ -28,7 +28,7 @@ def ingest_dump(
     lookups: Sequence[str] = LOOKUP_TABLES,
     schema_dir: AnyPath | None = None,
     on_error: OnError = OnError.FAIL,
-    export: bool = True,
+    export: Export = Export.FILE,
     resume: bool = False,
 ) -> list[LoadResult]:
     """Load each ``<Table>.xml`` of ``input_dir`` and the lookups; one result per table.
@@ -71,7 +71,7 @@ def publish_lookup(lookup: str, dataset: Dataset, resume: bool = False) -> LoadR
             lookup_schema(lookup),
             dataset,
             record_format=JSONL,
-            export=False,
+            export=Export.NONE,
             resume=resume,
         )
         file.move_to(export_file)
@@ -95,7 +95,7 @@ def restore_release(
 
     def load_file(schema: TableSchema) -> LoadResult:
         lines = read_lines(files[schema.name], schema.name)
-        options = {"record_format": JSONL, "on_error": on_error, "export": False}
+        options = {"record_format": JSONL, "on_error": on_error, "export": Export.NONE}
         return _reporting_failure(partial(load_table, lines, schema, dataset, **options))
 
     return run_together(spark, (partial(load_file, schema) for schema in schemas))

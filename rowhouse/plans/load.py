@@ -14,10 +14,10 @@ from rowhouse.functions.sql import identifier, total
 from rowhouse.functions.times import month_label
 from rowhouse.operators.formats import XML, RecordFormat
 from rowhouse.operators.frames import cached
-from rowhouse.operators.records import accepted, check_lines, error_rows
+from rowhouse.operators.records import accepted, check_lines, error_rows, errors_of, json_of
 from rowhouse.schemas import TableSchema
 from rowhouse.sinks.dataset import MONTH, QUARANTINE_COLUMNS, Dataset
-from rowhouse.sinks.text_files import write_single_file
+from rowhouse.sinks.text_files import write_file_in_parts, write_single_file
 from rowhouse.storage.workspace import keep_as_superseded, staging
 
 LOADED = "loaded"
@@ -32,6 +32,17 @@ class OnError(str, Enum):
     QUARANTINE = "quarantine"
 
 
+class Export(str, Enum):
+    """The form of ``<Table>.jsonl``. ``PARTS`` makes it a folder, which suits object stores."""
+
+    FILE = "file"
+    PARTS = "parts"
+    NONE = "none"
+
+
+_EXPORT_WRITERS = {Export.FILE: write_single_file, Export.PARTS: write_file_in_parts}
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """What became of one table, and what its file held. A skipped file is not counted."""
@@ -60,9 +71,14 @@ def checked_once(
     lines: DataFrame, schema: TableSchema, record_format: RecordFormat = XML, export: bool = False
 ) -> Iterator[DataFrame]:
     """The outcomes of ``check_lines``, cached for several writes. Only rejects keep their line."""
-    outputs = ["typed", "errors", "json"] if export else ["typed", "errors"]
-    checked = check_lines(lines, schema, record_format, outputs)
-    slim = checked.selectExpr("* EXCEPT (line)", "if(errors IS NULL, NULL, line) AS line")
+    slim = check_lines(lines, schema, record_format).selectExpr(
+        *(column for column in lines.columns if column != "line"),
+        "is_clean",
+        "typed",
+        f"{errors_of(schema)} AS errors",
+        "if(is_clean, NULL, line) AS line",
+        *([f"{json_of(schema)} AS json"] if export else []),
+    )
     with cached(slim):
         yield slim
 
@@ -86,7 +102,7 @@ def load_table(
     *,
     record_format: RecordFormat = XML,
     on_error: OnError = OnError.FAIL,
-    export: bool = True,
+    export: Export = Export.FILE,
     by_month_of: str | None = None,
     resume: bool = False,
 ) -> LoadResult:
@@ -102,15 +118,16 @@ def load_table(
     table = dataset.monthly_table(schema) if by_month_of else dataset.table(schema)
     quarantine = dataset.quarantine(schema.name)
     export_file = dataset.export_file(schema.name)
+    write_export = _EXPORT_WRITERS.get(Export(export))
     if resume:
         table.finish_appends()
     else:
         table.require_empty()
-    if export and export_file.exists():
+    if write_export and export_file.exists():
         keep_as_superseded(export_file, dataset.superseded_folder)
 
-    with checked_once(lines, schema, record_format, export) as checked:
-        measures = ["count(typed)", "count(errors)", total("array_size(errors)")]
+    with checked_once(lines, schema, record_format, export=bool(write_export)) as checked:
+        measures = ["count_if(is_clean)", "count(errors)", total("array_size(errors)")]
         n_clean, n_rejected, n_errors = checked.selectExpr(*measures).collect()[0]
         if n_errors and OnError(on_error) is OnError.FAIL:
             errors = error_rows(quarantine.replace(rejects(checked)).read())
@@ -125,9 +142,9 @@ def load_table(
                 writes.append(lambda: table.write_if_empty(rows))
             if n_rejected or quarantine.location.exists():
                 writes.append(lambda: quarantine.replace(rejects(checked)))
-            if export:
-                writes.append(lambda: write_single_file(exported(checked), staged_export))
+            if write_export:
+                writes.append(lambda: write_export(exported(checked), staged_export))
             run_together(dataset.spark, writes)
-            if export:
+            if write_export:
                 staged_export.move_to(export_file)
     return LoadResult(schema.name, LOADED, n_clean, n_rejected, n_errors)

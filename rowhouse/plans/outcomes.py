@@ -54,7 +54,7 @@ def _table_rows(dataset: Dataset, schemas: Sequence[TableSchema]) -> DataFrame:
             f"{quote(schema.name)} AS table_name",
             "true AS in_table",
             f"{'Id' if 'Id' in schema.names else 'bigint(NULL)'} AS id",
-            f"{count_present(map(identifier, schema.names))} AS n_values",
+            f"{count_present(map(identifier, schema.columns))} AS n_values",
         )
 
     return union_all(map(rows_of, schemas))

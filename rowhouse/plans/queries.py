@@ -12,14 +12,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowhouse.functions.sql import quote, total
+from rowhouse.concurrency import run_together
+from rowhouse.functions.sql import identifier, quote, total
 from rowhouse.lookups import LOOKUP_TABLES, lookup_schema
 from rowhouse.operators.formats import JSONL
 from rowhouse.operators.frames import summarize, summarize_each, union_labelled
 from rowhouse.operators.merge import upsert
 from rowhouse.operators.records import clean_rows
-from rowhouse.plans import export, ingest, refresh, release, replay, subset
-from rowhouse.plans.load import OnError, load_table, with_month
+from rowhouse.plans import export, ingest, refresh, release, replay, subset, verification
+from rowhouse.plans.load import Export, OnError, load_table, with_month
 from rowhouse.plans.outcomes import describe_dataset, results_frame
 from rowhouse.plans.unpacking import unpacked, unpacked_dump
 from rowhouse.schemas import (
@@ -33,19 +34,28 @@ from rowhouse.schemas import (
     USERS,
     VOTES,
     TableSchema,
+    snake_case,
 )
 from rowhouse.sinks.dataset import MONTH, Dataset
 from rowhouse.sinks.tables import Table, TableNotEmptyError
-from rowhouse.sinks.text_files import write_json_arrays, write_jsonl_shards, write_single_file
+from rowhouse.sinks.text_files import (
+    unpack_files,
+    write_json_arrays,
+    write_jsonl_shards,
+    write_single_file,
+)
 from rowhouse.sources import data_folder
-from rowhouse.sources.data_folder import dump_lines, export_lines, site_table
+from rowhouse.sources.data_folder import export_lines, lines_to_parse, site_table
 from rowhouse.sources.exports import read_objects, text_columns
 from rowhouse.storage.location import Location
-from rowhouse.storage.workspace import new_folder
+from rowhouse.storage.workspace import new_folder, shared_folder, staging
 
 LOADED_ON = date(2020, 6, 1)
 DUMPED_ON = date(2021, 4, 6)
 
+# The table whose type ids each lookup labels.
+LABELLED = {"PostType": POSTS, "PostHistoryType": POST_HISTORY, "VoteType": VOTES}
+
 
 def ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dump and the lookups, tolerating no error. Per table: its fate and its rows."""
@@ -71,55 +81,76 @@ def ingest_dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_table(spark: SparkSession, data_dir: str, schema: TableSchema = USERS) -> DataFrame:
+    """Load one file into both outputs. Per attribute: its values in the table and in the export.
+
+    The export has more of them where records were rejected or attributes are undeclared.
+    """
+    dataset = _ingested(spark, data_dir, schema)
+    names = (f"if({identifier(name)} IS NULL, NULL, {quote(name)})" for name in schema.columns)
+    values = {
+        "table": dataset.table(schema).read().selectExpr(f"explode(array({', '.join(names)}))"),
+        "export": read_objects([dataset.export_file(schema.name)]).selectExpr(
+            "explode(map_keys(attrs))"
+        ),
+    }
+    return summarize(
+        union_labelled(values, "output").where("col IS NOT NULL"),
+        ["col AS attribute"],
+        "count_if(output = 'table') AS n_in_table",
+        "count_if(output = 'export') AS n_in_export",
+    )
+
+
 def ingest_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and export the badge awards, and return their table."""
-    return _ingest_table(spark, data_dir, BADGES)
+    return _ingested_table(spark, data_dir, BADGES)
 
 
 def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and export the comments, and return their table."""
-    return _ingest_table(spark, data_dir, COMMENTS)
+    return _ingested_table(spark, data_dir, COMMENTS)
 
 
 def ingest_post_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and export the revisions with their full texts, and return their table."""
-    return _ingest_table(spark, data_dir, POST_HISTORY)
+    return _ingested_table(spark, data_dir, POST_HISTORY)
 
 
 def ingest_post_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and export the links between posts, and return their table."""
-    return _ingest_table(spark, data_dir, POST_LINKS)
+    return _ingested_table(spark, data_dir, POST_LINKS)
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and export the questions, answers and other posts, and return their table."""
-    return _ingest_table(spark, data_dir, POSTS)
+    return _ingested_table(spark, data_dir, POSTS)
 
 
 def ingest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and export the tag list, and return its table."""
-    return _ingest_table(spark, data_dir, TAGS)
+    return _ingested_table(spark, data_dir, TAGS)
 
 
 def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and export the user profiles, and return their table."""
-    return _ingest_table(spark, data_dir, USERS)
+    return _ingested_table(spark, data_dir, USERS)
 
 
 def ingest_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and export the votes, and return their table."""
-    return _ingest_table(spark, data_dir, VOTES)
+    return _ingested_table(spark, data_dir, VOTES)
 
 
 def ingest_history_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the revisions into one folder per month, and size up each month."""
     dataset = Dataset.fresh(spark)
     load_table(
-        dump_lines(spark, data_dir, [POST_HISTORY.name]),
+        lines_to_parse(spark, data_dir, POST_HISTORY),
         POST_HISTORY,
         dataset,
         on_error=OnError.QUARANTINE,
-        export=False,
+        export=Export.NONE,
         by_month_of="CreationDate",
     )
     return summarize(
@@ -133,27 +164,33 @@ def ingest_history_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all lookups into one dataset, and count the loaded rows that each label covers."""
+    dataset = Dataset.fresh(spark)
+    usages = run_together(spark, (partial(_lookup_usage, dataset, data_dir, n) for n in LABELLED))
+    return union_labelled(dict(zip(LABELLED, usages)))
+
+
 def lookup_post_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the post type labels, and count the loaded posts that each one labels."""
-    return _lookup_usage("PostType", site_table(spark, data_dir, POSTS), "post_type_id")
+    return _lookup_usage(Dataset.fresh(spark), data_dir, "PostType")
 
 
 def lookup_post_history_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history type labels, and count the loaded rows that each one labels."""
-    history = site_table(spark, data_dir, POST_HISTORY)
-    return _lookup_usage("PostHistoryType", history, "post_history_type_id")
+    return _lookup_usage(Dataset.fresh(spark), data_dir, "PostHistoryType")
 
 
 def lookup_vote_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the vote type labels, and count the loaded votes that each one labels."""
-    return _lookup_usage("VoteType", site_table(spark, data_dir, VOTES), "vote_type_id")
+    return _lookup_usage(Dataset.fresh(spark), data_dir, "VoteType")
 
 
 def load_jsonl_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the comments of the JSONL release, and return their table."""
     dataset = Dataset.fresh(spark)
     lines = export_lines(spark, data_dir, [COMMENTS.name])
-    with unpacked(lines, also_if_empty=[JSONL.file_name(COMMENTS.name)]) as files:
+    with unpacked(lines, expected=[JSONL.file_name(COMMENTS.name)]) as files:
         ingest.restore_release(files, dataset, tables=[COMMENTS.name], on_error=OnError.QUARANTINE)
     return dataset.table(COMMENTS).read()
 
@@ -173,8 +210,8 @@ def restore_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the comments, then recover the harmless rejects, and return those."""
     dataset = Dataset.fresh(spark)
-    lines = dump_lines(spark, data_dir, [COMMENTS.name])
-    load_table(lines, COMMENTS, dataset, on_error=OnError.QUARANTINE, export=False)
+    lines = lines_to_parse(spark, data_dir, COMMENTS)
+    load_table(lines, COMMENTS, dataset, on_error=OnError.QUARANTINE, export=Export.NONE)
     return replay.replay_quarantine(dataset, COMMENTS)
 
 
@@ -265,7 +302,8 @@ def compress_jsonl_bz2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress each file of the JSONL release, and return checksums of what they inflate to."""
     lines = data_folder.line_table(spark, data_dir, data_folder.EXPORT_LINES)
     jsonl = lines.where(f"endswith(file_name, {quote(JSONL.extension)})")
-    with unpacked(jsonl, in_order=True) as exports:
+    with staging(shared_folder(spark)) as exports:
+        unpack_files(jsonl, exports)
         files = release.compress_exports(spark, exports, new_folder(spark, "release"))
     return release.checksum_manifest(spark, files)
 
@@ -275,7 +313,7 @@ def verify_release(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset.fresh(spark)
     with unpacked_dump(spark, data_dir) as dump:
         ingest.ingest_dump(dump, dataset, lookups=(), on_error=OnError.QUARANTINE)
-    return release.verify_release(dataset, dataset.export_folder, dataset.root / "unmatched")
+    return verification.verify_release(dataset, dataset.export_folder, dataset.root / "unmatched")
 
 
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,19 +355,23 @@ def user_versions(
     return apply(_dumped_rows(spark, data_dir, USERS), dumped_on)
 
 
-def _ingest_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
+def _ingested(spark: SparkSession, data_dir: str, schema: TableSchema) -> Dataset:
     dataset = Dataset.fresh(spark)
     tables = [schema.name]
     with unpacked_dump(spark, data_dir, tables) as dump:
         ingest.ingest_dump(dump, dataset, tables=tables, lookups=(), on_error=OnError.QUARANTINE)
-    return dataset.table(schema).read()
+    return dataset
+
+
+def _ingested_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
+    return _ingested(spark, data_dir, schema).table(schema).read()
 
 
-def _lookup_usage(lookup: str, labelled: DataFrame, type_column: str) -> DataFrame:
-    dataset = Dataset.fresh(labelled.sparkSession)
+def _lookup_usage(dataset: Dataset, data_dir: str, lookup: str) -> DataFrame:
     ingest.publish_lookup(lookup, dataset)
     labels = dataset.table(lookup_schema(lookup)).read()
-    uses = summarize(labelled, [f"{type_column} AS Id"], "count(*) AS n")
+    labelled = site_table(dataset.spark, data_dir, LABELLED[lookup])
+    uses = summarize(labelled, [f"{snake_case(lookup)}_id AS Id"], "count(*) AS n")
     return labels.join(uses, "Id", "left").selectExpr("Id", "Type", "coalesce(n, 0) AS n_uses")
 
 
@@ -341,20 +383,19 @@ def _export_records(
 ) -> DataFrame:
     dataset = Dataset.fresh(spark)
     files = export.export_records(
-        dump_lines(spark, data_dir, [schema.name]),
+        lines_to_parse(spark, data_dir, schema),
         lambda objects: write(objects, dataset.export_folder / schema.name),
         dataset.quarantine(schema.name),
-        expected=schema,
     )
     columns = ["file_name", *text_columns(schema.names), "bigint(size(attrs)) AS n_keys"]
     return read_objects(files).selectExpr(*columns)
 
 
 def _incoming_rows(spark: SparkSession, data_dir: str, schema: TableSchema, dataset: Dataset):
-    lines = dump_lines(spark, data_dir, [schema.name])
+    lines = lines_to_parse(spark, data_dir, schema)
     return refresh.incoming_rows(lines, schema, dataset.quarantine(schema.name))
 
 
 def _dumped_rows(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    lines = dump_lines(spark, data_dir, [schema.name])
+    lines = lines_to_parse(spark, data_dir, schema)
     return refresh.current_rows(clean_rows(lines, schema, "line_id"))

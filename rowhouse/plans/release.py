@@ -1,4 +1,4 @@
-"""Make the compressed files that are published, and prove that they hold what the tables hold."""
+"""Make the compressed files that are published, and manifests of what they hold."""
 
 from __future__ import annotations
 
@@ -10,22 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.concurrency import run_together
 from rowhouse.functions.sql import quote, total
-from rowhouse.functions.values import record_json
 from rowhouse.lookups import LOOKUP_TABLES, lookup_jsonl
 from rowhouse.operators.formats import JSONL
-from rowhouse.operators.frames import literal_frame, summarize, summarize_each, union_all
-from rowhouse.operators.records import check_lines
+from rowhouse.operators.frames import literal_frame, summarize, union_all
 from rowhouse.plans.export import export_records
-from rowhouse.schemas import DUMP_SCHEMAS, DUMP_TABLES, TableSchema
+from rowhouse.schemas import DUMP_TABLES
 from rowhouse.sinks.bzip2 import compress_file
-from rowhouse.sinks.dataset import QUARANTINE_SCHEMA, Dataset
-from rowhouse.sinks.tables import Table, VersionedTable
+from rowhouse.sinks.dataset import QUARANTINE_SCHEMA
+from rowhouse.sinks.tables import VersionedTable
 from rowhouse.sinks.text_files import write_single_file
 from rowhouse.sources.exports import read_objects
 from rowhouse.sources.text_files import read_lines, require_file
 from rowhouse.storage.joining import join_files
 from rowhouse.storage.location import AnyPath, Location
-from rowhouse.storage.workspace import materialize, staging
+from rowhouse.storage.workspace import staging
 
 
 def build_release(
@@ -47,14 +45,12 @@ def build_release(
     targets = {name: release / f"{JSONL.file_name(name)}.bz2" for name in (*tables, *lookups)}
     for target in targets.values():
         target.require_absent()
-    declared = {schema.name: schema for schema in DUMP_SCHEMAS}
 
     def release_table(table: str) -> None:
         export_records(
             read_lines(files[table], table),
             partial(write_single_file, target=targets[table]),
             VersionedTable(quarantines / table, QUARANTINE_SCHEMA),
-            declared.get(table),
         )
 
     run_together(spark, (partial(release_table, table) for table in tables))
@@ -107,66 +103,6 @@ def checksum_manifest(spark: SparkSession, files: Sequence[Location]) -> DataFra
     )
 
 
-def verify_release(
-    dataset: Dataset,
-    export_dir: AnyPath,
-    unmatched_dir: AnyPath,
-    schemas: Sequence[TableSchema] = DUMP_SCHEMAS,
-) -> DataFrame:
-    """Type the exports again and pair their rows off, one to one, with those of the tables.
-
-    Only a 32-byte digest of each row is shuffled. If some rows stay unpaired, a second pass writes
-    them to ``unmatched_dir`` with the ``side`` that has them and their number, ``n_rows``.
-    """
-    exports = Location.of(dataset.spark, export_dir)
-    rows = union_all(_both_sides(dataset, exports, schema) for schema in schemas).selectExpr(
-        "*", "unhex(sha2(row, 256)) AS digest"
-    )
-    balance = summarize(
-        rows,
-        ["table_name", "digest"],
-        "count_if(side = 'table') AS in_table",
-        "count_if(side = 'export') AS in_export",
-    )
-    report = summarize_each(
-        balance,
-        "table_name",
-        (schema.name for schema in schemas),
-        f"{total('in_table')} AS n_table_rows",
-        f"{total('in_export')} AS n_exported",
-        f"{total('if(digest IS NULL, in_export, 0)')} AS n_export_rejected",
-        f"{total('least(in_table, in_export)')} AS n_matched",
-        f"{total('if(digest IS NULL, 0, abs(in_table - in_export))')} AS n_unmatched",
-    )
-    report = materialize(report)
-    if not report.where("n_unmatched > 0").isEmpty():
-        surplus = balance.where("in_table != in_export").selectExpr(
-            "table_name",
-            "digest",
-            "if(in_table > in_export, 'table', 'export') AS side",
-            "abs(in_table - in_export) AS n_rows",
-        )
-        unmatched = rows.join(surplus, ["table_name", "digest", "side"]).drop("digest").distinct()
-        target = Table(Location.of(dataset.spark, unmatched_dir), unmatched.schema)
-        target.write_if_empty(unmatched)
-    return report
-
-
-def _both_sides(dataset: Dataset, exports: Location, schema: TableSchema) -> DataFrame:
-    """The rows of a table and of its export as JSON, which is null for a rejected export line."""
-    lines = read_lines(require_file(exports, schema.name, JSONL), schema.name)
-    sides = {
-        "table": dataset.table(schema).read().selectExpr("struct(*) AS typed"),
-        "export": check_lines(lines, schema, JSONL, ["typed"]),
-    }
-    return union_all(
-        rows.selectExpr(
-            f"{quote(schema.name)} AS table_name", f"'{side}' AS side", f"{record_json('typed')} row"
-        )
-        for side, rows in sides.items()
-    )
-
-
 def _summarize_files(
     spark: SparkSession, files: Sequence[Location], contents: Sequence[DataFrame], *measures: str
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rowhouse.operators.formats import XML, RecordFormat
-from rowhouse.operators.records import conform_leniently, has_required, parse_lines
+from rowhouse.operators.records import check_lines
 from rowhouse.schemas import TableSchema
 from rowhouse.sinks.dataset import QUARANTINE_COLUMNS, Dataset
 
@@ -24,11 +24,10 @@ def replay_quarantine(
     """
     quarantine = dataset.quarantine(schema.name)
     drained = quarantine.current()
-    judged = conform_leniently(parse_lines(drained.read(), record_format), schema)
-    is_recoverable = f"(attrs IS NOT NULL AND {has_required('typed', schema)})"
-    recovered = judged.where(is_recoverable)
+    judged = check_lines(drained.read(), schema, record_format)
+    recovered = judged.where("is_complete")
     if not recovered.isEmpty():
         batch = f"replay-{drained.location.name}"
         dataset.table(schema).append_once(recovered.select("typed.*"), batch)
-        quarantine.replace(judged.where(f"NOT {is_recoverable}").select(*QUARANTINE_COLUMNS))
+        quarantine.replace(judged.where("NOT is_complete").select(*QUARANTINE_COLUMNS))
     return recovered.selectExpr("typed.*", "n_unknown AS n_dropped", "n_invalid AS n_nulled")

@@ -9,23 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.operators.formats import XML
 from rowhouse.schemas import DUMP_TABLES
-from rowhouse.sinks.text_files import unpack_lines
+from rowhouse.sinks.text_files import unpack_in_parts
 from rowhouse.sources.data_folder import dump_lines
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import shared_folder, staging
 
 
 @contextmanager
-def unpacked(
-    lines: DataFrame, also_if_empty: Iterable[str] = (), in_order: bool = False
-) -> Iterator[Location]:
+def unpacked(lines: DataFrame, expected: Iterable[str] = ()) -> Iterator[Location]:
     """A shared folder with the files of a line table, for the length of the block."""
     with staging(shared_folder(lines.sparkSession)) as folder:
-        yield unpack_lines(lines, folder, also_if_empty, in_order)
+        yield unpack_in_parts(lines, folder, expected)
 
 
 def unpacked_dump(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = DUMP_TABLES
 ) -> AbstractContextManager[Location]:
     """A shared folder with one ``<Table>.xml`` per table, for the length of the block."""
-    return unpacked(dump_lines(spark, data_dir, tables), also_if_empty=map(XML.file_name, tables))
+    return unpacked(dump_lines(spark, data_dir, tables), expected=map(XML.file_name, tables))

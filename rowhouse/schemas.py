@@ -46,6 +46,10 @@ class TableSchema:
     name: str
     fields: tuple[Field, ...]
 
+    def __post_init__(self) -> None:
+        if not self.fields or len(set(self.names)) < len(self.fields):
+            raise ValueError(f"{self.name} needs one or more fields, all with different names")
+
     @property
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -54,10 +58,21 @@ class TableSchema:
     def required(self) -> list[str]:
         return [field.name for field in self.fields if field.mode == REQUIRED]
 
+    @property
+    def columns(self) -> list[str]:
+        """The names as columns. Spark ignores their case, so ``id`` after ``Id`` becomes ``id_``."""
+        columns: dict[str, str] = {}
+        for name in self.names:
+            while name.lower() in columns:
+                name += "_"
+            columns[name.lower()] = name
+        return list(columns.values())
+
     @property
     def ddl(self) -> str:
         """The Spark schema. Parquet enforces no nullability, so loads check ``required``."""
-        return ", ".join(f"{identifier(f.name)} {SPARK_TYPES[f.type]}" for f in self.fields)
+        types = (SPARK_TYPES[field.type] for field in self.fields)
+        return ", ".join(f"{identifier(name)} {kind}" for name, kind in zip(self.columns, types))
 
     def in_snake_case(self) -> TableSchema:
         fields = tuple(Field(snake_case(f.name), f.type, f.mode) for f in self.fields)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowhouse.functions.errors import ERRORS_TYPE
 from rowhouse.functions.sql import identifier, quote
 from rowhouse.operators.formats import JSONL
-from rowhouse.schemas import TableSchema
+from rowhouse.schemas import TableSchema, snake_case
 from rowhouse.sinks.tables import Table, VersionedTable
 from rowhouse.storage.location import AnyPath, Location
 from rowhouse.storage.workspace import new_folder
@@ -60,6 +60,10 @@ class Dataset:
     def table(self, schema: TableSchema) -> Table:
         return Table(self.tables_folder / schema.name, schema.ddl)
 
+    def read(self, schema: TableSchema) -> DataFrame:
+        """A table with snake-case columns, which is how the audits and reports take it."""
+        return self.table(schema).read().toDF(*map(snake_case, schema.columns))
+
     def monthly_table(self, schema: TableSchema) -> Table:
         """A table with one folder per ``month``, so that readers can skip the other months."""
         return Table(self.tables_folder / schema.name, f"{schema.ddl}, {MONTH} string", MONTH)

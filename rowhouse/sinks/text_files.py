@@ -31,8 +31,16 @@ def write_single_file(lines: DataFrame, target: Location) -> Location:
     """
     target.require_absent()
     with staging(target.parent) as stage:
-        parts = _write_parts(lines, stage, _CODECS.get(target.name.rpartition(".")[2]))
-        join_files(parts, stage, target)
+        join_files(_write_parts(lines, stage / target.name), stage, target)
+    return target
+
+
+def write_file_in_parts(lines: DataFrame, target: Location) -> Location:
+    """Like ``write_single_file``, but ``target`` is a folder of parts that Spark reads as one."""
+    target.require_absent()
+    with staging(target.parent) as stage:
+        _write_parts(lines, stage / target.name)
+        (stage / target.name).move_to(target)
     return target
 
 
@@ -48,27 +56,38 @@ def write_json_arrays(objects: DataFrame, prefix: Location, num_shards: int = 0)
     return _write_shards(items, prefix, ".json", num_shards, _as_json_array)
 
 
-def unpack_lines(
-    lines: DataFrame, folder: Location, also_if_empty: Iterable[str] = (), in_order: bool = False
-) -> Location:
-    """Write a table of lines out as the files that its ``file_name`` column names.
+def unpack_files(lines: DataFrame, folder: Location) -> Location:
+    """Write a table of lines out as the files that ``file_name`` names, in ``line_id`` order."""
+    with staging(folder) as stage:
+        files = _write_by_file(lines.orderBy("file_name", "line_id"), stage)
+        joins = (
+            partial(join_files, _in_task_order(parts.children()), stage, folder / name)
+            for name, parts in files.items()
+        )
+        run_together(folder.spark, joins)
+    return folder
+
+
+def unpack_in_parts(lines: DataFrame, folder: Location, expected: Iterable[str] = ()) -> Location:
+    """Like ``unpack_files`` for a load, which needs the lines neither sorted nor joined.
 
-    Loading does not depend on the order of lines, so they are sorted only on request.
+    Each file is a folder of parts. The ``expected`` files exist even if they have no line.
     """
-    if in_order:
-        lines = lines.orderBy("file_name", "line_id")
     with staging(folder) as stage:
-        written = stage / "files"
-        lines.select("file_name", "line").write.partitionBy("file_name").text(str(written))
-        parts = {name: [] for name in also_if_empty} | {
-            unquote(entry.name.partition("=")[2]): _in_task_order(entry.children())
-            for entry in written.children()
-        }
-        joins = (partial(join_files, pieces, stage, folder / name) for name, pieces in parts.items())
-        run_together(folder.spark, joins)
+        files = _write_by_file(lines, stage)
+        for name, parts in files.items():
+            parts.move_to(folder / name)
+    for name in set(expected) - set(files):
+        (folder / name).make_folder()
     return folder
 
 
+def _write_by_file(lines: DataFrame, stage: Location) -> dict[str, Location]:
+    written = stage / "files"
+    lines.select("file_name", "line").write.partitionBy("file_name").text(str(written), "none")
+    return {unquote(entry.name.partition("=")[2]): entry for entry in written.children()}
+
+
 def _at_least(num_shards: int, rows: DataFrame) -> DataFrame:
     if num_shards < 0:
         raise ValueError(f"the number of shards must not be negative, but is {num_shards}")
@@ -83,7 +102,7 @@ def _write_shards(
         if entry.name.startswith(f"{prefix.name}-0") and entry.name.endswith(suffix):
             raise FileExistsError(f"{entry} is left from another export")
     with staging(folder) as stage:
-        parts = _write_parts(lines, stage)
+        parts = _write_parts(lines, stage / "parts")
         count = num_shards or max(len(parts), 1)
         shards = [folder / f"{prefix.name}-{i:05d}-of-{count:05d}{suffix}" for i in range(count)]
         joins = (
@@ -94,10 +113,10 @@ def _write_shards(
     return shards
 
 
-def _write_parts(lines: DataFrame, stage: Location, codec: str | None = None) -> list[Location]:
-    written = stage / "parts"
-    lines.write.option("maxRecordsPerFile", 0).text(str(written), compression=codec or "none")
-    return _in_task_order(written.children())
+def _write_parts(lines: DataFrame, folder: Location) -> list[Location]:
+    codec = _CODECS.get(folder.name.rpartition(".")[2], "none")
+    lines.write.option("maxRecordsPerFile", 0).text(str(folder), compression=codec)
+    return _in_task_order(folder.children())
 
 
 def _in_task_order(parts: list[Location]) -> list[Location]:

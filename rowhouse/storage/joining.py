@@ -20,12 +20,7 @@ DIRECT_COPY_BYTES = 64 << 20
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 
-def join_files(
-    pieces: Sequence[Location | bytes],
-    stage: Location,
-    target: Location,
-    direct_copy_bytes: int = DIRECT_COPY_BYTES,
-) -> None:
+def join_files(pieces: Sequence[Location | bytes], stage: Location, target: Location) -> None:
     """Make ``target`` the concatenation of literal bytes and of files in ``stage``, using them up.
 
     HDFS relinks the parts' blocks and moves no data. On a mounted file system, one task per part
@@ -38,15 +33,18 @@ def join_files(
     joined = _new_file(stage)
     if len(parts) == 1:
         joined = parts[0]
-    elif sum(sizes) <= direct_copy_bytes:
+    elif sum(sizes) <= DIRECT_COPY_BYTES:
         joined.write_from(parts)
-    elif stage.file_system.hasPathCapability(stage.path, _CONCAT_CAPABILITY):
-        _relink_blocks(parts, joined)
     elif stage.mounted_path:
+        # The local file system claims to concatenate too, but overwrites the first part in doing so.
         _copy_in_parallel(parts, sizes, joined)
+    elif stage.file_system.hasPathCapability(stage.path, _CONCAT_CAPABILITY):
+        _relink_blocks(parts, joined)
     else:
         logger.warning("%s cannot be joined in place; streaming %d bytes", target, sum(sizes))
         joined.write_from(parts)
+    if joined.size() != sum(sizes):
+        raise OSError(f"joining {target} gave {joined.size()} bytes instead of {sum(sizes)}")
     joined.move_to(target)
 
 

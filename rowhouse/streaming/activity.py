@@ -14,6 +14,7 @@ from rowhouse.lookups import BOUNTY_START, DOWN_VOTE, FIELD_HISTORY_TYPES, UP_VO
 from rowhouse.operators.frames import summarize
 from rowhouse.sinks.tables import Table
 from rowhouse.storage.location import Location
+from rowhouse.streaming.copies import first_arrivals
 from rowhouse.streaming.runner import batch_name, start
 from rowhouse.streaming.upserts import UpsertTable, consume
 
@@ -48,7 +49,7 @@ def count_daily_votes(votes: DataFrame, output: Location, every: str | None = No
         "id", "date(creation_date) AS day", "vote_type_id", "bounty_amount"
     )
     totals = summarize(
-        dated.dropDuplicates(["id"]),
+        first_arrivals(dated),
         ["day"],
         "count(*) AS n_votes",
         f"count_if(vote_type_id = {UP_VOTE}) AS n_up",
@@ -69,24 +70,35 @@ def match_early_comments(
 ) -> StreamingQuery:
     """Append each comment made within 24 hours of its post, whichever of the two arrives first.
 
-    The streams are joined on post, calendar day and one of ``lanes`` lanes, so the comments of a
-    busy post are spread over the state's partitions. The price is ``2 * lanes`` small state rows
-    per post. ``lanes`` must stay the same for as long as the stored progress is used.
+    The streams are joined on post, week and one of ``lanes`` lanes, so the comments of a busy post
+    are spread over the state's partitions. The price is about ``lanes`` small state rows per post.
+    ``lanes`` must stay the same for as long as the stored progress is used.
     """
-    micros = f"{epoch_micros('creation_date')} AS micros"
-    day = floor_div("micros", MICROS_PER_DAY)
-    new_posts, new_comments = (
-        rows.where("creation_date IS NOT NULL").selectExpr("id", kept, micros).dropDuplicates(["id"])
-        for rows, kept in ((posts, "owner_user_id"), (comments, "post_id"))
+
+    def arrivals(rows: DataFrame, kept: str) -> DataFrame:
+        dated = rows.where("creation_date IS NOT NULL")
+        return first_arrivals(dated.selectExpr("id", kept, f"{epoch_micros('creation_date')} micros"))
+
+    def week(micros: str) -> str:
+        return floor_div(micros, 7 * MICROS_PER_DAY)
+
+    weeks_open = f"sequence({week('micros')}, {week(f'micros + {MICROS_PER_DAY}')})"
+    openings = arrivals(posts, "owner_user_id").selectExpr(
+        "id AS post_id",
+        "owner_user_id",
+        "micros AS posted",
+        f"explode({weeks_open}) AS week",
+        f"explode(sequence(0, {lanes - 1})) AS lane",
     )
-    openings = new_posts.selectExpr(
-        "id AS post_id", "owner_user_id", "micros AS posted", f"explode(array({day}, {day} + 1)) day"
-    ).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    reactions = new_comments.selectExpr(
-        "id AS comment_id", "post_id", "micros", f"{day} AS day", f"pmod(hash(id), {lanes}) AS lane"
+    reactions = arrivals(comments, "post_id").selectExpr(
+        "id AS comment_id",
+        "post_id",
+        "micros",
+        f"{week('micros')} AS week",
+        f"pmod(hash(id), {lanes}) AS lane",
     )
     matches = (
-        reactions.join(openings, ["post_id", "day", "lane"])
+        reactions.join(openings, ["post_id", "week", "lane"])
         .where(f"micros - posted BETWEEN 0 AND {MICROS_PER_DAY}")
         .selectExpr("comment_id", "post_id", "owner_user_id", "(micros - posted) div 1000 delay_ms")
     )
@@ -136,7 +148,7 @@ def collect_edit_sessions(
         )
         _append(_edit_slots(output), slots, batch_id)
 
-    new_changes = changes.select("id", "user_id", "post_id", "creation_date").dropDuplicates(["id"])
+    new_changes = first_arrivals(changes.select("id", "user_id", "post_id", "creation_date"))
     return start(new_changes, append_slots, output / "progress", every=every)
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowhouse.plans.outcomes import describe_dataset
-from rowhouse.schemas import COMMENTS, DUMP_SCHEMAS, POST_HISTORY, POSTS, VOTES
+from rowhouse.schemas import COMMENTS, DUMP_SCHEMAS, POST_HISTORY, POSTS, VOTES, TableSchema
 from rowhouse.sinks.dataset import Dataset
-from rowhouse.sources.data_folder import DUMP_LINES, line_table, site_tables
+from rowhouse.sources.data_folder import DUMP_LINES, line_table, site_table
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import new_folder
 from rowhouse.streaming import activity, loading
@@ -29,35 +29,42 @@ def stream_ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's errors per table, reason and attribute, counted as it arrives."""
-    output = _backfilled(loading.count_errors, [line_table(spark, data_dir, DUMP_LINES)])
+    output = _backfilled(loading.count_errors, line_table(spark, data_dir, DUMP_LINES))
     return loading.error_counts(output).read()
 
 
 def stream_post_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's current title, body and tags, kept from the stream of revisions."""
-    output = _backfilled(activity.track_post_state, site_tables(spark, data_dir, POST_HISTORY))
-    return activity.post_state(output).read()
+    history = _events(spark, data_dir, POST_HISTORY, "post_history_type_id", "post_id", "text")
+    return activity.post_state(_backfilled(activity.track_post_state, history)).read()
 
 
 def stream_daily_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of a stream that delivers some votes late or twice."""
-    output = _backfilled(activity.count_daily_votes, site_tables(spark, data_dir, VOTES))
-    return activity.daily_votes(output).read()
+    votes = _events(spark, data_dir, VOTES, "vote_type_id", "bounty_amount")
+    return activity.daily_votes(_backfilled(activity.count_daily_votes, votes)).read()
 
 
 def stream_early_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments within a post's first day, matched between two streams."""
-    tables = site_tables(spark, data_dir, POSTS, COMMENTS)
-    return activity.early_comments(_backfilled(activity.match_early_comments, tables)).read()
+    posts = _events(spark, data_dir, POSTS, "owner_user_id")
+    comments = _events(spark, data_dir, COMMENTS, "post_id")
+    output = _backfilled(activity.match_early_comments, posts, comments)
+    return activity.early_comments(output).read()
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of writing and editing, gathered from the stream of revisions."""
-    tables = site_tables(spark, data_dir, POST_HISTORY)
-    return activity.edit_sessions(_backfilled(activity.collect_edit_sessions, tables))
+    history = _events(spark, data_dir, POST_HISTORY, "post_history_type_id", "post_id", "user_id")
+    return activity.edit_sessions(_backfilled(activity.collect_edit_sessions, history))
 
 
-def _backfilled(job: Callable[..., StreamingQuery], tables: list[DataFrame]) -> Location:
+def _events(spark: SparkSession, data_dir: str, schema: TableSchema, *columns: str) -> DataFrame:
+    """A backfill copies what it delivers, so it gets only the columns that its job reads."""
+    return site_table(spark, data_dir, schema).select("id", "creation_date", *columns)
+
+
+def _backfilled(job: Callable[..., StreamingQuery], *tables: DataFrame) -> Location:
     output = new_folder(tables[0].sparkSession, "stream")
     backfill(partial(job, output=output), tables)
     return output

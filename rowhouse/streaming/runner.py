@@ -18,6 +18,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _STARTING = threading.Lock()
@@ -36,7 +37,10 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = changes.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-    with _STARTING, _unless_set(changes.sparkSession, STATE_SETTINGS):
+    spark = changes.sparkSession
+    # Adaptive execution cannot resize the state's partitions, so there is one per core by default.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _STARTING, _unless_set(spark, STATE_SETTINGS | partitions):
         return writer.trigger(**trigger).start(checkpointLocation=str(progress))
 
 
