@@ -1,0 +1,73 @@
+"""Fixtures for all tests. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from rowhouse.operators import ordered, skew
+from rowhouse.storage.location import Location
+from tests.support.odd_site import write_empty_site, write_odd_site
+from tests.support.session import settings, start_session
+
+pytest.register_assert_rewrite("tests.support.compare")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    session = start_session(tmp_path_factory.mktemp("spark"))
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def folder(spark, tmp_path) -> Location:
+    return Location.of(spark, tmp_path)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """Give small data the plans of large data: nothing is broadcast, and busy keys are split."""
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 16)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def sample_site() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_site() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_site(tmp_path_factory) -> str:
+    return write_odd_site(tmp_path_factory.mktemp("odd-site"))
+
+
+@pytest.fixture(scope="session")
+def empty_site(tmp_path_factory) -> str:
+    return write_empty_site(tmp_path_factory.mktemp("empty-site"))
+
+
+@pytest.fixture
+def site(request) -> str:
+    """Each data folder that a query is checked on: a fixture's name, or a path from ``--site``."""
+    return request.param if os.path.isdir(request.param) else request.getfixturevalue(request.param)
+
+
+def pytest_addoption(parser) -> None:
+    parser.addoption("--site", action="append", help="check the queries on this data folder instead")
+
+
+def pytest_generate_tests(metafunc) -> None:
+    if "site" in metafunc.fixturenames:
+        sites = metafunc.config.getoption("site") or ["sample_site", "odd_site"]
+        metafunc.parametrize("site", sites, indirect=True)
