@@ -70,10 +70,7 @@ def _blocks_on_both_sides(history: DataFrame) -> DataFrame:
     than two texts.
     """
     numbered = f"transform({markdown.blocks('text')}, (block, i) -> (i + 1L AS no, block AS block))"
-    code = f"""transform(filter({numbered}, item -> item.block.kind = 'code'), item -> (
-        item.no AS no,
-        unhex(sha2(item.block.content, 256)) AS digest,
-        {_shingles("item.block.content")} AS shingles))"""
+    code = f"filter({numbered}, item -> item.block.kind = 'code')"
     sides = version_chain(history, f"{code} AS blocks").selectExpr(
         "post_id",
         "position AS version",
@@ -82,10 +79,10 @@ def _blocks_on_both_sides(history: DataFrame) -> DataFrame:
         "stack(2, false, previous.blocks, true, this.blocks) AS (is_new, blocks)",
     )
     blocks = sides.selectExpr(*_STEP, "is_new", "inline(blocks)").repartition("history_id")
-    copy_no = "row_number() OVER (PARTITION BY history_id, digest, is_new ORDER BY no)"
-    twin_no = "nullif(sum(no) OVER (PARTITION BY history_id, digest, copy_no) - no, 0)"
+    copy_no = "row_number() OVER (PARTITION BY history_id, block.content, is_new ORDER BY no)"
+    twin_no = "nullif(sum(no) OVER (PARTITION BY history_id, block.content, copy_no) - no, 0)"
     return blocks.selectExpr("*", f"{copy_no} AS copy_no").selectExpr(
-        *_STEP, "is_new", "no", "shingles", f"{twin_no} AS twin_no"
+        *_STEP, "is_new", "no", "block.content", f"{twin_no} AS twin_no"
     )
 
 
@@ -141,8 +138,12 @@ def _reworked(blocks: DataFrame, min_overlap: float) -> DataFrame:
 
 def _overlaps(blocks: DataFrame) -> DataFrame:
     """How many shingles pair off between two blocks. Unpaired ones count against a null block."""
-    shingles = blocks.selectExpr(
-        *_STEP, "is_new", "no", "size(shingles) AS size", "explode(shingles) AS shingle"
+    # Most versions have such blocks on one side only. There, a single shingle stands for a block.
+    in_version = "OVER (PARTITION BY history_id)"
+    shingles = (
+        blocks.selectExpr("*", f"min(is_new) {in_version} < max(is_new) {in_version} AS has_rival")
+        .selectExpr("*", f"if(has_rival, {_shingles('content')}, array(0L)) AS shingles")
+        .selectExpr(*_STEP, "is_new", "no", "size(shingles) AS size", "explode_outer(shingles) shingle")
     )
     occurrence = "row_number() OVER (PARTITION BY history_id, shingle, is_new ORDER BY no)"
     ends = {

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowhouse.analytics import labelled, lineage, links, posts, revisions, tags, users
+from rowhouse.analytics import content, labelled, lineage, links, posts, revisions, tags, users
 from rowhouse.schemas import BADGES, COMMENTS, POST_HISTORY, POST_LINKS, POSTS, TAGS, USERS, VOTES
 from rowhouse.sinks.dataset import Dataset
 from rowhouse.sources.data_folder import lines_to_parse, site_table, site_tables
@@ -113,6 +113,21 @@ def code_block_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.code_block_lineage(site_table(spark, data_dir, POST_HISTORY))
 
 
+def code_clones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code that several posts share, and the post that had it first."""
+    return content.code_clones(site_table(spark, data_dir, POST_HISTORY))
+
+
+def post_url_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web addresses that each post has ever held, and those that edits took out again."""
+    return content.address_lifetimes(site_table(spark, data_dir, POST_HISTORY))
+
+
+def tag_edit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags that editors add to posts and take off them."""
+    return content.retagging(site_table(spark, data_dir, POST_HISTORY))
+
+
 def comment_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version that each comment was written about, and the edit that followed."""
     return revisions.comment_versions(*site_tables(spark, data_dir, COMMENTS, POST_HISTORY))

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from rowhouse.functions import markdown
+from rowhouse.functions.fingerprints import text_digest
 from rowhouse.functions.sql import is_one_of
 from rowhouse.functions.times import epoch_micros, floor_div
 from rowhouse.lookups import FIELD_HISTORY_TYPES, WRITING_HISTORY_TYPES
@@ -27,12 +28,14 @@ IS_DATED_WRITING = (
 _MICROS = f"{epoch_micros('creation_date')} AS micros"
 
 
-def version_chain(history: DataFrame, *details: str) -> DataFrame:
+def version_chain(history: DataFrame, *details: str, field: str = "body") -> DataFrame:
     """Each version's ``post_id`` and ``position``, and structs ``this``, ``previous``, ``next``.
 
     The structs hold a version's ``id`` and the ``details``, which are named SQL expressions.
+    With another ``field``, the chain is that of the post's titles or tags.
     """
-    versions = history.where(IS_VERSION).selectExpr(
+    holds_field = is_one_of("post_history_type_id", FIELD_HISTORY_TYPES[field])
+    versions = history.where(f"{holds_field} AND creation_date IS NOT NULL").selectExpr(
         "post_id", _MICROS, "id", f"struct({', '.join(['id', *details])}) AS this"
     )
     return with_neighbours(versions, "post_id", ["micros", "id"], "this")
@@ -40,7 +43,7 @@ def version_chain(history: DataFrame, *details: str) -> DataFrame:
 
 def post_versions(history: DataFrame) -> DataFrame:
     """Each version with its number, its neighbours, its period and whether its text changed."""
-    chain = version_chain(history, "creation_date", "unhex(sha2(text, 256)) AS digest")
+    chain = version_chain(history, "creation_date", f"{text_digest('text')} AS digest")
     return chain.selectExpr(
         "this.id AS history_id",
         "post_id",

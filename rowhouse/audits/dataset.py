@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from rowhouse.functions.fingerprints import text_digest
-from rowhouse.functions.sql import constant, identifier, quote, total
+from rowhouse.functions.sql import constant, identifier, is_one_of, total
 from rowhouse.functions.times import epoch_micros
-from rowhouse.lookups import ANSWER, DOWN_VOTE, QUESTION, UP_VOTE
-from rowhouse.operators.frames import literal_frame, summarize, union_all, union_labelled
+from rowhouse.lookups import ANSWER, DOWN_VOTE, FIELD_HISTORY_TYPES, QUESTION, UP_VOTE
+from rowhouse.operators.frames import summarize, union_all, union_labelled
 
 POSTS, USERS = "site_posts", "site_users"
 
@@ -43,28 +43,26 @@ def dangling_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Uses are counted per value before they meet the ids, so a busy post is one row in the join.
     """
+    columns = [(table, column) for table, keys in FOREIGN_KEYS.items() for column in keys]
 
     def uses_in(table: str) -> DataFrame:
         keys = FOREIGN_KEYS[table]
-        cells = ", ".join(f"{quote(column)}, {quote(keys[column])}, {column}" for column in keys)
-        stacked = f"stack({len(keys)}, {cells}) AS (column_name, target, value)"
+        cells = (f"{columns.index((table, name))}, {keys[name] == USERS}, {name}" for name in keys)
+        stacked = f"stack({len(keys)}, {', '.join(cells)}) AS (column_no, is_user, value)"
         return tables[table].selectExpr("id", stacked).where("value IS NOT NULL")
 
     uses = summarize(
-        union_labelled({table: uses_in(table) for table in FOREIGN_KEYS}),
-        ["table_name", "column_name", "target", "value"],
+        union_all(map(uses_in, FOREIGN_KEYS)),
+        ["column_no", "is_user", "value"],
         "count(DISTINCT id) AS n",
     )
-    ids = {name: tables[name].selectExpr("id AS value", "true AS found") for name in (POSTS, USERS)}
-    resolved = uses.join(union_labelled(ids, "target").distinct(), ["target", "value"], "left")
-    declared = literal_frame(
-        uses.sparkSession,
-        ({"table_name": t, "column_name": c} for t, keys in FOREIGN_KEYS.items() for c in keys),
-        "table_name: string, column_name: string",
+    ids = union_all(
+        tables[name].selectExpr(f"{name == USERS} AS is_user", "id AS value", "true AS found")
+        for name in (POSTS, USERS)
     )
-    return summarize(
-        union_all([resolved, declared]),
-        declared.columns,
+    return _per_column(
+        uses.join(ids.distinct(), ["is_user", "value"], "left"),
+        columns,
         f"{total('n')} AS n_references",
         f"{total('if(found, 0, n)')} AS n_dangling",
         "count(if(found, NULL, value)) AS n_missing_ids",
@@ -104,6 +102,33 @@ def stale_counters(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> D
     return counters.where("applies AND NOT stored <=> recounted").drop("applies")
 
 
+def stale_fields(posts: DataFrame, history: DataFrame) -> DataFrame:
+    """The titles and tags on posts that differ from the latest history row for that field.
+
+    A field without any history differs too, unless it is null. Bodies cannot be compared, because
+    posts hold them as HTML and the history as Markdown.
+    """
+    is_title, is_tags = (
+        is_one_of("post_history_type_id", FIELD_HISTORY_TYPES[field]) for field in ("title", "tags")
+    )
+    changes = history.where(f"({is_title} OR {is_tags}) AND creation_date IS NOT NULL").selectExpr(
+        "post_id", f"if({is_title}, 'title', 'tags') field", "struct(creation_date, id, text) change"
+    )
+    stored = posts.selectExpr(
+        "id AS post_id", "true AS is_post", "stack(2, 'title', title, 'tags', tags) AS (field, stored)"
+    )
+    fields = summarize(
+        union_all([stored, changes]),
+        ["post_id", "field"],
+        "any(is_post) AS is_post",
+        "max(stored) AS stored",
+        "max(change) AS latest",
+    )
+    return fields.where("is_post AND NOT stored <=> latest.text").selectExpr(
+        "post_id", "field", "stored", "latest.text AS in_history", "latest.id AS history_id"
+    )
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: its nulls, empty strings, exact distinct values, least and greatest value.
 
@@ -113,15 +138,14 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns, cells = [], []
     for table, rows in tables.items():
         first = len(columns)
-        columns += [{"table_name": table, "column_name": name} for name in rows.columns]
+        columns += [(table, name) for name in rows.columns]
         values = ", ".join(_profiled(identifier(name), kind) for name, kind in rows.dtypes)
         exploded = rows.selectExpr(f"posexplode(array({values}))")
         cells.append(exploded.selectExpr(f"pos + {first} AS column_no", "col.*"))
     values = summarize(union_all(cells), ["column_no", "measure", "text"], "count(*) AS n")
-    blanks = values.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS column_no")
-    profile = summarize(
-        union_all([values, blanks]),
-        ["column_no"],
+    return _per_column(
+        values,
+        columns,
         f"{total('n')} AS n_rows",
         f"{total('if(measure IS NULL, n, 0)')} AS n_null",
         f"{total('if(octet_length(text) = 0, n, 0)')} AS n_empty",
@@ -129,8 +153,6 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         "min(measure) AS min_value",
         "max(measure) AS max_value",
     )
-    names = constant(columns, "array<struct<table_name: string, column_name: string>>")
-    return profile.selectExpr(f"inline(array({names}[column_no]))", "* EXCEPT (column_no)")
 
 
 def id_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -173,6 +195,15 @@ def id_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _per_column(rows: DataFrame, columns: list[tuple[str, str]], *measures: str) -> DataFrame:
+    """The measures for each table and column, which the rows give as a place in ``columns``."""
+    blanks = rows.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS column_no")
+    names = f"{constant(columns, 'array<array<string>>')}[column_no]"
+    return summarize(union_all([rows, blanks]), ["column_no"], *measures).selectExpr(
+        f"{names}[0] AS table_name", f"{names}[1] AS column_name", "* EXCEPT (column_no)"
+    )
+
+
 def _profiled(column: str, data_type: str) -> str:
     """A value's ``measure``, and for a string the ``text`` that tells it from others as long."""
     if data_type == "string":

@@ -120,6 +120,11 @@ def post_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.stale_counters(*site_tables(spark, data_dir, POSTS, COMMENTS, VOTES))
 
 
+def post_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles and tags on loaded posts that their history does not end in."""
+    return dataset.stale_fields(*site_tables(spark, data_dir, POSTS, POST_HISTORY))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the loaded dataset."""
     return dataset.column_profile(_loaded_tables(spark, data_dir, DUMP_SCHEMAS))

@@ -8,6 +8,7 @@ from rowhouse.functions.sql import quote
 
 _TAG = quote(r"<([^<>]+)>")
 _LINK = quote(rf"[hH][tT][tT][pP][sS]?://([{string.ascii_letters}{string.digits}.\-]+)")
+_ADDRESS = quote(r"(?i)https?://[\w\-.~:/?#@!$&+,;=%]*[\w\-~/#=]")
 _MARKUP = quote(r"<[^<>]*>|&\w+;")
 _WORD = quote(r"\p{L}+")
 
@@ -28,6 +29,11 @@ def link_authorities(text: str) -> str:
     return f"if(contains({text}, '://'), regexp_extract_all({text}, {_LINK}), NULL)"
 
 
+def web_addresses(text: str) -> str:
+    """The whole addresses in the text. Brackets and quotes end one, and it ends in no full stop."""
+    return f"if(contains({text}, '://'), regexp_extract_all({text}, {_ADDRESS}, 0), NULL)"
+
+
 def host_name(authority: str) -> str:
     """The host in lower case, without trailing dots and without a leading ``www.``."""
     return rf"regexp_replace(trim(TRAILING '.' FROM lower({authority})), '^www\\.', '')"

@@ -13,7 +13,6 @@ from xml.parsers import expat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 # Tasks get this module's code with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The escapes that dumps use. Their first four characters tell them apart.
+# The escapes that dumps use. Their second and fourth characters tell them apart.
 ENTITIES = {
     "&lt;": "<",
     "&gt;": ">",
@@ -116,16 +115,22 @@ def _decode(texts: pa.Array) -> pa.Array:
     starts = np.flatnonzero(data == ord("&"))
     if not starts.size:
         return texts
-    heads = sliding_window_view(data, 4)[starts].view(np.uint32).ravel()
-    is_kept, n_dropped = np.ones(data.size, bool), np.zeros(starts.size + 1, np.int32)
+
+    second, fourth, surplus = data[starts + 1], data[starts + 3], np.zeros_like(starts)
     for entity, character in ENTITIES.items():
-        found = np.flatnonzero(heads == np.frombuffer(entity.encode(), np.uint32, 1))
+        found = np.flatnonzero((second == ord(entity[1])) & (fourth == ord(entity[3])))
         data[starts[found]] = ord(character)
-        is_kept[np.add.outer(np.arange(1, len(entity)), starts[found])] = False
-        n_dropped[found + 1] = len(entity) - 1
-    offsets = offsets - np.cumsum(n_dropped, dtype=np.int32)[np.searchsorted(starts, offsets)]
-    kept = pa.array(data).filter(is_kept).buffers()[1]
-    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), kept)
+        surplus[found] = len(entity) - 1
+
+    # Each escape now starts with its character. Of the stretches between, every other one stays.
+    cuts = np.r_[0, np.c_[starts + 1, starts + 1 + surplus].ravel(), data.size]
+    kept = _as_texts(cuts, pa.py_buffer(data)).take(np.arange(0, cuts.size, 2))
+    dropped_before = np.r_[0, np.cumsum(surplus)][np.searchsorted(starts, offsets)]
+    return _as_texts(offsets - dropped_before, kept.buffers()[2])
+
+
+def _as_texts(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
+    return pa.StringArray.from_buffers(offsets.size - 1, pa.py_buffer(offsets.astype("i4")), data)
 
 
 def _parse_element(line: bytes | None) -> dict[str, str] | None:

@@ -45,13 +45,8 @@ def rank_answers(posts: DataFrame, cutoff: date) -> DataFrame:
         "features", array_to_vector(F.expr(f"array({values})"))
     )
     is_earlier = f"asked_at < TIMESTAMP_NTZ '{cutoff}'"
-    scored = with_probability(
-        answers.where(is_earlier),
-        answers.where(f"NOT {is_earlier}"),
-        "accepted",
-        regParam=0.01,
-        tol=1e-4,
-    )
+    earlier, later = answers.where(is_earlier), answers.where(f"NOT {is_earlier}")
+    scored = with_probability(earlier, later, "accepted")
     doubts = scored.selectExpr("answer_id", "question_id", "accepted", "1 - probability AS doubt")
     ranked = with_neighbours(doubts, "question_id", ["doubt", "answer_id"], "answer_id")
     return ranked.select("answer_id", "question_id", "accepted", "position")

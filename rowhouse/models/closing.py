@@ -1,35 +1,63 @@
-"""Predict from its text whether a question will be closed."""
+"""Predict from its text whether a question will be closed.
+
+One aggregate over all words finds those that go with closing or against it. Only they enter the
+regression, which so stays small however large the vocabulary grows.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
 from rowhouse.models.logistic import with_probability
 from rowhouse.models.questions import split_questions
+from rowhouse.operators.frames import cached, summarize
+
+MAX_WORDS = 2_000
+
+# A word is telling if enough questions have it, and the number of closed ones among them is this
+# many standard deviations from what chance would give.
+MIN_QUESTIONS = 10
+MIN_DEVIATIONS = 3.5
 
-# Words are hashed, so the model has this size however large the vocabulary grows.
-N_FEATURES = 1 << 16
+_SHAPE = {
+    "log_length": "log1p(coalesce(length(body), 0))",
+    "has_code_block": "coalesce(contains(body, '<pre'), false)",
+}
 
 
 def predict_closed(posts: DataFrame, cutoff: date) -> DataFrame:
     """Per question from the cut-off on: whether it was ``closed``, and the ``probability``."""
-    earlier, later = split_questions(posts, cutoff, "closed_date IS NOT NULL AS closed")
-    encoder = PipelineModel(
-        [
-            HashingTF(inputCol="words", outputCol="present", numFeatures=N_FEATURES, binary=True),
-            Normalizer(inputCol="present", outputCol="features"),
-        ]
-    )
-    scored = with_probability(
-        encoder.transform(earlier),
-        encoder.transform(later),
-        "closed",
-        regParam=0.001,
-        standardization=False,
-        tol=1e-4,
-    )
+    shape = (f"{value} AS {name}" for name, value in _SHAPE.items())
+    earlier, later = split_questions(posts, cutoff, "closed_date IS NOT NULL AS closed", *shape)
+    with cached(earlier):
+        words = _telling_words(earlier)
+        scored = with_probability(_encoded(earlier, words), _encoded(later, words), "closed")
     return scored.select("question_id", "closed", "probability")
+
+
+def _telling_words(questions: DataFrame) -> list[str]:
+    share = questions.selectExpr("avg(int(closed))").first()[0]
+    if share in (None, 0, 1):
+        return []
+    expected = f"count(*) * {share!r}D"
+    counts = summarize(
+        questions.selectExpr("closed", "explode(words) AS word"),
+        ["word"],
+        "count(*) AS n",
+        f"abs(count_if(closed) - {expected}) / sqrt({expected} * {1 - share!r}D) AS deviations",
+    )
+    telling = counts.where(f"n >= {MIN_QUESTIONS} AND deviations >= {MIN_DEVIATIONS}")
+    strongest = telling.orderBy(telling["deviations"].desc(), "word").limit(MAX_WORDS)
+    return [row.word for row in strongest.collect()]
+
+
+def _encoded(questions: DataFrame, words: list[str]) -> DataFrame:
+    inputs = list(_SHAPE)
+    if words:
+        inputs.append("present")
+        counter = CountVectorizerModel.from_vocabulary(words, "words", "present")
+        questions = counter.transform(questions)
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(questions)

@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rowhouse.functions.sql import constant
 from rowhouse.operators.frames import cached
-from rowhouse.storage.workspace import new_folder
 
+_SETTINGS = {"regParam": 0.01, "tol": 1e-4, "maxIter": 50}
 
-def with_probability(training: DataFrame, scored: DataFrame, label: str, **settings) -> DataFrame:
+
+def with_probability(training: DataFrame, scored: DataFrame, label: str) -> DataFrame:
     """Learn the boolean ``label`` from ``features``, and add its ``probability`` to ``scored``.
 
     Unless training has both outcomes, every row gets the smoothed share of positive ones.
     """
     with cached(training.selectExpr("features", f"double({label}) AS label")) as examples:
-        n_all, n_positive = examples.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
+        n_all, n_positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         if n_positive in (0, n_all):
-            return scored.selectExpr("*", f"{(n_positive + 1) / (n_all + 2)!r}D AS probability")
-        stored = str(new_folder(training.sparkSession, "model"))
-        LogisticRegression(probabilityCol="chances", **settings).fit(examples).save(stored)
-    # Unlike the fitted model, the stored one does not take its training summary along to each task.
-    model = LogisticRegressionModel.load(stored)
-    chance = vector_to_array("chances")[1].alias("probability")
-    return model.transform(scored).select(*scored.columns, chance)
+            return scored.withColumn("probability", F.lit((n_positive + 1) / (n_all + 2)))
+        model = LogisticRegression(**_SETTINGS).fit(examples)
+
+    # Only the weights go to the tasks. The model would take along its training summary, and with
+    # that the session, which cannot be serialized once any metric has been observed in it.
+    weights = constant(model.coefficients.toArray().tolist(), "array<double>")
+    terms = f"transform(vector.values, (x, i) -> x * {weights}[coalesce(vector.indices[i], i)])"
+    margin = f"aggregate({terms}, {model.intercept!r}D, (so_far, term) -> so_far + term)"
+    return scored.withColumn("vector", F.unwrap_udt("features")).selectExpr(
+        "* EXCEPT (vector)", f"1 / (1 + exp(-{margin})) AS probability"
+    )

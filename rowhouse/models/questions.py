@@ -12,16 +12,16 @@ from rowhouse.lookups import QUESTION
 QUESTION_WORDS = words("concat_ws(' ', translate(title, '<>', '  '), body)")
 
 
-def split_questions(posts: DataFrame, cutoff: date, *labels: str) -> tuple[DataFrame, DataFrame]:
+def split_questions(posts: DataFrame, cutoff: date, *details: str) -> tuple[DataFrame, DataFrame]:
     """The dated questions before the cut-off and from it on, each once.
 
-    They have ``question_id``, their different ``words`` and the named expressions in ``labels``.
+    They have ``question_id``, their different ``words`` and the named expressions in ``details``.
     """
 
     def asked(comparison: str) -> DataFrame:
         period = f"creation_date {comparison} TIMESTAMP_NTZ '{cutoff}'"
         questions = posts.where(f"post_type_id = {QUESTION} AND {period}")
-        unique = questions.selectExpr("id AS question_id", "title", "body", *labels).distinct()
+        unique = questions.selectExpr("id AS question_id", "title", "body", *details).distinct()
         return unique.selectExpr("* EXCEPT (title, body)", f"array_distinct({QUESTION_WORDS}) words")
 
     return asked("<"), asked(">=")

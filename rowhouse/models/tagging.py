@@ -39,7 +39,7 @@ def suggest_tags(posts: DataFrame, cutoff: date, n_tags: int = 3) -> DataFrame:
     commonest = shares.orderBy(shares["share"].desc(), "tag").limit(n_tags).collect()
     fillers = constant([row.asDict() for row in commonest], "array<struct<tag:string,share:double>>")
 
-    words = later.selectExpr("question_id", "explode(words) AS word")
+    words = later.selectExpr("question_id", "explode_outer(words) AS word")
     hinted = lookup_join(words, hints, "word").selectExpr("question_id", "inline(hints)")
     candidates = hinted.unionByName(
         later.selectExpr("question_id", f"inline({fillers})"), allowMissingColumns=True

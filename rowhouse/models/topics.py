@@ -20,8 +20,8 @@ MAX_VOCABULARY = 50_000
 # Words in more of the questions than this say nothing about a topic, in whatever language.
 MAX_WORD_SHARE = 0.2
 
-# Online learning needs a fixed number of questions per step, not a fixed share of them.
-QUESTIONS_PER_STEP = 20_000
+# The steps of online learning add up to one pass over the questions, or to more if they are few.
+MIN_QUESTIONS_PER_STEP = 1_024
 
 N_TOP_WORDS = 8
 
@@ -46,7 +46,7 @@ def question_topics(posts: DataFrame, n_topics: int = 10, steps: int = 20) -> Da
     model = LDA(
         k=n_topics,
         maxIter=steps,
-        subsamplingRate=min(1.0, QUESTIONS_PER_STEP / n_questions),
+        subsamplingRate=min(1.0, max(1 / steps, MIN_QUESTIONS_PER_STEP / n_questions)),
         learningOffset=1.0,
         seed=0,
     ).fit(counted)
@@ -58,7 +58,7 @@ def question_topics(posts: DataFrame, n_topics: int = 10, steps: int = 20) -> Da
     mixes = model.transform(counted).select(
         "question_id", vector_to_array("topicDistribution").alias("mix")
     )
-    return mixes.selectExpr("*", "posexplode(mix) AS (topic, weight)").selectExpr(
+    return mixes.selectExpr("*", "posexplode_outer(mix) AS (topic, weight)").selectExpr(
         "question_id",
         "topic + 1L AS topic",
         f"if(array_max(mix) = 0, 1D / {n_topics}, weight) AS weight",

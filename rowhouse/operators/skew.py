@@ -17,6 +17,9 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 _SAMPLES_PER_HOT_KEY = 50
 
+# Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
+_LANES_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -33,12 +36,16 @@ class Salting:
         counts = facts.select(key).dropna().sample(rate, seed=0).groupBy(key).count()
         hottest = counts.where(f"count >= {rate * HOT_KEY_ROWS}").orderBy(F.desc("count"))
         hot_keys = tuple(row[key] for row in hottest.limit(MAX_HOT_KEYS).collect())
-        return cls(key, hot_keys, 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(key, hot_keys, _LANES_PER_PARTITION * partitions)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Null keys match nothing, so they are scattered too."""
+        """Pick a lane by the row and its task, which parts copies and is the same on a retry.
+
+        Null keys match nothing, so they are scattered too.
+        """
         lanes = f"if({self.key} IS NULL OR {self._is_hot}, {self.lanes}, 1)"
-        return facts.selectExpr("*", f"pmod(hash(*), {lanes}) AS {SALT}")
+        return facts.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {lanes}) AS {SALT}")
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         last_lane = f"if({self._is_hot}, {self.lanes - 1}, 0)"

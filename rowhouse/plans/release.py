@@ -15,10 +15,10 @@ from rowhouse.operators.formats import JSONL
 from rowhouse.operators.frames import literal_frame, summarize, union_all
 from rowhouse.plans.export import export_records
 from rowhouse.schemas import DUMP_TABLES
-from rowhouse.sinks.bzip2 import compress_file
+from rowhouse.sinks.bzip2 import compress_file, inflated_lines
 from rowhouse.sinks.dataset import QUARANTINE_SCHEMA
 from rowhouse.sinks.tables import VersionedTable
-from rowhouse.sinks.text_files import write_single_file
+from rowhouse.sinks.text_files import write_file_in_parts, write_single_file
 from rowhouse.sources.exports import read_objects
 from rowhouse.sources.text_files import read_lines, require_file
 from rowhouse.storage.joining import join_files
@@ -63,15 +63,21 @@ def build_release(
 def compress_exports(
     spark: SparkSession, export_dir: AnyPath, release_dir: AnyPath
 ) -> list[Location]:
-    """Turn every ``*.jsonl`` of an export folder into one ``*.jsonl.bz2`` with the same bytes."""
+    """Turn every ``*.jsonl`` of an export folder into one ``*.jsonl.bz2`` with the same bytes.
+
+    An export that was left in parts stays in parts.
+    """
     release = Location.of(spark, release_dir)
     entries = Location.of(spark, export_dir).children(hidden=True)
-    jobs = (
-        partial(compress_file, file, release / f"{file.name}.bz2")
-        for file in entries
-        if file.name.endswith(JSONL.extension)
-    )
-    return run_together(spark, jobs)
+
+    def compress(export: Location) -> Location:
+        target = release / f"{export.name}.bz2"
+        if export.is_folder():
+            return write_file_in_parts(spark.read.text(export.pattern, lineSep="\n"), target)
+        return compress_file(export, target)
+
+    exports = (entry for entry in entries if entry.name.endswith(JSONL.extension))
+    return run_together(spark, (partial(compress, export) for export in exports))
 
 
 def record_manifest(files: Sequence[Location]) -> DataFrame:
@@ -89,10 +95,7 @@ def record_manifest(files: Sequence[Location]) -> DataFrame:
 
 def checksum_manifest(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
     """Per compressed file: the lines and bytes that it inflates to, and the sum of line CRCs."""
-    contents = [
-        spark.read.text(file.pattern, lineSep="\n").selectExpr(f"{quote(file.name)} file_name", "*")
-        for file in files
-    ]
+    contents = [inflated_lines(f).selectExpr(f"{quote(f.name)} AS file_name", "*") for f in files]
     return _summarize_files(
         spark,
         files,

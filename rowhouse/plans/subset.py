@@ -13,6 +13,7 @@ from rowhouse.functions.sql import quote
 from rowhouse.functions.text import tag_set
 from rowhouse.lookups import ANSWER, QUESTION
 from rowhouse.operators.frames import cached, summarize, union_all
+from rowhouse.operators.skew import lookup_join
 from rowhouse.plans.export import export_table
 from rowhouse.schemas import BADGES, COMMENTS, POST_HISTORY, POST_LINKS, POSTS, USERS, VOTES
 from rowhouse.storage.location import Location
@@ -34,43 +35,45 @@ def export_tag_subset(
     """Export the tag's questions, their answers, all rows about those and the users involved.
 
     ``tables`` maps the names in ``SUBSET_SCHEMAS`` to loaded tables. Returns the files written for
-    each. The chosen post and user ids are stored once, so that Spark knows their true size: it
-    broadcasts them only if they are few, and otherwise splits the busy keys of each semi-join.
+    each. The chosen post and user ids are stored once, so that their true size is known: they
+    are broadcast only if they are few, and otherwise the busy keys of each semi-join are salted.
     """
     with ExitStack() as resources:
         scratch = resources.enter_context(staging(shared_folder(folder.spark)))
-        post_ids = materialize(_thread_ids(tables[POSTS.name], tag), scratch)
 
-        def about_posts(table: str, column: str) -> DataFrame:
-            chosen = _having(tables[table], column, post_ids).distinct()
-            return resources.enter_context(cached(chosen))
+        def chosen(table: str, column: str, ids: DataFrame) -> DataFrame:
+            return resources.enter_context(cached(_having(tables[table], column, ids).distinct()))
 
-        posts = about_posts(POSTS.name, "id")
-        events = {s.name: about_posts(s.name, "post_id") for s in (COMMENTS, POST_HISTORY, VOTES)}
+        post_ids = materialize(_thread_ids(tables[POSTS.name], tag), scratch)
+        posts = chosen(POSTS.name, "id", post_ids)
+        events = {
+            schema.name: chosen(schema.name, "post_id", post_ids)
+            for schema in (COMMENTS, POST_HISTORY, VOTES)
+        }
         mentions = [posts.selectExpr("explode(array(owner_user_id, last_editor_user_id)) AS id")]
         mentions += [rows.selectExpr("user_id AS id") for rows in events.values()]
         user_ids = materialize(union_all(mentions).distinct(), scratch)
+        users = chosen(USERS.name, "id", user_ids)
 
         links = _having(tables[POST_LINKS.name], "post_id", post_ids)
+        badges = _having(tables[BADGES.name], "user_id", materialize(users.select("id"), scratch))
         subset = events | {
             POSTS.name: posts,
             POST_LINKS.name: _having(links, "related_post_id", post_ids).distinct(),
-            USERS.name: _having(tables[USERS.name], "id", user_ids).distinct(),
+            USERS.name: users,
+            BADGES.name: badges.distinct(),
         }
-        known_users = _having(user_ids, "id", tables[USERS.name].select("id").distinct())
-        subset[BADGES.name] = _having(tables[BADGES.name], "user_id", known_users).distinct()
-
         exports = (partial(export_table, subset[s.name], s, folder) for s in SUBSET_SCHEMAS)
         return dict(zip((s.name for s in SUBSET_SCHEMAS), run_together(folder.spark, exports)))
 
 
 def _thread_ids(posts: DataFrame, tag: str | None) -> DataFrame:
     has_tag = "false" if tag is None else f"array_contains({tag_set()}, {quote(tag)})"
-    questions = posts.where(f"post_type_id = {QUESTION} AND {has_tag}").select("id")
+    questions = posts.where(f"post_type_id = {QUESTION} AND {has_tag}").select("id").distinct()
     answers = _having(posts.where(f"post_type_id = {ANSWER}"), "parent_id", questions)
     return questions.union(answers.select("id")).distinct()
 
 
 def _having(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` is one of the ``ids``, with their columns in unchanged order."""
-    return rows.join(ids.toDF(column), column, "left_semi").select(rows.columns)
+    return lookup_join(rows, ids.toDF(column), column, "left_semi").select(rows.columns)

@@ -5,10 +5,16 @@ from __future__ import annotations
 import bz2
 from codecs import BOM_UTF8
 
+from pyspark.sql import DataFrame
+
+from rowhouse.functions.sql import ROW_IN_TASK
 from rowhouse.storage.joining import join_files
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import staging
 
+# The line reader drops a leading byte-order mark, so it is put back as a stream of its own.
+_MARK_STREAM = bz2.compress(BOM_UTF8)
+
 
 def compress_file(source: Location, target: Location) -> Location:
     """Write one bzip2 file that decompresses to ``source``, byte for byte.
@@ -18,13 +24,23 @@ def compress_file(source: Location, target: Location) -> Location:
     """
     target.require_absent()
     with staging(target.parent) as stage:
-        # The line reader drops a leading byte-order mark, so it is put back.
-        mark = BOM_UTF8 if source.read_bytes(length=len(BOM_UTF8)) == BOM_UTF8 else b""
-        streams = _compress_splits(source, stage) if source.size() > len(mark) else []
-        join_files([bz2.compress(mark), *streams] if mark or not streams else streams, stage, target)
+        has_mark = source.read_bytes(length=len(BOM_UTF8)) == BOM_UTF8
+        streams = [_MARK_STREAM] if has_mark else []
+        if source.size() > (len(BOM_UTF8) if has_mark else 0):
+            streams += _compress_splits(source, stage)
+        join_files(streams or [bz2.compress(b"")], stage, target)
     return target
 
 
+def inflated_lines(file: Location) -> DataFrame:
+    """The lines of a file that ``compress_file`` wrote, as ``value``, with every byte they have."""
+    lines = file.spark.read.text(file.pattern, lineSep="\n")
+    if file.read_bytes(length=len(_MARK_STREAM)) != _MARK_STREAM:
+        return lines
+    is_first = f"_metadata.file_block_start = 0 AND {ROW_IN_TASK} = 0"
+    return lines.selectExpr(f"if({is_first}, '\N{BYTE ORDER MARK}', '') || value AS value")
+
+
 def _compress_splits(source: Location, stage: Location) -> list[Location | bytes]:
     lines = source.spark.read.text(source.pattern, lineSep="\n").selectExpr(
         "_metadata.file_block_start AS split", "monotonically_increasing_id() AS position", "value"

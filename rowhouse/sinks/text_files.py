@@ -74,7 +74,9 @@ def unpack_in_parts(lines: DataFrame, folder: Location, expected: Iterable[str]
     Each file is a folder of parts. The ``expected`` files exist even if they have no line.
     """
     with staging(folder) as stage:
-        files = _write_by_file(lines, stage)
+        # The reader would drop a byte-order mark at the start of a part, so such lines come last.
+        has_mark = lines["line"].startswith("\N{BYTE ORDER MARK}")
+        files = _write_by_file(lines.sortWithinPartitions("file_name", has_mark), stage)
         for name, parts in files.items():
             parts.move_to(folder / name)
     for name in set(expected) - set(files):

@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 import shutil
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Row
+import pyarrow as pa
 
 from rowhouse.storage.location import Location
 
@@ -70,10 +70,13 @@ def _copy_in_parallel(parts: Sequence[Location], sizes: Sequence[int], joined: L
     placements = list(zip((part.mounted_path for part in parts), accumulate(sizes, initial=0)))
     joined_path = joined.write_bytes(b"").mounted_path
 
-    def copy_part(row: Row) -> None:
-        part_path, offset = placements[row.id]
-        with open(part_path, "rb") as source, open(joined_path, "r+b") as output:
-            output.seek(offset)
-            shutil.copyfileobj(source, output, 1 << 20)
+    def copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part_path, offset in (placements[number] for number in batch["id"].to_pylist()):
+                with open(part_path, "rb") as source, open(joined_path, "r+b") as output:
+                    output.seek(offset)
+                    shutil.copyfileobj(source, output, 1 << 20)
+            yield batch
 
-    joined.spark.range(0, len(parts), numPartitions=len(parts)).foreach(copy_part)
+    numbers = joined.spark.range(0, len(parts), numPartitions=len(parts))
+    numbers.mapInArrow(copy_parts, numbers.schema).write.format("noop").mode("append").save()

@@ -21,6 +21,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# On a mounted file system, the default manager starts several processes for each file it renames.
+_MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _STARTING = threading.Lock()
 
 
@@ -40,7 +48,8 @@ def start(
     spark = changes.sparkSession
     # Adaptive execution cannot resize the state's partitions, so there is one per core by default.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _STARTING, _unless_set(spark, STATE_SETTINGS | partitions):
+    settings = STATE_SETTINGS | partitions | (_MOUNTED_SETTINGS if progress.mounted_path else {})
+    with _STARTING, _unless_set(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=str(progress))
 
 

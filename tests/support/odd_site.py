@@ -43,7 +43,7 @@ _TEXT_LINES = [
     " \t",
     "plain words here",
     "  padded  ",
-    "    indented(code)",
+    "    indented(code, that, is_long, enough)",
     "\ttabbed = 1",
     "```",
     "```python",
@@ -108,6 +108,7 @@ _JSON_DAMAGE = [
 def write_odd_site(folder: Path, seed: int = 0) -> str:
     maker = _SiteMaker(random.Random(seed))
     dump, release = [("notes.txt", '  <row Id="1" />')], [("Notes.JSONL", "{}")]
+    release += [("other file.jsonl", "\N{BYTE ORDER MARK}{}")] * 2
     for schema in DUMP_SCHEMAS:
         rows = maker.table(schema)
         write_site_table(folder, schema, maker.with_copies(rows))

@@ -17,6 +17,7 @@ from tests.support.compare import assert_rows, run_sql
         analytics.post_versions,
         analytics.revision_line_changes,
         analytics.comment_post_versions,
+        analytics.post_url_history,
         analytics.history_type_summary,
         analytics.post_tag_table,
         analytics.question_threads,
