@@ -15,7 +15,7 @@ MIN_CLONE_CHARS = 30
 
 
 def code_clones(history: DataFrame, min_chars: int = MIN_CLONE_CHARS) -> DataFrame:
-    """The code blocks that two or more posts have held, white space aside, and which had each first.
+    """The code blocks that several posts have held, white space aside, and which had each first.
 
     Blocks are grouped by their SHA-256, ``fingerprint``, so no block is compared with another and
     no code is shuffled. The ``first_`` columns find the code in ``revision_blocks``.

@@ -143,7 +143,7 @@ def _overlaps(blocks: DataFrame) -> DataFrame:
     shingles = (
         blocks.selectExpr("*", f"min(is_new) {in_version} < max(is_new) {in_version} AS has_rival")
         .selectExpr("*", f"if(has_rival, {_shingles('content')}, array(0L)) AS shingles")
-        .selectExpr(*_STEP, "is_new", "no", "size(shingles) AS size", "explode_outer(shingles) shingle")
+        .selectExpr("*", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
     )
     occurrence = "row_number() OVER (PARTITION BY history_id, shingle, is_new ORDER BY no)"
     ends = {
@@ -162,6 +162,7 @@ def _overlaps(blocks: DataFrame) -> DataFrame:
 
 def _shingles(code: str) -> str:
     """Hashes of each pair of adjacent words in a line, where its start and end count as words."""
-    pairs = "zip_with(concat(array(''), words), concat(words, array('')), (a, b) -> xxhash64(a, ' ', b))"
+    firsts, seconds = "concat(array(''), words)", "concat(words, array(''))"
+    pairs = f"zip_with({firsts}, {seconds}, (a, b) -> xxhash64(a, ' ', b))"
     of_line = let("words", f"regexp_extract_all(line, {_WORD}, 0)", pairs)
     return f"flatten(transform({markdown.filled_lines(code)}, line -> {of_line}))"

@@ -13,7 +13,7 @@ from rowhouse.operators.skew import lookup_join
 
 
 def post_tags(posts: DataFrame, tags: DataFrame) -> DataFrame:
-    """One row per post and tag, with the ``tag_id`` from the tag list, or null if it is unlisted."""
+    """One row per post and tag, with the ``tag_id`` from the tag list, or null if unlisted."""
     tagged = posts.where("tags != ''").select("id", "tags")
     uses = ["id AS post_id", f"explode({tag_set()}) AS tag"]
     listed = summarize(tags, [f"{ascii_lower('tag_name')} AS tag"], "min(id) AS tag_id")

@@ -56,9 +56,10 @@ def cohort_retention(users: DataFrame, posts: DataFrame, comments: DataFrame) ->
     dated_users = users.where("creation_date IS NOT NULL AND id IS NOT NULL")
     cohorts = dated_users.selectExpr("id AS user_id", f"{month} AS cohort").distinct()
     active_months = _contributions(posts, comments).selectExpr("user_id", f"{month} AS month")
+    months_since = "(year(month) - year(cohort)) * 12L + month(month) - month(cohort)"
     active = summarize(
         active_months.distinct().join(cohorts, "user_id").where("month >= cohort"),
-        ["cohort", "(year(month) - year(cohort)) * 12L + month(month) - month(cohort) months_since"],
+        ["cohort", f"{months_since} AS months_since"],
         "count(*) AS n_active",
     )
     sizes = summarize(cohorts, ["cohort"], "count(*) AS cohort_size")

@@ -53,8 +53,9 @@ def missing_required(lines: DataFrame, schemas: Sequence[TableSchema] = DUMP_SCH
         ({"table_name": s.name, "column_name": name} for s in schemas for name in s.required),
         "table_name: string, column_name: string",
     )
+    lacks = checks.selectExpr(*declared.columns, "attrs[column_name] IS NULL AS lacks")
     counts = summarize(
-        union_all([checks.selectExpr(*declared.columns, "attrs[column_name] IS NULL lacks"), declared]),
+        union_all([lacks, declared]),
         declared.columns,
         "count(lacks) AS n_records",
         "count_if(lacks) AS n_missing",

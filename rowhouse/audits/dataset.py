@@ -112,10 +112,14 @@ def stale_fields(posts: DataFrame, history: DataFrame) -> DataFrame:
         is_one_of("post_history_type_id", FIELD_HISTORY_TYPES[field]) for field in ("title", "tags")
     )
     changes = history.where(f"({is_title} OR {is_tags}) AND creation_date IS NOT NULL").selectExpr(
-        "post_id", f"if({is_title}, 'title', 'tags') field", "struct(creation_date, id, text) change"
+        "post_id",
+        f"if({is_title}, 'title', 'tags') AS field",
+        "struct(creation_date, id, text) AS change",
     )
     stored = posts.selectExpr(
-        "id AS post_id", "true AS is_post", "stack(2, 'title', title, 'tags', tags) AS (field, stored)"
+        "id AS post_id",
+        "true AS is_post",
+        "stack(2, 'title', title, 'tags', tags) AS (field, stored)",
     )
     fields = summarize(
         union_all([stored, changes]),
@@ -182,7 +186,9 @@ def id_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
         before = "lag(high) OVER (PARTITION BY table_name, parent ORDER BY block)"
         spans = spans.selectExpr("table_name", f"{parent} AS parent", "block", "low", "high")
         pairs.append(spans.selectExpr("table_name", f"{before} AS before", "low AS after"))
-        spans = summarize(spans, ["table_name", "parent AS block"], "min(low) low", "max(high) high")
+        spans = summarize(
+            spans, ["table_name", "parent AS block"], "min(low) AS low", "max(high) AS high"
+        )
     return (
         union_all(pairs)
         .where("before + 1 < after")

@@ -21,7 +21,9 @@ def duplicate_ids(dumped: Mapping[TableSchema, DataFrame]) -> DataFrame:
     ``dumped`` holds each table's clean rows with their ``line_id``.
     """
     hashed = {
-        schema.name: rows.selectExpr("Id id", "line_id", *row_hashes(map(identifier, schema.columns)))
+        schema.name: rows.selectExpr(
+            "Id AS id", "line_id", *row_hashes(map(identifier, schema.columns))
+        )
         for schema, rows in dumped.items()
     }
     report = summarize(

@@ -91,7 +91,9 @@ def compress(spark: SparkSession, args: Namespace) -> bool:
 
 def release(spark: SparkSession, args: Namespace) -> bool:
     """Go from a dump straight to the compressed JSONL files that are published."""
-    files = build_release(spark, args.input, args.output, args.quarantine, args.tables, args.lookups)
+    files = build_release(
+        spark, args.input, args.output, args.quarantine, args.tables, args.lookups
+    )
     record_manifest(files).orderBy("file_name").show(_SHOWN_ROWS, truncate=False)
     return True
 
@@ -122,7 +124,7 @@ _OPTIONS = {
     "on-error": {"default": OnError.FAIL.value, "choices": [choice.value for choice in OnError]},
     "export": {"default": Export.FILE.value, "choices": [choice.value for choice in Export]},
     "resume": {"action": "store_true", "help": "finish a run that was stopped"},
-    "min-share": {"type": float, "default": 0.95, "help": "the share of values that must fit a type"},
+    "min-share": {"type": float, "default": 0.95, "help": "the share of values that must fit"},
 }
 
 _COMMANDS = {

@@ -1,6 +1,6 @@
-"""Reusable Spark SQL expressions, made of built-in functions that run in the JVM.
+"""Reusable expressions. All but the XML line parser are built-in functions that run in the JVM.
 
-Each function takes and returns SQL text, for use in ``selectExpr``, ``where`` and ``expr``. A
-whole expression then reaches Spark in one call, where the ``Column`` API needs a dozen calls per
+Apart from the parsers, they take and return SQL text, for ``selectExpr``, ``where`` and ``expr``.
+A whole expression then reaches Spark in one call, where the ``Column`` API needs a dozen calls per
 operator: for the 78 columns of a dump that is the difference between milliseconds and seconds.
 """

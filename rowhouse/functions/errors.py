@@ -37,10 +37,12 @@ def record_errors(attrs: str, table_name: str, schemas: Sequence[TableSchema]) -
     def error(reason: str, complaint: str) -> str:
         return _error(reason, "name", f"concat(name, ' is {complaint}')")
 
+    absent = error(MISSING_REQUIRED, "required but absent")
+    unknown = error(UNKNOWN_FIELD, "not declared")
     invalid = by_type(lambda field_type: error(INVALID_VALUE, f"not a valid {field_type}"))
     return f"""if({attrs} IS NULL, {malformed_errors()}, concat(
-        transform({missing}, name -> {error(MISSING_REQUIRED, "required but absent")}),
-        transform({misfits}, name -> coalesce({invalid}, {error(UNKNOWN_FIELD, "not declared")}))))"""
+        transform({missing}, name -> {absent}),
+        transform({misfits}, name -> coalesce({invalid}, {unknown}))))"""
 
 
 def _error(reason: str, location: str, message: str) -> str:

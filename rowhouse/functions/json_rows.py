@@ -62,9 +62,10 @@ def _parsed(line: str, result: str) -> Column:
     seal = f"string(xxhash64({line}))"
     sealed = f"""concat('[', {line}, ',{{"seal":"', {seal}, '"}}]')"""
     objects = f"from_json({sealed}, 'array<map<string,string>>', {_STRICT_JSON})"
+    has_unique_keys = f"size(array_distinct(map_keys({_MEMBERS}))) = size({_MEMBERS})"
     checked = f"""
         CASE WHEN size(objects) = 2 AND get(objects, 1)['seal'] = {seal} THEN
-            CASE WHEN size(array_distinct(map_keys({_MEMBERS}))) = size({_MEMBERS}) THEN {result} END
+            CASE WHEN {has_unique_keys} THEN {result} END
         END"""
     has_high_escape = rf"(contains({line}, r'\ud') OR contains({line}, r'\uD'))"
     is_unicode = f"is_valid_utf8({line}) AND (NOT {has_high_escape} OR {line} RLIKE {_WHOLE_PAIRS})"

@@ -22,6 +22,7 @@ def split_questions(posts: DataFrame, cutoff: date, *details: str) -> tuple[Data
         period = f"creation_date {comparison} TIMESTAMP_NTZ '{cutoff}'"
         questions = posts.where(f"post_type_id = {QUESTION} AND {period}")
         unique = questions.selectExpr("id AS question_id", "title", "body", *details).distinct()
-        return unique.selectExpr("* EXCEPT (title, body)", f"array_distinct({QUESTION_WORDS}) words")
+        different_words = f"array_distinct({QUESTION_WORDS}) AS words"
+        return unique.selectExpr("* EXCEPT (title, body)", different_words)
 
     return asked("<"), asked(">=")

@@ -25,6 +25,8 @@ SMOOTHING = 5
 # the mean number of tags on a question, a word can have only a few dozen hints.
 MIN_GAIN = 0.05
 
+_TAG_SHARES = "array<struct<tag: string, share: double>>"
+
 
 def suggest_tags(posts: DataFrame, cutoff: date, n_tags: int = 3) -> DataFrame:
     """The best ``n_tags`` tags for each question from the cut-off on, by ``position``.
@@ -37,7 +39,7 @@ def suggest_tags(posts: DataFrame, cutoff: date, n_tags: int = 3) -> DataFrame:
         shares = materialize(_tag_shares(training))
         hints = materialize(_word_hints(training, shares))
     commonest = shares.orderBy(shares["share"].desc(), "tag").limit(n_tags).collect()
-    fillers = constant([row.asDict() for row in commonest], "array<struct<tag:string,share:double>>")
+    fillers = constant([row.asDict() for row in commonest], _TAG_SHARES)
 
     words = later.selectExpr("question_id", "explode_outer(words) AS word")
     hinted = lookup_join(words, hints, "word").selectExpr("question_id", "inline(hints)")
@@ -58,8 +60,9 @@ def _tag_shares(training: DataFrame) -> DataFrame:
 def _word_hints(training: DataFrame, shares: DataFrame) -> DataFrame:
     """Per word, its ``hints``. Weights are whole numbers, so their sums do not depend on order."""
     # The null tag counts all questions with the word.
-    labelled = training.selectExpr("words", "explode(concat(coalesce(names, array()), array(NULL))) tag")
-    together = summarize(labelled.selectExpr("explode(words) word", "tag"), ["word", "tag"], "count(*) n")
+    with_null = "concat(coalesce(names, array()), array(NULL))"
+    pairs = training.selectExpr(f"explode({with_null}) AS tag", "explode(words) AS word")
+    together = summarize(pairs, ["word", "tag"], "count(*) AS n")
     frequencies = together.selectExpr(
         "word", "tag", f"n / (max(n) OVER (PARTITION BY word) + {SMOOTHING}) AS frequency"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from rowhouse.functions.sql import constant, is_one_of
 from rowhouse.operators.frames import summarize
 
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 10_000
 MAX_SLICES = 4_096
 _SAMPLES_PER_SLICE = 16
 

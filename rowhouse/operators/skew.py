@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,21 +15,22 @@ from rowhouse.operators.frames import estimated_bytes
 SALT = "_salt"
 
 # A key is hot from this many rows on. Past the hottest thousand, none holds a thousandth of all.
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
-_SAMPLES_PER_HOT_KEY = 50
+_SAMPLES_PER_HOT_KEY = 32
+_SAMPLES_PER_LANE = 4
 
 # Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
-_LANES_PER_PARTITION = 4
+_MAX_LANES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Deals each hot key's facts over ``lanes`` join keys, and copies its dimension row to all."""
+    """Deals each hot key's facts over its ``lanes``, and copies its dimension row to them all."""
 
     key: str
-    hot_keys: tuple
-    lanes: int
+    lanes: Mapping[int | str, int]
+    max_lanes: int
 
     @classmethod
     def measure(cls, facts: DataFrame, key: str) -> Salting:
@@ -35,25 +38,33 @@ class Salting:
         rate = min(1.0, _SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS)
         counts = facts.select(key).dropna().sample(rate, seed=0).groupBy(key).count()
         hottest = counts.where(f"count >= {rate * HOT_KEY_ROWS}").orderBy(F.desc("count"))
-        hot_keys = tuple(row[key] for row in hottest.limit(MAX_HOT_KEYS).collect())
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(key, hot_keys, _LANES_PER_PARTITION * partitions)
+        max_lanes = _MAX_LANES_PER_PARTITION * partitions
+        lanes = {
+            value: min(max_lanes, 2 ** (count // _SAMPLES_PER_LANE).bit_length())
+            for value, count in hottest.limit(MAX_HOT_KEYS).collect()
+        }
+        return cls(key, lanes, max_lanes)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Pick a lane by the row and its task, which parts copies and is the same on a retry.
 
         Null keys match nothing, so they are scattered too.
         """
-        lanes = f"if({self.key} IS NULL OR {self._is_hot}, {self.lanes}, 1)"
+        lanes = f"if({self.key} IS NULL, {self.max_lanes}, {self._lanes_of_row})"
         return facts.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {lanes}) AS {SALT}")
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
-        last_lane = f"if({self._is_hot}, {self.lanes - 1}, 0)"
-        return dimension.selectExpr("*", f"explode(sequence(0, {last_lane})) AS {SALT}")
+        return dimension.selectExpr("*", f"explode(sequence(0, {self._lanes_of_row} - 1)) {SALT}")
 
     @property
-    def _is_hot(self) -> str:
-        return is_one_of(self.key, self.hot_keys)
+    def _lanes_of_row(self) -> str:
+        """The numbers of lanes are powers of two, so a few set lookups cover all hot keys."""
+        keys = defaultdict(list)
+        for value, lanes in self.lanes.items():
+            keys[lanes].append(value)
+        cases = " ".join(f"WHEN {is_one_of(self.key, keys[lanes])} THEN {lanes}" for lanes in keys)
+        return f"CASE {cases} ELSE 1 END" if cases else "1"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

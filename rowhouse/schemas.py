@@ -60,7 +60,7 @@ class TableSchema:
 
     @property
     def columns(self) -> list[str]:
-        """The names as columns. Spark ignores their case, so ``id`` after ``Id`` becomes ``id_``."""
+        """The names as columns. Spark ignores case, so ``id`` after ``Id`` becomes ``id_``."""
         columns: dict[str, str] = {}
         for name in self.names:
             while name.lower() in columns:

@@ -36,7 +36,7 @@ def join_files(pieces: Sequence[Location | bytes], stage: Location, target: Loca
     elif sum(sizes) <= DIRECT_COPY_BYTES:
         joined.write_from(parts)
     elif stage.mounted_path:
-        # The local file system claims to concatenate too, but overwrites the first part in doing so.
+        # The local file system claims to concatenate too, but that overwrites the first part.
         _copy_in_parallel(parts, sizes, joined)
     elif stage.file_system.hasPathCapability(stage.path, _CONCAT_CAPABILITY):
         _relink_blocks(parts, joined)

@@ -27,7 +27,9 @@ def post_state(output: Location) -> UpsertTable:
     return UpsertTable(output / "post_state", f"post_id bigint, {', '.join(fields)}", ("post_id",))
 
 
-def track_post_state(history: DataFrame, output: Location, every: str | None = None) -> StreamingQuery:
+def track_post_state(
+    history: DataFrame, output: Location, every: str | None = None
+) -> StreamingQuery:
     """Keep each post's current title, body and tags. Dates decide, not the order of arrival."""
     latest = summarize(history.where(IS_DATED_WRITING), ["post_id"], *latest_fields())
     columns = ["post_id"]
@@ -43,7 +45,9 @@ def daily_votes(output: Location) -> UpsertTable:
     return UpsertTable(output / "daily_votes", columns, ("day",))
 
 
-def count_daily_votes(votes: DataFrame, output: Location, every: str | None = None) -> StreamingQuery:
+def count_daily_votes(
+    votes: DataFrame, output: Location, every: str | None = None
+) -> StreamingQuery:
     """Keep the vote totals of each day. A vote counts once, however far apart its copies come."""
     dated = votes.where("creation_date IS NOT NULL").selectExpr(
         "id", "date(creation_date) AS day", "vote_type_id", "bounty_amount"
@@ -66,7 +70,11 @@ def early_comments(output: Location) -> Table:
 
 
 def match_early_comments(
-    posts: DataFrame, comments: DataFrame, output: Location, every: str | None = None, lanes: int = 4
+    posts: DataFrame,
+    comments: DataFrame,
+    output: Location,
+    every: str | None = None,
+    lanes: int = 4,
 ) -> StreamingQuery:
     """Append each comment made within 24 hours of its post, whichever of the two arrives first.
 
@@ -77,7 +85,8 @@ def match_early_comments(
 
     def arrivals(rows: DataFrame, kept: str) -> DataFrame:
         dated = rows.where("creation_date IS NOT NULL")
-        return first_arrivals(dated.selectExpr("id", kept, f"{epoch_micros('creation_date')} micros"))
+        micros = f"{epoch_micros('creation_date')} AS micros"
+        return first_arrivals(dated.selectExpr("id", kept, micros))
 
     def week(micros: str) -> str:
         return floor_div(micros, 7 * MICROS_PER_DAY)
@@ -102,7 +111,8 @@ def match_early_comments(
         .where(f"micros - posted BETWEEN 0 AND {MICROS_PER_DAY}")
         .selectExpr("comment_id", "post_id", "owner_user_id", "(micros - posted) div 1000 delay_ms")
     )
-    return start(matches, partial(_append, early_comments(output)), output / "progress", every=every)
+    append_matches = partial(_append, early_comments(output))
+    return start(matches, append_matches, output / "progress", every=every)
 
 
 def edit_sessions(output: Location) -> DataFrame:
@@ -112,7 +122,9 @@ def edit_sessions(output: Location) -> DataFrame:
     A user has at most 48 slots a day, which bounds their window however much they write.
     """
     touches = _edit_slots(output).read()
-    slots = summarize(touches, ["user_id", "slot"], "min(first_at) first_at", "max(last_at) last_at")
+    slots = summarize(
+        touches, ["user_id", "slot"], "min(first_at) AS first_at", "max(last_at) AS last_at"
+    )
     in_order = "OVER (PARTITION BY user_id ORDER BY slot)"
     goes_on = f"first_at <= lag(last_at) {in_order} + INTERVAL {SESSION_GAP_MINUTES} MINUTES"
     sessions = slots.selectExpr("*", f"if({goes_on}, NULL, first_at) AS opened_at").selectExpr(

@@ -10,11 +10,9 @@ from pyspark.sql import SparkSession
 
 from rowhouse.operators import ordered, skew
 from rowhouse.storage.location import Location
-from tests.support.odd_site import write_empty_site, write_odd_site
+from tests.support.odd_site import write_empty_site, write_mixed_site, write_odd_site
 from tests.support.session import settings, start_session
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -38,8 +36,9 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def sample_site() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def mixed_site(tmp_path_factory, odd_site) -> str:
+    sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return write_mixed_site(tmp_path_factory.mktemp("mixed-site"), sample, odd_site)
 
 
 @pytest.fixture(scope="session")
@@ -64,10 +63,10 @@ def site(request) -> str:
 
 
 def pytest_addoption(parser) -> None:
-    parser.addoption("--site", action="append", help="check the queries on this data folder instead")
+    parser.addoption("--site", action="append", help="a data folder to check the queries on")
 
 
 def pytest_generate_tests(metafunc) -> None:
     if "site" in metafunc.fixturenames:
-        sites = metafunc.config.getoption("site") or ["sample_site", "odd_site"]
+        sites = metafunc.config.getoption("site", None) or ["mixed_site"]
         metafunc.parametrize("site", sites, indirect=True)

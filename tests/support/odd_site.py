@@ -14,6 +14,7 @@ from pathlib import Path
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from rowhouse.schemas import BOOLEAN, DATETIME, DUMP_SCHEMAS, INTEGER, STRING, TableSchema
@@ -122,6 +123,15 @@ def write_odd_site(folder: Path, seed: int = 0) -> str:
     return str(folder)
 
 
+def write_mixed_site(folder: Path, sample_site: str, odd_site: str) -> str:
+    """Sample data with the odd rows among it. Where both have an id, the odd row stays."""
+    for name in ("dump_lines", "export_lines", *map(site_table_name, DUMP_SCHEMAS)):
+        odd, sample = (pq.read_table(f"{site}/{name}.parquet") for site in (odd_site, sample_site))
+        others = sample.filter(pc.invert(pc.is_in(sample[0], odd[0]))).cast(odd.schema)
+        pq.write_table(pa.concat_tables([others, odd]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_empty_site(folder: Path) -> str:
     for schema in DUMP_SCHEMAS:
         write_site_table(folder, schema, [])
@@ -199,7 +209,7 @@ class _SiteMaker:
 
     def texts(self, row: dict) -> dict[str, str]:
         return {
-            name: value.isoformat("T", "microseconds") if isinstance(value, datetime) else str(value)
+            name: f"{value:%Y-%m-%dT%H:%M:%S.%f}" if isinstance(value, datetime) else str(value)
             for name, value in row.items()
             if value is not None
         }

@@ -29,7 +29,8 @@ def holders(site, schema) -> dict[str, list[RowLine]]:
 def test_post_types_are_summed_up_from_the_clean_records(spark, site):
     by_type = defaultdict(list)
     for post in (record.values for record in dump_file(site, POSTS).clean):
-        figures = (1, post["AcceptedAnswerId"] is not None, post["Score"] or 0, len(post["Body"] or ""))
+        has_accepted = post["AcceptedAnswerId"] is not None
+        figures = (1, has_accepted, post["Score"] or 0, len(post["Body"] or ""))
         by_type[LOOKUPS["PostType"].get(post["PostTypeId"], "Unknown")].append(figures)
     expected = [(label, *map(sum, zip(*posts))) for label, posts in by_type.items()]
     assert_rows(post_type_summary(spark, site), expected)
@@ -61,7 +62,10 @@ def test_missing_required_values_are_counted(spark, site):
 
 @pytest.mark.parametrize(
     ("query", "read_file", "extension"),
-    [(audits.load_error_report, dump_file, "xml"), (audits.jsonl_error_report, export_file, "jsonl")],
+    [
+        (audits.load_error_report, dump_file, "xml"),
+        (audits.jsonl_error_report, export_file, "jsonl"),
+    ],
     ids=["dump", "release"],
 )
 def test_every_error_is_reported_with_its_line(spark, site, query, read_file, extension):
@@ -139,7 +143,8 @@ def test_repeated_ids_are_told_apart_by_their_typed_rows(spark, site):
         for record in dump_file(site, schema).clean:
             by_id[record.row[0]].append(record)
         expected += [
-            (schema.name, key, len(same), len({r.row for r in same}), same[0].line_id, same[-1].line_id)
+            (schema.name, key, len(same), len({record.row for record in same}))
+            + (same[0].line_id, same[-1].line_id)
             for key, same in by_id.items()
             if len(same) > 1
         ]

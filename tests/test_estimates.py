@@ -42,7 +42,8 @@ def test_hot_posts(spark, site):
 
 
 def test_hot_posts_among_far_more_posts_than_the_sketch_holds(spark):
-    post = "CASE WHEN id < 400 THEN -1 WHEN id % 2100 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END"
+    post = """CASE
+        WHEN id < 400 THEN -1 WHEN id % 2100 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END"""
     events = spark.range(0, 400_000, 1, 4).selectExpr(f"{post} AS post_id")
     assert_hot_posts(hot_posts(events), Counter(events.toArrow()["post_id"].to_pylist()))
 

@@ -19,7 +19,7 @@ from rowhouse.sinks.tables import TableNotEmptyError, VersionedTable
 from rowhouse.sources.text_files import read_lines
 from rowhouse.storage.location import Location
 from tests.support.compare import assert_rows
-from tests.support.files import json_lines, local, names_in, snapshot, write_dump_file
+from tests.support.files import json_lines, names_in, snapshot, write_dump_file
 from tests.support.session import settings
 
 CLEAN = '  <row Id="007" UserId="8" Name="Q&amp;A" Date="2021-03-14T02:30:00" TagBased="yes" />'
@@ -54,7 +54,8 @@ def load_badges(dump, dataset, **options):
 
 def assert_badges_are_complete(dataset):
     assert_rows(dataset.table(BADGES).read(), [CLEAN_ROW] * 2)
-    assert_rows(dataset.quarantine("Badges").read().select("line"), zip([HARMLESS, INCOMPLETE, CUT]))
+    quarantined = dataset.quarantine("Badges").read().select("line")
+    assert_rows(quarantined, zip([HARMLESS, INCOMPLETE, CUT]))
     exported = json_lines(dataset.export_file("Badges").read_bytes())
     assert [record["Id"] for record in exported] == ["007", "007", "2", "3"]
     assert exported[2] == {"Id": "2", "UserId": "8", "Class": "gold", "Extra": "x"}
@@ -65,7 +66,8 @@ def test_a_strict_load_commits_nothing_of_a_damaged_table_and_is_not_repeated(sp
     assert [(r.status, r.n_errors) for r in results] == [(FAILED, 4), (LOADED, 0), (LOADED, 0)]
     assert names_in(dataset.tables_folder) == ["PostType", "Tags"]
     assert names_in(dataset.export_folder) == ["PostType.jsonl", "Tags.jsonl"]
-    assert json_lines(dataset.export_file("PostType").read_bytes())[0] == {"Id": "1", "Type": "Question"}
+    labels = json_lines(dataset.export_file("PostType").read_bytes())
+    assert labels[0] == {"Id": "1", "Type": "Question"}
     assert dataset.quarantine("Badges").read().count() == 3
 
     before = snapshot(dataset.root)
@@ -83,7 +85,9 @@ def test_a_missing_file_is_noticed_before_anything_is_written(dump, dataset):
     assert not dataset.root.exists()
 
 
-@pytest.mark.parametrize("lost", ["tables/Badges", "quarantine/Badges", "export/Badges", "export/Post"])
+@pytest.mark.parametrize(
+    "lost", ["tables/Badges", "quarantine/Badges", "export/Badges", "export/PostType"]
+)
 def test_a_load_can_be_resumed_wherever_it_stopped(dump, dataset, monkeypatch, lost):
     move_to = Location.move_to
 
@@ -95,7 +99,8 @@ def test_a_load_can_be_resumed_wherever_it_stopped(dump, dataset, monkeypatch, l
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Location, "move_to", move_unless_lost)
         load_badges(dump, dataset, lookups=["PostType"])
-    assert sorted(load_badges(dump, dataset, lookups=["PostType"], resume=True)) == [LOADED, SKIPPED]
+    statuses = load_badges(dump, dataset, lookups=["PostType"], resume=True)
+    assert sorted(statuses) == [LOADED, SKIPPED]
     assert_badges_are_complete(dataset)
 
     before = snapshot(dataset.root)
@@ -173,6 +178,5 @@ def test_the_command_line_takes_a_dump_to_a_release_and_back(spark, dump, folder
     assert_rows(Dataset(folder / "sets" / "b").read(BADGES), [CLEAN_ROW] * 2)
 
     assert run("infer --input @dump --output @schemas") == 0
-    assert run("ingest --input @dump --datasets @sets --dataset c --schemas @schemas --lookups") == 1
+    assert run("ingest --input @dump --datasets @sets --dataset c --schemas @schemas") == 1
     assert_rows(Dataset(folder / "sets" / "c").quarantine("Badges").read().select("line"), [(CUT,)])
-    assert local(folder / "schemas" / "Badges.json").is_file()

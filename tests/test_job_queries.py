@@ -65,7 +65,7 @@ def test_lookups_published_together_equal_those_published_alone(spark, site):
     expected = [
         (lookup, *row)
         for lookup in LOOKUPS
-        for row in run_sql(site, plain_sql(getattr(jobs, f"lookup_{snake_case(lookup)}"))).fetchall()
+        for row in run_sql(site, plain_sql(vars(jobs)[f"lookup_{snake_case(lookup)}"])).fetchall()
     ]
     assert_rows(jobs.publish_lookup_tables(spark, site), expected)
 
@@ -92,7 +92,8 @@ def test_history_is_stored_under_the_month_of_its_own_date(spark, site):
     for month, rows in by_month(dump_file(site, POST_HISTORY).rows, 4).items():
         columns = dict(zip(POST_HISTORY.names, zip(*rows)))
         ids, n_bytes = columns["Id"], len("".join(filter(None, columns["Text"])).encode())
-        expected.append((month, len(rows), len(set(columns["PostId"])), min(ids), max(ids), n_bytes))
+        n_posts = len(set(columns["PostId"]))
+        expected.append((month, len(rows), n_posts, min(ids), max(ids), n_bytes))
     assert_rows(jobs.ingest_history_by_month(spark, site), expected)
 
 
@@ -139,7 +140,8 @@ def test_a_release_holds_every_record_and_lookup(spark, site):
     expected = []
     for name, records in contents.items():
         texts = [text for record in records for text in record]
-        expected.append((f"{name}.jsonl.bz2", len(records), len(texts), len("".join(texts).encode())))
+        n_bytes = len("".join(texts).encode())
+        expected.append((f"{name}.jsonl.bz2", len(records), len(texts), n_bytes))
     manifest = jobs.build_release(spark, site).collect()
     assert_rows((row[:-1] for row in manifest), expected)
     assert all(row.compressed_bytes > 0 for row in manifest)

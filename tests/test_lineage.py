@@ -55,7 +55,7 @@ def test_every_code_block_is_accounted_for_on_both_sides(spark, site):
     changes = analytics.code_block_lineage(spark, site).collect()
 
     present = {(row.history_id, row.block_no) for row in changes if row.block_no}
-    followed = {(row.previous_id, row.previous_block_no) for row in changes if row.previous_block_no}
+    followed = {(r.previous_id, r.previous_block_no) for r in changes if r.previous_block_no}
     assert present == {block[:2] for block in blocks if block[0] in successors}
     assert followed == {block[:2] for block in blocks if successors.get(block[0]) is not None}
     added = {(row.history_id, row.block_no) for row in changes if row.change == "added"}

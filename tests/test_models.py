@@ -65,7 +65,8 @@ def test_every_later_question_gets_three_known_tags(spark, site):
     suggested = models.suggest_question_tags(spark, site).collect()
     expected = [(row["Id"], place) for row in questions(site, held_out=True) for place in places]
     assert_rows((row[:2] for row in suggested), expected)
-    assert len({(row.question_id, row.tag) for row in suggested if row.tag in known}) == len(expected)
+    different = {(row.question_id, row.tag) for row in suggested if row.tag in known}
+    assert len(different) == len(expected)
 
 
 def test_suggested_tags_beat_the_commonest_ones(spark, large_site):

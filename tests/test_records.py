@@ -144,7 +144,7 @@ def test_a_text_of_any_length_is_read_whole(spark):
 
 
 def test_a_schema_may_have_any_names(spark):
-    fields = [Field("Id", INTEGER), Field("id", INTEGER), Field("line", STRING), Field("a.b", BOOLEAN)]
+    fields = map(Field, ["Id", "id", "line", "a.b"], [INTEGER, INTEGER, STRING, BOOLEAN])
     lines = spark.createDataFrame([('<row a.b="y" id="2" Id="1" line="x" />',)], "line string")
     rows = clean_rows(lines, TableSchema("Odd", tuple(fields)))
     assert rows.first().asDict() == {"Id": 1, "id_": 2, "line": "x", "a.b": True}
@@ -160,7 +160,11 @@ def test_a_line_is_parsed_once_whatever_filters_follow(spark):
 
 def test_schemas_survive_their_json_form():
     assert [TableSchema.from_json(s.name, s.to_json()) for s in DUMP_SCHEMAS] == list(DUMP_SCHEMAS)
-    assert [snake_case(n) for n in ("PostTypeId", "RevisionGUID")] == ["post_type_id", "revision_guid"]
+
+
+def test_snake_case_keeps_abbreviations_together():
+    assert snake_case("PostTypeId") == "post_type_id"
+    assert snake_case("RevisionGUID") == "revision_guid"
 
 
 @pytest.mark.parametrize(

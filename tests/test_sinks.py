@@ -67,7 +67,9 @@ def test_a_batch_is_appended_once(spark, folder):
     ("name", "inflate"),
     [("a.jsonl", bytes), ("a.jsonl.bz2", bz2.decompress), ("a.jsonl.gz", gzip.decompress)],
 )
-def test_parts_are_joined_into_one_file(spark, folder, monkeypatch, name, inflate, direct_copy_bytes):
+def test_parts_are_joined_into_one_file(
+    spark, folder, monkeypatch, name, inflate, direct_copy_bytes
+):
     monkeypatch.setattr(joining, "DIRECT_COPY_BYTES", direct_copy_bytes)
     file = write_single_file(objects(spark, 1000, 12), folder / name)
     assert names_in(folder) == [name]
@@ -113,7 +115,9 @@ def test_compression_keeps_every_byte(spark, folder):
 
 
 def test_a_line_table_is_unpacked_in_order(spark, folder):
-    lines = spark.range(0, 600, 1, 5).selectExpr("-id line_id", "'f ' || id % 2 file_name", "string(id) line")
+    lines = spark.range(0, 600, 1, 5).selectExpr(
+        "-id AS line_id", "'f ' || id % 2 AS file_name", "string(id) AS line"
+    )
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         unpack_files(lines, folder)
     assert names_in(folder) == ["f 0", "f 1"]

@@ -35,7 +35,8 @@ def test_neighbours_are_found_across_slices_without_any_value(spark, as_if_large
         "if(id % 3 = 0, 1, id % 50) AS key", "id", "if(id % 1000 < 9, -id, NULL) AS value"
     )
     window = "OVER (PARTITION BY key ORDER BY id)"
-    plain = (f"{call} {window}" for call in ("count(value)", "lag(value) IGNORE NULLS", "lead(value) IGNORE NULLS"))
+    calls = ("count(value)", "lag(value) IGNORE NULLS", "lead(value) IGNORE NULLS")
+    plain = (f"{call} {window}" for call in calls)
     found = ordered.with_neighbours(rows.union(rows), "key", ["id"], "value")
     assert "_slice" in found._jdf.queryExecution().optimizedPlan().toString()
     assert_rows(found, rows.selectExpr("*", *plain).collect())
@@ -44,6 +45,6 @@ def test_neighbours_are_found_across_slices_without_any_value(spark, as_if_large
 def test_a_hot_key_is_dealt_over_all_lanes(spark, as_if_large):
     facts = spark.range(6000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     salting = skew.Salting.measure(facts, "key")
-    assert salting.hot_keys == (-1,)
+    assert salting.lanes == {-1: salting.max_lanes}
     groups = salting.scatter(facts).groupBy("key", skew.SALT).count()
-    assert groups.selectExpr("max(count)").first()[0] < 2 * 2000 / salting.lanes
+    assert groups.selectExpr("max(count)").first()[0] < 2 * 2000 / salting.max_lanes

@@ -66,14 +66,14 @@ def test_a_batch_of_lines_that_is_run_again_adds_nothing(spark, odd_site, folder
 
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_a_stop_between_writing_a_batch_and_committing_it_is_harmless(spark, odd_site, folder, query):
+def test_a_stop_between_writing_and_committing_is_harmless(spark, odd_site, folder, query):
     start_job, schemas, read_output = JOBS[query]
 
     def run_with_a_lost_commit(*inputs):
-        start_job(*inputs, folder).awaitTermination()
-        for record in local(folder / "progress" / "commits").glob("*0*"):
-            if not (record.parent / "1").exists():
-                record.unlink()
+        run = start_job(*inputs, folder)
+        run.awaitTermination()
+        for record in local(folder / "progress" / "commits").glob(f"*{run.lastProgress.batchId}*"):
+            record.unlink()
         return start_job(*inputs, folder)
 
     backfill(run_with_a_lost_commit, site_tables(spark, odd_site, *schemas), deliveries=2)
