@@ -1,16 +1,19 @@
 """Run the jobs that load and publish a dump from the command line.
 
 Every folder may be a URI of any file system that Spark can reach. The exit status is 1 if a table
-failed to load or a check found something, so a scheduler can stop there.
+failed to load or a check found something, so a scheduler can stop there. An argument @FILE stands
+for the arguments in that file, one per line.
 """
 
 from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib import import_module
+from inspect import getmodule
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.audits.attributes import infer_fields, write_schema_files
 from rowhouse.lookups import LOOKUP_TABLES
@@ -30,6 +33,7 @@ from rowhouse.storage.location import Location
 
 logger = logging.getLogger(__name__)
 
+_QUERY_PACKAGES = ("plans", "audits", "analytics", "streaming", "models")
 _SHOWN_ROWS = 100
 
 
@@ -45,6 +49,8 @@ def ingest(spark: SparkSession, args: Namespace) -> bool:
         export=Export(args.export),
         resume=args.resume,
     )
+    if args.register:
+        _dataset(spark, args).register()
     return _report(results)
 
 
@@ -110,7 +116,15 @@ def restore(spark: SparkSession, args: Namespace) -> bool:
     return _report(results)
 
 
+def query(spark: SparkSession, args: Namespace) -> bool:
+    """Run one of the ready-made queries on a data folder, and store its result as Parquet."""
+    result = _find_query(args.name)(spark, args.input)
+    Table(Location.of(spark, args.output), result.schema).write_if_empty(result).read().show()
+    return True
+
+
 _OPTIONS = {
+    "name": {"required": True, "help": "the query's name, such as tag_monthly_trends"},
     "input": {"required": True, "help": "the folder with the files to read"},
     "output": {"required": True, "help": "the folder to write to"},
     "datasets": {"required": True, "help": "the folder that holds the datasets"},
@@ -124,11 +138,12 @@ _OPTIONS = {
     "on-error": {"default": OnError.FAIL.value, "choices": [choice.value for choice in OnError]},
     "export": {"default": Export.FILE.value, "choices": [choice.value for choice in Export]},
     "resume": {"action": "store_true", "help": "finish a run that was stopped"},
+    "register": {"action": "store_true", "help": "add the tables to the session's catalog"},
     "min-share": {"type": float, "default": 0.95, "help": "the share of values that must fit"},
 }
 
 _COMMANDS = {
-    ingest: "input datasets dataset tables lookups schemas on-error export resume",
+    ingest: "input datasets dataset tables lookups schemas on-error export resume register",
     check: "input output tables schemas",
     infer: "input output tables min-share",
     replay: "datasets dataset tables schemas",
@@ -136,6 +151,7 @@ _COMMANDS = {
     compress: "input output",
     release: "input output quarantine tables lookups",
     restore: "input datasets dataset tables lookups schemas on-error",
+    query: "name input output",
 }
 
 
@@ -152,7 +168,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="rowhouse", description=__doc__)
+    parser = ArgumentParser(prog="rowhouse", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True)
     for command, options in _COMMANDS.items():
         purpose = command.__doc__
@@ -163,6 +179,14 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    for package in _QUERY_PACKAGES:
+        module = import_module(f"rowhouse.{package}.queries")
+        if getmodule(found := getattr(module, name, None)) is module:
+            return found
+    raise ValueError(f"there is no query named {name}")
+
+
 def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
     return Dataset.at(spark, args.datasets, args.dataset)
 

@@ -15,8 +15,8 @@ _WORD = quote(r"\p{L}+")
 
 def ascii_lower(text: str) -> str:
     """Lower-case A to Z only. ``lower`` would also fold the letters of other scripts."""
-    slow = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    return f"if(octet_length({text}) = length({text}), lower({text}), {slow})"
+    lowered = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"if({text} RLIKE '[A-Z]', {lowered}, {text})"
 
 
 def tag_set(tags: str = "tags") -> str:
@@ -36,7 +36,7 @@ def web_addresses(text: str) -> str:
 
 def host_name(authority: str) -> str:
     """The host in lower case, without trailing dots and without a leading ``www.``."""
-    return rf"regexp_replace(trim(TRAILING '.' FROM lower({authority})), '^www\\.', '')"
+    return rf"regexp_replace(trim(TRAILING '.' FROM {ascii_lower(authority)}), '^www\\.', '')"
 
 
 def words(html: str) -> str:

@@ -1,20 +1,25 @@
 """Iterative graph algorithms as joins and aggregates.
 
-Every iteration is written to the cluster's shared folder, which keeps plans short and lets the
+Iterations are written to the cluster's shared folder, which keeps plans short and lets the
 job survive the loss of executors. A node may have any number of neighbours: none of these
 algorithms gathers them in one place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Observation
 
-from rowhouse.functions.sql import exprs, total
-from rowhouse.operators.frames import cached, summarize
+from rowhouse.functions.sql import constant, exprs
+from rowhouse.operators.frames import summarize, union_all
 from rowhouse.operators.skew import SALT, Salting, lookup_join
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import materialize, shared_folder, staging
 
+# The iterations of PageRank that are planned together. They share one shuffle of the edges.
+_WAVES_PER_WRITE = 5
+
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
     """Add ``root`` and ``n_hops`` to rows of ``node, target``, which have one target per node.
@@ -67,34 +72,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """For each end of the distinct ``source, target`` edges: ``node, n_in, n_out, rank``.
 
-    The rank of nodes without outgoing edges is spread over all nodes. A rank is kept as a share
-    that is equal for all, plus the damped ``inflow`` over edges. Since ranks add up to 1, that
-    share follows from the total inflow, and an iteration is one join and one aggregate. The edges
-    are partitioned for that join once; only the inflows are shuffled again.
+    Each iteration gives all nodes an equal share, which includes the rank of those without
+    outgoing edges, and passes the former ranks along the edges. As that is linear, a rank is a sum
+    of *waves*: a share given k iterations ago, times what reaches the node in k steps if every
+    node starts with 1. The waves need no total between iterations, and they thin out as paths end.
     """
     with staging(shared_folder(edges.sparkSession)) as scratch:
         edges = materialize(edges, scratch)
         ends = edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, is_in, is_out)")
         degrees = summarize(ends, ["node"], "sum(is_in) AS n_in", "sum(is_out) AS n_out")
-        nodes, n_nodes = _iterate(degrees, scratch, "count(*)")
+        nodes = materialize(degrees.selectExpr("*", "1D AS amount"), scratch)
 
         salting = Salting.measure(edges, "source")
         senders = salting.replicate(nodes.selectExpr("node AS source", "n_out"))
-        routes = salting.scatter(edges).repartition("source", SALT).join(senders, ["source", SALT])
-        inflows, total_inflow = nodes.selectExpr("node", "0D AS inflow").where("false"), 0.0
-
-        def rank() -> str:
-            equal_share = (1 - damping * total_inflow) / max(n_nodes, 1)
-            return f"({equal_share!r}D + {damping!r}D * coalesce(inflow, 0))"
-
-        with cached(routes.sortWithinPartitions("source", SALT)) as routes:
-            for _ in range(iterations):
-                received = salting.replicate(inflows.toDF("source", "inflow"))
-                flows = routes.join(received, ["source", SALT], "left")
-                sums = summarize(flows, ["target AS node"], f"sum({rank()} / n_out) AS inflow")
-                inflows, total_inflow = _iterate(sums, scratch, total("inflow"))
-        ranked = nodes.join(inflows, "node", "left")
-        return materialize(ranked.selectExpr("node", "n_in", "n_out", f"{rank()} AS rank"))
+        routes = materialize(salting.scatter(edges).join(senders, ["source", SALT]), scratch)
+
+        def next_wave(wave: DataFrame) -> DataFrame:
+            sent = salting.replicate(wave.selectExpr("node AS source", "amount"))
+            flows = routes.join(sent, ["source", SALT])
+            amount = f"{damping!r}D * sum(amount / n_out)"
+            return summarize(flows, ["target AS node"], f"{amount} AS amount")
+
+        wave, stored = nodes, [nodes.selectExpr("*", "0 AS step")]
+        for done in range(0, iterations, _WAVES_PER_WRITE):
+            pending = []
+            for step in range(1, min(_WAVES_PER_WRITE, iterations - done) + 1):
+                wave = next_wave(wave)
+                pending.append(wave.selectExpr("*", f"{step} AS step"))
+            written = materialize(union_all(pending), scratch)
+            wave = written.where(f"step = {len(pending)}")
+            stored.append(written.selectExpr("node", "amount", f"step + {done} AS step"))
+
+        waves = union_all(stored)
+        sizes = dict(summarize(waves, ["step"], "sum(amount)").collect())
+        shares = constant(_equal_shares(sizes, iterations), "array<double>")
+        measures = ("max(n_in) n_in", "max(n_out) n_out", f"sum(amount * {shares}[step]) rank")
+        return materialize(summarize(waves, ["node"], *measures))
+
+
+def _equal_shares(wave_sizes: Mapping[int, float], iterations: int) -> list[float]:
+    """Each iteration's equal share, latest first. It is what makes the ranks add up to 1."""
+    shares: list[float] = []
+    for _ in range(iterations + 1):
+        passed_on = sum(share * wave_sizes.get(age, 0) for age, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - passed_on) / wave_sizes.get(0, 1))
+    return shares
 
 
 def _skip_to_least(links: DataFrame) -> DataFrame:

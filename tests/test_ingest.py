@@ -180,3 +180,10 @@ def test_the_command_line_takes_a_dump_to_a_release_and_back(spark, dump, folder
     assert run("infer --input @dump --output @schemas") == 0
     assert run("ingest --input @dump --datasets @sets --dataset c --schemas @schemas") == 1
     assert_rows(Dataset(folder / "sets" / "c").quarantine("Badges").read().select("line"), [(CUT,)])
+
+
+def test_the_command_line_stores_the_result_of_a_query(spark, odd_site, tmp_path):
+    (tmp_path / "settings").write_text(f"--input={odd_site}\n--output={tmp_path}/result")
+    assert main(["query", f"@{tmp_path}/settings", "--name", "no_such_query"]) == 1
+    assert main(["query", f"@{tmp_path}/settings", "--name", "scan_dump_lines"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 8
