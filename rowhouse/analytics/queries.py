@@ -15,7 +15,10 @@ DEFAULT_MOMENT = datetime(2019, 1, 1)
 
 
 def post_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many posts of each type the raw dump holds, and how they score."""
+    """How many posts of each type the raw dump holds, and how they score.
+
+    This reads the clean records straight from the lines, so it needs no load.
+    """
     return labelled.post_types_in_dump(lines_to_parse(spark, data_dir, POSTS))
 
 
@@ -25,12 +28,18 @@ def monthly_vote_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What happens to each kind of post."""
+    """What happens to each kind of post.
+
+    There is one row per kind of history event and kind of post, with its posts, users and period.
+    """
     return labelled.history_by_post_type(*site_tables(spark, data_dir, POST_HISTORY, POSTS))
 
 
 def post_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the table that ties posts to their tags."""
+    """Store and return the table that ties posts to their tags.
+
+    Posts pack their tags into one string, which cannot be joined on.
+    """
     rows = tags.post_tags(*site_tables(spark, data_dir, POSTS, TAGS))
     return Dataset.fresh(spark).save("post_tags", rows)
 
@@ -41,7 +50,11 @@ def tag_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tags are used together."""
+    """Which tags are used together.
+
+    ``lift`` is how many times more often than by chance, which sets related tags apart from merely
+    popular ones.
+    """
     return tags.cooccurrence(site_table(spark, data_dir, POSTS))
 
 
@@ -56,7 +69,10 @@ def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_score_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's score, day by day."""
+    """Each post's score, day by day.
+
+    A dump has only the final score, so the course of it is rebuilt from the votes.
+    """
     return posts.score_timeline(site_table(spark, data_dir, VOTES))
 
 
@@ -87,18 +103,27 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the numbered chain of each post's body versions."""
+    """Store and return the numbered chain of each post's body versions.
+
+    The history is a flat log. The chain gives each version its neighbours and its period.
+    """
     rows = revisions.post_versions(site_table(spark, data_dir, POST_HISTORY))
     return Dataset.fresh(spark).save("post_versions", rows)
 
 
 def posts_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
-    """The title, body and tags that every post had at a past moment."""
+    """The title, body and tags that every post had at a past moment.
+
+    This lets a study see the site as it was, without a dump from that day.
+    """
     return revisions.posts_as_of(site_table(spark, data_dir, POST_HISTORY), moment)
 
 
 def revision_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the text and code blocks of every body revision."""
+    """Store and return the text and code blocks of every body revision.
+
+    Code and prose develop differently, so most studies of edits start by parting them.
+    """
     rows = revisions.revision_blocks(site_table(spark, data_dir, POST_HISTORY))
     return Dataset.fresh(spark).save("revision_blocks", rows)
 
@@ -129,12 +154,18 @@ def tag_edit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version that each comment was written about, and the edit that followed."""
+    """The version that each comment was written about, and the edit that followed.
+
+    A short ``ms_to_next`` suggests that the comment prompted the edit.
+    """
     return revisions.comment_versions(*site_tables(spark, data_dir, COMMENTS, POST_HISTORY))
 
 
 def duplicate_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original behind each question that is marked as a duplicate."""
+    """The original behind each question that is marked as a duplicate.
+
+    A duplicate's target may be a duplicate itself, so the chain is followed to its end.
+    """
     return links.duplicate_roots(site_table(spark, data_dir, POST_LINKS))
 
 
@@ -144,5 +175,8 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts ranked by how strongly other posts point to them."""
+    """Posts ranked by how strongly other posts point to them.
+
+    The highest ranks belong to the canonical posts of the site.
+    """
     return links.link_rank(site_table(spark, data_dir, POST_LINKS))

@@ -32,18 +32,27 @@ from rowhouse.storage.workspace import materialize, new_folder
 
 
 def scan_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, row lines and bytes of each dump file."""
+    """Lines, row lines and bytes of each dump file.
+
+    Nothing is parsed, so this is the cheap way to plan a load and to notice a truncated download.
+    """
     with unpacked_dump(spark, data_dir) as dump:
         return materialize(lines.line_counts(read_folder(spark, dump)))
 
 
 def skipped_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump's lines that a load drops silently."""
+    """The dump's lines that a load drops silently.
+
+    Most are prologs and root tags. ``may_hold_row`` flags those that look like lost records.
+    """
     return lines.skipped_lines(dump_lines(spark, data_dir))
 
 
 def approx_record_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme record sizes of each dump file."""
+    """Typical and extreme record sizes of each dump file.
+
+    They tell how much memory a task needs and how large an export will be.
+    """
     return lines.record_size_quantiles(dump_lines(spark, data_dir))
 
 
@@ -53,13 +62,20 @@ def filter_row_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_row_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every attribute of every post record, as decoded text."""
+    """Every attribute of every post record, as decoded text.
+
+    No schema is applied, so this shows what the file holds and not what it should hold.
+    """
     parsed = records.parse_lines(lines_to_parse(spark, data_dir, POSTS))
     return records.attribute_rows(parsed, "line_id")
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user record typed leniently, with the number of values that this loses."""
+    """Every user record typed leniently, with the number of values that this loses.
+
+    Invalid values become null and undeclared attributes are dropped, where a load would reject the
+    whole record.
+    """
     checked = records.check_lines(lines_to_parse(spark, data_dir, USERS), USERS)
     return checked.where("is_record").select("line_id", "typed.*", "n_invalid", "n_unknown")
 
@@ -70,7 +86,10 @@ def enforce_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reason why the dump's files would fail to load."""
+    """Every reason why the dump's files would fail to load.
+
+    There is one row per error, with its column and its line, so all can be fixed in one go.
+    """
     with unpacked_dump(spark, data_dir) as dump:
         rejected = records.rejected_lines(read_folder(spark, dump), DUMP_SCHEMAS)
         return materialize(records.error_rows(rejected))
@@ -83,7 +102,10 @@ def jsonl_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump's attributes beside the declared ones."""
+    """The dump's attributes beside the declared ones.
+
+    This shows a change of format, such as a new or a vanished attribute, before a load fails on it.
+    """
     return attributes.schema_drift(lines_to_parse(spark, data_dir))
 
 
@@ -95,28 +117,43 @@ def infer_dump_schema(spark: SparkSession, data_dir: str, min_share: float = 0.9
 
 
 def approx_attribute_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different values each attribute of the dump has."""
+    """About how many different values each attribute of the dump has.
+
+    As many values as records suggest a key, and very few suggest a category.
+    """
     return attributes.attribute_cardinality(lines_to_parse(spark, data_dir))
 
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that the dump holds more than once."""
+    """The ids that the dump holds more than once.
+
+    With one variant the records are harmless copies. With more, they contradict each other.
+    """
     return identity.duplicate_ids(_dumped_tables(spark, data_dir))
 
 
 def dump_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the dump adds to, changes in or lacks from the loaded dataset."""
+    """The rows that the dump adds to, changes in or lacks from the loaded dataset.
+
+    Typed values are compared, so a mere change of spelling does not count.
+    """
     loaded = {schema: site_table(spark, data_dir, schema) for schema in DUMP_SCHEMAS}
     return identity.changed_rows(loaded, _dumped_tables(spark, data_dir))
 
 
 def dangling_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many post and user ids in the loaded dataset point at nothing."""
+    """How many post and user ids in the loaded dataset point at nothing.
+
+    Deleted posts and users leave some. A jump in their share points to an incomplete load.
+    """
     return dataset.dangling_keys(_loaded_tables(spark, data_dir, DUMP_SCHEMAS))
 
 
 def post_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counters on loaded posts that a recount contradicts."""
+    """The counters on loaded posts that a recount contradicts.
+
+    Either the counter is stale, or answers, comments or votes are missing from the load.
+    """
     return dataset.stale_counters(*site_tables(spark, data_dir, POSTS, COMMENTS, VOTES))
 
 
@@ -126,12 +163,18 @@ def post_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every column of the loaded dataset."""
+    """A profile of every column of the loaded dataset.
+
+    Its nulls, distinct values and range are what to look at before signing off a load.
+    """
     return dataset.column_profile(_loaded_tables(spark, data_dir, DUMP_SCHEMAS))
 
 
 def id_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of ids that the four largest loaded tables lack."""
+    """The stretches of ids that the four largest loaded tables lack.
+
+    Short ones are deleted rows. A long one may be a lost piece of a file.
+    """
     return dataset.id_gaps(_loaded_tables(spark, data_dir, (POSTS, POST_HISTORY, COMMENTS, VOTES)))
 
 

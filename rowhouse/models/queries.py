@@ -14,20 +14,32 @@ CUTOFF = date(2019, 7, 1)
 
 
 def predict_question_closed(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """How likely each new question is to be closed."""
+    """How likely each new question is to be closed.
+
+    Only title and body are used, so a question can be scored the moment that it is asked.
+    """
     return closing.predict_closed(site_table(spark, data_dir, POSTS), cutoff)
 
 
 def suggest_question_tags(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Three tags for each new question."""
+    """Three tags for each new question.
+
+    They are learned from the tags of earlier questions, and depend only on title and body.
+    """
     return tagging.suggest_tags(site_table(spark, data_dir, POSTS), cutoff)
 
 
 def predict_accepted_answer(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The answers of each new question, ranked by their chance of being accepted."""
+    """The answers of each new question, ranked by their chance of being accepted.
+
+    Scores are not used, since they mostly come after the asker has chosen.
+    """
     return acceptance.rank_answers(site_table(spark, data_dir, POSTS), cutoff)
 
 
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each question's mix of the topics that are found in all of them."""
+    """Each question's mix of the topics that are found in all of them.
+
+    No tags are used, so the topics also show what the tag list lacks.
+    """
     return topics.question_topics(site_table(spark, data_dir, POSTS))

@@ -31,8 +31,10 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
     with staging(shared_folder(pointers.sparkSession)) as scratch:
         start = pointers.selectExpr("node", "target", "target reached", "1L n_hops", "false done")
         walks, n_open = _iterate(start, scratch, "count(*)")
+        finished = []
         while n_open:
-            ahead = walks.selectExpr("node AS reached", "struct(reached, n_hops, done) AS ahead")
+            known = union_all([walks, *finished])
+            ahead = known.selectExpr("node AS reached", "struct(reached, n_hops, done) AS ahead")
             advanced = lookup_join(walks.where("NOT done"), ahead, "reached", "left").selectExpr(
                 "node",
                 "target",
@@ -41,13 +43,12 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
                 "coalesce(ahead.done, true) AS done",
             )
             open_before = n_open
-            walks, n_open = _iterate(
-                advanced.union(walks.where("done")), scratch, "count_if(NOT done)"
-            )
+            finished.append(walks.where("done"))
+            walks, n_open = _iterate(advanced, scratch, "count_if(NOT done)")
             if n_open == open_before:
                 break
         ends = ["if(done, reached, NULL) AS root", "if(done, n_hops, NULL) AS n_hops"]
-        return materialize(walks.selectExpr("node", "target", *ends))
+        return materialize(union_all([walks, *finished]).selectExpr("node", "target", *ends))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def _join_lesser_neighbours(links: DataFrame) -> DataFrame:
     )
 
 
-def _iterate(rows: DataFrame, scratch: Location, measure: str) -> tuple[DataFrame, int | float]:
+def _iterate(rows: DataFrame, scratch: Location, measure: str) -> tuple[DataFrame, int]:
     """Store one iteration, and take an aggregate of it in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *exprs(f"{measure} AS measure")), scratch)

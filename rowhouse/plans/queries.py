@@ -58,7 +58,11 @@ LABELLED = {"PostType": POSTS, "PostHistoryType": POST_HISTORY, "VoteType": VOTE
 
 
 def ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump and the lookups, tolerating no error. Per table: its fate and its rows."""
+    """Load the dump and the lookups, tolerating no error. Per table: its fate and its rows.
+
+    A table with any error is ``failed`` and has no rows, so nobody works with part of a file
+    without knowing. The other tables still load.
+    """
     dataset = Dataset.fresh(spark)
     with unpacked_dump(spark, data_dir) as dump:
         results = ingest.ingest_dump(dump, dataset)
@@ -70,7 +74,10 @@ def ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all that is usable in the dump. Per table: where its row lines went."""
+    """Load all that is usable in the dump. Per table: where its row lines went.
+
+    Each row line is either loaded or quarantined, so the counts show that none was lost.
+    """
     dataset = Dataset.fresh(spark)
     with unpacked_dump(spark, data_dir) as dump:
         results = ingest.ingest_dump(dump, dataset, on_error=OnError.QUARANTINE)
@@ -143,7 +150,10 @@ def ingest_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_history_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the revisions into one folder per month, and size up each month."""
+    """Load the revisions into one folder per month, and size up each month.
+
+    Later work on a period then reads only its months. Undated rows go to ``unknown``.
+    """
     dataset = Dataset.fresh(spark)
     load_table(
         lines_to_parse(spark, data_dir, POST_HISTORY),
@@ -187,7 +197,11 @@ def lookup_vote_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_jsonl_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the comments of the JSONL release, and return their table."""
+    """Load the comments of the JSONL release, and return their table.
+
+    Its strings are typed by the same rules as the attributes of a dump, and its rejects are
+    quarantined.
+    """
     dataset = Dataset.fresh(spark)
     lines = export_lines(spark, data_dir, [COMMENTS.name])
     with unpacked(lines, expected=[JSONL.file_name(COMMENTS.name)]) as files:
@@ -196,7 +210,10 @@ def load_jsonl_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild a dataset from the JSONL release. Per file: what was loaded and what was not."""
+    """Rebuild a dataset from the JSONL release. Per file: what was loaded and what was not.
+
+    This is how someone who has only the published files gets typed tables.
+    """
     dataset = Dataset.fresh(spark)
     with unpacked(export_lines(spark, data_dir)) as files:
         results = ingest.restore_release(files, dataset, on_error=OnError.QUARANTINE)
@@ -208,7 +225,10 @@ def restore_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the comments, then recover the harmless rejects, and return those."""
+    """Load the comments, then recover the harmless rejects, and return those.
+
+    A reject is harmless if all that is wrong with it lies in optional or undeclared attributes.
+    """
     dataset = Dataset.fresh(spark)
     lines = lines_to_parse(spark, data_dir, COMMENTS)
     load_table(lines, COMMENTS, dataset, on_error=OnError.QUARANTINE, export=Export.NONE)
@@ -216,7 +236,11 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_table_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the votes to an absent table, to an empty one, and to the first one again."""
+    """Write the votes to an absent table, to an empty one, and to the first one again.
+
+    One row per attempt shows the rule that keeps a repeated load from doubling or overwriting data:
+    the first two are ``written``, and the third is ``refused``.
+    """
     votes = site_table(spark, data_dir, VOTES)
     folder = new_folder(spark, "tables")
     absent = Table(folder / "absent", votes.schema)
@@ -246,13 +270,19 @@ def write_table_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_jsonl(spark: SparkSession, data_dir: str, num_shards: int = 0) -> DataFrame:
-    """Export the raw revisions as JSON Lines shards, and return the export."""
+    """Export the raw revisions as JSON Lines shards, and return the export.
+
+    Shards suit a file that is too large to be one download. 0 leaves their number to Spark.
+    """
     write = partial(write_jsonl_shards, num_shards=num_shards)
     return _export_records(spark, data_dir, POST_HISTORY, write).drop("file_name")
 
 
 def export_json_array(spark: SparkSession, data_dir: str, num_shards: int = 4) -> DataFrame:
-    """Export the raw comments as shards that are each one JSON array, and return the export."""
+    """Export the raw comments as shards that are each one JSON array, and return the export.
+
+    This is for consumers whose JSON readers take whole documents only.
+    """
     write = partial(write_json_arrays, num_shards=num_shards)
     return _export_records(spark, data_dir, COMMENTS, write).drop("file_name")
 
@@ -267,14 +297,21 @@ def export_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the loaded users in the release format, and return the export."""
+    """Export the loaded users in the release format, and return the export.
+
+    Every value is a string and nulls are left out, so the export loads back without loss.
+    """
     users = site_table(spark, data_dir, USERS)
     files = export.export_table(users, USERS, new_folder(spark, "export"))
     return read_objects(files).selectExpr(*text_columns(USERS.names))
 
 
 def export_tag_subset(spark: SparkSession, data_dir: str, tag: str | None = None) -> DataFrame:
-    """Export all that belongs to a tag, by default the most used. Per table: the exported ids."""
+    """Export all that belongs to a tag, by default the most used. Per table: the exported ids.
+
+    The result is a small dataset that stands alone: the tag's threads, every row about them, and
+    the users involved with their badges.
+    """
     tables = {schema.name: site_table(spark, data_dir, schema) for schema in subset.SUBSET_SCHEMAS}
     tag = tag or subset.most_used_tag(tables[POSTS.name])
     files = subset.export_tag_subset(tables, tag, new_folder(spark, "subset"))
@@ -291,7 +328,10 @@ def export_tag_subset(spark: SparkSession, data_dir: str, tag: str | None = None
 
 
 def build_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the dump into the eleven published files, and return their manifest."""
+    """Turn the dump into the eleven published files, and return their manifest.
+
+    The manifest is taken from the compressed files themselves, so it also proves that they open.
+    """
     output = new_folder(spark, "release")
     with unpacked_dump(spark, data_dir) as dump:
         files = release.build_release(spark, dump, output / "files", output / "quarantine")
@@ -299,7 +339,10 @@ def build_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compress_jsonl_bz2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compress each file of the JSONL release, and return checksums of what they inflate to."""
+    """Compress each file of the JSONL release, and return checksums of what they inflate to.
+
+    Lines are not interpreted: blank and damaged ones stay, in their order.
+    """
     lines = data_folder.line_table(spark, data_dir, data_folder.EXPORT_LINES)
     jsonl = lines.where(f"endswith(file_name, {quote(JSONL.extension)})")
     with staging(shared_folder(spark)) as exports:
@@ -309,7 +352,10 @@ def compress_jsonl_bz2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and export the dump, then pair the exports off with the tables."""
+    """Load and export the dump, then pair the exports off with the tables.
+
+    ``n_unmatched`` is 0 if whoever loads the published files gets exactly the tables' rows.
+    """
     dataset = Dataset.fresh(spark)
     with unpacked_dump(spark, data_dir) as dump:
         ingest.ingest_dump(dump, dataset, lookups=(), on_error=OnError.QUARANTINE)
@@ -317,14 +363,20 @@ def verify_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the dump's posts with the loaded ones into a new table, and return that."""
+    """Merge the dump's posts with the loaded ones into a new table, and return that.
+
+    Posts that the dump no longer has are kept. ``action`` tells what happened to each post.
+    """
     dataset = Dataset.fresh(spark)
     with _incoming_rows(spark, data_dir, POSTS, dataset) as posts:
         return dataset.save("posts", upsert(site_table(spark, data_dir, POSTS), posts, "id"))
 
 
 def append_new_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the dump's new revisions to a copy of the loaded history, and return them."""
+    """Append the dump's new revisions to a copy of the loaded history, and return them.
+
+    History rows never change, so adding the missing ids is all that an update needs.
+    """
     dataset = Dataset.fresh(spark)
     history = dataset.table(POST_HISTORY.in_snake_case())
     history.write_if_empty(site_table(spark, data_dir, POST_HISTORY))
@@ -333,7 +385,10 @@ def append_new_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_vote_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the loaded votes by month and refresh them from the dump. Per month: what was done."""
+    """Store the loaded votes by month and refresh them from the dump. Per month: what was done.
+
+    Only the months whose rows differ are rewritten.
+    """
     dataset = Dataset.fresh(spark)
     votes = dataset.monthly_table(VOTES.in_snake_case())
     votes.write_if_empty(with_month(site_table(spark, data_dir, VOTES).distinct(), "creation_date"))
@@ -344,7 +399,11 @@ def refresh_vote_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_versions(
     spark: SparkSession, data_dir: str, loaded_on: date = LOADED_ON, dumped_on: date = DUMPED_ON
 ) -> DataFrame:
-    """Track name, location and reputation of each user over the loaded table and the dump."""
+    """Track name, location and reputation of each user over the loaded table and the dump.
+
+    A dump shows only the present, so this is the only record of what a profile used to be. Each
+    version has the period in which it held.
+    """
     history = new_folder(spark, "user-versions")
 
     def apply(users: DataFrame, day: date) -> DataFrame:

@@ -19,7 +19,10 @@ from rowhouse.streaming.backfill import backfill
 
 
 def stream_ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump piece by piece. Per table: what its outputs hold in the end."""
+    """Load the dump piece by piece. Per table: what its outputs hold in the end.
+
+    The job is stopped and restarted between pieces, and ends with the rows of a batch load.
+    """
     dataset = Dataset.fresh(spark)
     lines = line_table(spark, data_dir, DUMP_LINES)
     backfill(partial(loading.ingest_stream, dataset=dataset), [lines])
@@ -28,7 +31,10 @@ def stream_ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump's errors per table, reason and attribute, counted as it arrives."""
+    """The dump's errors per table, reason and attribute, counted as it arrives.
+
+    A broken file or a changed format so shows before the whole dump is there.
+    """
     output = _backfilled(loading.count_errors, line_table(spark, data_dir, DUMP_LINES))
     return loading.error_counts(output).read()
 
