@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from rowhouse.analytics.revisions import version_chain
 from rowhouse.functions import markdown
 from rowhouse.functions.sql import let, quote
-from rowhouse.operators.frames import cached, summarize, union_all
+from rowhouse.operators.frames import summarize, union_all
 from rowhouse.operators.graphs import follow_to_roots
 from rowhouse.storage.workspace import materialize
 
@@ -38,13 +38,11 @@ def code_block_lineage(history: DataFrame, min_overlap: float = MIN_OVERLAP) ->
     ``origin_block_no`` name the block that was once added and that this one descends from, so
     they identify a lineage. A merged block continues that of its largest source.
     """
-    with cached(_blocks_on_both_sides(history)) as blocks:
-        changes = materialize(union_all([_kept(blocks), _reworked(blocks, min_overlap)]))
+    blocks = _blocks_on_both_sides(history)
+    changes = materialize(union_all([_kept(blocks), _reworked(blocks, min_overlap)]))
 
-    this_block, previous_block = (
-        "concat(history_id, ':', block_no)",
-        "concat(previous_id, ':', previous_block_no)",
-    )
+    this_block = "concat(history_id, ':', block_no)"
+    previous_block = "concat(previous_id, ':', previous_block_no)"
     parents = changes.where("is_heir").selectExpr(f"{this_block} node", f"{previous_block} target")
     origins = follow_to_roots(parents).select("node", "root")
     named = changes.selectExpr("*", f"coalesce({this_block}, {previous_block}) AS node")

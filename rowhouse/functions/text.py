@@ -1,4 +1,4 @@
-"""Pick tags, hosts and words out of the texts of posts."""
+"""Pick tags, web addresses and prose out of the texts of posts."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ _TAG = quote(r"<([^<>]+)>")
 _LINK = quote(rf"[hH][tT][tT][pP][sS]?://([{string.ascii_letters}{string.digits}.\-]+)")
 _ADDRESS = quote(r"(?i)https?://[\w\-.~:/?#@!$&+,;=%]*[\w\-~/#=]")
 _MARKUP = quote(r"<[^<>]*>|&\w+;")
-_WORD = quote(r"\p{L}+")
 
 
 def ascii_lower(text: str) -> str:
@@ -39,6 +38,6 @@ def host_name(authority: str) -> str:
     return rf"regexp_replace(trim(TRAILING '.' FROM {ascii_lower(authority)}), '^www\\.', '')"
 
 
-def words(html: str) -> str:
-    """The lower-cased words of an HTML text, in order, without its tags and entities."""
-    return f"regexp_extract_all(lower(regexp_replace({html}, {_MARKUP}, ' ')), {_WORD}, 0)"
+def without_markup(html: str) -> str:
+    """An HTML text with a space in place of each tag and entity."""
+    return f"regexp_replace({html}, {_MARKUP}, ' ')"

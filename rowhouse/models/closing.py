@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from rowhouse.models.logistic import with_probability
 from rowhouse.models.questions import split_questions
-from rowhouse.operators.frames import cached, summarize
+from rowhouse.operators.frames import summarize
+from rowhouse.storage.workspace import materialize, scratch_folder
 
 MAX_WORDS = 2_000
 
@@ -32,7 +33,8 @@ def predict_closed(posts: DataFrame, cutoff: date) -> DataFrame:
     """Per question from the cut-off on: whether it was ``closed``, and the ``probability``."""
     shape = (f"{value} AS {name}" for name, value in _SHAPE.items())
     earlier, later = split_questions(posts, cutoff, "closed_date IS NOT NULL AS closed", *shape)
-    with cached(earlier):
+    with scratch_folder(posts.sparkSession) as scratch:
+        earlier = materialize(earlier, scratch)
         words = _telling_words(earlier)
         scored = with_probability(_encoded(earlier, words), _encoded(later, words), "closed")
     return scored.select("question_id", "closed", "probability")

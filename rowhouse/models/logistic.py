@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowhouse.functions.sql import constant
-from rowhouse.storage.workspace import materialize, shared_folder, staging
+from rowhouse.storage.workspace import materialize, scratch_folder
 
 _SETTINGS = {"regParam": 0.01, "tol": 1e-4, "maxIter": 50}
 
@@ -17,7 +17,7 @@ def with_probability(training: DataFrame, scored: DataFrame, label: str) -> Data
 
     Unless training has both outcomes, every row gets the smoothed share of positive ones.
     """
-    with staging(shared_folder(training.sparkSession)) as scratch:
+    with scratch_folder(training.sparkSession) as scratch:
         # Every iteration ships the examples' lineage, with the name of each feature, so it is cut.
         labelled = training.selectExpr("features", f"double({label}) AS label")
         examples = materialize(labelled.withMetadata("features", {}), scratch)

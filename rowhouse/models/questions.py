@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.feature import RegexTokenizer
 from pyspark.sql import DataFrame
 
-from rowhouse.functions.text import words
+from rowhouse.functions.text import without_markup
 from rowhouse.lookups import QUESTION
 
-QUESTION_WORDS = words("concat_ws(' ', translate(title, '<>', '  '), body)")
 
+def question_words(posts: DataFrame, *details: str) -> DataFrame:
+    """Each question once: ``question_id``, its lower-cased ``words`` and the named ``details``."""
+    questions = posts.where(f"post_type_id = {QUESTION}")
+    unique = questions.selectExpr("id AS question_id", "title", "body", *details).distinct()
+    texts = unique.selectExpr(
+        "* EXCEPT (title, body)", f"concat_ws(' ', title, {without_markup('body')}) AS text"
+    )
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False)
+    return tokenizer.transform(texts).drop("text")
 
-def split_questions(posts: DataFrame, cutoff: date, *details: str) -> tuple[DataFrame, DataFrame]:
-    """The dated questions before the cut-off and from it on, each once.
 
-    They have ``question_id``, their different ``words`` and the named expressions in ``details``.
-    """
+def split_questions(posts: DataFrame, cutoff: date, *details: str) -> tuple[DataFrame, DataFrame]:
+    """The ``question_words`` before the cut-off and from it on, without repeated words."""
 
     def asked(comparison: str) -> DataFrame:
-        period = f"creation_date {comparison} TIMESTAMP_NTZ '{cutoff}'"
-        questions = posts.where(f"post_type_id = {QUESTION} AND {period}")
-        unique = questions.selectExpr("id AS question_id", "title", "body", *details).distinct()
-        different_words = f"array_distinct({QUESTION_WORDS}) AS words"
-        return unique.selectExpr("* EXCEPT (title, body)", different_words)
+        period = posts.where(f"creation_date {comparison} TIMESTAMP_NTZ '{cutoff}'")
+        questions = question_words(period, *details)
+        return questions.selectExpr("* EXCEPT (words)", "array_distinct(words) AS words")
 
     return asked("<"), asked(">=")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from rowhouse.functions.sql import constant
 from rowhouse.functions.text import tag_set
 from rowhouse.models.questions import split_questions
-from rowhouse.operators.frames import cached, summarize
+from rowhouse.operators.frames import summarize
 from rowhouse.operators.skew import lookup_join
-from rowhouse.storage.workspace import materialize
+from rowhouse.storage.workspace import materialize, scratch_folder
 
 # Imagined untagged questions per word, which keep a rare word from seeming decisive.
 SMOOTHING = 5
@@ -35,7 +35,8 @@ def suggest_tags(posts: DataFrame, cutoff: date, n_tags: int = 3) -> DataFrame:
     score, the commonest ones fill up.
     """
     earlier, later = split_questions(posts, cutoff, "tags")
-    with cached(earlier.selectExpr("words", f"{tag_set()} AS names")) as training:
+    with scratch_folder(posts.sparkSession) as scratch:
+        training = materialize(earlier.selectExpr("words", f"{tag_set()} AS names"), scratch)
         shares = materialize(_tag_shares(training))
         hints = materialize(_word_hints(training, shares))
     commonest = shares.orderBy(shares["share"].desc(), "tag").limit(n_tags).collect()

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowhouse.functions.sql import constant
-from rowhouse.lookups import QUESTION
-from rowhouse.models.questions import QUESTION_WORDS
+from rowhouse.models.questions import question_words
 from rowhouse.operators.frames import literal_frame, spread, summarize
 from rowhouse.storage.workspace import materialize
 
@@ -34,8 +33,7 @@ def question_topics(posts: DataFrame, n_topics: int = 10, steps: int = 20) -> Da
     A question's weights add up to 1, and ``is_main`` marks the greatest. A question without any
     word of the vocabulary gets equal weights. If no word recurs at all, there are no topics.
     """
-    unique = posts.where(f"post_type_id = {QUESTION}").select("id", "title", "body").distinct()
-    questions = materialize(unique.selectExpr("id AS question_id", f"{QUESTION_WORDS} AS words"))
+    questions = materialize(question_words(posts))
     n_questions = questions.count()
     vocabulary = _vocabulary(questions, n_questions)
     if not vocabulary:

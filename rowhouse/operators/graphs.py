@@ -15,7 +15,7 @@ from rowhouse.functions.sql import constant, exprs
 from rowhouse.operators.frames import summarize, union_all
 from rowhouse.operators.skew import SALT, Salting, lookup_join
 from rowhouse.storage.location import Location
-from rowhouse.storage.workspace import materialize, shared_folder, staging
+from rowhouse.storage.workspace import materialize, scratch_folder
 
 # The iterations of PageRank that are planned together. They share one shuffle of the edges.
 _WAVES_PER_WRITE = 5
@@ -28,7 +28,7 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
     chain runs into a circle. Each iteration doubles the distance covered, so a chain of a million
     takes twenty. Once an iteration finishes no chain, all that remain are endless.
     """
-    with staging(shared_folder(pointers.sparkSession)) as scratch:
+    with scratch_folder(pointers.sparkSession) as scratch:
         start = pointers.selectExpr("node", "target", "target reached", "1L n_hops", "false done")
         walks, n_open = _iterate(start, scratch, "count(*)")
         finished = []
@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes until each component is a star. Their number never grows, and even a long path takes
     only logarithmically many iterations.
     """
-    with staging(shared_folder(edges.sparkSession)) as scratch:
+    with scratch_folder(edges.sparkSession) as scratch:
         ends = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
         links, n_moved = _iterate(ends.where("high != low").distinct(), scratch, "count(*)")
         while n_moved:
@@ -78,7 +78,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     of *waves*: a share given k iterations ago, times what reaches the node in k steps if every
     node starts with 1. The waves need no total between iterations, and they thin out as paths end.
     """
-    with staging(shared_folder(edges.sparkSession)) as scratch:
+    with scratch_folder(edges.sparkSession) as scratch:
         edges = materialize(edges, scratch)
         ends = edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, is_in, is_out)")
         degrees = summarize(ends, ["node"], "sum(is_in) AS n_in", "sum(is_out) AS n_out")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowhouse.functions.sql import is_one_of
+from rowhouse.functions.sql import identifier, is_one_of
 from rowhouse.operators.frames import estimated_bytes
 
 SALT = "_salt"
@@ -47,12 +47,14 @@ class Salting:
         return cls(key, lanes, max_lanes)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Pick a lane by the row and its task, which parts copies and is the same on a retry.
+        """Pick a lane by the row's numbers and task, which parts copies and is the same on a retry.
 
-        Null keys match nothing, so they are scattered too.
+        Texts have no say, so they are read only if needed. Null keys are scattered too.
         """
+        numbers = (identifier(name) for name, kind in facts.dtypes if kind == "bigint")
+        mixed = f"hash({', '.join(['spark_partition_id()', *numbers])})"
         lanes = f"if({self.key} IS NULL, {self.max_lanes}, {self._lanes_of_row})"
-        return facts.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {lanes}) AS {SALT}")
+        return facts.selectExpr("*", f"pmod({mixed}, {lanes}) AS {SALT}")
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         return dimension.selectExpr("*", f"explode(sequence(0, {self._lanes_of_row} - 1)) {SALT}")

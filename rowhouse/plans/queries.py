@@ -48,7 +48,7 @@ from rowhouse.sources import data_folder
 from rowhouse.sources.data_folder import export_lines, lines_to_parse, site_table
 from rowhouse.sources.exports import read_objects, text_columns
 from rowhouse.storage.location import Location
-from rowhouse.storage.workspace import new_folder, shared_folder, staging
+from rowhouse.storage.workspace import new_folder, scratch_folder
 
 LOADED_ON = date(2020, 6, 1)
 DUMPED_ON = date(2021, 4, 6)
@@ -345,7 +345,7 @@ def compress_jsonl_bz2(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = data_folder.line_table(spark, data_dir, data_folder.EXPORT_LINES)
     jsonl = lines.where(f"endswith(file_name, {quote(JSONL.extension)})")
-    with staging(shared_folder(spark)) as exports:
+    with scratch_folder(spark) as exports:
         unpack_files(jsonl, exports)
         files = release.compress_exports(spark, exports, new_folder(spark, "release"))
     return release.checksum_manifest(spark, files)

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from rowhouse.functions.sql import identifier, is_one_of
-from rowhouse.operators.frames import cached, literal_frame, summarize, union_labelled
+from rowhouse.operators.frames import literal_frame, summarize, union_labelled
 from rowhouse.operators.merge import first_versions, latest_per_key, missing_rows, next_versions
 from rowhouse.operators.records import accepted
 from rowhouse.plans.load import checked_once, rejects, with_month
@@ -18,7 +18,7 @@ from rowhouse.schemas import TableSchema, snake_case
 from rowhouse.sinks.dataset import MONTH
 from rowhouse.sinks.tables import Table, VersionedTable
 from rowhouse.storage.location import Location
-from rowhouse.storage.workspace import keep_as_superseded, staging
+from rowhouse.storage.workspace import keep_as_superseded, materialize, staging
 
 _MONTH_REPORT = "month: string, action: string, rows_before: bigint, rows_after: bigint"
 
@@ -59,21 +59,21 @@ def refresh_months(
     Returns each month's ``action`` with its rows before and after. The folders of replaced and
     dropped months leave the table for ``superseded``. After a stop, running again completes it.
     """
-    with cached(with_month(source, time_column)) as wanted:
+    with staging(table.location.parent) as stage:
+        wanted = materialize(with_month(source, time_column), stage)
         # One row per calendar month.
         months = [row.asDict() for row in compare_months(table.read(), wanted).collect()]
         actions = {month[MONTH]: month["action"] for month in months}
         rewritten = [month for month, action in actions.items() if action in ("added", "replaced")]
-        with staging(table.location.parent) as stage:
-            fresh = replace(table, location=stage / "months")
-            if rewritten:
-                fresh.write_if_empty(wanted.where(is_one_of(MONTH, rewritten)))
-            for month, action in actions.items():
-                folder = f"{MONTH}={month}"
-                if action in ("replaced", "dropped"):
-                    keep_as_superseded(table.location / folder, superseded)
-                if action in ("replaced", "added"):
-                    (fresh.location / folder).move_to(table.location / folder)
+        fresh = replace(table, location=stage / "months")
+        if rewritten:
+            fresh.write_if_empty(wanted.where(is_one_of(MONTH, rewritten)))
+        for month, action in actions.items():
+            folder = f"{MONTH}={month}"
+            if action in ("replaced", "dropped"):
+                keep_as_superseded(table.location / folder, superseded)
+            if action in ("replaced", "added"):
+                (fresh.location / folder).move_to(table.location / folder)
     return literal_frame(source.sparkSession, months, _MONTH_REPORT)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,12 +11,21 @@ from rowhouse.concurrency import run_together
 from rowhouse.functions.sql import quote
 from rowhouse.functions.text import tag_set
 from rowhouse.lookups import ANSWER, QUESTION
-from rowhouse.operators.frames import cached, summarize, union_all
+from rowhouse.operators.frames import summarize, union_all
 from rowhouse.operators.skew import lookup_join
 from rowhouse.plans.export import export_table
-from rowhouse.schemas import BADGES, COMMENTS, POST_HISTORY, POST_LINKS, POSTS, USERS, VOTES
+from rowhouse.schemas import (
+    BADGES,
+    COMMENTS,
+    POST_HISTORY,
+    POST_LINKS,
+    POSTS,
+    USERS,
+    VOTES,
+    TableSchema,
+)
 from rowhouse.storage.location import Location
-from rowhouse.storage.workspace import materialize, shared_folder, staging
+from rowhouse.storage.workspace import materialize, scratch_folder
 
 SUBSET_SCHEMAS = (POSTS, COMMENTS, POST_HISTORY, VOTES, POST_LINKS, USERS, BADGES)
 
@@ -38,32 +46,28 @@ def export_tag_subset(
     each. The chosen post and user ids are stored once, so that their true size is known: they
     are broadcast only if they are few, and otherwise the busy keys of each semi-join are salted.
     """
-    with ExitStack() as resources:
-        scratch = resources.enter_context(staging(shared_folder(folder.spark)))
+    with scratch_folder(folder.spark) as scratch:
 
-        def chosen(table: str, column: str, ids: DataFrame) -> DataFrame:
-            return resources.enter_context(cached(_having(tables[table], column, ids).distinct()))
+        def chosen(schema: TableSchema, column: str, ids: DataFrame) -> DataFrame:
+            return _having(tables[schema.name], column, ids)
 
         post_ids = materialize(_thread_ids(tables[POSTS.name], tag), scratch)
-        posts = chosen(POSTS.name, "id", post_ids)
-        events = {
-            schema.name: chosen(schema.name, "post_id", post_ids)
-            for schema in (COMMENTS, POST_HISTORY, VOTES)
-        }
+        posts = chosen(POSTS, "id", post_ids)
+        events = {s: chosen(s, "post_id", post_ids) for s in (COMMENTS, POST_HISTORY, VOTES)}
+
         mentions = [posts.selectExpr("explode(array(owner_user_id, last_editor_user_id)) AS id")]
         mentions += [rows.selectExpr("user_id AS id") for rows in events.values()]
-        user_ids = materialize(union_all(mentions).distinct(), scratch)
-        users = chosen(USERS.name, "id", user_ids)
+        known = tables[USERS.name].select("id").distinct()
+        user_ids = materialize(union_all(mentions).distinct().join(known, "id"), scratch)
 
-        links = _having(tables[POST_LINKS.name], "post_id", post_ids)
-        badges = _having(tables[BADGES.name], "user_id", materialize(users.select("id"), scratch))
+        links = chosen(POST_LINKS, "post_id", post_ids)
         subset = events | {
-            POSTS.name: posts,
-            POST_LINKS.name: _having(links, "related_post_id", post_ids).distinct(),
-            USERS.name: users,
-            BADGES.name: badges.distinct(),
+            POSTS: posts,
+            POST_LINKS: _having(links, "related_post_id", post_ids),
+            USERS: chosen(USERS, "id", user_ids),
+            BADGES: chosen(BADGES, "user_id", user_ids),
         }
-        exports = (partial(export_table, subset[s.name], s, folder) for s in SUBSET_SCHEMAS)
+        exports = (partial(export_table, subset[s].distinct(), s, folder) for s in SUBSET_SCHEMAS)
         return dict(zip((s.name for s in SUBSET_SCHEMAS), run_together(folder.spark, exports)))
 
 

@@ -12,13 +12,13 @@ from rowhouse.schemas import DUMP_TABLES
 from rowhouse.sinks.text_files import unpack_in_parts
 from rowhouse.sources.data_folder import dump_lines
 from rowhouse.storage.location import Location
-from rowhouse.storage.workspace import shared_folder, staging
+from rowhouse.storage.workspace import scratch_folder
 
 
 @contextmanager
 def unpacked(lines: DataFrame, expected: Iterable[str] = ()) -> Iterator[Location]:
     """A shared folder with the files of a line table, for the length of the block."""
-    with staging(shared_folder(lines.sparkSession)) as folder:
+    with scratch_folder(lines.sparkSession) as folder:
         yield unpack_in_parts(lines, folder, expected)
 
 

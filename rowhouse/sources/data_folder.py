@@ -16,14 +16,12 @@ from rowhouse.functions.sql import is_one_of, quote
 from rowhouse.operators.formats import JSONL, XML, RecordFormat
 from rowhouse.operators.frames import estimated_bytes
 from rowhouse.schemas import DUMP_TABLES, TableSchema, snake_case
+from rowhouse.sources.text_files import deal_out
 
 DUMP_LINES = "dump_lines"
 EXPORT_LINES = "export_lines"
 LINES_SCHEMA = "line_id bigint, file_name string, line string"
 
-# Less of a compressed line table than this is not worth a task of its own.
-_BYTES_PER_TASK = 512 << 10
-
 
 def line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/{name}.parquet")
@@ -47,14 +45,12 @@ def dump_lines(
 def lines_to_parse(spark: SparkSession, data_dir: str, *schemas: TableSchema) -> DataFrame:
     """The ``dump_lines`` of some tables, by default all, in enough tasks to use every core.
 
-    A table's lines lie together, in about an eighth of the splits. Only if that is too few, which
-    means that the dump is small, are they dealt out before the far more expensive parsing.
+    A table's lines lie together, in about an eighth of the splits, which in a small dump is few.
     """
     tables = [schema.name for schema in schemas] or DUMP_TABLES
     lines = dump_lines(spark, data_dir, tables)
-    wanted = min(spark.sparkContext.defaultParallelism, estimated_bytes(lines) // _BYTES_PER_TASK)
     useful_splits = lines.rdd.getNumPartitions() * len(tables) / len(DUMP_TABLES)
-    return lines.repartition(wanted, "line_id") if max(useful_splits, 1) < wanted / 2 else lines
+    return deal_out(lines, estimated_bytes(lines), useful_splits)
 
 
 def export_lines(

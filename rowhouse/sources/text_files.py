@@ -17,6 +17,9 @@ COMPRESSION_SUFFIXES = ("", ".bz2", ".gz")
 # Dumps shrink about fivefold, so this much of a gzip file makes a task of the usual size.
 _GZIP_BYTES_PER_TASK = 24 << 20
 
+# Less of a compressed dump than this is not worth a task of its own.
+_LEAST_BYTES_PER_TASK = 512 << 10
+
 # Leaves room for the lines of a split even where compression packs many into each byte.
 _LINE_IDS_PER_BYTE = 1024
 
@@ -39,16 +42,30 @@ def read_lines(file: Location, table: str, numbered: bool = False) -> DataFrame:
     """A file as ``table_name, file_name, line``, on request with a ``line_id`` that rises along it.
 
     Plain and bzip2 files are split among tasks. A gzip file can only be inflated from its start,
-    so its lines are dealt out at once, before the far more expensive parsing.
+    and a small bzip2 file has few splits, so their lines are dealt out before they are parsed.
+    """
+    line_id = f"_metadata.file_block_start * {_LINE_IDS_PER_BYTE} + {ROW_IN_TASK}"
+    lines = file.spark.read.text(file.pattern).selectExpr(
+        f"{quote(table)} AS table_name",
+        f"{quote(file.name)} AS file_name",
+        "value AS line",
+        f"{line_id} AS line_id",
+    )
+    if file.name.endswith((".bz2", ".gz")):
+        size = file.size()
+        at_least = size // _GZIP_BYTES_PER_TASK if file.name.endswith(".gz") else 0
+        lines = deal_out(lines, size, lines.rdd.getNumPartitions(), at_least)
+    return lines if numbered else lines.drop("line_id")
+
+
+def deal_out(lines: DataFrame, n_bytes: int, n_splits: float, at_least: int = 0) -> DataFrame:
+    """Shuffle the lines of a compressed input only if that more than doubles their tasks.
+
+    Parsing costs several times what the shuffle does, but a large input that splits needs none.
     """
-    columns = [f"{quote(table)} AS table_name", f"{quote(file.name)} AS file_name", "value AS line"]
-    if numbered:
-        split_start = f"_metadata.file_block_start * {_LINE_IDS_PER_BYTE}"
-        columns.append(f"{split_start} + {ROW_IN_TASK} AS line_id")
-    lines = file.spark.read.text(file.pattern).selectExpr(*columns)
-    if file.name.endswith(".gz") and (extra_tasks := file.size() // _GZIP_BYTES_PER_TASK):
-        return lines.repartition(1 + extra_tasks)
-    return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(at_least, min(cores, n_bytes // _LEAST_BYTES_PER_TASK))
+    return lines.repartition(tasks, "line_id") if tasks > 2 * max(n_splits, 1) else lines
 
 
 def read_folder(

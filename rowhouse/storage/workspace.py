@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,11 @@ def staging(parent: Location) -> Iterator[Location]:
         folder.file_system.delete(folder.path, True)
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[Location]:
+    """A place in the shared folder for what a job needs only until the block ends."""
+    return staging(shared_folder(spark))
+
+
 def keep_as_superseded(output: Location, archive: Location) -> None:
     """Free the name of an outdated output. It stays in ``archive``, under the current time."""
     now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")

@@ -15,7 +15,7 @@ from rowhouse.operators.frames import summarize
 from rowhouse.sinks.tables import Table
 from rowhouse.storage.location import Location
 from rowhouse.streaming.copies import first_arrivals
-from rowhouse.streaming.runner import batch_name, start
+from rowhouse.streaming.runner import CATCH_UP, Runner, batch_name
 from rowhouse.streaming.upserts import UpsertTable, consume
 
 SESSION_GAP_MINUTES = 30
@@ -28,7 +28,7 @@ def post_state(output: Location) -> UpsertTable:
 
 
 def track_post_state(
-    history: DataFrame, output: Location, every: str | None = None
+    history: DataFrame, output: Location, runner: Runner = CATCH_UP
 ) -> StreamingQuery:
     """Keep each post's current title, body and tags. Dates decide, not the order of arrival."""
     latest = summarize(history.where(IS_DATED_WRITING), ["post_id"], *latest_fields())
@@ -36,7 +36,7 @@ def track_post_state(
     for field in FIELD_HISTORY_TYPES:
         columns += [f"{field}.id AS {field}_history_id", f"{field}.text AS {field}"]
     changes = latest.selectExpr(*columns)
-    return start(changes, post_state(output).upsert, output / "progress", "update", every)
+    return runner.start(changes, post_state(output).upsert, output, "update")
 
 
 def daily_votes(output: Location) -> UpsertTable:
@@ -46,7 +46,7 @@ def daily_votes(output: Location) -> UpsertTable:
 
 
 def count_daily_votes(
-    votes: DataFrame, output: Location, every: str | None = None
+    votes: DataFrame, output: Location, runner: Runner = CATCH_UP
 ) -> StreamingQuery:
     """Keep the vote totals of each day. A vote counts once, however far apart its copies come."""
     dated = votes.where("creation_date IS NOT NULL").selectExpr(
@@ -60,7 +60,7 @@ def count_daily_votes(
         f"count_if(vote_type_id = {DOWN_VOTE}) AS n_down",
         f"{total(f'if(vote_type_id = {BOUNTY_START}, bounty_amount, 0)')} AS bounty_total",
     )
-    return start(totals, daily_votes(output).upsert, output / "progress", "update", every)
+    return runner.start(totals, daily_votes(output).upsert, output, "update")
 
 
 def early_comments(output: Location) -> Table:
@@ -73,7 +73,7 @@ def match_early_comments(
     posts: DataFrame,
     comments: DataFrame,
     output: Location,
-    every: str | None = None,
+    runner: Runner = CATCH_UP,
     lanes: int = 4,
 ) -> StreamingQuery:
     """Append each comment made within 24 hours of its post, whichever of the two arrives first.
@@ -112,7 +112,7 @@ def match_early_comments(
         .selectExpr("comment_id", "post_id", "owner_user_id", "(micros - posted) div 1000 delay_ms")
     )
     append_matches = partial(_append, early_comments(output))
-    return start(matches, append_matches, output / "progress", every=every)
+    return runner.start(matches, append_matches, output)
 
 
 def edit_sessions(output: Location) -> DataFrame:
@@ -140,7 +140,7 @@ def edit_sessions(output: Location) -> DataFrame:
 
 
 def collect_edit_sessions(
-    history: DataFrame, output: Location, every: str | None = None
+    history: DataFrame, output: Location, runner: Runner = CATCH_UP
 ) -> StreamingQuery:
     """Keep what ``edit_sessions`` needs: each user's changes per post and half-hour slot.
 
@@ -161,7 +161,7 @@ def collect_edit_sessions(
         _append(_edit_slots(output), slots, batch_id)
 
     new_changes = first_arrivals(changes.select("id", "user_id", "post_id", "creation_date"))
-    return start(new_changes, append_slots, output / "progress", every=every)
+    return runner.start(new_changes, append_slots, output)
 
 
 def _edit_slots(output: Location) -> Table:

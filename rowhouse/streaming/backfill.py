@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowhouse.concurrency import run_together
 from rowhouse.storage.location import Location
-from rowhouse.storage.workspace import shared_folder, staging
+from rowhouse.storage.workspace import scratch_folder
 
 DELIVERIES = 3
 
@@ -24,7 +24,7 @@ def backfill(
     delivery and starts again from its stored progress, as it would under a scheduler.
     """
     spark = tables[0].sparkSession
-    with staging(shared_folder(spark)) as stage:
+    with scratch_folder(spark) as stage:
         feeds = [stage / f"feed-{index}" for index in range(len(tables))]
         splits = (partial(_split, rows, feed, deliveries) for rows, feed in zip(tables, feeds))
         run_together(spark, splits)

@@ -18,7 +18,7 @@ from rowhouse.sinks.text_files import write_jsonl_shards
 from rowhouse.sources.data_folder import table_lines
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import staging
-from rowhouse.streaming.runner import batch_name, start
+from rowhouse.streaming.runner import CATCH_UP, Runner, batch_name
 from rowhouse.streaming.upserts import UpsertTable
 
 
@@ -26,11 +26,11 @@ def ingest_stream(
     lines: DataFrame,
     dataset: Dataset,
     schemas: Sequence[TableSchema] = DUMP_SCHEMAS,
-    every: str | None = None,
+    runner: Runner = CATCH_UP,
 ) -> StreamingQuery:
     """Append arriving lines to the dataset's tables, exports and quarantines."""
     write_batch = partial(append_batch, dataset=dataset, schemas=schemas)
-    return start(lines, write_batch, dataset.root / "progress", every=every)
+    return runner.start(lines, write_batch, dataset.root)
 
 
 def append_batch(
@@ -42,15 +42,23 @@ def append_batch(
     """
     batch = batch_name(batch_id)
 
+    def append_export(objects: DataFrame, table: str) -> None:
+        export = dataset.export_folder / table / batch
+        if not export.exists():
+            with staging(dataset.root) as stage:
+                write_jsonl_shards(objects, stage / batch / table)
+                (stage / batch).move_to(export)
+
     def append_table(schema: TableSchema) -> None:
-        export = dataset.export_folder / schema.name / batch
+        quarantine = dataset.quarantine(schema.name).current()
         with checked_once(table_lines(lines, [schema.name]), schema, export=True) as checked:
+            # The first write parses the lines. The other two find them cached.
             dataset.table(schema).append_once(accepted(checked), batch)
-            dataset.quarantine(schema.name).current().append_once(rejects(checked), batch)
-            if not export.exists():
-                with staging(dataset.root) as stage:
-                    write_jsonl_shards(exported(checked), stage / batch / schema.name)
-                    (stage / batch).move_to(export)
+            writes = [
+                partial(quarantine.append_once, rejects(checked), batch),
+                partial(append_export, exported(checked), schema.name),
+            ]
+            run_together(dataset.spark, writes)
 
     run_together(dataset.spark, (partial(append_table, schema) for schema in schemas))
 
@@ -66,7 +74,7 @@ def count_errors(
     lines: DataFrame,
     output: Location,
     schemas: Sequence[TableSchema] = DUMP_SCHEMAS,
-    every: str | None = None,
+    runner: Runner = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the number of errors per table, reason and attribute, so that trouble shows early."""
     rejected = rejected_lines(table_lines(lines, [schema.name for schema in schemas]), schemas)
@@ -77,4 +85,4 @@ def count_errors(
         "min(line_id) AS first_line_id",
         "max(line_id) AS last_line_id",
     )
-    return start(counts, error_counts(output).upsert, output / "progress", "update", every)
+    return runner.start(counts, error_counts(output).upsert, output, "update")

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rowhouse.operators.frames import estimated_bytes
 from rowhouse.plans.outcomes import describe_dataset
 from rowhouse.schemas import COMMENTS, DUMP_SCHEMAS, POST_HISTORY, POSTS, VOTES, TableSchema
 from rowhouse.sinks.dataset import Dataset
@@ -16,6 +17,11 @@ from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import new_folder
 from rowhouse.streaming import activity, loading
 from rowhouse.streaming.backfill import backfill
+from rowhouse.streaming.runner import Runner
+
+# The stored input that one partition of a job's state stands for.
+_LEAST_BYTES_PER_PARTITION = 128 << 10
+_MOST_BYTES_PER_PARTITION = 512 << 20
 
 
 def stream_ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +77,11 @@ def _events(spark: SparkSession, data_dir: str, schema: TableSchema, *columns: s
 
 
 def _backfilled(job: Callable[..., StreamingQuery], *tables: DataFrame) -> Location:
-    output = new_folder(tables[0].sparkSession, "stream")
-    backfill(partial(job, output=output), tables)
+    """Adaptive execution cannot resize state, so it gets no more partitions than it will need."""
+    spark = tables[0].sparkSession
+    n_bytes = sum(map(estimated_bytes, tables))
+    to_use_cores = min(spark.sparkContext.defaultParallelism, n_bytes // _LEAST_BYTES_PER_PARTITION)
+    runner = Runner(state_partitions=max(1, to_use_cores, n_bytes // _MOST_BYTES_PER_PARTITION))
+    output = new_folder(spark, "stream")
+    backfill(partial(job, output=output, runner=runner), tables)
     return output

@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowhouse.storage.location import Location
 
 # State grows with the data where there is no watermark, so it is kept on disk, not on the heap.
-STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,8 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# On a mounted file system, the default manager starts several processes for each file it renames.
-_MOUNTED_SETTINGS = {
+# On a mounted file system, Spark's usual manager starts several processes per file that it renames.
+_MOUNTED_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -32,25 +33,39 @@ _MOUNTED_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def start(
-    changes: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    progress: Location,
-    output_mode: str = "append",
-    every: str | None = None,
-) -> StreamingQuery:
-    """Hand each batch of ``changes`` to ``write_batch``, continuing from the stored ``progress``.
+@dataclass(frozen=True)
+class Runner:
+    """How a job is run.
 
-    The query ends when it has caught up, unless ``every`` gives an interval such as "1 minute".
+    It ends when it has caught up, unless ``every`` gives an interval such as "1 minute".
+    ``state_partitions`` replaces the session's number of shuffle partitions. A job keeps the number
+    of its first run for as long as its stored progress is used.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = changes.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-    spark = changes.sparkSession
-    # Adaptive execution cannot resize the state's partitions, so there is one per core by default.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    settings = STATE_SETTINGS | partitions | (_MOUNTED_SETTINGS if progress.mounted_path else {})
-    with _STARTING, _unless_set(spark, settings):
-        return writer.trigger(**trigger).start(checkpointLocation=str(progress))
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+    def start(
+        self,
+        changes: DataFrame,
+        write_batch: Callable[[DataFrame, int], None],
+        output: Location,
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Hand each batch of ``changes`` to ``write_batch``, keeping progress under ``output``."""
+        spark = changes.sparkSession
+        defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if output.mounted_path else {})
+        settings = {key: defaults[key] for key in defaults if spark.conf.get(key, None) is None}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = changes.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+        with _STARTING, _lent(spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=str(output / "progress"))
+
+
+CATCH_UP = Runner()
 
 
 def batch_name(batch_id: int) -> str:
@@ -58,13 +73,16 @@ def batch_name(batch_id: int) -> str:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it lacks. A query copies them when it starts."""
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
+def _lent(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session the settings for a moment. A query copies them when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in lent:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -109,7 +109,10 @@ def test_a_load_can_be_resumed_wherever_it_stopped(dump, dataset, monkeypatch, l
 
 
 @pytest.mark.parametrize(("suffix", "compress"), [("bz2", bz2.compress), ("gz", gzip.compress)])
-def test_compression_and_line_ends_change_no_row(spark, folder, dataset, suffix, compress):
+def test_compression_and_line_ends_change_no_row(
+    spark, folder, dataset, monkeypatch, suffix, compress
+):
+    monkeypatch.setattr("rowhouse.sources.text_files._GZIP_BYTES_PER_TASK", 5000)
     streams = (
         compress(b"".join(b'  <row Id="%d" />\r\n' % n for n in range(start, start + 3000)))
         for start in range(0, 12_000, 3000)
