@@ -21,6 +21,7 @@ from rowhouse.operators.frames import summarize
 from rowhouse.operators.records import error_rows, rejected_lines
 from rowhouse.plans.ingest import ingest_dump, restore_release
 from rowhouse.plans.load import FAILED, SKIPPED, Export, LoadResult, OnError
+from rowhouse.plans.refresh import append_file, upsert_file
 from rowhouse.plans.release import build_release, compress_exports, record_manifest
 from rowhouse.plans.replay import replay_quarantine
 from rowhouse.plans.verification import verify_release
@@ -51,19 +52,24 @@ def ingest(spark: SparkSession, args: Namespace) -> bool:
     )
     if args.register:
         _dataset(spark, args).register()
-    return _report(results)
+    return _report(_dataset(spark, args), results)
 
 
 def check(spark: SparkSession, args: Namespace) -> bool:
     """Store every reason why a dump would fail to load, and load nothing."""
     schemas = find_schemas(spark, args.tables, args.schemas)
-    errors = error_rows(rejected_lines(read_folder(spark, args.input, args.tables), schemas))
-    stored = Table(Location.of(spark, args.output), errors.schema).write_if_empty(errors).read()
-    counts = summarize(stored, ["table_name", "reason", "location"], "count(*) AS n_errors")
-    counts.orderBy("n_errors", ascending=False).show(_SHOWN_ROWS, truncate=False)
+    found = error_rows(rejected_lines(read_folder(spark, args.input, args.tables), schemas))
+    stored = Table(Location.of(spark, args.output), found.schema).write_if_empty(found).read()
+    _show_errors(stored)
     return stored.isEmpty()
 
 
+def errors(spark: SparkSession, args: Namespace) -> bool:
+    """Show why lines of a dataset are in quarantine."""
+    _show_errors(_dataset(spark, args).errors(args.tables))
+    return True
+
+
 def infer(spark: SparkSession, args: Namespace) -> bool:
     """Draft a schema file for each table of a dump from its values."""
     fields = infer_fields(read_folder(spark, args.input, args.tables), args.min_share)
@@ -79,6 +85,23 @@ def replay(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def append(spark: SparkSession, args: Namespace) -> bool:
+    """Add to a dataset's tables the rows that only a later dump has."""
+    for schema in find_schemas(spark, args.tables, args.schemas):
+        added = append_file(args.input, schema, _dataset(spark, args))
+        print(f"{schema.name}: appended {added.count()} rows")
+    return True
+
+
+def upsert(spark: SparkSession, args: Namespace) -> bool:
+    """Make a new dataset from an older one and a later dump, keeping rows that have vanished."""
+    old = Dataset.at(spark, args.datasets, args.base)
+    for schema in find_schemas(spark, args.tables, args.schemas):
+        merged = upsert_file(args.input, schema, old, _dataset(spark, args))
+        print(f"{schema.name}: {merged.count()} rows")
+    return True
+
+
 def verify(spark: SparkSession, args: Namespace) -> bool:
     """Check that a dataset's exports load back to the rows of its tables."""
     dataset = _dataset(spark, args)
@@ -113,7 +136,7 @@ def restore(spark: SparkSession, args: Namespace) -> bool:
         schema_dir=args.schemas,
         on_error=OnError(args.on_error),
     )
-    return _report(results)
+    return _report(_dataset(spark, args), results)
 
 
 def query(spark: SparkSession, args: Namespace) -> bool:
@@ -129,6 +152,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "the folder to write to"},
     "datasets": {"required": True, "help": "the folder that holds the datasets"},
     "dataset": {"required": True, "help": "the dataset's name, such as 2021_04_06"},
+    "base": {"required": True, "help": "the name of the older dataset"},
     "quarantine": {"required": True, "help": "the folder for malformed lines"},
     "unmatched": {"required": True, "help": "the folder for rows that do not pair off"},
     "exports": {"help": "a folder of exports other than the dataset's own"},
@@ -145,8 +169,11 @@ _OPTIONS = {
 _COMMANDS = {
     ingest: "input datasets dataset tables lookups schemas on-error export resume register",
     check: "input output tables schemas",
+    errors: "datasets dataset tables",
     infer: "input output tables min-share",
     replay: "datasets dataset tables schemas",
+    append: "input datasets dataset tables schemas",
+    upsert: "input datasets dataset base tables schemas",
     verify: "datasets dataset unmatched exports tables schemas",
     compress: "input output",
     release: "input output quarantine tables lookups",
@@ -191,8 +218,16 @@ def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
     return Dataset.at(spark, args.datasets, args.dataset)
 
 
-def _report(results: Sequence[LoadResult]) -> bool:
+def _report(dataset: Dataset, results: Sequence[LoadResult]) -> bool:
     for result in results:
         counts = f", {result.n_clean} clean and {result.n_rejected} rejected lines"
         print(f"{result.table_name}: {result.status}{'' if result.status == SKIPPED else counts}")
-    return all(result.status != FAILED for result in results)
+    failed = [result.table_name for result in results if result.status == FAILED]
+    if failed:
+        _show_errors(dataset.errors(failed))
+    return not failed
+
+
+def _show_errors(found: DataFrame) -> None:
+    counts = summarize(found, ["table_name", "reason", "location", "message"], "count(*) AS n")
+    counts.orderBy("n", ascending=False).show(_SHOWN_ROWS, truncate=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -18,8 +19,8 @@ def exprs(*expressions: str) -> list[Column]:
 
 
 def quote(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Spark would take a bare ``${name}`` in it for a variable."""
+    return "'" + re.sub(r"['\\]|(?<=\$)\{", r"\\\g<0>", text) + "'"
 
 
 def identifier(name: str) -> str:

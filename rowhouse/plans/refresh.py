@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import replace
 from datetime import date
 
@@ -11,18 +11,45 @@ from pyspark.sql import DataFrame
 
 from rowhouse.functions.sql import identifier, is_one_of
 from rowhouse.operators.frames import literal_frame, summarize, union_labelled
-from rowhouse.operators.merge import first_versions, latest_per_key, missing_rows, next_versions
+from rowhouse.operators.merge import (
+    first_versions,
+    latest_per_key,
+    missing_rows,
+    next_versions,
+    upsert,
+)
 from rowhouse.operators.records import accepted
 from rowhouse.plans.load import checked_once, rejects, with_month
 from rowhouse.schemas import TableSchema, snake_case
-from rowhouse.sinks.dataset import MONTH
+from rowhouse.sinks.dataset import MONTH, Dataset
 from rowhouse.sinks.tables import Table, VersionedTable
-from rowhouse.storage.location import Location
+from rowhouse.sources.text_files import read_lines, require_file
+from rowhouse.storage.location import AnyPath, Location
 from rowhouse.storage.workspace import keep_as_superseded, materialize, staging
 
 _MONTH_REPORT = "month: string, action: string, rows_before: bigint, rows_after: bigint"
 
 
+def upsert_file(input_dir: AnyPath, schema: TableSchema, old: Dataset, new: Dataset) -> DataFrame:
+    """Merge a table of ``old`` with its file in a later dump, into ``new``; return the result.
+
+    Rows that the dump no longer has are kept. ``old`` is only read, so a stop cannot harm it.
+    """
+    if not old.table(schema).location.exists():
+        raise FileNotFoundError(f"{old.root} has no table {schema.name}")
+    merged = new.table(schema)
+    merged.require_empty()
+    with _incoming_file(input_dir, schema, new) as rows:
+        combined = upsert(old.read(schema), rows, "id").drop("action")
+        return merged.write_if_empty(combined.toDF(*schema.columns)).read()
+
+
+def append_file(input_dir: AnyPath, schema: TableSchema, dataset: Dataset) -> DataFrame:
+    """Append to a table the rows that only its file in a later dump has, and return them."""
+    with _incoming_file(input_dir, schema, dataset) as rows:
+        return append_missing(dataset.table(schema), rows.toDF(*schema.columns))
+
+
 def current_rows(clean: DataFrame) -> DataFrame:
     """Clean rows with their ``line_id`` as one snake-case row per id: the last in the file."""
     renamed = clean.toDF(*map(snake_case, clean.columns))
@@ -115,3 +142,11 @@ def apply_snapshot(history: Location, snapshot: DataFrame, key: str, day: date)
             versions = next_versions(Table(stored[-1], target.schema).read(), snapshot, key, day)
         target.write_if_empty(versions)
     return target.read()
+
+
+def _incoming_file(
+    input_dir: AnyPath, schema: TableSchema, dataset: Dataset
+) -> AbstractContextManager[DataFrame]:
+    file = require_file(Location.of(dataset.spark, input_dir), schema.name)
+    lines = read_lines(file, schema.name, numbered=True)
+    return incoming_rows(lines, schema, dataset.quarantine(schema.name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowhouse.functions.errors import ERRORS_TYPE
 from rowhouse.functions.sql import identifier, quote
 from rowhouse.operators.formats import JSONL
+from rowhouse.operators.frames import union_all
+from rowhouse.operators.records import error_rows
 from rowhouse.schemas import TableSchema, snake_case
 from rowhouse.sinks.tables import Table, VersionedTable
 from rowhouse.storage.location import AnyPath, Location
@@ -74,6 +77,10 @@ class Dataset:
     def quarantine(self, table: str) -> VersionedTable:
         return VersionedTable(self.root / "quarantine" / table, QUARANTINE_SCHEMA)
 
+    def errors(self, tables: Iterable[str]) -> DataFrame:
+        """Why lines of these tables are in quarantine, with one row per error."""
+        return error_rows(union_all(self.quarantine(table).read() for table in tables))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store derived rows as a table of the dataset, and return that table."""
         return Table(self.tables_folder / name, rows.schema).write_if_empty(rows).read()

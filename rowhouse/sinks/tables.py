@@ -48,8 +48,10 @@ class Table:
     def write_if_empty(self, rows: DataFrame) -> Table:
         """Create the table if it is absent, fill it if it is empty, and refuse if it has rows."""
         self.require_empty()
+        if self.location.children():
+            stored = self.location.spark.read.parquet(self.location.pattern)
+            self._require_columns(rows, stored.schema)
         if self.location.exists():
-            self._require_same_columns(rows)
             self.append_once(rows, self.next_batch_name())
         else:
             self._publish(rows, self.location)
@@ -77,6 +79,8 @@ class Table:
         return f"append{len((self.location / _BATCHES).children()):06d}"
 
     def _publish(self, rows: DataFrame, target: Location) -> None:
+        declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        self._require_columns(rows, declared)
         if self.partition_by:
             # Few files per partition, and still many tasks for one that holds much of the data.
             rows = rows.hint("rebalance", self.partition_by)
@@ -85,11 +89,11 @@ class Table:
             rows.write.parquet(str(written), partitionBy=self.partition_by)
             written.move_to(target)
 
-    def _require_same_columns(self, rows: DataFrame) -> None:
-        if self.location.children():
-            stored = self.location.spark.read.parquet(self.location.pattern).dtypes
-            if stored != rows.dtypes:
-                raise ValueError(f"{self.location} has the columns {stored}, not {rows.dtypes}")
+    def _require_columns(self, rows: DataFrame, schema: StructType) -> None:
+        """Parquet would take any columns, and read those that a file lacks as null."""
+        wanted, given = schema.simpleString(), rows.schema.simpleString()
+        if wanted != given:
+            raise ValueError(f"{self.location} has the columns {wanted}, not {given}")
 
 
 @dataclass(frozen=True)

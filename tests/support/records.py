@@ -12,6 +12,7 @@ from xml.parsers import expat
 import pyarrow.parquet as pq
 
 from rowhouse.schemas import BOOLEAN, INTEGER, STRING, TableSchema
+from rowhouse.sources.data_folder import site_table_name
 
 _BOOLEANS = dict.fromkeys(["true", "t", "yes", "y", "1"], True)
 _BOOLEANS |= dict.fromkeys(["false", "f", "no", "n", "0"], False)
@@ -125,6 +126,10 @@ def stored_rows(data_dir: str, table: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]
 
 
+def site_rows(data_dir: str, schema: TableSchema) -> list[dict]:
+    return [dict(zip(schema.names, row)) for row in stored_rows(data_dir, site_table_name(schema))]
+
+
 @cache
 def dump_file(data_dir: str, schema: TableSchema) -> File:
     lines = _lines_of(data_dir, "dump_lines", f"{schema.name}.xml")

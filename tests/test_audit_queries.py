@@ -10,6 +10,7 @@ import pytest
 
 from rowhouse.analytics.queries import post_type_summary
 from rowhouse.audits import queries as audits
+from rowhouse.audits.dataset import id_gaps
 from rowhouse.lookups import LOOKUPS
 from rowhouse.schemas import BOOLEAN, DATETIME, DUMP_SCHEMAS, INTEGER, POSTS, STRING, USERS
 from rowhouse.sources.data_folder import site_table_name
@@ -164,6 +165,13 @@ def test_the_diff_names_every_changed_column(spark, site):
     assert_rows(audits.dump_diff(spark, site), expected)
 
 
+def test_gaps_reach_to_both_ends_of_the_id_range(spark):
+    least, most = -(2**63), 2**63 - 1
+    ids = spark.createDataFrame(zip([least, least + 2, -1, 0, most - 2, most]), "id bigint")
+    gaps = [(least + 1, least + 1), (least + 3, -2), (1, most - 3), (most - 1, most - 1)]
+    assert_rows(id_gaps({"t": ids}), (("t", start, end, end - start + 1) for start, end in gaps))
+
+
 def test_every_column_is_profiled_exactly(spark, site):
     def measure(value: object) -> int:
         if isinstance(value, datetime):

@@ -2,30 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 
 from rowhouse.analytics import queries as analytics
 from rowhouse.analytics.posts import hot_posts
-from tests.support.compare import run_sql
-
-EVENTS = """
-    SELECT post_id FROM site_votes
-    UNION ALL SELECT post_id FROM site_comments
-    UNION ALL SELECT post_id FROM site_post_history"""
-
-ACTIVE_USERS = """
-    WITH visits(user_id, day) AS (
-        SELECT owner_user_id, creation_date::DATE FROM site_posts
-        UNION SELECT user_id, creation_date::DATE FROM site_comments
-        UNION SELECT user_id, creation_date::DATE FROM site_post_history
-        WHERE post_history_type_id BETWEEN 4 AND 9
-    )
-    SELECT d.day, count(v.user_id) FILTER (v.day = d.day), count(DISTINCT v.user_id)
-    FROM (SELECT DISTINCT day FROM visits WHERE user_id IS NOT NULL) d
-    JOIN visits v ON v.day BETWEEN d.day - 29 AND d.day
-    GROUP BY d.day"""
+from rowhouse.schemas import COMMENTS, POST_HISTORY, POSTS, VOTES
+from tests.support.records import site_rows
 
 
 def assert_hot_posts(report, counts: Counter):
@@ -37,7 +22,8 @@ def assert_hot_posts(report, counts: Counter):
 
 
 def test_hot_posts(spark, site):
-    counts = Counter(post for (post,) in run_sql(site, EVENTS).fetchall())
+    events = (row for schema in (VOTES, COMMENTS, POST_HISTORY) for row in site_rows(site, schema))
+    counts = Counter(row["PostId"] for row in events)
     assert_hot_posts(analytics.approx_hot_posts(spark, site), counts)
 
 
@@ -49,8 +35,15 @@ def test_hot_posts_among_far_more_posts_than_the_sketch_holds(spark):
 
 
 def test_active_users(spark, site):
-    exact = {day: counts for day, *counts in run_sql(site, ACTIVE_USERS).fetchall()}
+    edits = [row for row in site_rows(site, POST_HISTORY) if 4 <= row["PostHistoryTypeId"] <= 9]
+    users = defaultdict(set)
+    for row in site_rows(site, POSTS) + site_rows(site, COMMENTS) + edits:
+        user = row.get("UserId", row.get("OwnerUserId"))
+        if user is not None and row["CreationDate"]:
+            users[row["CreationDate"].date()].add(user)
+
     report = analytics.approx_active_users(spark, site).collect()
-    assert sorted(row.day for row in report) == sorted(exact)
+    assert sorted(row.day for row in report) == sorted(users)
     for day, *estimates in report:
-        assert estimates == pytest.approx(exact[day], rel=0.05, abs=2)
+        recent = set().union(*(users[day - timedelta(days)] for days in range(30)))
+        assert estimates == pytest.approx([len(users[day]), len(recent)], rel=0.05, abs=2)

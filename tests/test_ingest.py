@@ -185,6 +185,22 @@ def test_the_command_line_takes_a_dump_to_a_release_and_back(spark, dump, folder
     assert_rows(Dataset(folder / "sets" / "c").quarantine("Badges").read().select("line"), [(CUT,)])
 
 
+def test_the_command_line_updates_a_dataset_from_a_later_dump(dump, dataset, tmp_path):
+    ingest_dump(dump, dataset, tables=["Tags"], lookups=[])
+    later = ['<row Id="2" TagName="first" />', '<row Id="2" TagName="last" />', '<row Id="1" />']
+    write_dump_file(tmp_path / "later", "Tags", [*later, CUT])
+    common = [f"--input={tmp_path}/later", f"--datasets={dataset.root.parent}", "--tables=Tags"]
+
+    assert main(["upsert", *common, "--dataset=next", "--base=absent"]) == 1
+    assert main(["upsert", *common, "--dataset=next", "--base=2021_04_06"]) == 0
+    merged = Dataset(dataset.root.parent / "next")
+    assert_rows(merged.read(TAGS).select("id", "tag_name"), [(1, None), (2, "last")])
+    assert_rows(merged.errors(["Tags"]).select("reason", "record"), [("malformed_record", CUT)])
+
+    assert main(["append", *common, "--dataset=2021_04_06"]) == 0
+    assert_rows(dataset.read(TAGS).select("id", "tag_name"), [(1, "c#"), (2, "last")])
+
+
 def test_the_command_line_stores_the_result_of_a_query(spark, odd_site, tmp_path):
     (tmp_path / "settings").write_text(f"--input={odd_site}\n--output={tmp_path}/result")
     assert main(["query", f"@{tmp_path}/settings", "--name", "no_such_query"]) == 1

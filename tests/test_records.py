@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowhouse.functions.sql import quote
 from rowhouse.functions.values import is_valid, typed_value
 from rowhouse.functions.xml_rows import parse_batch
 from rowhouse.operators.formats import JSONL, XML
@@ -158,6 +159,11 @@ def test_a_line_is_parsed_once_whatever_filters_follow(spark):
     assert "Exchange" not in plan
 
 
+def test_any_text_can_be_a_literal(spark):
+    texts = ["it's", "\\", "\\'", "\\%", "${spark.master}", "\\${a}", "a\nb", "\\u0041"]
+    assert list(spark.range(1).selectExpr(*map(quote, texts)).first()) == texts
+
+
 def test_schemas_survive_their_json_form():
     assert [TableSchema.from_json(s.name, s.to_json()) for s in DUMP_SCHEMAS] == list(DUMP_SCHEMAS)
 

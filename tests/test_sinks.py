@@ -47,6 +47,11 @@ def test_an_empty_table_with_other_columns_is_refused(spark, folder):
         Table(folder / "t", "other bigint").write_if_empty(spark.range(1).toDF("other"))
 
 
+def test_rows_with_other_columns_are_not_appended(spark, folder):
+    with pytest.raises(ValueError):
+        Table(folder / "t", "id bigint").append_once(spark.range(1).toDF("other"), "batch")
+
+
 def test_a_failed_write_leaves_the_former_version(spark, folder):
     table = VersionedTable(folder / "t", "id bigint")
     table.replace(spark.range(1))

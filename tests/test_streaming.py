@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import defaultdict
 
 import pytest
 
 from rowhouse.plain_sql import plain_sql
 from rowhouse.plans.outcomes import describe_dataset
-from rowhouse.schemas import COMMENTS, DUMP_SCHEMAS, POST_HISTORY, POSTS, VOTES
+from rowhouse.schemas import COMMENTS, DUMP_SCHEMAS, POST_HISTORY, POSTS, TAGS, VOTES
 from rowhouse.sinks.dataset import Dataset
 from rowhouse.sources.data_folder import DUMP_LINES, line_table, site_tables
+from rowhouse.sources.text_files import stream_folder
 from rowhouse.streaming import activity, loading
 from rowhouse.streaming import queries as streams
 from rowhouse.streaming.backfill import backfill
@@ -57,6 +59,15 @@ def test_streamed_error_counts_cover_every_error(spark, site):
     assert_rows(streams.stream_load_errors(spark, site), expected)
 
 
+def test_pieces_are_loaded_as_they_appear_in_a_folder(spark, folder):
+    dataset, inbox = Dataset(folder / "dataset"), folder / "inbox"
+    pieces = {"Tags.xml": b'<row Id="1" />', "Tags.xml.gz": gzip.compress(b'<row Id="2" />')}
+    for number, (name, content) in enumerate(pieces.items()):
+        (inbox / str(number) / name).write_bytes(content)
+        loading.ingest_stream(stream_folder(spark, inbox), dataset, [TAGS]).awaitTermination()
+    assert_rows(dataset.read(TAGS).select("id"), [(1,), (2,)])
+
+
 def test_a_batch_of_lines_that_is_run_again_adds_nothing(spark, odd_site, folder):
     dataset, file = Dataset(folder), dump_file(odd_site, COMMENTS)
     for _ in range(2):
