@@ -10,8 +10,7 @@ from rowhouse.operators.formats import XML
 from rowhouse.operators.frames import summarize
 from rowhouse.operators.records import row_lines
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+PERCENTILES = (50, 90, 99)
 
 _TRACE_OF_A_ROW = quote(r"(?i)<row|/>[ \t]*+\z")
 
@@ -44,20 +43,22 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
 def record_size_quantiles(lines: DataFrame) -> DataFrame:
     """Per file: the median, 90th and 99th percentile and maximum of its row lines' bytes.
 
-    The percentiles come from a mergeable sketch, so the sizes are neither sorted nor shuffled.
+    Tasks count their lines per size, and the percentiles are read off that histogram. It is exact,
+    and yet smaller than all the tasks' sketches would be: n different sizes take n^2 / 2 bytes of
+    input, so even a terabyte has fewer than 1.5 million.
     """
-    sketched = summarize(
-        row_lines(lines).selectExpr("file_name", "bigint(octet_length(line)) AS size"),
+    histogram = summarize(
+        row_lines(lines), ["file_name", "bigint(octet_length(line)) AS size"], "count(*) AS n"
+    )
+    ranked = histogram.selectExpr(
+        "*",
+        "sum(n) OVER (PARTITION BY file_name ORDER BY size) AS n_up_to",
+        "sum(n) OVER (PARTITION BY file_name) AS n_all",
+    )
+    return summarize(
+        ranked,
         ["file_name"],
-        "count(*) AS n_row_lines",
-        f"percentile_approx(size, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS quantiles",
+        "sum(n) AS n_row_lines",
+        *(f"min(size) FILTER (WHERE 100 * n_up_to >= {p} * n_all) p{p}_bytes" for p in PERCENTILES),
         "max(size) AS max_bytes",
     )
-    return sketched.selectExpr(
-        "file_name",
-        "n_row_lines",
-        "quantiles[0] AS p50_bytes",
-        "quantiles[1] AS p90_bytes",
-        "quantiles[2] AS p99_bytes",
-        "max_bytes",
-    )

@@ -10,65 +10,69 @@ from pyspark.sql import functions as F
 
 from rowhouse.functions.sql import constant
 from rowhouse.models.questions import question_words
-from rowhouse.operators.frames import literal_frame, spread, summarize
+from rowhouse.operators.frames import spread, summarize
 from rowhouse.storage.workspace import materialize
 
 # The model is a topics-by-vocabulary matrix that every task holds, so the vocabulary is bounded.
 MAX_VOCABULARY = 50_000
-
-# Words in more of the questions than this say nothing about a topic, in whatever language.
-MAX_WORD_SHARE = 0.2
+MIN_QUESTIONS_PER_WORD = 3
 
 # The steps of online learning add up to one pass over the questions, or to more if they are few.
 MIN_QUESTIONS_PER_STEP = 1_024
 
 N_TOP_WORDS = 8
 
-_COLUMNS = "question_id: bigint, topic: bigint, weight: double, is_main: boolean, top_words: string"
-
 
 def question_topics(posts: DataFrame, n_topics: int = 10, steps: int = 20) -> DataFrame:
     """One row per question and topic, with the topic's ``weight`` in it and its ``top_words``.
 
     A question's weights add up to 1, and ``is_main`` marks the greatest. A question without any
-    word of the vocabulary gets equal weights. If no word recurs at all, there are no topics.
+    topical word gets equal weights.
     """
     questions = materialize(question_words(posts))
     n_questions = questions.count()
-    vocabulary = _vocabulary(questions, n_questions)
-    if not vocabulary:
-        return literal_frame(posts.sparkSession, [], _COLUMNS)
+    vocabulary = _topical_words(questions, n_questions, n_topics)
+    mixes, top_words = questions.selectExpr("*", f"array_repeat(0D, {n_topics}) AS mix"), []
+    if vocabulary:
+        # A word counts once per question, so that a few very long ones do not shape the topics.
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+        counted = spread(counter.transform(questions).select("question_id", "features"))
+        rate = min(1.0, max(1 / steps, MIN_QUESTIONS_PER_STEP / n_questions))
+        learner = LDA(k=n_topics, maxIter=steps, subsamplingRate=rate, learningOffset=1.0, seed=0)
+        model = learner.fit(counted)
+        mixes = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
+        for topic in sorted(model.describeTopics(N_TOP_WORDS).collect()):
+            top_words.append(" ".join(vocabulary[index] for index in topic.termIndices))
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(spread(questions))
-    model = LDA(
-        k=n_topics,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(1 / steps, MIN_QUESTIONS_PER_STEP / n_questions)),
-        learningOffset=1.0,
-        seed=0,
-    ).fit(counted)
-    top_words = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(N_TOP_WORDS).collect())
-    ]
-
-    mixes = model.transform(counted).select(
-        "question_id", vector_to_array("topicDistribution").alias("mix")
-    )
-    return mixes.selectExpr("*", "posexplode_outer(mix) AS (topic, weight)").selectExpr(
+    weights = mixes.selectExpr("question_id", "mix", "posexplode_outer(mix) AS (topic, weight)")
+    return weights.selectExpr(
         "question_id",
         "topic + 1L AS topic",
         f"if(array_max(mix) = 0, 1D / {n_topics}, weight) AS weight",
         "topic + 1 = array_position(mix, array_max(mix)) AS is_main",
-        f"{constant(top_words, 'array<string>')}[topic] AS top_words",
+        f"get({constant(top_words, 'array<string>')}, topic) AS top_words",
     )
 
 
-def _vocabulary(questions: DataFrame, n_questions: int) -> list[str]:
-    uses = questions.selectExpr("explode(array_distinct(words)) AS word")
-    telling = summarize(uses, ["word"], "count(*) AS n").where(
-        f"n BETWEEN 2 AND {max(2, int(MAX_WORD_SHARE * n_questions))}"
+def _topical_words(questions: DataFrame, n_questions: int, n_topics: int) -> list[str]:
+    """The words that tend to come again in a question that has them. No stop list is needed.
+
+    Seeing a word that belongs to one of k topics makes it about k times as likely in the rest of
+    the text, whereas seeing a common word says nothing. A third of that lift is asked for.
+    """
+    uses = summarize(
+        questions.selectExpr("question_id", "size(words) AS length", "explode(words) AS word"),
+        ["question_id", "length", "word"],
+        "count(*) AS n",
+    )
+    words = summarize(
+        uses,
+        ["word"],
+        "count(*) AS n_questions",
+        "sum(n / length) AS first_draws",
+        "sum(n / length * (n - 1) / greatest(length - 1, 1)) AS second_draws",
     )
-    commonest = telling.orderBy(F.desc("n"), "word").limit(MAX_VOCABULARY)
+    lift = f"second_draws * {n_questions} / (first_draws * first_draws)"
+    topical = words.where(f"n_questions >= {MIN_QUESTIONS_PER_WORD} AND 3 * {lift} >= {n_topics}")
+    commonest = topical.orderBy(F.desc("n_questions"), "word").limit(MAX_VOCABULARY)
     return [row.word for row in commonest.collect()]

@@ -77,11 +77,15 @@ def _events(spark: SparkSession, data_dir: str, schema: TableSchema, *columns: s
 
 
 def _backfilled(job: Callable[..., StreamingQuery], *tables: DataFrame) -> Location:
-    """Adaptive execution cannot resize state, so it gets no more partitions than it will need."""
     spark = tables[0].sparkSession
-    n_bytes = sum(map(estimated_bytes, tables))
-    to_use_cores = min(spark.sparkContext.defaultParallelism, n_bytes // _LEAST_BYTES_PER_PARTITION)
-    runner = Runner(state_partitions=max(1, to_use_cores, n_bytes // _MOST_BYTES_PER_PARTITION))
     output = new_folder(spark, "stream")
+    runner = Runner(state_partitions=_state_partitions(spark, sum(map(estimated_bytes, tables))))
     backfill(partial(job, output=output, runner=runner), tables)
     return output
+
+
+def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """Adaptive execution cannot merge the partitions of state, so a small input asks for fewer."""
+    useful = min(spark.sparkContext.defaultParallelism, input_bytes // _LEAST_BYTES_PER_PARTITION)
+    needed = max(1, useful, input_bytes // _MOST_BYTES_PER_PARTITION)
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
