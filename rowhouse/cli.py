@@ -121,7 +121,7 @@ def compress(spark: SparkSession, args: Namespace) -> bool:
 def release(spark: SparkSession, args: Namespace) -> bool:
     """Go from a dump straight to the compressed JSONL files that are published."""
     files = build_release(
-        spark, args.input, args.output, args.quarantine, args.tables, args.lookups
+        spark, args.input, args.output, args.quarantine, args.tables, args.lookups, args.in_parts
     )
     record_manifest(files).orderBy("file_name").show(_SHOWN_ROWS, truncate=False)
     return True
@@ -161,6 +161,7 @@ _OPTIONS = {
     "lookups": {"nargs": "*", "default": LOOKUP_TABLES, "choices": LOOKUP_TABLES},
     "on-error": {"default": OnError.FAIL.value, "choices": [choice.value for choice in OnError]},
     "export": {"default": Export.FILE.value, "choices": [choice.value for choice in Export]},
+    "in-parts": {"action": "store_true", "help": "leave each file as a folder of parts"},
     "resume": {"action": "store_true", "help": "finish a run that was stopped"},
     "register": {"action": "store_true", "help": "add the tables to the session's catalog"},
     "min-share": {"type": float, "default": 0.95, "help": "the share of values that must fit"},
@@ -176,7 +177,7 @@ _COMMANDS = {
     upsert: "input datasets dataset base tables schemas",
     verify: "datasets dataset unmatched exports tables schemas",
     compress: "input output",
-    release: "input output quarantine tables lookups",
+    release: "input output quarantine tables lookups in-parts",
     restore: "input datasets dataset tables lookups schemas on-error",
     query: "name input output",
 }

@@ -1,7 +1,8 @@
 """Read the attributes of a one-line ``<row .../>`` element, without a schema and without loss.
 
 Spark's XML functions cannot do this: they need the attribute names in advance, ignore their case,
-limit their length and drop whatever follows the element. So this one step runs on Arrow batches.
+limit their length and drop whatever follows the element. Its regular expressions can, but take
+three times as long. So this one step runs on Arrow batches.
 """
 
 from __future__ import annotations
@@ -61,8 +62,8 @@ def cells(line: str, names: Sequence[str]) -> Column:
     """Like ``attributes``, but with the values of ``names`` set apart, in that order.
 
     The struct has the array ``texts``, with null for an absent name, and the map ``others``, which
-    is null for a malformed line. Spark's maps have no index, so looking the names up one by one
-    would take longer than all of the parsing.
+    is null for a malformed line. Spark's maps have no index, so looking the names up afterwards
+    would scan a record's attributes once per column.
     """
 
     def parse_into_cells(lines: pa.Array) -> pa.Array:
@@ -95,9 +96,12 @@ def _cut_at_quotes(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
     line_of = np.repeat(np.arange(len(lines)), sizes)
     name_at = 2 * np.arange(line_of.size) + line_of
 
+    # A batch has few different names, so each is trimmed once and then goes by a number.
     spellings = pieces.values.take(name_at).dictionary_encode()
     known = pc.replace_substring_regex(spellings.dictionary, "^.* |=", "").dictionary_encode()
     names = known.take(spellings.indices)
+
+    # With line and name packed into one integer, a repeated name sorts next to itself.
     uses = np.sort(line_of << 32 | names.indices.to_numpy())
     has_repeats = np.zeros(len(lines), bool)
     has_repeats[uses[1:][uses[1:] == uses[:-1]] >> 32] = True
@@ -134,6 +138,7 @@ def _as_texts(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
 
 
 def _parse_element(line: bytes | None) -> dict[str, str] | None:
+    """The attributes of any one line, or None if it is malformed."""
     found = []
     parser = expat.ParserCreate("utf-8")
     parser.StartElementHandler = lambda name, texts: found.append(texts if name == "row" else None)
@@ -148,6 +153,7 @@ def _parse_element(line: bytes | None) -> dict[str, str] | None:
 
 
 def _set_apart(maps: pa.Array, names: Sequence[str]) -> pa.Array:
+    """Sort the entries of a batch's maps into a grid of lines by ``names``, and the rest."""
     column_of = pc.index_in(maps.keys, pa.array(names, pa.string())).fill_null(-1).to_numpy()
     line_of = np.repeat(np.arange(len(maps)), np.diff(maps.offsets))
     named, other = np.flatnonzero(column_of >= 0), np.flatnonzero(column_of < 0)

@@ -67,7 +67,8 @@ def check_lines(
         rows = with_column_once(rows, step, F.expr(f"struct({casts})"))
         values |= {field.name: f"{step}.col{n}" for n, field in enumerate(fields, start=1)}
 
-    n_given, n_valid = (count_present(of[f.name] for f in converted) for of in (texts, values))
+    n_given = count_present(texts[field.name] for field in converted)
+    n_valid = count_present(values[field.name] for field in converted)
     needed = ["cells.others", *(values[name] for name in schema.required)]
     is_complete = " AND ".join(f"{value} IS NOT NULL" for value in needed)
     return rows.selectExpr(

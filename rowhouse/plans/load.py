@@ -84,14 +84,17 @@ def checked_once(
 
 
 def rejects(checked: DataFrame) -> DataFrame:
+    """What the quarantine gets of the lines from ``checked_once``."""
     return checked.where("errors IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
 def exported(checked: DataFrame) -> DataFrame:
+    """What the export gets of them: a JSON text for each line that is not malformed."""
     return checked.where("json IS NOT NULL").select("json")
 
 
 def with_month(rows: DataFrame, time_column: str) -> DataFrame:
+    """Add the column by which a monthly table is partitioned."""
     return rows.selectExpr("*", f"{month_label(identifier(time_column))} AS {MONTH}")
 
 

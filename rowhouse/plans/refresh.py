@@ -35,8 +35,6 @@ def upsert_file(input_dir: AnyPath, schema: TableSchema, old: Dataset, new: Data
 
     Rows that the dump no longer has are kept. ``old`` is only read, so a stop cannot harm it.
     """
-    if not old.table(schema).location.exists():
-        raise FileNotFoundError(f"{old.root} has no table {schema.name}")
     merged = new.table(schema)
     merged.require_empty()
     with _incoming_file(input_dir, schema, new) as rows:
@@ -46,8 +44,9 @@ def upsert_file(input_dir: AnyPath, schema: TableSchema, old: Dataset, new: Data
 
 def append_file(input_dir: AnyPath, schema: TableSchema, dataset: Dataset) -> DataFrame:
     """Append to a table the rows that only its file in a later dump has, and return them."""
+    table = dataset.loaded_table(schema)
     with _incoming_file(input_dir, schema, dataset) as rows:
-        return append_missing(dataset.table(schema), rows.toDF(*schema.columns))
+        return append_missing(table, rows.toDF(*schema.columns))
 
 
 def current_rows(clean: DataFrame) -> DataFrame:

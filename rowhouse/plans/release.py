@@ -33,10 +33,12 @@ def build_release(
     quarantine_dir: AnyPath,
     tables: Sequence[str] = DUMP_TABLES,
     lookups: Sequence[str] = LOOKUP_TABLES,
+    in_parts: bool = False,
 ) -> list[Location]:
     """Go from the dump straight to one ``<Table>.jsonl.bz2`` per table and lookup.
 
     Records are compressed as they are written, so no uncompressed export is stored on the way.
+    With ``in_parts``, each table's file is a folder of parts, which suits object stores.
     """
     source, release, quarantines = (
         Location.of(spark, folder) for folder in (input_dir, release_dir, quarantine_dir)
@@ -49,7 +51,7 @@ def build_release(
     def release_table(table: str) -> None:
         export_records(
             read_lines(files[table], table),
-            partial(write_single_file, target=targets[table]),
+            partial(write_file_in_parts if in_parts else write_single_file, target=targets[table]),
             VersionedTable(quarantines / table, QUARANTINE_SCHEMA),
         )
 
@@ -83,10 +85,16 @@ def compress_exports(
 def record_manifest(files: Sequence[Location]) -> DataFrame:
     """Per release file, as read back: its records, their values and the size of both."""
     value_bytes = "aggregate(map_values(attrs), 0L, (bytes, text) -> bytes + octet_length(text))"
+    contents = [
+        read_objects([file]).selectExpr(
+            f"{quote(file.name)} AS file_name", "size(attrs) AS n_keys", f"{value_bytes} AS bytes"
+        )
+        for file in files
+    ]
     return _summarize_files(
         files[0].spark,
         files,
-        [read_objects(files).selectExpr("file_name", "size(attrs) n_keys", f"{value_bytes} bytes")],
+        contents,
         "count(n_keys) AS n_records",
         f"{total('n_keys')} AS n_values",
         f"{total('bytes')} AS value_bytes",

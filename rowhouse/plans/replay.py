@@ -8,6 +8,7 @@ from rowhouse.operators.formats import XML, RecordFormat
 from rowhouse.operators.records import check_lines
 from rowhouse.schemas import TableSchema
 from rowhouse.sinks.dataset import QUARANTINE_COLUMNS, Dataset
+from rowhouse.storage.workspace import materialize
 
 
 def replay_quarantine(
@@ -22,12 +23,13 @@ def replay_quarantine(
     The append is named after the version of the quarantine that it drains. A replay that is
     stopped before the next version is written can thus be repeated without adding a row twice.
     """
-    quarantine = dataset.quarantine(schema.name)
+    table, quarantine = dataset.loaded_table(schema), dataset.quarantine(schema.name)
     drained = quarantine.current()
     judged = check_lines(drained.read(), schema, record_format)
-    recovered = judged.where("is_complete")
+    losses = ("n_unknown AS n_dropped", "n_invalid AS n_nulled")
+    recovered = materialize(judged.where("is_complete").selectExpr("typed", *losses))
     if not recovered.isEmpty():
         batch = f"replay-{drained.location.name}"
-        dataset.table(schema).append_once(recovered.select("typed.*"), batch)
+        table.append_once(recovered.select("typed.*"), batch)
         quarantine.replace(judged.where("NOT is_complete").select(*QUARANTINE_COLUMNS))
-    return recovered.selectExpr("typed.*", "n_unknown AS n_dropped", "n_invalid AS n_nulled")
+    return recovered.select("typed.*", "n_dropped", "n_nulled")

@@ -63,9 +63,16 @@ class Dataset:
     def table(self, schema: TableSchema) -> Table:
         return Table(self.tables_folder / schema.name, schema.ddl)
 
+    def loaded_table(self, schema: TableSchema) -> Table:
+        """Like ``table``, for jobs that must not take a failed or missing load for an empty one."""
+        table = self.table(schema)
+        if not table.location.exists():
+            raise FileNotFoundError(f"{self.root} has no table {schema.name}")
+        return table
+
     def read(self, schema: TableSchema) -> DataFrame:
         """A table with snake-case columns, which is how the audits and reports take it."""
-        return self.table(schema).read().toDF(*map(snake_case, schema.columns))
+        return self.loaded_table(schema).read().toDF(*map(snake_case, schema.columns))
 
     def monthly_table(self, schema: TableSchema) -> Table:
         """A table with one folder per ``month``, so that readers can skip the other months."""

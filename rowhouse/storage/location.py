@@ -69,7 +69,8 @@ class Location:
         return self.file_system.isDirectory(self.path)
 
     def size(self) -> int:
-        return self.file_system.getFileStatus(self.path).getLen()
+        """The bytes of a file, or of all files under a folder."""
+        return self.file_system.getContentSummary(self.path).getLength()
 
     def children(self, hidden: bool = False) -> list[Location]:
         """A folder's entries by name. Like Spark, skip those that start with ``_`` or ``.``."""

@@ -9,8 +9,9 @@ from datetime import datetime
 import pytest
 
 from rowhouse.cli import main
-from rowhouse.plans.ingest import ingest_dump
+from rowhouse.plans.ingest import ingest_dump, restore_release
 from rowhouse.plans.load import FAILED, LOADED, SKIPPED, Export, OnError, load_table
+from rowhouse.plans.release import build_release, compress_exports, record_manifest
 from rowhouse.plans.replay import replay_quarantine
 from rowhouse.plans.verification import verify_release
 from rowhouse.schemas import BADGES, TAGS
@@ -71,6 +72,8 @@ def test_a_strict_load_commits_nothing_of_a_damaged_table_and_is_not_repeated(sp
     assert dataset.quarantine("Badges").read().count() == 3
 
     before = snapshot(dataset.root)
+    with pytest.raises(FileNotFoundError):
+        replay_quarantine(dataset, BADGES)
     with pytest.raises(TableNotEmptyError):
         ingest_dump(dump, dataset, on_error=OnError.QUARANTINE, **TABLES)
     assert snapshot(dataset.root) == before
@@ -185,6 +188,18 @@ def test_the_command_line_takes_a_dump_to_a_release_and_back(spark, dump, folder
     assert_rows(Dataset(folder / "sets" / "c").quarantine("Badges").read().select("line"), [(CUT,)])
 
 
+def test_files_that_are_left_in_parts_are_compressed_and_restored(spark, dump, dataset, folder):
+    load_badges(dump, dataset, export=Export.PARTS)
+    compressed = compress_exports(spark, dataset.export_folder, folder / "compressed")
+    built = build_release(spark, dump, folder / "built", folder / "bad", ["Badges"], [], True)
+    for files in (compressed, built):
+        assert files[0].is_folder()
+        assert_rows(record_manifest(files), [("Badges.jsonl.bz2", 4, 15, 66, files[0].size())])
+    restored = Dataset(folder / "restored")
+    restore_release(folder / "built", restored, on_error=OnError.QUARANTINE)
+    assert_rows(restored.read(BADGES), [CLEAN_ROW] * 2)
+
+
 def test_the_command_line_updates_a_dataset_from_a_later_dump(dump, dataset, tmp_path):
     ingest_dump(dump, dataset, tables=["Tags"], lookups=[])
     later = ['<row Id="2" TagName="first" />', '<row Id="2" TagName="last" />', '<row Id="1" />']

@@ -6,6 +6,7 @@ import bz2
 import gzip
 import json
 from codecs import BOM_UTF8
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -19,7 +20,7 @@ from rowhouse.sinks.text_files import (
     write_single_file,
 )
 from rowhouse.storage import joining
-from rowhouse.storage.workspace import SHARED_FOLDER_SETTING, materialize
+from rowhouse.storage.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.support.compare import assert_rows
 from tests.support.files import json_lines, local, names_in, snapshot
 from tests.support.session import settings
@@ -132,3 +133,9 @@ def test_a_line_table_is_unpacked_in_order(spark, folder):
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark):
     files = materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
+
+
+def test_a_cluster_never_falls_back_to_a_folder_of_one_machine():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
