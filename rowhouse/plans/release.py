@@ -85,16 +85,16 @@ def compress_exports(
 def record_manifest(files: Sequence[Location]) -> DataFrame:
     """Per release file, as read back: its records, their values and the size of both."""
     value_bytes = "aggregate(map_values(attrs), 0L, (bytes, text) -> bytes + octet_length(text))"
-    contents = [
-        read_objects([file]).selectExpr(
-            f"{quote(file.name)} AS file_name", "size(attrs) AS n_keys", f"{value_bytes} AS bytes"
-        )
-        for file in files
-    ]
+    # Whole files share one scan. The parts of the others have to be told which file they are of.
+    whole = [file for file in files if not file.is_folder()]
+    scans = [read_objects(whole)] if whole else []
+    for folder in (file for file in files if file not in whole):
+        scans.append(read_objects([folder]).selectExpr(f"{quote(folder.name)} file_name", "attrs"))
+    sizes = ("size(attrs) AS n_keys", f"{value_bytes} AS bytes")
     return _summarize_files(
         files[0].spark,
         files,
-        contents,
+        [objects.selectExpr("file_name", *sizes) for objects in scans],
         "count(n_keys) AS n_records",
         f"{total('n_keys')} AS n_values",
         f"{total('bytes')} AS value_bytes",
