@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
-from rowhouse.functions.sql import constant, exprs
+from rowhouse.functions.sql import constant
 from rowhouse.operators.frames import summarize, union_all
 from rowhouse.operators.skew import SALT, Salting, lookup_join
-from rowhouse.storage.location import Location
-from rowhouse.storage.workspace import materialize, scratch_folder
+from rowhouse.storage.workspace import materialize, materialize_measured, scratch_folder
 
 # The iterations of PageRank that are planned together. They share one shuffle of the edges.
 _WAVES_PER_WRITE = 5
@@ -30,7 +29,7 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
     """
     with scratch_folder(pointers.sparkSession) as scratch:
         start = pointers.selectExpr("node", "target", "target reached", "1L n_hops", "false done")
-        walks, n_open = _iterate(start, scratch, "count(*)")
+        walks, n_open = materialize_measured(start, scratch, "count(*)")
         finished = []
         while n_open:
             known = union_all([walks, *finished])
@@ -44,7 +43,7 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
             )
             open_before = n_open
             finished.append(walks.where("done"))
-            walks, n_open = _iterate(advanced, scratch, "count_if(NOT done)")
+            walks, n_open = materialize_measured(advanced, scratch, "count_if(NOT done)")
             if n_open == open_before:
                 break
         ends = ["if(done, reached, NULL) AS root", "if(done, n_hops, NULL) AS n_hops"]
@@ -61,11 +60,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with scratch_folder(edges.sparkSession) as scratch:
         ends = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-        links, n_moved = _iterate(ends.where("high != low").distinct(), scratch, "count(*)")
+        proper = ends.where("high != low").distinct()
+        links, n_moved = materialize_measured(proper, scratch, "count(*)")
         while n_moved:
             rewired = _join_lesser_neighbours(_skip_to_least(links))
             merged = summarize(rewired, ["high", "low"], "any(moved) AS moved")
-            links, n_moved = _iterate(merged, scratch, "count_if(moved)")
+            links, n_moved = materialize_measured(merged, scratch, "count_if(moved)")
         members = links.select("high", "low").union(ends.selectExpr("low AS high", "low"))
         return materialize(summarize(members, ["high AS node"], "min(low) AS component"))
 
@@ -134,10 +134,3 @@ def _join_lesser_neighbours(links: DataFrame) -> DataFrame:
     return lookup_join(links, least, "high").selectExpr(
         "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
     )
-
-
-def _iterate(rows: DataFrame, scratch: Location, measure: str) -> tuple[DataFrame, int]:
-    """Store one iteration, and take an aggregate of it in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *exprs(f"{measure} AS measure")), scratch)
-    return stored, observation.get["measure"]

@@ -8,8 +8,9 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from rowhouse.functions.sql import exprs
 from rowhouse.storage.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -66,3 +67,12 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     target = (folder or shared_folder(spark)) / f"rows-{uuid.uuid4().hex}"
     rows.write.parquet(str(target))
     return spark.read.schema(rows.schema).parquet(target.pattern)
+
+
+def materialize_measured(rows: DataFrame, folder: Location | None, *measures: str) -> tuple:
+    """The result of ``materialize``, followed by aggregates that are taken in the same pass."""
+    observation = Observation()
+    named = {f"measure{number}": measure for number, measure in enumerate(measures)}
+    columns = exprs(*(f"{measure} AS {name}" for name, measure in named.items()))
+    stored = materialize(rows.observe(observation, *columns), folder)
+    return stored, *(observation.get[name] for name in named)
