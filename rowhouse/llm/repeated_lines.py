@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowhouse.functions.fingerprints import row_hashes
 from rowhouse.functions.sql import let, quote
 from rowhouse.llm.documents import DOC_KEY, WORD, keyed, with_text
-from rowhouse.llm.suffix_array import longest_repeats
+from rowhouse.llm.suffix_array import longest_repeats, sort_suffixes
 from rowhouse.operators.frames import summarize, with_column_once
 from rowhouse.operators.skew import lookup_join
 from rowhouse.storage.location import Location
@@ -35,7 +35,8 @@ def cut_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     with scratch_folder(docs.sparkSession) as scratch:
-        repeats = longest_repeats(_recurring_lines(docs, scratch), scratch)
+        suffixes, count = sort_suffixes(_recurring_lines(docs, scratch), scratch)
+        repeats = longest_repeats(suffixes, count, scratch)
         listed = "sort_array(collect_list(struct(at, length, source.doc_id AS source_id))) repeats"
         is_maximal = "i = 0 OR r.at + r.length > repeats[i - 1].at + repeats[i - 1].length"
         maximal = summarize(repeats, ["doc"], listed).selectExpr(

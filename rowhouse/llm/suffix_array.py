@@ -30,30 +30,12 @@ BLOCK_RANKS = 1 << 16
 BLOCK_FAN_IN = 256
 
 
-def longest_repeats(symbols: DataFrame, scratch: Location) -> DataFrame:
-    """``doc, at, length, source`` for each place whose symbol also stands at an earlier place.
-
-    ``length`` is that of the longest run from there that also starts earlier, in the order of
-    ``doc, at``, and ``source`` is the ``doc`` of such an earlier run. ``symbol`` is a struct whose
-    first field, ``hash1``, is evenly spread. The result reads from ``scratch``.
-    """
-    suffixes, count = sort_suffixes(symbols, scratch)
-    earliest = "min(struct(doc, at, ranks)) AS head"
-    entries = materialize(summarize(suffixes, ["rank"], earliest, "count(*) AS n"), scratch)
-    whole_copies = (
-        suffixes.join(entries.where("n > 1"), "rank")
-        .where("doc != head.doc OR at != head.at")
-        .selectExpr("doc", "at", "length", "head.doc AS source")
-    )
-    neighbours = _lcp_array(entries, suffixes, scratch)
-    return whole_copies.union(_close_intervals(neighbours, count, scratch))
-
-
 def sort_suffixes(symbols: DataFrame, scratch: Location) -> tuple[DataFrame, int]:
     """The suffixes as ``doc, at, length, rank, ranks``, and their number.
 
     ``rank`` counts the lesser suffixes, so equal ones share it. ``ranks[k]`` does so by the first
     ``2 ** k`` symbols alone. A doc drops out of the doubling once all its ranks are final.
+    ``symbol`` is a struct whose first field, ``hash1``, is an evenly spread 64-bit number.
     """
     stretch = "at - row_number() OVER (PARTITION BY doc ORDER BY at) AS stretch"
     unsorted = symbols.selectExpr("*", stretch).selectExpr(
@@ -85,6 +67,24 @@ def sort_suffixes(symbols: DataFrame, scratch: Location) -> tuple[DataFrame, int
         pending, step, band = stored.where("open"), 2 * step, f"follower DIV {width}"
 
 
+def longest_repeats(suffixes: DataFrame, count: int, scratch: Location) -> DataFrame:
+    """``doc, at, length, source`` for each place whose symbol also stands at an earlier place.
+
+    ``length`` is that of the longest run from there that also starts earlier, in the order of
+    ``doc, at``, and ``source`` is the ``doc`` of such an earlier run. The input is what
+    ``sort_suffixes`` returns, and the result reads from ``scratch``.
+    """
+    earliest = "min(struct(doc, at, ranks)) AS head"
+    entries = materialize(summarize(suffixes, ["rank"], earliest, "count(*) AS n"), scratch)
+    whole_copies = (
+        suffixes.join(entries.where("n > 1"), "rank")
+        .where("doc != head.doc OR at != head.at")
+        .selectExpr("doc", "at", "length", "head.doc AS source")
+    )
+    neighbours = _lcp_array(entries, suffixes, scratch)
+    return whole_copies.union(_close_intervals(neighbours, count, scratch))
+
+
 def _break_ties(suffixes: DataFrame, band: str | None) -> DataFrame:
     """Raise each rank by the number of suffixes with the same rank and a lesser ``follower``.
 
