@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from rowhouse.operators import ordered, skew
 from rowhouse.storage.location import Location
+from tests.support.files import sample_folder
 from tests.support.odd_site import write_empty_site, write_mixed_site, write_odd_site
 from tests.support.session import settings, start_session
 
@@ -26,6 +28,15 @@ def folder(spark, tmp_path) -> Location:
     return Location.of(spark, tmp_path)
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> Location:
+    """``folder`` as seen through a file system that, like an object store, cannot join files."""
+    table = uuid.uuid4().hex
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    return Location.of(spark, f"viewfs://{table}/data")
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Give small data the plans of large data: nothing is broadcast, and busy keys are split."""
@@ -37,13 +48,13 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def mixed_site(tmp_path_factory, odd_site) -> str:
-    sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sample = sample_folder("sf0.01")
     return write_mixed_site(tmp_path_factory.mktemp("mixed-site"), sample, odd_site)
 
 
 @pytest.fixture(scope="session")
 def large_site() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

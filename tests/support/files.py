@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable
 from pathlib import Path
 
+import pytest
+
 from rowhouse.storage.location import Location
 
 
+def sample_folder(size: str = "sf0.01") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 def write_dump_file(folder: Path, table: str, lines: Iterable[str]) -> Path:
     folder.mkdir(parents=True, exist_ok=True)
     file = folder / f"{table}.xml"
