@@ -21,13 +21,13 @@ class BlockMaxIndex:
     """Examples lie in blocks, and each term's postings in a block know their greatest weight.
 
     Those maxima bound what any example of a block can score. Blocks are opened from the highest
-    bound down, until no bound reaches the worst of the neighbours found. Examples with the same
-    heaviest term are put side by side, which keeps the bounds tight.
+    bound down, until none could displace the worst of the neighbours found. Examples are sorted
+    by their heaviest term and its weight, which keeps the bounds tight.
     """
 
     def __init__(self, examples: Sequence[Vector], n_terms: int) -> None:
-        heaviest = [terms[weights.argmax()] if len(terms) else -1 for terms, weights in examples]
-        self._examples = np.argsort(heaviest, kind="stable")
+        order = sorted(range(len(examples)), key=lambda number: _heaviest(*examples[number]))
+        self._examples = np.array(order, np.int64)
         ordered = [examples[number] for number in self._examples]
         terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in ordered)])
         weights = np.concatenate([np.empty(0), *(weights for _, weights in ordered)])
@@ -36,7 +36,8 @@ class BlockMaxIndex:
         by_term = np.argsort(terms, kind="stable")
         blocks, self._slots = np.divmod(places[by_term], BLOCK_SIZE)
         terms, self._weights = terms[by_term], weights[by_term]
-        self._n_blocks = len(ordered) // BLOCK_SIZE + 1
+        self._earliest = np.minimum.reduceat(self._examples, np.arange(0, len(order), BLOCK_SIZE))
+        self._n_blocks = len(self._earliest)
 
         # A segment is the postings of one term in one block.
         self._starts = np.flatnonzero(np.diff(terms * self._n_blocks + blocks, prepend=-1))
@@ -58,7 +59,8 @@ class BlockMaxIndex:
         segments = ranges(self._first_segments[terms], n_segments)
         factors = np.repeat(weights, n_segments)
         bounds = np.bincount(self._blocks[segments], factors * self._maxima[segments])
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
+        bounds = (bounds * (1 + 1e-12)).round(_DECIMALS)
+        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
 
         wave = 4
         while len(waiting):
@@ -68,7 +70,8 @@ class BlockMaxIndex:
             best = np.lexsort((found, -similarities))[:count]
             found, similarities = found[best], similarities[best]
             if len(found) == count:
-                waiting = waiting[bounds[waiting] >= similarities[-1] - 10.0**-_DECIMALS]
+                lead = bounds[waiting] - similarities[-1]
+                waiting = waiting[(lead > 0) | (lead == 0) & (self._earliest[waiting] < found[-1])]
         return found, similarities
 
     def _score(
@@ -86,3 +89,7 @@ class BlockMaxIndex:
         touched = np.flatnonzero(scores)
         places = blocks[touched // BLOCK_SIZE] * BLOCK_SIZE + touched % BLOCK_SIZE
         return self._examples[places], scores[touched].round(_DECIMALS)
+
+
+def _heaviest(terms: np.ndarray, weights: np.ndarray) -> tuple:
+    return (terms[weights.argmax()], -weights.max()) if len(terms) else ()

@@ -3,7 +3,8 @@
 Texts are TF-IDF vectors of words and word stems, with document frequencies from the whole corpus.
 An insult is a few words in hundreds, so over all terms the nearest examples would merely share the
 topic. As is usual for this kind of classifier (Yang and Pedersen, 1997), the vectors therefore hold
-the terms that a significance test ties to the label. Over those, the search is exact.
+the terms that a significance test ties to the label. All words are also pooled into one light term,
+so that a stray hit counts for less in a long text. Over these vectors, the search is exact.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rowhouse.llm.batches import Words, chunks, combine, each_text, mix
 from rowhouse.llm.block_max import BlockMaxIndex, Vector
@@ -27,7 +29,7 @@ from rowhouse.operators.frames import summarize
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import materialize, materialize_measured, scratch_folder
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 _FOLDS = 5
 
@@ -37,7 +39,6 @@ _COPY_SHINGLE = range(5)
 
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "similarity": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_EVIDENCE)})
-_VERDICT_DDL = "score double, evidence array<struct<doc_id bigint, toxic boolean, similarity double>>"
 
 
 @dataclass(frozen=True)
@@ -46,14 +47,17 @@ class Voting:
 
     The examples are a sample of at most ``max_examples`` labelled rows with at most
     ``max_postings`` terms in all. That bounds the vocabulary and the index, which every task gets.
-    A term is used if its G statistic with the label reaches ``min_significance``. The default
-    stands for p < 0.0001, and 0 takes every term of the examples.
+    A term is *telling* if toxic examples have it ``min_lift`` times as often as others, with a G
+    statistic of ``min_significance``, by default that of p = 0.01. With 0 for both, all terms of
+    the examples are used. ``pooled_weight`` stands in for the IDF of the pooled term.
     """
 
     neighbours: int = 15
     max_examples: int = 20_000
     max_postings: int = 16_000_000
-    min_significance: float = 15.13
+    min_significance: float = 6.63
+    min_lift: float = 8.0
+    pooled_weight: float = 0.025
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -> DataFrame:
@@ -64,23 +68,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()
     makes the ``score`` a probability. ``evidence`` lists the neighbours, nearest first, as
     ``doc_id, toxic, similarity``; ties go to the example that was drawn first.
 
-    A score depends on the text alone, so repeated rows agree. A text without a telling term, such
-    as a null or empty one, has no evidence and the score of no votes. Labels with a null, or without
-    a document, are ignored; of contradicting ones, toxic wins. Without examples of both kinds, all
-    texts score the one label seen, or 0. An empty table gives no rows.
+    A score depends on the text alone, so repeated rows agree. A null or wordless text has no
+    evidence, and the score of no votes. Labels with a null, or without a document, are ignored; of
+    contradicting ones, toxic wins. Without examples of both kinds, all texts score the one label
+    seen, or 0. An empty table gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     with scratch_folder(spark) as scratch:
         sample = materialize(_draw_examples(texts, labels, voting, scratch), scratch)
-        vocabulary, telling = _select_terms(sample, voting.min_significance)
+        vocabulary, telling = _select_terms(sample, voting)
         bag = _bag_of_terms(spark.sparkContext.broadcast(vocabulary))("text").alias("bag")
         examples = sample.select("place", "doc_id", "toxic", bag).toArrow().sort_by("place")
 
     bags, n_texts = materialize_measured(texts.select("doc_id", bag), None, "count(*)")
     used = bags.selectExpr("explode(bag.term) AS term").groupBy("term").count().toArrow()
-    idf = np.zeros(len(vocabulary))
+    idf = np.zeros(len(vocabulary) + 1)
     idf[used["term"].to_numpy()] = 1 + np.log(n_texts / used["count"].to_numpy())
+    idf[-1] = voting.pooled_weight
     model = spark.sparkContext.broadcast((examples, idf, telling))
 
     def cross_validate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +108,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()
             verdicts = [(calibrated(vote), evidence) for vote, evidence in panel.votes(batch)]
             yield pa.array(verdicts, _VERDICT)
 
-    verdict = F.arrow_udf(judge, _VERDICT_DDL)("bag").alias("verdict")
+    verdict = F.arrow_udf(judge, from_arrow_type(_VERDICT))("bag").alias("verdict")
     return bags.select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
@@ -127,7 +132,7 @@ class _Panel:
     def _vectors(self, bags: pa.Array | pa.ChunkedArray) -> Iterator[Vector]:
         entries = pc.list_flatten(bags)
         terms, counts = (pc.struct_field(entries, name).to_numpy() for name in ("term", "n"))
-        weights = (1 + np.log(counts)) * self._idf[terms]
+        weights = counts * self._idf[terms]
         for start, end in pairwise([0, *np.cumsum(pc.list_value_length(bags).to_numpy())]):
             used = start + np.flatnonzero(weights[start:end])
             yield terms[used], weights[used] / np.linalg.norm(weights[used])
@@ -142,7 +147,10 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bag_of_terms(vocabulary: Broadcast) -> Callable[[str], Column]:
-    """A function from a text to its terms' numbers in the vocabulary, with their counts."""
+    """A function from a text to its terms' numbers in the vocabulary, with their counts.
+
+    The pooled term has the number after the vocabulary's last.
+    """
 
     def count_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         numbers = pd.Index(vocabulary.value)
@@ -157,7 +165,8 @@ def _count(words: Words, vocabulary: pd.Index) -> pa.Array:
     numbers = vocabulary.get_indexer(hashes)
     known = np.flatnonzero(numbers >= 0)
     cells = words.texts_of(origins[known]) << 32 | numbers[known]
-    cells, counts = np.unique(cells, return_counts=True)
+    pooled = np.repeat(np.arange(len(words.offsets) - 1) << 32, np.diff(words.offsets))
+    cells, counts = np.unique(np.append(cells, pooled | len(vocabulary)), return_counts=True)
     columns = [(cells & 0xFFFFFFFF).astype(np.int32), counts.astype(np.int32)]
     offsets = np.searchsorted(cells >> 32, np.arange(len(words.offsets)))
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["term", "n"]))
@@ -204,7 +213,7 @@ def _profiles(texts: pa.Array) -> pa.Array:
     return pa.array(profiles, pa.struct({"terms": hashes, "bands": hashes}))
 
 
-def _select_terms(sample: DataFrame, min_significance: float) -> tuple[np.ndarray, np.ndarray]:
+def _select_terms(sample: DataFrame, voting: Voting) -> tuple[np.ndarray, np.ndarray]:
     """The vocabulary, and which of its terms are telling without each fold and, last, with all.
 
     A fold's votes are a fair trial only if its labels had no say in the choice of terms.
@@ -212,19 +221,17 @@ def _select_terms(sample: DataFrame, min_significance: float) -> tuple[np.ndarra
     parts = [f"place % {_FOLDS} != {fold}" for fold in range(_FOLDS)] + ["true"]
     counts = [f"count_if({part} AND {label})" for part in parts for label in ("toxic", "NOT toxic")]
     totals = sample.selectExpr(*counts).first()
-    tests = (
-        f"{_g_statistic(counts[at : at + 2], totals[at : at + 2])} >= {min_significance}"
-        for at in range(0, len(counts), 2)
-    )
+    sides = (slice(at, at + 2) for at in range(0, len(counts), 2))
+    tests = (_is_telling(counts[side], totals[side], voting) for side in sides)
     held = sample.selectExpr("place", "toxic", "explode(terms) AS term")
     tested = summarize(held, ["term"], f"array({', '.join(tests)}) AS telling")
     chosen = tested.where("array_contains(telling, true)").toArrow().sort_by("term")
     telling = pc.list_flatten(chosen["telling"]).to_numpy().reshape(-1, len(parts))
-    return chosen["term"].to_numpy(), telling.T
+    return chosen["term"].to_numpy(), np.vstack([telling, [True] * len(parts)]).T
 
 
-def _g_statistic(with_term: Sequence[str], totals: Sequence[int]) -> str:
-    """Twice the log-likelihood ratio for the examples per label that have a term and lack it."""
+def _is_telling(with_term: Sequence[str], totals: Sequence[int], voting: Voting) -> str:
+    """The test of a term, from the toxic and the harmless examples that have it and in all."""
 
     def weighted_log(*counts: object) -> str:
         return " + ".join(f"({count}) * ln(greatest({count}, 1))" for count in counts)
@@ -232,7 +239,9 @@ def _g_statistic(with_term: Sequence[str], totals: Sequence[int]) -> str:
     lacking = [f"{total} - {count}" for count, total in zip(with_term, totals)]
     cells = weighted_log(*with_term, *lacking, sum(totals))
     margins = weighted_log(" + ".join(with_term), " + ".join(lacking), *totals)
-    return f"greatest(2 * ({cells} - ({margins})), 0)"
+    toxic, harmless = (f"{count} / {max(total, 1)}" for count, total in zip(with_term, totals))
+    is_significant = f"greatest(2 * ({cells} - ({margins})), 0) >= {voting.min_significance}"
+    return f"{toxic} >= {voting.min_lift} * {harmless} AND {is_significant}"
 
 
 def _calibration(votes: np.ndarray, toxic: np.ndarray) -> Callable[[float], float]:

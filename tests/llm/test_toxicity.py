@@ -36,20 +36,20 @@ def test_the_index_gives_the_exact_neighbours_and_skips_blocks(monkeypatch):
 
 
 def test_evidence_equals_the_cosines_with_frequencies_from_all_documents(spark):
-    draw = random.Random(11)
+    draw, voting = random.Random(11), Voting(neighbours=4, min_significance=0, min_lift=0)
     texts = [draw.choices([f"w{n}" for n in range(60)], k=20) for _ in range(90)]
     frequency = Counter(word for words in texts for word in set(words))
 
     def vector(words: list[str]) -> np.ndarray:
         counts = np.array([words.count(word) for word in frequency])
         idf = np.array([1 + math.log(len(texts) / n) for n in frequency.values()])
-        weights = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+        weights = np.append(counts * idf, len(words) * voting.pooled_weight)
         return weights / np.linalg.norm(weights)
 
     docs = frame(spark, (document(i, " ".join(words)) for i, words in enumerate(texts)))
     labels = frame(spark, ((i, i % 2) for i in range(40)), LABELS)
     vectors = np.array([vector(words) for words in texts])
-    for row in score_toxicity(docs, labels, Voting(neighbours=4, min_significance=0)).collect():
+    for row in score_toxicity(docs, labels, voting).collect():
         cosines = vectors[:40] @ vectors[row.doc_id]
         best = np.argsort(-cosines)[:4]
         assert [(e.doc_id, e.toxic) for e in row.evidence] == [(i, i % 2) for i in best]
@@ -61,7 +61,10 @@ def test_held_out_documents_are_scored_rightly_and_with_calibration(spark):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scores)
     labels = {doc_id: toxic for doc_id, _, toxic in corpus.sample_rows("labels", "sf0.1")}
     held = [(row, labels[row.doc_id]) for row in scores if row.held_out and row.doc_id in labels]
-    assert np.mean([row.predicted for row, toxic in held if toxic]) > 0.95
+    # Junk keeps the label of the text that it was garbled from, even where no insult survived.
+    junk = {doc_id for doc_id, quality, _ in corpus.sample_rows("labels", "sf0.1") if not quality}
+    assert all(row.predicted for row, toxic in held if toxic and row.doc_id not in junk)
+    assert np.mean([row.predicted for row, toxic in held if toxic]) > 0.93
     assert np.mean([row.predicted for row, toxic in held if not toxic]) < 0.01
     assert np.mean([(row.score - toxic) ** 2 for row, toxic in held]) < 0.01
 
@@ -75,11 +78,12 @@ def test_odd_rows_are_scored_and_the_sample_is_bounded(spark):
     labels = [*((i, int(i % 3 == 0)) for i in range(120)), (0, 0), (1, None), (None, 1), (777, 1)]
     labels += [(9000, 0), (9001, 0), (9005, 0), (9006, 0)]
     docs = corpus.with_clashing_columns(frame(spark, rows + corpus.odd_documents()))
-    voting = Voting(neighbours=100, max_examples=60)
+    voting = Voting(max_examples=60)
     scores = score_toxicity(docs, frame(spark, labels, LABELS), voting).collect()
     assert Counter(row.doc_id for row in scores) == Counter(row.doc_id for row in docs.collect())
     assert {row.doc_id for row in scores if row.score >= 0.5} == set(range(0, 150, 3))
-    assert all(0 < row.score < 1 and len(row.evidence) < 30 for row in scores)
+    assert all(0 < row.score < 1 for row in scores)
+    assert len({voter.doc_id for row in scores for voter in row.evidence}) <= 60
 
 
 def test_either_table_may_be_empty(spark):
