@@ -17,7 +17,7 @@ _BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
 
 
 def has_crc32(token: str) -> bool:
-    """Whether ``prefix_body`` ends in six base-62 digits with the CRC-32 of the rest of its body."""
+    """Whether ``prefix_body`` ends in the CRC-32 of the rest of its body, in base 62."""
     body = token.partition("_")[2]
     return zlib.crc32(body[:-6].encode()) == _number(body[-6:], BASE62)
 

@@ -2,9 +2,9 @@
 
 Patterns find the protected *entities*, such as an e-mail address. Blanking that is not enough while
 its owner's name stands beside it. Following Sánchez and Batet ("C-sanitized", 2016), a term ``t``
-discloses the share ``PMI(c; t) / IC(c)`` of an entity ``c``: the pointwise mutual information of the
-two over the entity's information content, both estimated from the whole corpus. Terms that disclose
-too much are generalised, or removed if even their general form does. Only built-ins are used.
+discloses the share ``PMI(c; t) / IC(c)`` of an entity ``c``: their pointwise mutual information
+over the entity's information content, both estimated from the whole corpus. Terms that disclose too
+much are generalised, or removed if even their general form does. Only built-ins are used.
 """
 
 from __future__ import annotations
@@ -40,8 +40,9 @@ class Detector(NamedTuple):
 
 
 _DIGITS = "regexp_replace(found.value, '[^0-9]', '')"
-_LUHN_TERMS = "(digit, i) -> if(i % 2 = 0, int(digit), int(digit) * 2 % 10 + int(digit) DIV 5)"
-_LUHN_SUM = f"aggregate(transform(split(reverse({_DIGITS}), ''), {_LUHN_TERMS}), 0L, (a, b) -> a + b)"
+_LUHN_TERM = "(digit, i) -> if(i % 2 = 0, int(digit), int(digit) * 2 % 10 + int(digit) DIV 5)"
+_LUHN_TERMS = f"transform(split(reverse({_DIGITS}), ''), {_LUHN_TERM})"
+_LUHN_SUM = f"aggregate({_LUHN_TERMS}, 0L, (total, term) -> total + term)"
 
 # Look-behinds and possessive repeats change no match. They keep the search linear and its stack
 # flat on very long runs of letters or digits.

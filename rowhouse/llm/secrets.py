@@ -29,7 +29,7 @@ FOLD_HEX = bytes(ord("0" if chr(code) in "0123456789abcdef" else " ") for code i
 
 
 class Rule(NamedTuple):
-    """Every match of the ``pattern`` that can pass the ``check`` starts with one of the keywords."""
+    """Every match of the ``pattern`` that can pass the ``check`` starts with a keyword."""
 
     kind: str
     keywords: tuple[str, ...]

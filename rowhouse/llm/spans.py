@@ -47,11 +47,13 @@ def rewrite(text: str, spans: str, replacement: str) -> str:
     span covers. A span that lies wholly inside earlier ones leaves no trace.
     """
     gap = "array_join(slice(_chars, _done + 1, greatest(span.start - _done, 0)), '')"
-    new = let("width", "span.end - greatest(span.start, _done)", f"if(width > 0, {replacement}, '')")
+    new = f"if(width > 0, {replacement}, '')"
+    new = let("width", "span.end - greatest(span.start, _done)", new)
     piece = let("_done", "coalesce(get(_reach, _at - 1), 0)", f"concat({gap}, {new})")
     body = f"array_join(transform({spans}, (span, _at) -> {piece}), '')"
     whole = f"concat({body}, substring({text}, element_at(_reach, -1) + 1))"
-    whole = let("_chars", f"split({text}, '')", let("_reach", running_maxima(f"{spans}.end"), whole))
+    whole = let("_reach", running_maxima(f"{spans}.end"), whole)
+    whole = let("_chars", f"split({text}, '')", whole)
     return f"if(size({spans}) = 0, {text}, {whole})"
 
 

@@ -35,10 +35,8 @@ def odd_turns() -> list[tuple]:
     draw = random.Random(8)
     bits = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "$1", "\U0001f600", "assistant"]
     roles = ["user", "assistant", "assistant", None, "a\n<|im_end|> %+é"]
-    rows = [
-        (draw.randrange(60), draw.randrange(9), draw.choice(roles), "".join(draw.choices(bits, k=6)))
-        for _ in range(400)
-    ]
+    texts = ("".join(draw.choices(bits, k=6)) for _ in range(400))
+    rows = [(draw.randrange(60), draw.randrange(9), draw.choice(roles), text) for text in texts]
     rows += [(100, turn, ["user", "assistant"][turn % 2], prose(turn, 3)) for turn in range(101)]
     return rows + [
         *rows[:5],
