@@ -19,7 +19,14 @@ _BLANK = quote(r"\A[ \t]*+\z")
 # No string column can hold half of a surrogate pair, so each half must come with the other.
 _WHOLE_PAIRS = quote(r"(?i)\A(?:[^\\]+|\\(?!ud[89a-f]).|\\ud[89ab]\p{XDigit}{2}\\ud[c-f])*+\z")
 
-_MEMBERS = "objects[0]"
+# The next number outside of strings, after all that precedes it.
+_NEXT_NUMBER = quote(
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+)
+_MAY_HOLD_NUMBER = quote(r'"\s*:\s*[-0-9\[{]')
+
+_MEMBERS = "members"
 
 
 def is_blank(line: str) -> str:
@@ -35,7 +42,8 @@ def attributes(line: str) -> Column:
     """The object's members as a map of strings, or null if the line is malformed.
 
     The line must be exactly one JSON object without a repeated key. A null member is left out,
-    and any other value that is not a string becomes its compact JSON text.
+    and any other value that is not a string becomes its compact JSON text. Numbers stay as
+    they were written, so ``1.50`` and ``1e400`` lose nothing.
     """
     return _parsed(line, f"map_filter({_MEMBERS}, (key, text) -> text IS NOT NULL)")
 
@@ -58,15 +66,22 @@ def _parsed(line: str, result: str) -> Column:
 
     ``from_json`` stops after the first value and overlooks what follows. So the line is parsed as
     the first item of an array, and is accepted only if the next and last item is its own hash.
+    It would also respell numbers, so they go through it as strings, marked with that hash.
     """
-    seal = f"string(xxhash64({line}))"
-    sealed = f"""concat('[', {line}, ',{{"seal":"', {seal}, '"}}]')"""
+    seal = f"concat('#', xxhash64({line}), '#')"
+    marked = f"""regexp_replace({line}, {_NEXT_NUMBER}, concat('$1"', seal, '$2', seal, '"'))"""
+    guarded = f"if({line} RLIKE {_MAY_HOLD_NUMBER}, {marked}, {line})"
+    sealed = f"""concat('[', {guarded}, ',{{"seal":"', seal, '"}}]')"""
     objects = f"from_json({sealed}, 'array<map<string,string>>', {_STRICT_JSON})"
-    has_unique_keys = f"size(array_distinct(map_keys({_MEMBERS}))) = size({_MEMBERS})"
+    unmarked = """replace(replace(replace(text, '"' || seal), seal || '"'), seal)"""
+    restore = f"(key, text) -> if(contains(text, seal), {unmarked}, text)"
+    result = let(_MEMBERS, f"transform_values(objects[0], {restore})", result)
     checked = f"""
-        CASE WHEN size(objects) = 2 AND get(objects, 1)['seal'] = {seal} THEN
-            CASE WHEN {has_unique_keys} THEN {result} END
+        CASE WHEN size(objects) = 2 AND get(objects, 1)['seal'] = seal THEN
+            CASE WHEN size(array_distinct(map_keys(objects[0]))) = size(objects[0])
+            THEN {result} END
         END"""
+    parsed = let("seal", seal, let("objects", objects, checked))
     has_high_escape = rf"(contains({line}, r'\ud') OR contains({line}, r'\uD'))"
     is_unicode = f"is_valid_utf8({line}) AND (NOT {has_high_escape} OR {line} RLIKE {_WHOLE_PAIRS})"
-    return F.expr(f"CASE WHEN {is_unicode} THEN {let('objects', objects, checked)} END")
+    return F.expr(f"CASE WHEN {is_unicode} THEN {parsed} END")

@@ -36,7 +36,7 @@ ENTITIES = {
 
 # A line as dumps write it. Its values hold any character of XML 1.0 but controls, ", & and <.
 _CHARACTER = r"[ !#-%'-;=-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
-_PLAIN_LINE = rf'^ *<row(?: [A-Za-z]\w*="(?:{_CHARACTER}|{"|".join(ENTITIES)})*")* ?/>$'
+_PLAIN_LINE = rf'^[ \t]*<row(?: [A-Za-z]\w*="(?:{_CHARACTER}|{"|".join(ENTITIES)})*")* ?/>$'
 
 CELLS_TYPE = (
     StructType()

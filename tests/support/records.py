@@ -40,12 +40,21 @@ def parse_json(line: str) -> dict[str, str] | None:
     def refuse(text: str) -> None:
         raise ValueError(text)
 
+    def compact(value: object) -> str:
+        if isinstance(value, dict):
+            return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value.items()) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(map(compact, value)) + "]"
+        return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
+
     def as_text(value: object) -> str:
-        compact = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-        return (value if isinstance(value, str) else compact).encode().decode()
+        return (value if isinstance(value, str) else compact(value)).encode().decode()
 
     try:
-        members = json.loads(line, parse_constant=refuse)
+        # Numbers are kept as the bytes that spell them.
+        members = json.loads(
+            line, parse_constant=refuse, parse_float=str.encode, parse_int=str.encode
+        )
         if not isinstance(members, dict):
             return None
         if len(json.loads(line, object_pairs_hook=list)) > len(members):
@@ -132,17 +141,17 @@ def site_rows(data_dir: str, schema: TableSchema) -> list[dict]:
 
 @cache
 def dump_file(data_dir: str, schema: TableSchema) -> File:
-    lines = _lines_of(data_dir, "dump_lines", f"{schema.name}.xml")
+    lines = lines_of(data_dir, "dump_lines", f"{schema.name}.xml")
     return _sort_out([RowLine(n, s, parse_xml(s), schema) for n, s in lines if is_xml_row(s)])
 
 
 @cache
 def export_file(data_dir: str, schema: TableSchema) -> File:
-    lines = _lines_of(data_dir, "export_lines", f"{schema.name}.jsonl")
+    lines = lines_of(data_dir, "export_lines", f"{schema.name}.jsonl")
     return _sort_out([RowLine(n, s, parse_json(s), schema) for n, s in lines if s.strip(" \t")])
 
 
-def _lines_of(data_dir: str, table: str, file_name: str) -> list[tuple[int, str]]:
+def lines_of(data_dir: str, table: str, file_name: str) -> list[tuple[int, str]]:
     return sorted((n, line) for n, name, line in stored_rows(data_dir, table) if name == file_name)
 
 
