@@ -1,22 +1,22 @@
 """Predict from its text whether a question will be closed.
 
 One aggregate over all words finds those that go with closing or against it. Only they enter the
-regression, which so stays small however large the vocabulary grows.
+regression, hashed to a fixed number of slots, so it stays small however many they are.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from rowhouse.models.logistic import with_probability
-from rowhouse.models.questions import split_questions
+from rowhouse.models.questions import split_questions, with_word_vector
 from rowhouse.operators.frames import summarize
 from rowhouse.storage.workspace import materialize, scratch_folder
 
-MAX_WORDS = 2_000
+WORD_SLOTS = 1 << 14
 
 # A word is telling if enough questions have it, and the number of closed ones among them is this
 # many standard deviations from what chance would give.
@@ -29,37 +29,28 @@ _SHAPE = {
 }
 
 
-def predict_closed(posts: DataFrame, cutoff: date) -> DataFrame:
+def predict_closed(posts: DataFrame, cutoff: date, word_slots: int = WORD_SLOTS) -> DataFrame:
     """Per question from the cut-off on: whether it was ``closed``, and the ``probability``."""
     shape = (f"{value} AS {name}" for name, value in _SHAPE.items())
     earlier, later = split_questions(posts, cutoff, "closed_date IS NOT NULL AS closed", *shape)
     with scratch_folder(posts.sparkSession) as scratch:
-        earlier = materialize(earlier, scratch)
-        words = _telling_words(earlier)
-        scored = with_probability(_encoded(earlier, words), _encoded(later, words), "closed")
+        earlier, later = materialize(earlier, scratch), materialize(later)
+        words = materialize(_telling_words(earlier))
+        assemble = VectorAssembler(inputCols=[*_SHAPE, "present"], outputCol="features").transform
+        sides = (assemble(with_word_vector(side, words, word_slots)) for side in (earlier, later))
+        scored = with_probability(*sides, "closed")
     return scored.select("question_id", "closed", "probability")
 
 
-def _telling_words(questions: DataFrame) -> list[str]:
-    share = questions.selectExpr("avg(int(closed))").first()[0]
-    if share in (None, 0, 1):
-        return []
+def _telling_words(questions: DataFrame) -> DataFrame:
+    share = questions.selectExpr("avg(int(closed))").first()[0] or 0.0
     expected = f"count(*) * {share!r}D"
     counts = summarize(
         questions.selectExpr("closed", "explode(words) AS word"),
         ["word"],
         "count(*) AS n",
-        f"abs(count_if(closed) - {expected}) / sqrt({expected} * {1 - share!r}D) AS deviations",
+        f"abs(count_if(closed) - {expected}) AS surprise",
+        f"sqrt({expected} * {1 - share!r}D) AS deviation",
     )
-    telling = counts.where(f"n >= {MIN_QUESTIONS} AND deviations >= {MIN_DEVIATIONS}")
-    strongest = telling.orderBy(telling["deviations"].desc(), "word").limit(MAX_WORDS)
-    return [row.word for row in strongest.collect()]
-
-
-def _encoded(questions: DataFrame, words: list[str]) -> DataFrame:
-    inputs = list(_SHAPE)
-    if words:
-        inputs.append("present")
-        counter = CountVectorizerModel.from_vocabulary(words, "words", "present")
-        questions = counter.transform(questions)
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(questions)
+    is_telling = f"n >= {MIN_QUESTIONS} AND try_divide(surprise, deviation) >= {MIN_DEVIATIONS}"
+    return counts.where(is_telling).select("word")

@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowhouse.functions.text import without_markup
 from rowhouse.lookups import QUESTION
+from rowhouse.operators.frames import summarize
+from rowhouse.operators.skew import lookup_join
 
 
-def question_words(posts: DataFrame, *details: str) -> DataFrame:
-    """Each question once: ``question_id``, its lower-cased ``words`` and the named ``details``."""
-    questions = posts.where(f"post_type_id = {QUESTION}")
-    unique = questions.selectExpr("id AS question_id", "title", "body", *details).distinct()
-    texts = unique.selectExpr(
-        "* EXCEPT (title, body)", f"concat_ws(' ', title, {without_markup('body')}) AS text"
+def question_words(posts: DataFrame, *details: str, repeats: bool = True) -> DataFrame:
+    """Each question once: ``question_id``, its lower-cased ``words`` and the named ``details``.
+
+    Copies are dropped by id after the texts are cut up, so no body is shuffled.
+    """
+    texts = posts.where(f"post_type_id = {QUESTION}").selectExpr(
+        "id AS question_id", *details, f"concat_ws(' ', title, {without_markup('body')}) AS text"
     )
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False)
-    return tokenizer.transform(texts).drop("text")
+    questions = tokenizer.transform(texts).drop("text")
+    if not repeats:
+        questions = questions.withColumn("words", F.array_distinct("words"))
+    return questions.dropDuplicates(["question_id"])
 
 
 def split_questions(posts: DataFrame, cutoff: date, *details: str) -> tuple[DataFrame, DataFrame]:
@@ -27,7 +34,23 @@ def split_questions(posts: DataFrame, cutoff: date, *details: str) -> tuple[Data
 
     def asked(comparison: str) -> DataFrame:
         period = posts.where(f"creation_date {comparison} TIMESTAMP_NTZ '{cutoff}'")
-        questions = question_words(period, *details)
-        return questions.selectExpr("* EXCEPT (words)", "array_distinct(words) AS words")
+        return question_words(period, *details, repeats=False)
 
     return asked("<"), asked(">=")
+
+
+def with_word_vector(questions: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
+    """Replace ``words`` by ``present``, a vector with 1 in the slot of each that is a ``word`` of
+    the vocabulary. That may be of any size: it is joined, and words are hashed to their slots."""
+    uses = questions.selectExpr("question_id", "explode(array_distinct(words)) AS word")
+    known = lookup_join(uses, vocabulary.select("word"), "word")
+    terms = summarize(known, ["question_id"], "collect_list(xxhash64(word)) AS terms")
+    listed = questions.drop("words").join(terms, "question_id", "left")
+    hashing = HashingTF(numFeatures=width, binary=True, inputCol="terms", outputCol="present")
+    vectors = hashing.transform(listed.withColumn("terms", F.expr("coalesce(terms, array())")))
+    return vectors.drop("terms")
+
+
+def word_slot(word: str, width: int) -> str:
+    """The slot that ``with_word_vector`` gives to a word."""
+    return f"pmod(hash(xxhash64({word})), {width})"

@@ -42,6 +42,7 @@ def suggest_tags(posts: DataFrame, cutoff: date, n_tags: int = 3) -> DataFrame:
     commonest = shares.orderBy(shares["share"].desc(), "tag").limit(n_tags).collect()
     fillers = constant([row.asDict() for row in commonest], _TAG_SHARES)
 
+    later = materialize(later.select("question_id", "words"))
     words = later.selectExpr("question_id", "explode_outer(words) AS word")
     hinted = lookup_join(words, hints, "word").selectExpr("question_id", "inline(hints)")
     candidates = hinted.unionByName(

@@ -2,47 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowhouse.functions.sql import constant
-from rowhouse.models.questions import question_words
+from rowhouse.models.questions import question_words, with_word_vector, word_slot
 from rowhouse.operators.frames import spread, summarize
-from rowhouse.storage.workspace import materialize
+from rowhouse.storage.workspace import materialize, materialize_measured, scratch_folder
 
-# The model is a topics-by-vocabulary matrix that every task holds, so the vocabulary is bounded.
-MAX_VOCABULARY = 50_000
+# The model is a topics-by-slots matrix that every task holds, so words are hashed to slots.
+WORD_SLOTS = 1 << 15
 MIN_QUESTIONS_PER_WORD = 3
 
-# The steps of online learning add up to one pass over the questions, or to more if they are few.
-MIN_QUESTIONS_PER_STEP = 1_024
+# Every step learns from all questions. The prior is weak, since many slots may be empty.
+_SETTINGS = {"subsamplingRate": 1.0, "topicConcentration": 0.01, "learningOffset": 1e-9, "seed": 0}
 
 N_TOP_WORDS = 8
 
 
-def question_topics(posts: DataFrame, n_topics: int = 10, steps: int = 20) -> DataFrame:
+def question_topics(
+    posts: DataFrame, n_topics: int = 10, steps: int = 20, word_slots: int = WORD_SLOTS
+) -> DataFrame:
     """One row per question and topic, with the topic's ``weight`` in it and its ``top_words``.
 
     A question's weights add up to 1, and ``is_main`` marks the greatest. A question without any
     topical word gets equal weights.
     """
-    questions = materialize(question_words(posts))
-    n_questions = questions.count()
-    vocabulary = _topical_words(questions, n_questions, n_topics)
-    mixes, top_words = questions.selectExpr("*", f"array_repeat(0D, {n_topics}) AS mix"), []
-    if vocabulary:
-        # A word counts once per question, so that a few very long ones do not shape the topics.
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-        counted = spread(counter.transform(questions).select("question_id", "features"))
-        rate = min(1.0, max(1 / steps, MIN_QUESTIONS_PER_STEP / n_questions))
-        learner = LDA(k=n_topics, maxIter=steps, subsamplingRate=rate, learningOffset=1.0, seed=0)
-        model = learner.fit(counted)
-        mixes = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-        for topic in sorted(model.describeTopics(N_TOP_WORDS).collect()):
-            top_words.append(" ".join(vocabulary[index] for index in topic.termIndices))
+    with scratch_folder(posts.sparkSession) as scratch:
+        questions, n_questions = materialize_measured(question_words(posts), scratch, "count(*)")
+        topical = _topical_words(questions, n_questions, n_topics)
+        vocabulary, n_words = materialize_measured(topical, scratch, "count(*)")
+        mixes, top_words = questions.selectExpr("*", f"array_repeat(0D, {n_topics}) AS mix"), []
+        if n_words:
+            # A word counts once per question, so that a few very long ones do not shape the topics.
+            vectors = with_word_vector(questions, vocabulary, word_slots)
+            vectors = spread(materialize(vectors, scratch))
+            model = LDA(k=n_topics, maxIter=steps, featuresCol="present", **_SETTINGS).fit(vectors)
+            mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
+            top_words = _top_words(model, vocabulary, word_slots)
+        mixes = materialize(mixes.select("question_id", "mix"))
 
     weights = mixes.selectExpr("question_id", "mix", "posexplode_outer(mix) AS (topic, weight)")
     return weights.selectExpr(
@@ -54,7 +53,19 @@ def question_topics(posts: DataFrame, n_topics: int = 10, steps: int = 20) -> Da
     )
 
 
-def _topical_words(questions: DataFrame, n_questions: int, n_topics: int) -> list[str]:
+def _top_words(model: LDAModel, vocabulary: DataFrame, word_slots: int) -> list[str]:
+    """Per topic, the commonest word of each of its heaviest slots."""
+    commonest = "max_by(word, struct(n_questions, word)) AS word"
+    names = summarize(vocabulary, [f"{word_slot('word', word_slots)} AS slot"], commonest)
+    heaviest = model.describeTopics(N_TOP_WORDS).selectExpr(
+        "topic", "posexplode(termIndices) AS (place, slot)"
+    )
+    listed = "array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS words"
+    topics = summarize(heaviest.join(names, "slot", "left"), ["topic"], listed)
+    return [topic.words for topic in sorted(topics.collect())]
+
+
+def _topical_words(questions: DataFrame, n_questions: int, n_topics: int) -> DataFrame:
     """The words that tend to come again in a question that has them. No stop list is needed.
 
     Seeing a word that belongs to one of k topics makes it about k times as likely in the rest of
@@ -74,5 +85,4 @@ def _topical_words(questions: DataFrame, n_questions: int, n_topics: int) -> lis
     )
     lift = f"second_draws * {n_questions} / (first_draws * first_draws)"
     topical = words.where(f"n_questions >= {MIN_QUESTIONS_PER_WORD} AND 3 * {lift} >= {n_topics}")
-    commonest = topical.orderBy(F.desc("n_questions"), "word").limit(MAX_VOCABULARY)
-    return [row.word for row in commonest.collect()]
+    return topical.select("word", "n_questions")

@@ -9,8 +9,10 @@ from datetime import datetime
 from statistics import mean
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 from rowhouse.models import queries as models
+from rowhouse.models.questions import with_word_vector, word_slot
 from rowhouse.models.topics import question_topics
 from rowhouse.schemas import POSTS
 from rowhouse.sources.data_folder import site_table
@@ -115,3 +117,10 @@ def test_planted_topics_are_told_apart(spark, tmp_path):
     mixes = question_topics(site_table(spark, str(tmp_path), POSTS), n_topics=6)
     topics = grouped(mixes.where("is_main").collect(), "topic").values()
     assert sum(max(Counter(r.question_id % 3 for r in topic).values()) for topic in topics) >= 285
+
+
+def test_no_word_of_a_large_vocabulary_is_left_out(spark):
+    words = spark.range(60_000).selectExpr("id AS question_id", "concat('w', id) AS word")
+    questions = words.selectExpr("*", "array(word) AS words", f"{word_slot('word', 64)} AS slot")
+    vectors = with_word_vector(questions, words, 64).select("slot", vector_to_array("present"))
+    assert vectors.toDF("slot", "present").where("present[slot] = 1").count() == 60_000

@@ -8,6 +8,10 @@ import pytest
 
 from rowhouse.analytics import queries as analytics
 from rowhouse.audits import queries as audits
+from rowhouse.models import queries as models
+from rowhouse.models.questions import question_words, split_questions
+from rowhouse.schemas import POSTS
+from rowhouse.sources.data_folder import site_table
 from tests.support.session import settings
 
 WITHOUT_TEXTS = [
@@ -46,3 +50,11 @@ def test_reading_one_file_of_a_line_table_skips_the_others(spark, odd_site):
 
 def test_a_past_moment_reaches_the_scan(spark, odd_site):
     assert "LessThanOrEqual(creation_date," in plan_of(spark, analytics.posts_as_of, odd_site)
+
+
+def test_the_models_shuffle_questions_by_id_and_without_their_bodies(spark, odd_site):
+    posts = site_table(spark, odd_site, POSTS)
+    for questions in (question_words(posts), *split_questions(posts, models.CUTOFF, "tags")):
+        plan = questions._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"Exchange \w+\((\w+)#\w+, \d+\)", plan) == ["question_id"]
+        assert "body" not in plan.partition("Exchange")[0]
