@@ -1,14 +1,18 @@
 """Follow each code block through the versions of its post.
 
 Blocks are matched between neighbouring versions in two steps. Identical blocks pair off first.
-The rest are cut into *shingles*, pairs of adjacent words within a line, and the n-th occurrence of
-a shingle in the old version pairs with its n-th occurrence in the new one. Counting those pairs
-tells which blocks share code, in linear time: no block is compared with every other.
+The rest are cut into *shingles*: their words and signs, alone and in adjacent pairs. The n-th
+occurrence of a shingle in the old version pairs with its n-th occurrence in the new one. Counting
+those pairs tells which blocks share code, in linear time: no block is compared with every other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rowhouse.analytics.revisions import version_chain
 from rowhouse.functions import markdown
@@ -21,7 +25,7 @@ from rowhouse.storage.workspace import materialize
 MIN_OVERLAP = 0.5
 
 _STEP = ("post_id", "version", "history_id", "previous_id")
-_WORD = quote(r"(?U)\w+")
+_TOKEN = quote(r"(?U)\w+|[^\w \t]")
 
 
 def code_block_lineage(history: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
@@ -31,19 +35,32 @@ def code_block_lineage(history: DataFrame, min_overlap: float = MIN_OVERLAP) ->
     version ``previous_id``, both numbered as in ``revision_blocks``. ``change`` is one of
 
     * ``added`` or ``removed``, with a null for the block that does not exist;
-    * ``unchanged``, or ``moved`` if its place among the unchanged blocks is another;
+    * ``unchanged``, or ``moved`` if it is not among the most blocks that have kept their order;
+    * ``restored`` for a block that was removed earlier and is back, as after a rollback;
     * ``edited``, ``split`` (one row per piece) or ``merged`` (one row per source).
 
     ``similarity`` is the Dice coefficient of the two blocks' shingles. ``origin_history_id`` and
     ``origin_block_no`` name the block that was once added and that this one descends from, so
-    they identify a lineage. A merged block continues that of its largest source.
+    they identify a lineage. A merged block continues that of its largest source, and a restored
+    one that of the first identical block that its post lost.
     """
     blocks = _blocks_on_both_sides(history)
     changes = materialize(union_all([_kept(blocks), _reworked(blocks, min_overlap)]))
 
     this_block = "concat(history_id, ':', block_no)"
     previous_block = "concat(previous_id, ':', previous_block_no)"
-    parents = changes.where("is_heir").selectExpr(f"{this_block} node", f"{previous_block} target")
+    losses = summarize(
+        changes.where("change = 'removed'"),
+        ["post_id", "old_hash AS new_hash"],
+        f"min(struct(version, {previous_block} AS block)) AS loss",
+    )
+    is_back = "change = 'added' AND loss.version < version"
+    changes = changes.join(materialize(losses), ["post_id", "new_hash"], "left").selectExpr(
+        "* EXCEPT (change)",
+        f"if({is_back}, 'restored', change) AS change",
+        f"CASE WHEN is_heir THEN {previous_block} WHEN {is_back} THEN loss.block END AS target",
+    )
+    parents = changes.where("target IS NOT NULL").selectExpr(f"{this_block} AS node", "target")
     origins = follow_to_roots(parents).select("node", "root")
     named = changes.selectExpr("*", f"coalesce({this_block}, {previous_block}) AS node")
     return named.join(origins, "node", "left").selectExpr(
@@ -85,19 +102,39 @@ def _blocks_on_both_sides(history: DataFrame) -> DataFrame:
 
 
 def _kept(blocks: DataFrame) -> DataFrame:
-    def place_by(number: str) -> str:
-        return f"row_number() OVER (PARTITION BY history_id ORDER BY {number})"
-
-    return blocks.where("is_new AND twin_no IS NOT NULL").selectExpr(
+    twins = blocks.where("is_new AND twin_no IS NOT NULL")
+    listed = summarize(twins, _STEP, "sort_array(collect_list(struct(no, twin_no))) AS twins")
+    marked = listed.withColumn("stays", _in_longest_rising_run(F.col("twins.twin_no")))
+    return marked.selectExpr(*_STEP, "inline(arrays_zip(twins, stays))").selectExpr(
         *_STEP,
-        "no AS block_no",
-        "twin_no AS previous_block_no",
-        f"if({place_by('no')} = {place_by('twin_no')}, 'unchanged', 'moved') AS change",
+        "twins.no AS block_no",
+        "twins.twin_no AS previous_block_no",
+        "if(stays, 'unchanged', 'moved') AS change",
         "1D AS similarity",
         "true AS is_heir",
     )
 
 
+def _in_longest_rising_run(numbers: Column) -> Column:
+    """For each item of an array, whether it is in one longest increasing subsequence."""
+
+    def mark(items: list[int]) -> list[bool]:
+        least_ends, lengths = [], []
+        for item in items:
+            lengths.append(bisect_left(least_ends, item) + 1)
+            least_ends[lengths[-1] - 1 : lengths[-1]] = [item]
+        marks, wanted = [], len(least_ends)
+        for length in reversed(lengths):
+            marks.append(length == wanted)
+            wanted -= marks[-1]
+        return marks[::-1]
+
+    def mark_all(arrays: pa.Array) -> pa.Array:
+        return pa.array([mark(items) for items in arrays.to_pylist()], pa.list_(pa.bool_()))
+
+    return F.arrow_udf(mark_all, "array<boolean>")(numbers)
+
+
 def _reworked(blocks: DataFrame, min_overlap: float) -> DataFrame:
     """What became of the blocks that have no identical twin."""
     overlaps = _overlaps(blocks.where("twin_no IS NULL")).selectExpr(
@@ -131,7 +168,8 @@ def _reworked(blocks: DataFrame, min_overlap: float) -> DataFrame:
         previous_block_no IS NOT NULL AND n_pieces = 0 AND leads_old,
         NULL, previous_block_no, 'removed', NULL, false
     ) AS (applies, block_no, previous_block_no, change, similarity, is_heir)"""
-    return counted.selectExpr(*_STEP, outcomes).where("applies").drop("applies")
+    reports = counted.selectExpr(*_STEP, "old_hash", "new_hash", outcomes)
+    return reports.where("applies").drop("applies")
 
 
 def _overlaps(blocks: DataFrame) -> DataFrame:
@@ -141,14 +179,17 @@ def _overlaps(blocks: DataFrame) -> DataFrame:
     shingles = (
         blocks.selectExpr("*", f"min(is_new) {in_version} < max(is_new) {in_version} AS has_rival")
         .selectExpr("*", f"if(has_rival, {_shingles('content')}, array(0L)) AS shingles")
-        .selectExpr("*", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
+        .selectExpr("*", "size(shingles) AS size", "xxhash64(content) AS hash")
+        .selectExpr("*", "explode_outer(shingles) AS shingle")
     )
     occurrence = "row_number() OVER (PARTITION BY history_id, shingle, is_new ORDER BY no)"
     ends = {
         "block_no": "max(if(is_new, no, NULL))",
         "new_size": "max(if(is_new, size, NULL))",
+        "new_hash": "max(if(is_new, hash, NULL))",
         "previous_block_no": "max(if(is_new, NULL, no))",
         "old_size": "max(if(is_new, NULL, size))",
+        "old_hash": "max(if(is_new, NULL, hash))",
     }
     paired = summarize(
         shingles.selectExpr("*", f"{occurrence} AS occurrence"),
@@ -159,8 +200,9 @@ def _overlaps(blocks: DataFrame) -> DataFrame:
 
 
 def _shingles(code: str) -> str:
-    """Hashes of each pair of adjacent words in a line, where its start and end count as words."""
-    firsts, seconds = "concat(array(''), words)", "concat(words, array(''))"
+    """Hashes of a line's tokens, and of each pair of adjacent ones with its start and end."""
+    firsts, seconds = "concat(array(''), tokens)", "concat(tokens, array(''))"
     pairs = f"zip_with({firsts}, {seconds}, (a, b) -> xxhash64(a, ' ', b))"
-    of_line = let("words", f"regexp_extract_all(line, {_WORD}, 0)", pairs)
+    both = f"concat(transform(tokens, token -> xxhash64(token)), {pairs})"
+    of_line = let("tokens", f"regexp_extract_all(line, {_TOKEN}, 0)", both)
     return f"flatten(transform({markdown.filled_lines(code)}, line -> {of_line}))"

@@ -16,6 +16,15 @@ SHOW = "    print(result, sep, end)"
 OTHER = "    SELECT one FROM two"
 
 
+def lineage_of(spark, folder, versions: list[list[str]]):
+    common = {"PostId": 1, "PostHistoryTypeId": 5, "CreationDate": datetime(2020, 1, 1)}
+    rows = [common | {"Id": n, "Text": "\n\nand\n\n".join(v)} for n, v in enumerate(versions, 1)]
+    write_site_table(folder, POST_HISTORY, rows * 2)
+    return analytics.code_block_lineage(spark, str(folder)).select(
+        "version", "previous_block_no", "block_no", "change", "origin_history_id", "origin_block_no"
+    )
+
+
 def test_edits_moves_splits_merges_and_removals(spark, tmp_path):
     versions = [
         [f"{READ}\n{COUNT}", SHOW],
@@ -24,17 +33,11 @@ def test_edits_moves_splits_merges_and_removals(spark, tmp_path):
         [SHOW.replace("end", "flush"), f"{READ}\n{COUNT}"],
         [OTHER, f"{READ}\n{COUNT}"],
     ]
-    common = {"PostId": 1, "PostHistoryTypeId": 5, "CreationDate": datetime(2020, 1, 1)}
-    rows = [common | {"Id": n, "Text": "\n\nand\n\n".join(v)} for n, v in enumerate(versions, 1)]
-    write_site_table(tmp_path, POST_HISTORY, rows * 2)
-    found = analytics.code_block_lineage(spark, str(tmp_path)).select(
-        "version", "previous_block_no", "block_no", "change", "origin_history_id", "origin_block_no"
-    )
     expected = [
         (1, None, 1, "added", 1, 1),
         (1, None, 3, "added", 1, 3),
         (2, 3, 1, "moved", 1, 3),
-        (2, 1, 3, "moved", 1, 1),
+        (2, 1, 3, "unchanged", 1, 1),
         (3, 1, 1, "unchanged", 1, 3),
         (3, 3, 3, "split", 1, 1),
         (3, 3, 5, "split", 1, 1),
@@ -45,7 +48,28 @@ def test_edits_moves_splits_merges_and_removals(spark, tmp_path):
         (5, None, 1, "added", 5, 1),
         (5, 3, 3, "unchanged", 1, 1),
     ]
-    assert_rows(found, expected)
+    assert_rows(lineage_of(spark, tmp_path, versions), expected)
+
+
+def test_only_the_block_that_left_the_common_order_has_moved(spark, tmp_path):
+    found = lineage_of(spark, tmp_path, [[READ, COUNT, SHOW, OTHER], [OTHER, READ, COUNT, SHOW]])
+    expected = [(7, "moved"), (1, "unchanged"), (3, "unchanged"), (5, "unchanged")]
+    assert_rows(found.where("version = 2").select("previous_block_no", "change"), expected)
+
+
+def test_small_edits_and_rollbacks_keep_a_lineage_and_other_signs_do_not(spark, tmp_path):
+    codes = ["print(total)", "print(count)", "}", "+++ ---", "print(count)"]
+    expected = [
+        (1, None, 1, "added", 1, 1),
+        (2, 1, 1, "edited", 1, 1),
+        (3, 1, None, "removed", 1, 1),
+        (3, None, 1, "added", 3, 1),
+        (4, 1, None, "removed", 3, 1),
+        (4, None, 1, "added", 4, 1),
+        (5, 1, None, "removed", 4, 1),
+        (5, None, 1, "restored", 1, 1),
+    ]
+    assert_rows(lineage_of(spark, tmp_path, [[f"    {code}"] for code in codes]), expected)
 
 
 def test_every_code_block_is_accounted_for_on_both_sides(spark, site):
