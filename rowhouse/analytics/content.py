@@ -1,4 +1,4 @@
-"""What the versions of posts contain: shared code, web addresses and tags."""
+"""What the versions of posts contain: shared code, credited lines, web addresses and tags."""
 
 from __future__ import annotations
 
@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 
 from rowhouse.analytics.revisions import IS_VERSION, version_chain
 from rowhouse.functions import markdown
+from rowhouse.functions.fingerprints import text_digest
 from rowhouse.functions.text import tag_set, web_addresses
 from rowhouse.operators.frames import summarize
 from rowhouse.operators.skew import lookup_join
 
-# Shorter code, such as a lone import, is the same in many posts without having been copied.
-MIN_CLONE_CHARS = 30
 
-
-def code_clones(history: DataFrame, min_chars: int = MIN_CLONE_CHARS) -> DataFrame:
+def code_clones(history: DataFrame) -> DataFrame:
     """The code blocks that several posts have held, white space aside, and which had each first.
 
     Blocks are grouped by their SHA-256, ``fingerprint``, so no block is compared with another and
-    no code is shuffled. The ``first_`` columns find the code in ``revision_blocks``.
+    no code is shuffled. The ``first_`` columns find the code in ``revision_blocks``. Short code,
+    such as a lone import, is shared without having been copied; ``n_chars`` lets you leave it out.
     """
     blocks = history.where(IS_VERSION).selectExpr(
         "id", "post_id", "creation_date", f"posexplode({markdown.blocks('text')}) AS (place, block)"
@@ -34,7 +33,7 @@ def code_clones(history: DataFrame, min_chars: int = MIN_CLONE_CHARS) -> DataFra
         "count(DISTINCT post_id) AS n_posts",
         "min(use) AS first_use",
     )
-    return clones.where(f"n_posts > 1 AND n_chars >= {min_chars}").selectExpr(
+    return clones.where("n_posts > 1").selectExpr(
         "fingerprint",
         "n_chars",
         "n_posts",
@@ -45,6 +44,30 @@ def code_clones(history: DataFrame, min_chars: int = MIN_CLONE_CHARS) -> DataFra
     )
 
 
+def line_credits(history: DataFrame) -> DataFrame:
+    """Each filled line of a post's latest version, with the version that first had it.
+
+    Lines match apart from the spaces and tabs around them, so moving, indenting or restoring a
+    line keeps its credit. Of the earlier versions, only digests of their lines are shuffled.
+    """
+
+    def filled_lines(versions: DataFrame) -> DataFrame:
+        return (
+            versions.selectExpr("*", f"posexplode({markdown.lines('text')}) AS (place, line)")
+            .selectExpr("*", r"btrim(line, ' \t') AS bare")
+            .where("bare != ''")
+            .selectExpr("*", f"{text_digest('bare')} AS digest")
+        )
+
+    versions = history.where(IS_VERSION)
+    credit = "struct(creation_date, id AS history_id, user_id, user_display_name, content_license)"
+    credits = summarize(filled_lines(versions), ["post_id", "digest"], f"min({credit}) AS credit")
+    latest = summarize(versions, ["post_id"], "max(struct(creation_date, id, text)).text AS text")
+    credited = filled_lines(latest).join(credits, ["post_id", "digest"])
+    columns = ("post_id", "place + 1L AS line_no", "line", "credit.* EXCEPT (creation_date)")
+    return credited.selectExpr(*columns)
+
+
 def address_lifetimes(history: DataFrame) -> DataFrame:
     """Per post and web address in any of its versions: since when it was there, and if it still is.
 

@@ -6,7 +6,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowhouse.analytics import content, labelled, lineage, links, posts, revisions, tags, users
+from rowhouse.analytics import (
+    content,
+    labelled,
+    lineage,
+    links,
+    moderation,
+    posts,
+    revisions,
+    tags,
+    users,
+)
 from rowhouse.schemas import BADGES, COMMENTS, POST_HISTORY, POST_LINKS, POSTS, TAGS, USERS, VOTES
 from rowhouse.sinks.dataset import Dataset
 from rowhouse.sources.data_folder import lines_to_parse, site_table, site_tables
@@ -143,6 +153,16 @@ def code_clones(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.code_clones(site_table(spark, data_dir, POST_HISTORY))
 
 
+def post_line_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revision, author and licence behind each line of each post, for reuse with credit."""
+    return content.line_credits(site_table(spark, data_dir, POST_HISTORY))
+
+
+def post_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each post was closed, deleted, locked or protected."""
+    return moderation.status_periods(site_table(spark, data_dir, POST_HISTORY))
+
+
 def post_url_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web addresses that each post has ever held, and those that edits took out again."""
     return content.address_lifetimes(site_table(spark, data_dir, POST_HISTORY))

@@ -1,4 +1,4 @@
--- The code blocks of 30 or more characters, white space aside, that several posts have held.
+-- The code blocks, white space aside, that several posts have held.
 WITH bodies AS (
     SELECT DISTINCT id, post_id, creation_date, regexp_split_to_array(text, '\r?\n') AS lines
     FROM site_post_history
@@ -42,4 +42,4 @@ SELECT
     min(creation_date) AS first_used_at
 FROM blocks
 GROUP BY code
-HAVING n_posts > 1 AND n_chars >= 30
+HAVING n_posts > 1

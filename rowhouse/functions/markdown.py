@@ -41,9 +41,14 @@ def blocks(text: str) -> str:
     return f"flatten(transform({stretches}, (stretch, i) -> if(i % 2 = 1, {fenced}, {plain})))"
 
 
+def lines(text: str) -> str:
+    """The text's lines, which end at CRLF or LF."""
+    return rf"split({_with_line_feeds(text)}, '\n')"
+
+
 def filled_lines(text: str) -> str:
     """The text's non-empty lines. A null text has none."""
-    return rf"coalesce(array_remove(split({_with_line_feeds(text)}, '\n'), ''), array())"
+    return f"coalesce(array_remove({lines(text)}, ''), array())"
 
 
 def _with_line_feeds(text: str) -> str:

@@ -79,6 +79,14 @@ FIELD_HISTORY_TYPES = {"title": (1, 4, 7), "body": (2, 5, 8), "tags": (3, 6, 9)}
 WRITING_HISTORY_TYPES = tuple(range(1, 10))
 EDIT_HISTORY_TYPES = tuple(range(4, 10))
 
+# The history types that start and end each status of a post.
+STATUS_HISTORY_TYPES = {
+    "closed": (10, 11),
+    "deleted": (12, 13),
+    "locked": (14, 15),
+    "protected": (19, 20),
+}
+
 UNKNOWN = "Unknown"
 
 
