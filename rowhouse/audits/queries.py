@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.audits import attributes, dataset, identity, lines
 from rowhouse.operators import records
 from rowhouse.operators.formats import JSONL
-from rowhouse.plans.unpacking import unpacked_dump
 from rowhouse.schemas import (
     COMMENTS,
     DUMP_SCHEMAS,
+    DUMP_TABLES,
     POST_HISTORY,
     POSTS,
     USERS,
@@ -20,6 +20,7 @@ from rowhouse.schemas import (
     TableSchema,
 )
 from rowhouse.sources.data_folder import (
+    DUMP_LINES,
     dump_lines,
     export_lines,
     lines_to_parse,
@@ -28,16 +29,19 @@ from rowhouse.sources.data_folder import (
     site_tables,
 )
 from rowhouse.sources.text_files import read_folder
+from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import materialize, new_folder
 
 
-def scan_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_dump_lines(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = DUMP_TABLES
+) -> DataFrame:
     """Lines, row lines and bytes of each dump file.
 
     Nothing is parsed, so this is the cheap way to plan a load and to notice a truncated download.
+    ``data_dir`` may also be a folder of ``<Table>.xml`` files.
     """
-    with unpacked_dump(spark, data_dir) as dump:
-        return materialize(lines.line_counts(read_folder(spark, dump)))
+    return lines.line_counts(_lines_in(spark, data_dir, tables))
 
 
 def skipped_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +93,9 @@ def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reason why the dump's files would fail to load.
 
     There is one row per error, with its column and its line, so all can be fixed in one go.
+    ``data_dir`` may also be a folder of ``<Table>.xml`` files.
     """
-    with unpacked_dump(spark, data_dir) as dump:
-        rejected = records.rejected_lines(read_folder(spark, dump), DUMP_SCHEMAS)
-        return materialize(records.error_rows(rejected))
+    return records.error_rows(records.rejected_lines(_lines_in(spark, data_dir), DUMP_SCHEMAS))
 
 
 def jsonl_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,3 +192,9 @@ def _loaded_tables(
     spark: SparkSession, data_dir: str, schemas: Iterable[TableSchema]
 ) -> dict[str, DataFrame]:
     return {site_table_name(schema): site_table(spark, data_dir, schema) for schema in schemas}
+
+
+def _lines_in(spark: SparkSession, folder: str, tables: Sequence[str] = DUMP_TABLES) -> DataFrame:
+    """The lines of a dump, from a data folder's line table or else from the dump's own files."""
+    has_line_table = (Location.of(spark, folder) / f"{DUMP_LINES}.parquet").exists()
+    return (dump_lines if has_line_table else read_folder)(spark, folder, tables)

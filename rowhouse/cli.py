@@ -11,7 +11,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
-from inspect import getmodule
+from inspect import getmodule, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,7 @@ from rowhouse.operators.records import error_rows, rejected_lines
 from rowhouse.plans.ingest import ingest_dump, restore_release
 from rowhouse.plans.load import FAILED, SKIPPED, Export, LoadResult, OnError
 from rowhouse.plans.refresh import append_file, upsert_file
-from rowhouse.plans.release import build_release, compress_exports, record_manifest
+from rowhouse.plans.release import build_release, compress_exports, record_manifest, release_dataset
 from rowhouse.plans.replay import replay_quarantine
 from rowhouse.plans.verification import verify_release
 from rowhouse.schemas import DUMP_TABLES
@@ -46,9 +46,11 @@ def ingest(spark: SparkSession, args: Namespace) -> bool:
         tables=args.tables,
         lookups=args.lookups,
         schema_dir=args.schemas,
+        lookup_dir=args.lookup_files,
         on_error=OnError(args.on_error),
         export=Export(args.export),
         resume=args.resume,
+        job_name=args.job_name,
     )
     if args.register:
         _dataset(spark, args).register()
@@ -80,7 +82,7 @@ def infer(spark: SparkSession, args: Namespace) -> bool:
 def replay(spark: SparkSession, args: Namespace) -> bool:
     """Move the quarantined records whose faults are harmless into their tables."""
     for schema in find_schemas(spark, args.tables, args.schemas):
-        recovered = replay_quarantine(_dataset(spark, args), schema)
+        recovered = replay_quarantine(_dataset(spark, args), schema, Export(args.export))
         print(f"{schema.name}: recovered {recovered.count()} records")
     return True
 
@@ -88,7 +90,7 @@ def replay(spark: SparkSession, args: Namespace) -> bool:
 def append(spark: SparkSession, args: Namespace) -> bool:
     """Add to a dataset's tables the rows that only a later dump has."""
     for schema in find_schemas(spark, args.tables, args.schemas):
-        added = append_file(args.input, schema, _dataset(spark, args))
+        added = append_file(args.input, schema, _dataset(spark, args), Export(args.export))
         print(f"{schema.name}: appended {added.count()} rows")
     return True
 
@@ -97,7 +99,7 @@ def upsert(spark: SparkSession, args: Namespace) -> bool:
     """Make a new dataset from an older one and a later dump, keeping rows that have vanished."""
     old = Dataset.at(spark, args.datasets, args.base)
     for schema in find_schemas(spark, args.tables, args.schemas):
-        merged = upsert_file(args.input, schema, old, _dataset(spark, args))
+        merged = upsert_file(args.input, schema, old, _dataset(spark, args), Export(args.export))
         print(f"{schema.name}: {merged.count()} rows")
     return True
 
@@ -113,16 +115,26 @@ def verify(spark: SparkSession, args: Namespace) -> bool:
 
 def compress(spark: SparkSession, args: Namespace) -> bool:
     """Turn every JSONL file of an export folder into one bzip2 file."""
-    for file in compress_exports(spark, args.input, args.output):
-        print(file)
+    files = compress_exports(spark, args.input, args.output, args.in_parts)
+    if not files:
+        raise FileNotFoundError(f"{args.input} has no JSONL file")
+    print(*files, sep="\n")
+    return True
+
+
+def publish(spark: SparkSession, args: Namespace) -> bool:
+    """Verify a stored dataset, and turn it into the compressed JSONL files that are published."""
+    files = release_dataset(
+        _dataset(spark, args), args.output, args.tables, args.lookups, args.in_parts, args.schemas
+    )
+    print(*files, sep="\n")
     return True
 
 
 def release(spark: SparkSession, args: Namespace) -> bool:
     """Go from a dump straight to the compressed JSONL files that are published."""
-    files = build_release(
-        spark, args.input, args.output, args.quarantine, args.tables, args.lookups, args.in_parts
-    )
+    choices = (args.tables, args.lookups, args.in_parts, args.lookup_files)
+    files = build_release(spark, args.input, args.output, args.quarantine, *choices)
     record_manifest(files).orderBy("file_name").show(_SHOWN_ROWS, truncate=False)
     return True
 
@@ -136,12 +148,16 @@ def restore(spark: SparkSession, args: Namespace) -> bool:
         schema_dir=args.schemas,
         on_error=OnError(args.on_error),
     )
+    if not results:
+        raise FileNotFoundError(f"{args.input} has no file of these tables")
     return _report(_dataset(spark, args), results)
 
 
 def query(spark: SparkSession, args: Namespace) -> bool:
     """Run one of the ready-made queries on a data folder, and store its result as Parquet."""
-    result = _find_query(args.name)(spark, args.input)
+    run = _find_query(args.name)
+    options = {"in_parts": args.in_parts} if "in_parts" in signature(run).parameters else {}
+    result = run(spark, args.input, **options)
     Table(Location.of(spark, args.output), result.schema).write_if_empty(result).read().show()
     return True
 
@@ -158,7 +174,9 @@ _OPTIONS = {
     "exports": {"help": "a folder of exports other than the dataset's own"},
     "schemas": {"help": "a folder of <Table>.json files that replace the declared schemas"},
     "tables": {"nargs": "+", "default": DUMP_TABLES, "help": "by default all eight"},
-    "lookups": {"nargs": "*", "default": LOOKUP_TABLES, "choices": LOOKUP_TABLES},
+    "lookups": {"nargs": "*", "default": LOOKUP_TABLES, "help": "by default the packaged three"},
+    "lookup-files": {"help": "a folder with your own lookups, as <Name>.jsonl and <Name>.json"},
+    "job-name": {"default": "ingest", "help": "what the labels of the Spark jobs start with"},
     "on-error": {"default": OnError.FAIL.value, "choices": [choice.value for choice in OnError]},
     "export": {"default": Export.FILE.value, "choices": [choice.value for choice in Export]},
     "in-parts": {"action": "store_true", "help": "leave each file as a folder of parts"},
@@ -168,18 +186,20 @@ _OPTIONS = {
 }
 
 _COMMANDS = {
-    ingest: "input datasets dataset tables lookups schemas on-error export resume register",
+    ingest: "input datasets dataset tables lookups schemas lookup-files on-error export resume"
+    " register job-name",
     check: "input output tables schemas",
     errors: "datasets dataset tables",
     infer: "input output tables min-share",
-    replay: "datasets dataset tables schemas",
-    append: "input datasets dataset tables schemas",
-    upsert: "input datasets dataset base tables schemas",
+    replay: "datasets dataset tables schemas export",
+    append: "input datasets dataset tables schemas export",
+    upsert: "input datasets dataset base tables schemas export",
     verify: "datasets dataset unmatched exports tables schemas",
-    compress: "input output",
-    release: "input output quarantine tables lookups in-parts",
+    compress: "input output in-parts",
+    publish: "datasets dataset output tables lookups schemas in-parts",
+    release: "input output quarantine tables lookups lookup-files in-parts",
     restore: "input datasets dataset tables lookups schemas on-error",
-    query: "name input output",
+    query: "name input output in-parts",
 }
 
 
@@ -190,7 +210,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
         return 0 if args.command(spark, args) else 1
-    except (FileExistsError, FileNotFoundError, TableNotEmptyError, ValueError) as refusal:
+    except (OSError, TableNotEmptyError, ValueError) as refusal:
         logger.error("%s", refusal)
         return 1
 

@@ -21,7 +21,7 @@ _SAMPLES_PER_HOT_KEY = 32
 _SAMPLES_PER_LANE = 4
 
 # Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
-_MAX_LANES_PER_PARTITION = 4
+MAX_LANES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Salting:
         counts = facts.select(key).dropna().sample(rate, seed=0).groupBy(key).count()
         hottest = counts.where(f"count >= {rate * HOT_KEY_ROWS}").orderBy(F.desc("count"))
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        max_lanes = _MAX_LANES_PER_PARTITION * partitions
+        max_lanes = MAX_LANES_PER_PARTITION * partitions
         lanes = {
             value: min(max_lanes, 2 ** (count // _SAMPLES_PER_LANE).bit_length())
             for value, count in hottest.limit(MAX_HOT_KEYS).collect()
@@ -61,12 +61,16 @@ class Salting:
 
     @property
     def _lanes_of_row(self) -> str:
-        """The numbers of lanes are powers of two, so a few set lookups cover all hot keys."""
-        keys = defaultdict(list)
-        for value, lanes in self.lanes.items():
-            keys[lanes].append(value)
-        cases = " ".join(f"WHEN {is_one_of(self.key, keys[lanes])} THEN {lanes}" for lanes in keys)
-        return f"CASE {cases} ELSE 1 END" if cases else "1"
+        return lanes_of(self.key, self.lanes)
+
+
+def lanes_of(key: str, lanes: Mapping[int | str, int], otherwise: int = 1) -> str:
+    """The number of lanes of a row's ``key``. There are few such numbers, so set lookups do."""
+    keys = defaultdict(list)
+    for value, count in lanes.items():
+        keys[count].append(value)
+    cases = " ".join(f"WHEN {is_one_of(key, keys[count])} THEN {count}" for count in keys)
+    return f"CASE {cases} ELSE {otherwise} END" if cases else str(otherwise)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

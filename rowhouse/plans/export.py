@@ -11,8 +11,9 @@ from rowhouse.functions.errors import malformed_errors
 from rowhouse.functions.values import record_json, row_json
 from rowhouse.operators.frames import cached
 from rowhouse.operators.records import parse_lines
-from rowhouse.plans.load import exported
+from rowhouse.plans.load import Export, exported
 from rowhouse.schemas import TableSchema
+from rowhouse.sinks.dataset import Dataset
 from rowhouse.sinks.tables import VersionedTable
 from rowhouse.sinks.text_files import write_jsonl_shards
 from rowhouse.storage.location import Location
@@ -43,5 +44,15 @@ def export_table(
     rows: DataFrame, schema: TableSchema, folder: Location, num_shards: int = 0
 ) -> list[Location]:
     """Write typed rows, whose columns are in schema order, as JSONL that loads back to them."""
-    objects = rows.toDF(*schema.columns).selectExpr(f"{row_json(schema)} AS json")
-    return write_jsonl_shards(objects, folder / schema.name, num_shards)
+    return write_jsonl_shards(_objects(rows, schema), folder / schema.name, num_shards)
+
+
+def complete_export(dataset: Dataset, schema: TableSchema, export: Export = Export.FILE) -> None:
+    """Write the export of a table that has none, as after an update, from the table's own rows."""
+    target = dataset.export_file(schema.name)
+    if export is not Export.NONE and not target.exists():
+        export.write(_objects(dataset.read(schema), schema), target)
+
+
+def _objects(rows: DataFrame, schema: TableSchema) -> DataFrame:
+    return rows.toDF(*schema.columns).selectExpr(f"{row_json(schema)} AS json")

@@ -6,12 +6,13 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from rowhouse.concurrency import run_together
-from rowhouse.lookups import LOOKUP_TABLES, lookup_jsonl, lookup_schema
+from rowhouse.concurrency import labelled, run_together
+from rowhouse.lookups import LOOKUP_TABLES
 from rowhouse.operators.formats import JSONL
 from rowhouse.plans.load import SKIPPED, Export, LoadFailedError, LoadResult, OnError, load_table
 from rowhouse.schemas import DUMP_TABLES, TableSchema
 from rowhouse.sinks.dataset import Dataset
+from rowhouse.sources.lookup_files import Lookup, find_lookups
 from rowhouse.sources.schema_files import find_schemas
 from rowhouse.sources.text_files import find_file, read_lines, require_file
 from rowhouse.storage.location import AnyPath, Location
@@ -27,15 +28,17 @@ def ingest_dump(
     tables: Sequence[str] = DUMP_TABLES,
     lookups: Sequence[str] = LOOKUP_TABLES,
     schema_dir: AnyPath | None = None,
+    lookup_dir: AnyPath | None = None,
     on_error: OnError = OnError.FAIL,
     export: Export = Export.FILE,
     resume: bool = False,
+    job_name: str = "ingest",
 ) -> list[LoadResult]:
     """Load each ``<Table>.xml`` of ``input_dir`` and the lookups; one result per table.
 
     Before anything is written, every file must exist and no target may have rows. The tables then
     load side by side, each all or nothing: one that fails does not stop the others, and its
-    quarantine tells why it failed.
+    quarantine tells why it failed. Each one's Spark jobs are labelled ``<job_name>-<table>``.
 
     ``resume`` continues a run that was stopped. It goes by the stored outputs alone, skips the
     tables whose export is in place and completes the others.
@@ -44,8 +47,10 @@ def ingest_dump(
     source = Location.of(spark, input_dir)
     schemas = find_schemas(spark, tables, schema_dir)
     files = {schema.name: require_file(source, schema.name) for schema in schemas}
+    labels = find_lookups(spark, lookups, lookup_dir)
+    Export(export).require_possible(dataset)
     if not resume:
-        _require_empty(dataset, [*schemas, *map(lookup_schema, lookups)])
+        _require_empty(dataset, [*schemas, *(lookup.schema for lookup in labels)])
 
     def load_file(schema: TableSchema) -> LoadResult:
         lines = read_lines(files[schema.name], schema.name)
@@ -54,21 +59,22 @@ def ingest_dump(
     def unless_finished(table: str, load: Callable[[], LoadResult]) -> LoadResult:
         if resume and dataset.export_file(table).exists():
             return LoadResult(table, SKIPPED)
-        return _reporting_failure(load)
+        with labelled(spark, f"{job_name}-{table.lower()}"):
+            return _reporting_failure(load)
 
     loads = {schema.name: partial(load_file, schema) for schema in schemas}
-    loads |= {lookup: partial(publish_lookup, lookup, dataset, resume) for lookup in lookups}
+    loads |= {lookup.name: partial(publish_lookup, lookup, dataset, resume) for lookup in labels}
     return run_together(spark, (partial(unless_finished, *load) for load in loads.items()))
 
 
-def publish_lookup(lookup: str, dataset: Dataset, resume: bool = False) -> LoadResult:
+def publish_lookup(lookup: Lookup, dataset: Dataset, resume: bool = False) -> LoadResult:
     """Export a lookup beside the other exports, and load its table from that very file."""
-    export_file = dataset.export_file(lookup)
+    export_file = dataset.export_file(lookup.name)
     with staging(dataset.root) as stage:
-        file = (stage / export_file.name).write_bytes(lookup_jsonl(lookup))
+        file = (stage / export_file.name).write_bytes(lookup.content)
         result = load_table(
-            read_lines(file, lookup),
-            lookup_schema(lookup),
+            read_lines(file, lookup.name),
+            lookup.schema,
             dataset,
             record_format=JSONL,
             export=Export.NONE,
@@ -88,7 +94,7 @@ def restore_release(
 ) -> list[LoadResult]:
     """Rebuild the typed tables from those ``<Table>.jsonl[.bz2]`` files that a release has."""
     spark = dataset.spark
-    source = Location.of(spark, release_dir)
+    source = Location.of(spark, release_dir).require_folder()
     files = {table: file for table in tables if (file := find_file(source, table, JSONL))}
     schemas = find_schemas(spark, files, schema_dir)
     _require_empty(dataset, schemas)

@@ -17,8 +17,10 @@ from rowhouse.operators.frames import cached
 from rowhouse.operators.records import accepted, check_lines, error_rows, errors_of, json_of
 from rowhouse.schemas import TableSchema
 from rowhouse.sinks.dataset import MONTH, QUARANTINE_COLUMNS, Dataset
-from rowhouse.sinks.text_files import write_file_in_parts, write_single_file
-from rowhouse.storage.workspace import keep_as_superseded, staging
+from rowhouse.sinks.text_files import write_single_file
+from rowhouse.storage.joining import require_joinable
+from rowhouse.storage.location import Location
+from rowhouse.storage.workspace import staging
 
 LOADED = "loaded"
 FAILED = "failed"
@@ -39,8 +41,16 @@ class Export(str, Enum):
     PARTS = "parts"
     NONE = "none"
 
+    @classmethod
+    def of(cls, in_parts: bool) -> Export:
+        return cls.PARTS if in_parts else cls.FILE
 
-_EXPORT_WRITERS = {Export.FILE: write_single_file, Export.PARTS: write_file_in_parts}
+    def require_possible(self, dataset: Dataset) -> None:
+        if self is Export.FILE:
+            require_joinable(dataset.root)
+
+    def write(self, objects: DataFrame, target: Location) -> None:
+        write_single_file(objects, target, in_parts=self is Export.PARTS)
 
 
 @dataclass(frozen=True)
@@ -83,9 +93,9 @@ def checked_once(
         yield slim
 
 
-def rejects(checked: DataFrame) -> DataFrame:
+def rejects(checked: DataFrame, *keep: str) -> DataFrame:
     """What the quarantine gets of the lines from ``checked_once``."""
-    return checked.where("errors IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    return checked.where("errors IS NOT NULL").select(*QUARANTINE_COLUMNS, *keep)
 
 
 def exported(checked: DataFrame) -> DataFrame:
@@ -121,15 +131,17 @@ def load_table(
     table = dataset.monthly_table(schema) if by_month_of else dataset.table(schema)
     quarantine = dataset.quarantine(schema.name)
     export_file = dataset.export_file(schema.name)
-    write_export = _EXPORT_WRITERS.get(Export(export))
+    export = Export(export)
+    export.require_possible(dataset)
+    is_exported = export is not Export.NONE
     if resume:
         table.finish_appends()
     else:
         table.require_empty()
-    if write_export and export_file.exists():
-        keep_as_superseded(export_file, dataset.superseded_folder)
+    if is_exported:
+        dataset.withdraw_export(schema.name)
 
-    with checked_once(lines, schema, record_format, export=bool(write_export)) as checked:
+    with checked_once(lines, schema, record_format, export=is_exported) as checked:
         measures = ["count_if(is_clean)", "count(errors)", total("array_size(errors)")]
         n_clean, n_rejected, n_errors = checked.selectExpr(*measures).collect()[0]
         if n_errors and OnError(on_error) is OnError.FAIL:
@@ -145,9 +157,9 @@ def load_table(
                 writes.append(lambda: table.write_if_empty(rows))
             if n_rejected or quarantine.location.exists():
                 writes.append(lambda: quarantine.replace(rejects(checked)))
-            if write_export:
-                writes.append(lambda: write_export(exported(checked), staged_export))
+            if is_exported:
+                writes.append(lambda: export.write(exported(checked), staged_export))
             run_together(dataset.spark, writes)
-            if write_export:
+            if is_exported:
                 staged_export.move_to(export_file)
     return LoadResult(schema.name, LOADED, n_clean, n_rejected, n_errors)

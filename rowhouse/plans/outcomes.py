@@ -8,9 +8,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from rowhouse.functions.sql import count_present, identifier, quote, total
-from rowhouse.operators.frames import literal_frame, summarize_each, union_all
+from rowhouse.lookups import lookup_schema
+from rowhouse.operators.frames import literal_frame, summarize, summarize_each, union_all
 from rowhouse.plans.load import LoadResult
-from rowhouse.schemas import TableSchema
+from rowhouse.schemas import TableSchema, snake_case
 from rowhouse.sinks.dataset import Dataset
 
 RESULTS_SCHEMA = (
@@ -48,6 +49,13 @@ def describe_dataset(dataset: Dataset, schemas: Sequence[TableSchema], *measures
     )
 
 
+def lookup_usage(dataset: Dataset, lookup: str, labelled: DataFrame) -> DataFrame:
+    """Each ``Id, Type`` of a stored lookup, with the number of ``labelled`` rows that have it."""
+    labels = dataset.table(lookup_schema(lookup)).read()
+    uses = summarize(labelled, [f"{snake_case(lookup)}_id AS Id"], "count(*) AS n")
+    return labels.join(uses, "Id", "left").selectExpr("Id", "Type", "coalesce(n, 0) AS n_uses")
+
+
 def _table_rows(dataset: Dataset, schemas: Sequence[TableSchema]) -> DataFrame:
     def rows_of(schema: TableSchema) -> DataFrame:
         return dataset.table(schema).read().selectExpr(
@@ -62,16 +70,16 @@ def _table_rows(dataset: Dataset, schemas: Sequence[TableSchema]) -> DataFrame:
 
 def _export_rows(dataset: Dataset, schemas: Sequence[TableSchema]) -> DataFrame:
     def rows_of(schema: TableSchema) -> DataFrame:
-        places = (dataset.export_file(schema.name), dataset.export_folder / schema.name)
-        stored = [place.pattern for place in places if place.exists()]
-        lines = dataset.spark.read.text(stored, recursiveFileLookup=True)
+        export = dataset.export_file(schema.name)
+        lines = dataset.spark.read.text([export.pattern] if export.exists() else [])
         return lines.selectExpr(f"{quote(schema.name)} AS table_name", "true AS in_export")
 
     return union_all(map(rows_of, schemas))
 
 
 def _quarantine_rows(dataset: Dataset, schemas: Sequence[TableSchema]) -> DataFrame:
-    versions = (dataset.quarantine(schema.name).current().location for schema in schemas)
+    quarantines = (each for schema in schemas for each in dataset.quarantines(schema.name))
+    versions = (quarantine.current().location for quarantine in quarantines)
     stored = (version.pattern for version in versions if version.exists())
     lines = dataset.spark.read.schema("table_name string").parquet(*stored)
     return lines.selectExpr("table_name", "true AS in_quarantine")

@@ -2,11 +2,12 @@
 
 Each query writes into a fresh folder under the cluster's shared folder and returns what it wrote,
 read back from there. Jobs that take files get them unpacked from the folder's line tables.
+Where that folder is on a store that cannot join files, pass ``in_parts=True``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -16,17 +17,28 @@ from rowhouse.concurrency import run_together
 from rowhouse.functions.sql import identifier, quote, total
 from rowhouse.lookups import LOOKUP_TABLES, lookup_schema
 from rowhouse.operators.formats import JSONL
-from rowhouse.operators.frames import summarize, summarize_each, union_labelled
+from rowhouse.operators.frames import literal_frame, summarize, summarize_each, union_labelled
 from rowhouse.operators.merge import upsert
-from rowhouse.operators.records import clean_rows
-from rowhouse.plans import export, ingest, refresh, release, replay, subset, verification
-from rowhouse.plans.load import Export, OnError, load_table, with_month
-from rowhouse.plans.outcomes import describe_dataset, results_frame
+from rowhouse.operators.records import check_lines, clean_rows
+from rowhouse.plans import (
+    erasure,
+    export,
+    ingest,
+    refresh,
+    rejoining,
+    release,
+    replay,
+    subset,
+    verification,
+)
+from rowhouse.plans.load import Export, LoadResult, OnError, load_table, with_month
+from rowhouse.plans.outcomes import describe_dataset, lookup_usage, results_frame
 from rowhouse.plans.unpacking import unpacked, unpacked_dump
 from rowhouse.schemas import (
     BADGES,
     COMMENTS,
     DUMP_SCHEMAS,
+    DUMP_TABLES,
     POST_HISTORY,
     POST_LINKS,
     POSTS,
@@ -34,7 +46,6 @@ from rowhouse.schemas import (
     USERS,
     VOTES,
     TableSchema,
-    snake_case,
 )
 from rowhouse.sinks.dataset import MONTH, Dataset
 from rowhouse.sinks.tables import Table, TableNotEmptyError
@@ -47,6 +58,7 @@ from rowhouse.sinks.text_files import (
 from rowhouse.sources import data_folder
 from rowhouse.sources.data_folder import export_lines, lines_to_parse, site_table
 from rowhouse.sources.exports import read_objects, text_columns
+from rowhouse.sources.lookup_files import Lookup
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import new_folder, scratch_folder
 
@@ -57,7 +69,7 @@ DUMPED_ON = date(2021, 4, 6)
 LABELLED = {"PostType": POSTS, "PostHistoryType": POST_HISTORY, "VoteType": VOTES}
 
 
-def ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_dump(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load the dump and the lookups, tolerating no error. Per table: its fate and its rows.
 
     A table with any error is ``failed`` and has no rows, so nobody works with part of a file
@@ -65,7 +77,7 @@ def ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dataset = Dataset.fresh(spark)
     with unpacked_dump(spark, data_dir) as dump:
-        results = ingest.ingest_dump(dump, dataset)
+        results = ingest.ingest_dump(dump, dataset, export=Export.of(in_parts))
     schemas = [*DUMP_SCHEMAS, *map(lookup_schema, LOOKUP_TABLES)]
     stored = describe_dataset(dataset, schemas, "n_loaded")
     return stored.join(results_frame(dataset, results), "table_name").selectExpr(
@@ -73,14 +85,13 @@ def ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_dump_quarantine(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load all that is usable in the dump. Per table: where its row lines went.
 
     Each row line is either loaded or quarantined, so the counts show that none was lost.
     """
     dataset = Dataset.fresh(spark)
-    with unpacked_dump(spark, data_dir) as dump:
-        results = ingest.ingest_dump(dump, dataset, on_error=OnError.QUARANTINE)
+    results = _ingest_usable(data_dir, dataset, DUMP_TABLES, LOOKUP_TABLES, in_parts)
     measures = ("n_loaded", "n_quarantined", "n_exported")
     stored = describe_dataset(dataset, DUMP_SCHEMAS, *measures)
     return stored.join(results_frame(dataset, results), "table_name").selectExpr(
@@ -88,12 +99,14 @@ def ingest_dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_table(spark: SparkSession, data_dir: str, schema: TableSchema = USERS) -> DataFrame:
+def ingest_table(
+    spark: SparkSession, data_dir: str, schema: TableSchema = USERS, in_parts: bool = False
+) -> DataFrame:
     """Load one file into both outputs. Per attribute: its values in the table and in the export.
 
     The export has more of them where records were rejected or attributes are undeclared.
     """
-    dataset = _ingested(spark, data_dir, schema)
+    dataset = _ingested(spark, data_dir, schema, in_parts)
     names = (f"if({identifier(name)} IS NULL, NULL, {quote(name)})" for name in schema.columns)
     values = {
         "table": dataset.table(schema).read().selectExpr(f"explode(array({', '.join(names)}))"),
@@ -109,44 +122,44 @@ def ingest_table(spark: SparkSession, data_dir: str, schema: TableSchema = USERS
     )
 
 
-def ingest_badges(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_badges(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load and export the badge awards, and return their table."""
-    return _ingested_table(spark, data_dir, BADGES)
+    return _ingested(spark, data_dir, BADGES, in_parts).table(BADGES).read()
 
 
-def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_comments(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load and export the comments, and return their table."""
-    return _ingested_table(spark, data_dir, COMMENTS)
+    return _ingested(spark, data_dir, COMMENTS, in_parts).table(COMMENTS).read()
 
 
-def ingest_post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_post_history(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load and export the revisions with their full texts, and return their table."""
-    return _ingested_table(spark, data_dir, POST_HISTORY)
+    return _ingested(spark, data_dir, POST_HISTORY, in_parts).table(POST_HISTORY).read()
 
 
-def ingest_post_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_post_links(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load and export the links between posts, and return their table."""
-    return _ingested_table(spark, data_dir, POST_LINKS)
+    return _ingested(spark, data_dir, POST_LINKS, in_parts).table(POST_LINKS).read()
 
 
-def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_posts(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load and export the questions, answers and other posts, and return their table."""
-    return _ingested_table(spark, data_dir, POSTS)
+    return _ingested(spark, data_dir, POSTS, in_parts).table(POSTS).read()
 
 
-def ingest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_tags(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load and export the tag list, and return its table."""
-    return _ingested_table(spark, data_dir, TAGS)
+    return _ingested(spark, data_dir, TAGS, in_parts).table(TAGS).read()
 
 
-def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_users(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load and export the user profiles, and return their table."""
-    return _ingested_table(spark, data_dir, USERS)
+    return _ingested(spark, data_dir, USERS, in_parts).table(USERS).read()
 
 
-def ingest_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_votes(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load and export the votes, and return their table."""
-    return _ingested_table(spark, data_dir, VOTES)
+    return _ingested(spark, data_dir, VOTES, in_parts).table(VOTES).read()
 
 
 def ingest_history_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +245,17 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset.fresh(spark)
     lines = lines_to_parse(spark, data_dir, COMMENTS)
     load_table(lines, COMMENTS, dataset, on_error=OnError.QUARANTINE, export=Export.NONE)
-    return replay.replay_quarantine(dataset, COMMENTS)
+    return replay.replay_quarantine(dataset, COMMENTS, Export.NONE)
+
+
+def rejoin_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump with the records that stray line breaks cut apart, and return those.
+
+    A record that is whole again but not ``is_clean`` is quarantined like any other.
+    """
+    lines = data_folder.dump_lines(spark, data_dir)
+    rejoined = rejoining.load_rejoined(lines, Dataset.fresh(spark), export=Export.NONE)
+    return rejoined.selectExpr("line_id", "last_line_id", "table_name", "line record", "is_clean")
 
 
 def write_table_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,29 +292,33 @@ def write_table_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_jsonl(spark: SparkSession, data_dir: str, num_shards: int = 0) -> DataFrame:
+def export_jsonl(
+    spark: SparkSession, data_dir: str, num_shards: int = 0, in_parts: bool = False
+) -> DataFrame:
     """Export the raw revisions as JSON Lines shards, and return the export.
 
     Shards suit a file that is too large to be one download. 0 leaves their number to Spark.
     """
-    write = partial(write_jsonl_shards, num_shards=num_shards)
+    write = partial(write_jsonl_shards, num_shards=num_shards, in_parts=in_parts)
     return _export_records(spark, data_dir, POST_HISTORY, write).drop("file_name")
 
 
-def export_json_array(spark: SparkSession, data_dir: str, num_shards: int = 4) -> DataFrame:
+def export_json_array(
+    spark: SparkSession, data_dir: str, num_shards: int = 4, in_parts: bool = False
+) -> DataFrame:
     """Export the raw comments as shards that are each one JSON array, and return the export.
 
     This is for consumers whose JSON readers take whole documents only.
     """
-    write = partial(write_json_arrays, num_shards=num_shards)
+    write = partial(write_json_arrays, num_shards=num_shards, in_parts=in_parts)
     return _export_records(spark, data_dir, COMMENTS, write).drop("file_name")
 
 
-def export_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_single_file(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Export the raw badge awards as the one file ``Badges.jsonl``, and return the export."""
 
     def write(objects: DataFrame, prefix: Location) -> list[Location]:
-        return [write_single_file(objects, prefix.parent / JSONL.file_name(prefix.name))]
+        return [write_single_file(objects, prefix.parent / JSONL.file_name(prefix.name), in_parts)]
 
     return _export_records(spark, data_dir, BADGES, write)
 
@@ -327,18 +354,19 @@ def export_tag_subset(spark: SparkSession, data_dir: str, tag: str | None = None
     )
 
 
-def build_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_release(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Turn the dump into the eleven published files, and return their manifest.
 
     The manifest is taken from the compressed files themselves, so it also proves that they open.
     """
     output = new_folder(spark, "release")
     with unpacked_dump(spark, data_dir) as dump:
-        files = release.build_release(spark, dump, output / "files", output / "quarantine")
+        folders = (dump, output / "files", output / "quarantine")
+        files = release.build_release(spark, *folders, in_parts=in_parts)
     return release.record_manifest(files)
 
 
-def compress_jsonl_bz2(spark: SparkSession, data_dir: str) -> DataFrame:
+def compress_jsonl_bz2(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Compress each file of the JSONL release, and return checksums of what they inflate to.
 
     Lines are not interpreted: blank and damaged ones stay, in their order.
@@ -346,22 +374,66 @@ def compress_jsonl_bz2(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = data_folder.line_table(spark, data_dir, data_folder.EXPORT_LINES)
     jsonl = lines.where(f"endswith(file_name, {quote(JSONL.extension)})")
     with scratch_folder(spark) as exports:
-        unpack_files(jsonl, exports)
-        files = release.compress_exports(spark, exports, new_folder(spark, "release"))
+        unpack_files(jsonl, exports, in_parts)
+        files = release.compress_exports(spark, exports, new_folder(spark, "release"), in_parts)
     return release.checksum_manifest(spark, files)
 
 
-def verify_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_release(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Load and export the dump, then pair the exports off with the tables.
 
     ``n_unmatched`` is 0 if whoever loads the published files gets exactly the tables' rows.
     """
     dataset = Dataset.fresh(spark)
-    with unpacked_dump(spark, data_dir) as dump:
-        ingest.ingest_dump(dump, dataset, lookups=(), on_error=OnError.QUARANTINE)
+    _ingest_usable(data_dir, dataset, DUMP_TABLES, (), in_parts)
     return verification.verify_release(dataset, dataset.export_folder, dataset.root / "unmatched")
 
 
+def release_updated_dataset(
+    spark: SparkSession, data_dir: str, in_parts: bool = False
+) -> DataFrame:
+    """Extend a copy of the loaded tables from the dump, replay its rejects, and release them.
+
+    Per table: its rows from each of those steps, the lines that stay in quarantine, and the objects
+    and values in its release file.
+    """
+    dataset = Dataset.fresh(spark)
+    Export.of(in_parts).require_possible(dataset)
+
+    def update(schema: TableSchema) -> dict:
+        old = site_table(spark, data_dir, schema).dropDuplicates(["id"]).toDF(*schema.columns)
+        n_old = dataset.table(schema).write_if_empty(old).read().count()
+        lines = lines_to_parse(spark, data_dir, schema)
+        appended = refresh.append_lines(lines, schema, dataset, Export.NONE)
+        recovered = replay.replay_quarantine(dataset, schema, Export.of(in_parts))
+        counts = {"n_old": n_old, "n_appended": appended.count(), "n_recovered": recovered.count()}
+        return {"table_name": schema.name, **counts}
+
+    updates = run_together(spark, (partial(update, schema) for schema in DUMP_SCHEMAS))
+    files = release.release_dataset(dataset, dataset.root / "release", in_parts=in_parts)
+    released = release.record_manifest(files).selectExpr(
+        "split_part(file_name, '.', 1) AS table_name", "n_records AS n_released", "n_values"
+    )
+    columns = "table_name: string, n_old: bigint, n_appended: bigint, n_recovered: bigint"
+    return (
+        literal_frame(spark, updates, columns)
+        .join(describe_dataset(dataset, DUMP_SCHEMAS, "n_quarantined"), "table_name")
+        .join(released, "table_name")
+    )
+
+
+def erase_users(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """Copy the loaded tables without some users. Per affected row: what was done to it.
+
+    By default the users are those who have closed their accounts: the dump has no record of them.
+    """
+    tables = {schema: site_table(spark, data_dir, schema) for schema in erasure.USER_COLUMNS}
+    if users is None:
+        dumped = check_lines(lines_to_parse(spark, data_dir, USERS), USERS)
+        users = tables[USERS].select("id").subtract(dumped.where("is_record").select("typed.Id"))
+    return erasure.erase_users(tables, users, Dataset.fresh(spark))
+
+
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the dump's posts with the loaded ones into a new table, and return that.
 
@@ -414,24 +486,26 @@ def user_versions(
     return apply(_dumped_rows(spark, data_dir, USERS), dumped_on)
 
 
-def _ingested(spark: SparkSession, data_dir: str, schema: TableSchema) -> Dataset:
-    dataset = Dataset.fresh(spark)
-    tables = [schema.name]
-    with unpacked_dump(spark, data_dir, tables) as dump:
-        ingest.ingest_dump(dump, dataset, tables=tables, lookups=(), on_error=OnError.QUARANTINE)
-    return dataset
+def _ingest_usable(
+    data_dir: str, dataset: Dataset, tables: Sequence[str], lookups: Sequence[str], in_parts: bool
+) -> list[LoadResult]:
+    form = Export.of(in_parts)
+    form.require_possible(dataset)
+    with unpacked_dump(dataset.spark, data_dir, tables) as dump:
+        return ingest.ingest_dump(
+            dump, dataset, tables=tables, lookups=lookups, on_error=OnError.QUARANTINE, export=form
+        )
 
 
-def _ingested_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    return _ingested(spark, data_dir, schema).table(schema).read()
+def _ingested(spark: SparkSession, data_dir: str, schema: TableSchema, in_parts: bool) -> Dataset:
+    dataset = Dataset.fresh(spark)
+    _ingest_usable(data_dir, dataset, [schema.name], (), in_parts)
+    return dataset
 
 
 def _lookup_usage(dataset: Dataset, data_dir: str, lookup: str) -> DataFrame:
-    ingest.publish_lookup(lookup, dataset)
-    labels = dataset.table(lookup_schema(lookup)).read()
-    labelled = site_table(dataset.spark, data_dir, LABELLED[lookup])
-    uses = summarize(labelled, [f"{snake_case(lookup)}_id AS Id"], "count(*) AS n")
-    return labels.join(uses, "Id", "left").selectExpr("Id", "Type", "coalesce(n, 0) AS n_uses")
+    ingest.publish_lookup(Lookup.packaged(lookup), dataset)
+    return lookup_usage(dataset, lookup, site_table(dataset.spark, data_dir, LABELLED[lookup]))
 
 
 def _export_records(
@@ -451,8 +525,7 @@ def _export_records(
 
 
 def _incoming_rows(spark: SparkSession, data_dir: str, schema: TableSchema, dataset: Dataset):
-    lines = lines_to_parse(spark, data_dir, schema)
-    return refresh.incoming_rows(lines, schema, dataset.quarantine(schema.name))
+    return refresh.incoming_rows(lines_to_parse(spark, data_dir, schema), schema, dataset)
 
 
 def _dumped_rows(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rowhouse.functions.sql import identifier, is_one_of
+from rowhouse.functions.sql import identifier, is_one_of, total
 from rowhouse.operators.frames import literal_frame, summarize, union_labelled
 from rowhouse.operators.merge import (
     first_versions,
@@ -19,34 +20,68 @@ from rowhouse.operators.merge import (
     upsert,
 )
 from rowhouse.operators.records import accepted
-from rowhouse.plans.load import checked_once, rejects, with_month
+from rowhouse.plans.export import complete_export
+from rowhouse.plans.load import Export, checked_once, rejects, with_month
 from rowhouse.schemas import TableSchema, snake_case
 from rowhouse.sinks.dataset import MONTH, Dataset
-from rowhouse.sinks.tables import Table, VersionedTable
+from rowhouse.sinks.tables import Table
 from rowhouse.sources.text_files import read_lines, require_file
 from rowhouse.storage.location import AnyPath, Location
-from rowhouse.storage.workspace import keep_as_superseded, materialize, staging
+from rowhouse.storage.workspace import (
+    keep_as_superseded,
+    materialize,
+    materialize_measured,
+    scratch_folder,
+    staging,
+)
 
 _MONTH_REPORT = "month: string, action: string, rows_before: bigint, rows_after: bigint"
 
 
-def upsert_file(input_dir: AnyPath, schema: TableSchema, old: Dataset, new: Dataset) -> DataFrame:
+def upsert_file(
+    input_dir: AnyPath,
+    schema: TableSchema,
+    old: Dataset,
+    new: Dataset,
+    export: Export = Export.FILE,
+) -> DataFrame:
     """Merge a table of ``old`` with its file in a later dump, into ``new``; return the result.
 
     Rows that the dump no longer has are kept. ``old`` is only read, so a stop cannot harm it.
     """
+    export.require_possible(new)
     merged = new.table(schema)
     merged.require_empty()
-    with _incoming_file(input_dir, schema, new) as rows:
+    with incoming_rows(_numbered_lines(input_dir, schema, new), schema, new) as rows:
         combined = upsert(old.read(schema), rows, "id").drop("action")
-        return merged.write_if_empty(combined.toDF(*schema.columns)).read()
+        new.withdraw_export(schema.name)
+        merged.write_if_empty(combined.toDF(*schema.columns))
+    complete_export(new, schema, export)
+    return merged.read()
+
+
+def append_file(
+    input_dir: AnyPath, schema: TableSchema, dataset: Dataset, export: Export = Export.FILE
+) -> DataFrame:
+    """``append_lines`` from a table's file in a later dump."""
+    return append_lines(_numbered_lines(input_dir, schema, dataset), schema, dataset, export)
 
 
-def append_file(input_dir: AnyPath, schema: TableSchema, dataset: Dataset) -> DataFrame:
-    """Append to a table the rows that only its file in a later dump has, and return them."""
+def append_lines(
+    lines: DataFrame, schema: TableSchema, dataset: Dataset, export: Export = Export.FILE
+) -> DataFrame:
+    """Append to a table the rows that only the numbered lines of a later dump have; return them.
+
+    Their rejects get a quarantine of their own, and the table's export is brought up to date.
+    Appending the same dump again changes nothing.
+    """
+    export.require_possible(dataset)
     table = dataset.loaded_table(schema)
-    with _incoming_file(input_dir, schema, dataset) as rows:
-        return append_missing(table, rows.toDF(*schema.columns))
+    with incoming_rows(lines, schema, dataset) as rows:
+        withdraw_export = partial(dataset.withdraw_export, schema.name)
+        added = append_missing(table, rows.toDF(*schema.columns), withdraw_export)
+    complete_export(dataset, schema, export)
+    return added
 
 
 def current_rows(clean: DataFrame) -> DataFrame:
@@ -56,24 +91,36 @@ def current_rows(clean: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def incoming_rows(
-    lines: DataFrame, schema: TableSchema, quarantine: VersionedTable
-) -> Iterator[DataFrame]:
-    """The ``current_rows`` of numbered dump lines, after their rejects are quarantined."""
-    with checked_once(lines, schema) as checked:
-        quarantine.replace(rejects(checked))
+def incoming_rows(lines: DataFrame, schema: TableSchema, dataset: Dataset) -> Iterator[DataFrame]:
+    """The ``current_rows`` of numbered dump lines, after their rejects are quarantined.
+
+    A dump is known by a hash of its lines, wherever it lies. So it never overwrites the rejects of
+    another, and if it comes again, those of its own that were recovered do not come back.
+    """
+    with checked_once(lines.selectExpr("*", "xxhash64(line) AS line_hash"), schema) as checked:
+        content = checked.selectExpr(total("CAST(line_hash AS decimal(28))")).first()[0]
+        quarantine = dataset.update_quarantine(schema.name, f"{int(content) % 2**64:016x}")
+        if not quarantine.current().location.exists():
+            quarantine.replace(rejects(checked, "line_id"))
         yield current_rows(accepted(checked, "line_id"))
 
 
-def append_missing(table: Table, source: DataFrame) -> DataFrame:
+def append_missing(
+    table: Table, source: DataFrame, before_change: Callable[[], None] = lambda: None
+) -> DataFrame:
     """Append the rows whose id the table lacks, however old they are, and return them.
 
     Existing files are not touched. What is missing is worked out from the table itself, so the
-    job can be repeated at any point.
+    job can be repeated at any point. ``before_change`` is called if there is anything to append.
     """
     table.finish_appends()
     batch = table.next_batch_name()
-    table.append_once(missing_rows(table.read(), source, "id"), batch)
+    with scratch_folder(source.sparkSession) as scratch:
+        missing = missing_rows(table.read(), source, "id")
+        missing, count = materialize_measured(missing, scratch, "count(*)")
+        if count:
+            before_change()
+            table.append_once(missing, batch)
     return table.read(batch)
 
 
@@ -143,9 +190,6 @@ def apply_snapshot(history: Location, snapshot: DataFrame, key: str, day: date)
     return target.read()
 
 
-def _incoming_file(
-    input_dir: AnyPath, schema: TableSchema, dataset: Dataset
-) -> AbstractContextManager[DataFrame]:
+def _numbered_lines(input_dir: AnyPath, schema: TableSchema, dataset: Dataset) -> DataFrame:
     file = require_file(Location.of(dataset.spark, input_dir), schema.name)
-    lines = read_lines(file, schema.name, numbered=True)
-    return incoming_rows(lines, schema, dataset.quarantine(schema.name))
+    return read_lines(file, schema.name, numbered=True)

@@ -10,20 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.concurrency import run_together
 from rowhouse.functions.sql import quote, total
-from rowhouse.lookups import LOOKUP_TABLES, lookup_jsonl
+from rowhouse.lookups import LOOKUP_TABLES
 from rowhouse.operators.formats import JSONL
 from rowhouse.operators.frames import literal_frame, summarize, union_all
+from rowhouse.operators.records import rejected_lines
 from rowhouse.plans.export import export_records
+from rowhouse.plans.verification import verify_release
 from rowhouse.schemas import DUMP_TABLES
 from rowhouse.sinks.bzip2 import compress_file, inflated_lines
-from rowhouse.sinks.dataset import QUARANTINE_SCHEMA
+from rowhouse.sinks.dataset import QUARANTINE_SCHEMA, Dataset
 from rowhouse.sinks.tables import VersionedTable
-from rowhouse.sinks.text_files import write_file_in_parts, write_single_file
+from rowhouse.sinks.text_files import write_single_file
 from rowhouse.sources.exports import read_objects
+from rowhouse.sources.lookup_files import Lookup, find_lookups
+from rowhouse.sources.schema_files import find_schemas
 from rowhouse.sources.text_files import read_lines, require_file
-from rowhouse.storage.joining import join_files
+from rowhouse.storage.joining import join_files, require_joinable
 from rowhouse.storage.location import AnyPath, Location
-from rowhouse.storage.workspace import staging
+from rowhouse.storage.workspace import new_folder, scratch_folder, staging
 
 
 def build_release(
@@ -34,6 +38,7 @@ def build_release(
     tables: Sequence[str] = DUMP_TABLES,
     lookups: Sequence[str] = LOOKUP_TABLES,
     in_parts: bool = False,
+    lookup_dir: AnyPath | None = None,
 ) -> list[Location]:
     """Go from the dump straight to one ``<Table>.jsonl.bz2`` per table and lookup.
 
@@ -44,57 +49,80 @@ def build_release(
         Location.of(spark, folder) for folder in (input_dir, release_dir, quarantine_dir)
     )
     files = {table: require_file(source, table) for table in tables}
-    targets = {name: release / f"{JSONL.file_name(name)}.bz2" for name in (*tables, *lookups)}
-    for target in targets.values():
-        target.require_absent()
+    labels = find_lookups(spark, lookups, lookup_dir)
+    targets = _free_targets(release, [*tables, *lookups], in_parts)
+    if lookup_dir:
+        _require_clean(spark, labels)
 
     def release_table(table: str) -> None:
         export_records(
             read_lines(files[table], table),
-            partial(write_file_in_parts if in_parts else write_single_file, target=targets[table]),
+            partial(write_single_file, target=targets[table], in_parts=in_parts),
             VersionedTable(quarantines / table, QUARANTINE_SCHEMA),
         )
 
     run_together(spark, (partial(release_table, table) for table in tables))
-    with staging(release) as stage:
-        for lookup in lookups:
-            join_files([bz2.compress(lookup_jsonl(lookup))], stage, targets[lookup])
+    for lookup in labels:
+        _release_lookup(lookup, targets[lookup.name])
+    return list(targets.values())
+
+
+def release_dataset(
+    dataset: Dataset,
+    release_dir: AnyPath,
+    tables: Sequence[str] = DUMP_TABLES,
+    lookups: Sequence[str] = LOOKUP_TABLES,
+    in_parts: bool = False,
+    schema_dir: AnyPath | None = None,
+) -> list[Location]:
+    """Publish a stored dataset, be it loaded, streamed or updated, as ``<Table>.jsonl.bz2`` files.
+
+    Nothing is released unless the exports load back to exactly the tables' rows. A lookup that the
+    dataset does not hold is taken from the package.
+    """
+    spark = dataset.spark
+    targets = _free_targets(Location.of(spark, release_dir), [*tables, *lookups], in_parts)
+    absent = [name for name in lookups if not dataset.export_file(name).exists()]
+    if failed := [name for name in absent if dataset.quarantine(name).location.exists()]:
+        raise ValueError(f"the lookups {failed} failed to load; their quarantine tells why")
+    packaged = find_lookups(spark, absent)
+
+    schemas, unmatched = find_schemas(spark, tables, schema_dir), new_folder(spark, "unmatched")
+    verify_release(dataset, dataset.export_folder, unmatched, schemas)
+    if unmatched.exists():
+        raise ValueError(f"the exports differ from the tables in the rows stored in {unmatched}")
+
+    stored = [(dataset.export_file(name), targets[name]) for name in targets if name not in absent]
+    run_together(spark, (partial(compress_file, *pair, in_parts) for pair in stored))
+    for lookup in packaged:
+        _release_lookup(lookup, targets[lookup.name])
     return list(targets.values())
 
 
 def compress_exports(
-    spark: SparkSession, export_dir: AnyPath, release_dir: AnyPath
+    spark: SparkSession, export_dir: AnyPath, release_dir: AnyPath, in_parts: bool = False
 ) -> list[Location]:
     """Turn every ``*.jsonl`` of an export folder into one ``*.jsonl.bz2`` with the same bytes.
 
-    An export that was left in parts stays in parts.
+    An export may be a folder of parts. With ``in_parts``, so is each compressed file.
     """
     release = Location.of(spark, release_dir)
-    entries = Location.of(spark, export_dir).children(hidden=True)
-
-    def compress(export: Location) -> Location:
-        target = release / f"{export.name}.bz2"
-        if export.is_folder():
-            return write_file_in_parts(spark.read.text(export.pattern, lineSep="\n"), target)
-        return compress_file(export, target)
-
-    exports = (entry for entry in entries if entry.name.endswith(JSONL.extension))
-    return run_together(spark, (partial(compress, export) for export in exports))
+    compressions = (
+        partial(compress_file, entry, release / f"{entry.name}.bz2", in_parts)
+        for entry in Location.of(spark, export_dir).require_folder().children(hidden=True)
+        if entry.name.endswith(JSONL.extension)
+    )
+    return run_together(spark, compressions)
 
 
 def record_manifest(files: Sequence[Location]) -> DataFrame:
     """Per release file, as read back: its records, their values and the size of both."""
     value_bytes = "aggregate(map_values(attrs), 0L, (bytes, text) -> bytes + octet_length(text))"
-    # Whole files share one scan. The parts of the others have to be told which file they are of.
-    whole = [file for file in files if not file.is_folder()]
-    scans = [read_objects(whole)] if whole else []
-    for folder in (file for file in files if file not in whole):
-        scans.append(read_objects([folder]).selectExpr(f"{quote(folder.name)} file_name", "attrs"))
     sizes = ("size(attrs) AS n_keys", f"{value_bytes} AS bytes")
     return _summarize_files(
         files[0].spark,
         files,
-        [objects.selectExpr("file_name", *sizes) for objects in scans],
+        [read_objects(files).selectExpr("file_name", *sizes)],
         "count(n_keys) AS n_records",
         f"{total('n_keys')} AS n_values",
         f"{total('bytes')} AS value_bytes",
@@ -114,6 +142,29 @@ def checksum_manifest(spark: SparkSession, files: Sequence[Location]) -> DataFra
     )
 
 
+def _free_targets(release: Location, names: Sequence[str], in_parts: bool) -> dict[str, Location]:
+    """The release file of each name, once it is clear that they can all be written."""
+    if not in_parts:
+        require_joinable(release)
+    targets = {name: release / f"{JSONL.file_name(name)}.bz2" for name in names}
+    for target in targets.values():
+        target.require_absent()
+    return targets
+
+
+def _require_clean(spark: SparkSession, lookups: Sequence[Lookup]) -> None:
+    with scratch_folder(spark) as scratch:
+        for lookup in lookups:
+            lines = read_lines((scratch / lookup.name).write_bytes(lookup.content), lookup.name)
+            if rejected := rejected_lines(lines, [lookup.schema], JSONL).first():
+                raise ValueError(f"lookup {lookup.name} breaks its schema in {rejected.line}")
+
+
+def _release_lookup(lookup: Lookup, target: Location) -> None:
+    with staging(target.parent) as stage:
+        join_files([bz2.compress(lookup.content)], stage, target)
+
+
 def _summarize_files(
     spark: SparkSession, files: Sequence[Location], contents: Sequence[DataFrame], *measures: str
 ) -> DataFrame:

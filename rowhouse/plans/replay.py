@@ -4,32 +4,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rowhouse.operators.formats import XML, RecordFormat
+from rowhouse.operators.formats import JSONL, XML
+from rowhouse.operators.frames import union_all
+from rowhouse.operators.merge import latest_per_key, missing_rows
 from rowhouse.operators.records import check_lines
+from rowhouse.plans.export import complete_export
+from rowhouse.plans.load import Export
 from rowhouse.schemas import TableSchema
-from rowhouse.sinks.dataset import QUARANTINE_COLUMNS, Dataset
-from rowhouse.storage.workspace import materialize
+from rowhouse.sinks.dataset import Dataset
+from rowhouse.sinks.tables import VersionedTable
+from rowhouse.storage.workspace import materialize_measured
 
 
 def replay_quarantine(
-    dataset: Dataset, schema: TableSchema, record_format: RecordFormat = XML
+    dataset: Dataset, schema: TableSchema, export: Export = Export.FILE
 ) -> DataFrame:
     """Move the records whose faults are harmless from the quarantine to the table.
 
     A record is recovered if its required values are all valid. Its undeclared attributes are
     dropped and its invalid values become null; the returned rows count them in ``n_dropped`` and
-    ``n_nulled``.
+    ``n_nulled``. The table's export is then brought up to date.
+
+    After a plain load every such line becomes a row, as the clean ones did. A table that has been
+    updated from later dumps gets only ids that it lacks: from the latest dump that has them, and
+    there from the last line.
+    """
+    export.require_possible(dataset)
+    dataset.loaded_table(schema).finish_appends()
+    quarantines = dataset.quarantines(schema.name)
+    recovered = [_drain(each, dataset, schema, len(quarantines) > 1) for each in quarantines[::-1]]
+    complete_export(dataset, schema, export)
+    return union_all(recovered)
+
+
+def _drain(
+    quarantine: VersionedTable, dataset: Dataset, schema: TableSchema, by_id: bool
+) -> DataFrame:
+    """Replay one quarantine, whose lines all come from one file of a dump or of a release.
 
     The append is named after the version of the quarantine that it drains. A replay that is
     stopped before the next version is written can thus be repeated without adding a row twice.
     """
-    table, quarantine = dataset.loaded_table(schema), dataset.quarantine(schema.name)
-    drained = quarantine.current()
-    judged = check_lines(drained.read(), schema, record_format)
+    table, drained = dataset.table(schema), quarantine.current()
+    lines = drained.read()
+    is_release = any(JSONL.extension in name for (name,) in lines.select("file_name").head(1))
+    judged = check_lines(lines, schema, JSONL if is_release else XML)
+    order = "line_id" if "line_id" in lines.columns else "xxhash64(line) AS line_id"
     losses = ("n_unknown AS n_dropped", "n_invalid AS n_nulled")
-    recovered = materialize(judged.where("is_complete").selectExpr("typed", *losses))
-    if not recovered.isEmpty():
-        batch = f"replay-{drained.location.name}"
-        table.append_once(recovered.select("typed.*"), batch)
-        quarantine.replace(judged.where("NOT is_complete").select(*QUARANTINE_COLUMNS))
-    return recovered.select("typed.*", "n_dropped", "n_nulled")
+    complete = judged.where("is_complete").selectExpr("typed.*", *losses, order)
+    rows, n_complete = materialize_measured(complete, None, "count(*)")
+
+    n_new = n_complete
+    if by_id and n_complete:
+        lacking = missing_rows(table.read(), latest_per_key(rows, ["Id"], "line_id"), "Id")
+        rows, n_new = materialize_measured(lacking, None, "count(*)")
+    rows = rows.drop("line_id")
+    if n_new:
+        dataset.withdraw_export(schema.name)
+        batch = f"replay-{quarantine.location.name}-{drained.location.name}"
+        table.append_once(rows.to(table.read().schema), batch)
+    if n_complete:
+        quarantine.replace(judged.where("NOT is_complete").select(lines.columns))
+    return rows

@@ -5,55 +5,90 @@ from __future__ import annotations
 import bz2
 from codecs import BOM_UTF8
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowhouse.functions.sql import ROW_IN_TASK
-from rowhouse.storage.joining import join_files
+from rowhouse.storage.joining import join_files, require_joinable
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import staging
 
 # The line reader drops a leading byte-order mark, so it is put back as a stream of its own.
 _MARK_STREAM = bz2.compress(BOM_UTF8)
+_EMPTY_STREAM = bz2.compress(b"")
 
 
-def compress_file(source: Location, target: Location) -> Location:
+def compress_file(source: Location, target: Location, in_parts: bool = False) -> Location:
     """Write one bzip2 file that decompresses to ``source``, byte for byte.
 
     Each split of the source becomes a bzip2 stream of its own, and the streams are joined in the
-    order of their splits. No row is shuffled, and the source is kept.
+    order of their splits, or left ``in_parts``. No row is shuffled, and the source is kept. It may
+    itself be a folder of parts, which count in the order of their names.
     """
     target.require_absent()
+    if not in_parts:
+        require_joinable(target)
     with staging(target.parent) as stage:
-        has_mark = source.read_bytes(length=len(BOM_UTF8)) == BOM_UTF8
+        parts = [part for part in _parts_of(source) if part.size()]
+        has_mark = any(part.read_bytes(length=len(BOM_UTF8)) == BOM_UTF8 for part in parts[:1])
         streams = [_MARK_STREAM] if has_mark else []
-        if source.size() > (len(BOM_UTF8) if has_mark else 0):
+        if sum(part.size() for part in parts) > (len(BOM_UTF8) if has_mark else 0):
             streams += _compress_splits(source, stage)
-        join_files(streams or [bz2.compress(b"")], stage, target)
+            if parts[-1].read_bytes(offset=parts[-1].size() - 1) != b"\n":
+                streams[-1:] = _without_last_byte(streams[-1], stage / "open-ended")
+        join_files(streams or [_EMPTY_STREAM], stage, target, in_parts)
     return target
 
 
 def inflated_lines(file: Location) -> DataFrame:
     """The lines of a file that ``compress_file`` wrote, as ``value``, with every byte they have."""
-    lines = file.spark.read.text(file.pattern, lineSep="\n")
-    if file.read_bytes(length=len(_MARK_STREAM)) != _MARK_STREAM:
-        return lines
+    parts = _parts_of(file)
+    if parts[0].read_bytes(length=len(_MARK_STREAM)) != _MARK_STREAM:
+        return _read_lines(file)
+    first, *others = parts[1:] or parts
     is_first = f"_metadata.file_block_start = 0 AND {ROW_IN_TASK} = 0"
-    return lines.selectExpr(f"if({is_first}, '\N{BYTE ORDER MARK}', '') || value AS value")
+    marked = _read_lines(first).selectExpr(f"if({is_first}, '\N{BYTE ORDER MARK}', '') || value")
+    rest = file.spark.read.text([part.pattern for part in others], lineSep="\n")
+    return rest.union(marked)
 
 
-def _compress_splits(source: Location, stage: Location) -> list[Location | bytes]:
-    lines = source.spark.read.text(source.pattern, lineSep="\n").selectExpr(
-        "_metadata.file_block_start AS split", "monotonically_increasing_id() AS position", "value"
-    )
+def _parts_of(file: Location) -> list[Location]:
+    return file.children() if file.is_folder() else [file]
+
+
+def _read_lines(file: Location) -> DataFrame:
+    """Spark skips names that start with ``_`` or ``.``, so such a file is mounted under another."""
+    reader = file.spark.read.option("lineSep", "\n")
+    if not file.name.startswith(("_", ".")):
+        return reader.text(file.pattern)
+    alias = f"/file.{file.name.rpartition('.')[2]}"
+    reader.option(f"fs.viewfs.mounttable.alias.link.{alias}", file.path.toUri().toString())
+    return reader.option("fs.viewfs.impl.disable.cache", True).text(f"viewfs://alias{alias}")
+
+
+def _compress_splits(source: Location, stage: Location) -> list[Location]:
+    """One stream per split, in order. The name of a split sorts by its part and its offset."""
+    split = "format_string('%s-%020d', _metadata.file_name, _metadata.file_block_start) AS split"
+    lines = _read_lines(source).selectExpr(split, "monotonically_increasing_id() position", "value")
     written = stage / "splits"
     writer = lines.sortWithinPartitions("split", "position").drop("position").write
     writer.partitionBy("split").option("maxRecordsPerFile", 0).text(str(written), "bzip2")
+    return [stream for split in written.children() for stream in split.children()]
+
+
+def _without_last_byte(stream: Location, folder: Location) -> list[Location]:
+    """Have a task redo the last split, to take off the line feed that the line writer added.
+
+    The new stream goes through that writer too. It is followed by an empty stream, whose last
+    byte is left for the writer to add as its line separator.
+    """
+
+    def redo(streams: pa.Array) -> pa.Array:
+        shortened = (bz2.decompress(content)[:-1] for content in streams.to_pylist())
+        return pa.array([bz2.compress(text) + _EMPTY_STREAM[:-1] for text in shortened])
 
-    splits = sorted(written.children(), key=lambda split: int(split.name.partition("=")[2]))
-    streams = [part for split in splits for part in split.children()]
-    if not streams:
-        raise OSError(f"Spark read nothing from {source}; it skips names that start with _ or .")
-    if source.read_bytes(offset=source.size() - 1) == b"\n":
-        return streams
-    # The line writer ended the last line. Redoing one split takes that line feed off again.
-    return [*streams[:-1], bz2.compress(bz2.decompress(streams[-1].read_bytes())[:-1])]
+    whole = stream.spark.read.format("binaryFile").load(stream.pattern)
+    redone = whole.select(F.arrow_udf(redo, "binary")("content").cast("string"))
+    redone.write.text(str(folder), "none", lineSep=_EMPTY_STREAM[-1:].decode())
+    return folder.children()

@@ -15,12 +15,13 @@ from rowhouse.operators.records import error_rows
 from rowhouse.schemas import TableSchema, snake_case
 from rowhouse.sinks.tables import Table, VersionedTable
 from rowhouse.storage.location import AnyPath, Location
-from rowhouse.storage.workspace import new_folder
+from rowhouse.storage.workspace import keep_as_superseded, new_folder
 
 MONTH = "month"
 
 QUARANTINE_COLUMNS = ("table_name", "file_name", "line", "errors")
 QUARANTINE_SCHEMA = f"table_name string, file_name string, line string, errors {ERRORS_TYPE}"
+_NUMBERED_QUARANTINE_SCHEMA = f"{QUARANTINE_SCHEMA}, line_id bigint"
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ class Dataset:
     tables/<Table>/          typed rows, as Parquet
     export/<Table>.jsonl     raw records, all values strings
     quarantine/<Table>/      rejected lines, unchanged, with their errors
+    updates/<Table>/<dump>/  the same for each later dump that the table was updated from
     superseded/<time>/       outputs that a later job replaced; nothing reads them
     """
 
@@ -64,15 +66,17 @@ class Dataset:
         return Table(self.tables_folder / schema.name, schema.ddl)
 
     def loaded_table(self, schema: TableSchema) -> Table:
-        """Like ``table``, for jobs that must not take a failed or missing load for an empty one."""
-        table = self.table(schema)
-        if not table.location.exists():
-            raise FileNotFoundError(f"{self.root} has no table {schema.name}")
+        """Like ``table``, for jobs that add to it. They must not take a failed or missing load for
+        an empty one, nor put files beside the folders of a table that is stored by month."""
+        table = self._stored_table(schema)
+        if any(entry.name.startswith(f"{MONTH}=") for entry in table.location.children()):
+            raise ValueError(f"{table.location} is stored by month; refresh it by month")
         return table
 
     def read(self, schema: TableSchema) -> DataFrame:
         """A table with snake-case columns, which is how the audits and reports take it."""
-        return self.loaded_table(schema).read().toDF(*map(snake_case, schema.columns))
+        rows = self._stored_table(schema).read().select(*map(identifier, schema.columns))
+        return rows.toDF(*map(snake_case, schema.columns))
 
     def monthly_table(self, schema: TableSchema) -> Table:
         """A table with one folder per ``month``, so that readers can skip the other months."""
@@ -81,12 +85,32 @@ class Dataset:
     def export_file(self, table: str) -> Location:
         return self.export_folder / JSONL.file_name(table)
 
+    def withdraw_export(self, table: str) -> None:
+        """Call this before a table changes, so that even a stopped job leaves no stale export."""
+        if (export := self.export_file(table)).exists():
+            keep_as_superseded(export, self.superseded_folder)
+
     def quarantine(self, table: str) -> VersionedTable:
+        """The rejects of the load that made the table."""
         return VersionedTable(self.root / "quarantine" / table, QUARANTINE_SCHEMA)
 
+    def update_quarantine(self, table: str, dump: str) -> VersionedTable:
+        """The numbered rejects of a later ``dump``. Folders are named in order of arrival."""
+        folder = self.root / "updates" / table
+        known = {entry.name.partition("-")[2]: entry for entry in folder.children()}
+        location = known.get(dump, folder / f"{len(known) + 1:06d}-{dump}")
+        return VersionedTable(location, _NUMBERED_QUARANTINE_SCHEMA)
+
+    def quarantines(self, table: str) -> list[VersionedTable]:
+        """The rejects of every dump that the table has rows from, earliest first."""
+        updates = (self.root / "updates" / table).children()
+        later = (VersionedTable(update, _NUMBERED_QUARANTINE_SCHEMA) for update in updates)
+        return [self.quarantine(table), *later]
+
     def errors(self, tables: Iterable[str]) -> DataFrame:
         """Why lines of these tables are in quarantine, with one row per error."""
-        return error_rows(union_all(self.quarantine(table).read() for table in tables))
+        stored = (each.read() for table in tables for each in self.quarantines(table))
+        return error_rows(union_all(stored))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store derived rows as a table of the dataset, and return that table."""
@@ -105,3 +129,9 @@ class Dataset:
             if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
                 self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(name)
+
+    def _stored_table(self, schema: TableSchema) -> Table:
+        table = self.table(schema)
+        if not table.location.exists():
+            raise FileNotFoundError(f"{self.root} has no table {schema.name}")
+        return table

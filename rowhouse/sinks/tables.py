@@ -6,7 +6,9 @@ renaming is, and it assumes one writing job per table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -58,17 +60,8 @@ class Table:
         return self
 
     def append_once(self, rows: DataFrame, batch: str) -> bool:
-        """Append ``rows`` unless a batch of this name was appended before; tell if it is new.
-
-        The batch counts as appended once its files are complete in ``_batches/<batch>``. They are
-        then moved among the table's files, which a later call completes if this one is stopped.
-        """
-        waiting = self.location / _BATCHES / batch
-        is_new = not waiting.exists()
-        if is_new:
-            self._publish(rows, waiting)
-        _move_files(waiting, self.location, batch)
-        return is_new
+        """Append ``rows`` unless a batch of this name was appended before; tell if it is new."""
+        return append_files_once(self.location, batch, partial(self._publish, rows))
 
     def finish_appends(self) -> None:
         """Complete the appends that were stopped while their files were being moved."""
@@ -121,6 +114,20 @@ class VersionedTable:
         return self.location / f"v{number:06d}"
 
 
+def append_files_once(folder: Location, batch: str, publish: Callable[[Location], object]) -> bool:
+    """Add a batch of files to ``folder`` unless it has one of that name; tell if it is new.
+
+    The batch counts as appended once ``publish`` has made the folder ``_batches/<batch>``. Its
+    files are then moved among the others, which a later call completes if this one is stopped.
+    """
+    waiting = folder / _BATCHES / batch
+    is_new = not waiting.exists()
+    if is_new:
+        publish(waiting)
+    _move_files(waiting, folder, batch)
+    return is_new
+
+
 def _move_files(source: Location, target: Location, batch: str) -> None:
     for entry in source.children():
         if entry.is_folder():

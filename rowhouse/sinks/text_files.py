@@ -1,7 +1,8 @@
 """Write a one-column DataFrame as text files with plain names.
 
 All tasks write their own part, with no shuffle. However few files are wanted, they are then
-joined from those parts, so the work before the write never narrows to a few tasks.
+joined from those parts, so the work before the write never narrows to a few tasks. With
+``in_parts``, which stores that cannot join files need, each file stays a folder of its parts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from rowhouse.concurrency import run_together
 from rowhouse.functions.sql import ROW_IN_TASK, identifier
 from rowhouse.operators.frames import spread
-from rowhouse.storage.joining import join_files
+from rowhouse.storage.joining import join_files, require_joinable
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import staging
 
@@ -24,44 +25,51 @@ _CODECS = {"bz2": "bzip2", "gz": "gzip"}
 Framing = Callable[[list[Location]], list[Location | bytes]]
 
 
-def write_single_file(lines: DataFrame, target: Location) -> Location:
+def write_single_file(lines: DataFrame, target: Location, in_parts: bool = False) -> Location:
     """Write exactly one file, compressed if its name ends in ``.bz2`` or ``.gz``.
 
     Both formats allow one stream to follow another, so the parts are compressed in parallel too.
     """
     target.require_absent()
+    if not in_parts:
+        require_joinable(target)
     with staging(target.parent) as stage:
-        join_files(_write_parts(lines, stage / target.name), stage, target)
+        join_files(_write_parts(lines, stage / target.name), stage, target, in_parts)
     return target
 
 
-def write_file_in_parts(lines: DataFrame, target: Location) -> Location:
-    """Like ``write_single_file``, but ``target`` is a folder of parts that Spark reads as one."""
-    target.require_absent()
-    with staging(target.parent) as stage:
-        _write_parts(lines, stage / target.name)
-        (stage / target.name).move_to(target)
-    return target
-
+def write_jsonl_shards(
+    objects: DataFrame, prefix: Location, num_shards: int = 0, in_parts: bool = False
+) -> list[Location]:
+    """Write JSON texts as ``<prefix>-00000-of-00004.jsonl`` and so on.
 
-def write_jsonl_shards(objects: DataFrame, prefix: Location, num_shards: int = 0) -> list[Location]:
-    """Write JSON texts as ``<prefix>-00000-of-00004.jsonl`` and so on; 0 gives one per task."""
-    return _write_shards(_at_least(num_shards, objects), prefix, ".jsonl", num_shards, list)
+    0 shards gives one per task, which needs no joining and so suits any store.
+    """
+    if num_shards and not in_parts:
+        require_joinable(prefix)
+    lines = _at_least(num_shards, objects)
+    return _write_shards(lines, prefix, ".jsonl", num_shards, list, in_parts)
 
 
-def write_json_arrays(objects: DataFrame, prefix: Location, num_shards: int = 0) -> list[Location]:
+def write_json_arrays(
+    objects: DataFrame, prefix: Location, num_shards: int = 0, in_parts: bool = False
+) -> list[Location]:
     """Like ``write_jsonl_shards``, but each ``.json`` shard is one complete JSON array."""
+    if not in_parts:
+        require_joinable(prefix)
     text = identifier(objects.columns[0])
     items = _at_least(num_shards, objects).selectExpr(f"if({ROW_IN_TASK} = 0, '', ',') || {text}")
-    return _write_shards(items, prefix, ".json", num_shards, _as_json_array)
+    return _write_shards(items, prefix, ".json", num_shards, _as_json_array, in_parts)
 
 
-def unpack_files(lines: DataFrame, folder: Location) -> Location:
+def unpack_files(lines: DataFrame, folder: Location, in_parts: bool = False) -> Location:
     """Write a table of lines out as the files that ``file_name`` names, in ``line_id`` order."""
+    if not in_parts:
+        require_joinable(folder)
     with staging(folder) as stage:
         files = _write_by_file(lines.orderBy("file_name", "line_id"), stage)
         joins = (
-            partial(join_files, _in_task_order(parts.children()), stage, folder / name)
+            partial(join_files, _in_task_order(parts.children()), stage, folder / name, in_parts)
             for name, parts in files.items()
         )
         run_together(folder.spark, joins)
@@ -97,7 +105,7 @@ def _at_least(num_shards: int, rows: DataFrame) -> DataFrame:
 
 
 def _write_shards(
-    lines: DataFrame, prefix: Location, suffix: str, num_shards: int, frame: Framing
+    lines: DataFrame, prefix: Location, suffix: str, num_shards: int, frame: Framing, in_parts: bool
 ) -> list[Location]:
     folder = prefix.parent
     for entry in folder.children():
@@ -108,7 +116,7 @@ def _write_shards(
         count = num_shards or max(len(parts), 1)
         shards = [folder / f"{prefix.name}-{i:05d}-of-{count:05d}{suffix}" for i in range(count)]
         joins = (
-            partial(join_files, frame(parts[index::count]), stage, shard)
+            partial(join_files, frame(parts[index::count]), stage, shard, in_parts)
             for index, shard in enumerate(shards)
         )
         run_together(folder.spark, joins)

@@ -7,20 +7,24 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from rowhouse.functions.json_rows import exported_attributes
-from rowhouse.functions.sql import identifier, quote
+from rowhouse.functions.sql import identifier, is_one_of, quote
 from rowhouse.storage.location import Location
 
 
 def read_objects(files: Sequence[Location]) -> DataFrame:
     """The objects of JSON Lines files or JSON array files, as ``file_name`` and the map ``attrs``.
 
-    Arrays are written with one object per line, so they too can be split among tasks.
+    Arrays are written with one object per line, so they too can be split among tasks. A file may
+    be a folder of parts.
     """
     lines = files[0].spark.read.text([file.pattern for file in files])
+    name = "_metadata.file_name"
+    if folders := [file.name for file in files if file.is_folder()]:
+        folder = "split_part(_metadata.file_path, '/', -2)"
+        name = f"if({is_one_of(folder, folders)}, {folder}, {name})"
     attrs = exported_attributes("if(startswith(value, ','), substr(value, 2), value)")
-    return lines.where("endswith(value, '}')").selectExpr(
-        "_metadata.file_name AS file_name", f"{attrs} AS attrs"
-    )
+    objects = lines.where("endswith(value, '}')")
+    return objects.selectExpr(f"{name} AS file_name", f"{attrs} AS attrs")
 
 
 def text_columns(names: Iterable[str]) -> list[str]:

@@ -20,9 +20,7 @@ def find_schemas(
 
     A new table or column therefore needs only a file.
     """
-    folder = Location.of(spark, schema_dir) if schema_dir else None
-    if folder and not folder.is_folder():
-        raise FileNotFoundError(f"{folder} is not a folder")
+    folder = Location.of(spark, schema_dir).require_folder() if schema_dir else None
     return [_find_schema(table, folder) for table in tables]
 
 

@@ -83,11 +83,12 @@ def read_folder(
 
 
 def stream_folder(spark: SparkSession, inbox: AnyPath) -> DataFrame:
-    """The pieces of a dump as they arrive in ``inbox``, as a stream of ``file_name, line``.
+    """The pieces of a dump as they arrive in ``inbox``, as ``line_id, file_name, line``.
 
     A piece is a file ``<Table>.xml`` of whole lines, possibly compressed, in any subfolder. It must
-    be complete when it appears, so write it elsewhere and then move it in.
+    be complete when it appears, so write it elsewhere and then move it in. Pieces have no order
+    among each other, so ``line_id`` is null.
     """
     pieces = spark.readStream.text(Location.of(spark, inbox).pattern, recursiveFileLookup=True)
     plain_name = r"regexp_replace(_metadata.file_name, r'\.(bz2|gz)$', '')"
-    return pieces.selectExpr(f"{plain_name} AS file_name", "value AS line")
+    return pieces.selectExpr("bigint(NULL) line_id", f"{plain_name} AS file_name", "value AS line")

@@ -1,48 +1,62 @@
-"""Join files that tasks wrote in parallel into one, without a one-task stage."""
+"""Join files that tasks wrote in parallel into one, with no task or process handling them all.
+
+How that is done depends on the file system alone. HDFS relinks the parts' blocks and moves no data.
+On a mounted file system, which all executors must share, each part is copied to its offset by a
+task of its own. Other stores cannot join files, so outputs have to stay in parts there.
+"""
 
 from __future__ import annotations
 
-import logging
-import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
+from typing import BinaryIO
 
 import pyarrow as pa
 
 from rowhouse.storage.location import Location
 
-logger = logging.getLogger(__name__)
+_CONCAT_CAPABILITY = "fs.capability.paths.concat"
+_BUFFER_BYTES = 1 << 20
+
 
-# Up to this size, copying the bytes takes less time than starting a job to do it.
-DIRECT_COPY_BYTES = 64 << 20
+class CannotJoinError(OSError):
+    """A single file was asked of a store that cannot put parts together."""
 
-_CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
+def require_joinable(folder: Location) -> None:
+    """For jobs that end in ``join_files``, so that they stop before they write anything."""
+    if not (folder.mounted_path or _can_relink(folder)):
+        raise CannotJoinError(
+            f"the store of {folder} cannot join parts into one file;"
+            " keep the output in parts with in_parts=True, --in-parts or --export parts"
+        )
 
-def join_files(pieces: Sequence[Location | bytes], stage: Location, target: Location) -> None:
+
+def join_files(
+    pieces: Sequence[Location | bytes], stage: Location, target: Location, in_parts: bool = False
+) -> None:
     """Make ``target`` the concatenation of literal bytes and of files in ``stage``, using them up.
 
-    HDFS relinks the parts' blocks and moves no data. On a mounted file system, one task per part
-    writes it at its offset. A store that offers neither leaves only a streamed copy, so large
-    outputs should stay sharded there. In every case the name ``target`` appears last.
+    With ``in_parts`` it is a folder of the pieces instead, named so that they sort in order. Spark
+    reads such a folder as it would the file. Either way the name ``target`` appears last.
     """
     files = (_new_file(stage).write_bytes(p) if isinstance(p, bytes) else p for p in pieces)
     filled = [(file, size) for file in files if (size := file.size())]
     parts, sizes = [part for part, _ in filled], [size for _, size in filled]
     joined = _new_file(stage)
-    if len(parts) == 1:
-        joined = parts[0]
-    elif sum(sizes) <= DIRECT_COPY_BYTES:
-        joined.write_from(parts)
+    if in_parts:
+        joined.make_folder()
+        for number, part in enumerate(parts):
+            part.move_to(joined / f"part-{number:07d}-{target.name}")
+    elif len(parts) < 2:
+        joined = parts[0] if parts else joined.write_bytes(b"")
     elif stage.mounted_path:
         # The local file system claims to concatenate too, but that overwrites the first part.
         _copy_in_parallel(parts, sizes, joined)
-    elif stage.file_system.hasPathCapability(stage.path, _CONCAT_CAPABILITY):
-        _relink_blocks(parts, joined)
     else:
-        logger.warning("%s cannot be joined in place; streaming %d bytes", target, sum(sizes))
-        joined.write_from(parts)
+        require_joinable(stage)
+        _relink_blocks(parts, joined)
     if joined.size() != sum(sizes):
         raise OSError(f"joining {target} gave {joined.size()} bytes instead of {sum(sizes)}")
     joined.move_to(target)
@@ -52,6 +66,10 @@ def _new_file(stage: Location) -> Location:
     return stage / f"piece-{uuid.uuid4().hex}"
 
 
+def _can_relink(folder: Location) -> bool:
+    return folder.file_system.hasPathCapability(folder.path, _CONCAT_CAPABILITY)
+
+
 def _relink_blocks(parts: Sequence[Location], joined: Location) -> None:
     """HDFS concatenates only files of one folder, so the parts first move next to ``joined``."""
     context = joined.spark.sparkContext
@@ -66,17 +84,43 @@ def _relink_blocks(parts: Sequence[Location], joined: Location) -> None:
 
 
 def _copy_in_parallel(parts: Sequence[Location], sizes: Sequence[int], joined: Location) -> None:
-    """A task that is run again writes the same bytes at the same offset, which is harmless."""
+    """A task that is run again writes the same bytes at the same offset, which is harmless.
+
+    Some mounts, such as those of buckets, lose concurrent writes to one file. So once all tasks
+    have written, every byte is read back.
+    """
+
+    def copy(block: bytes, output: BinaryIO) -> None:
+        output.write(block)
+
+    def compare(block: bytes, output: BinaryIO) -> None:
+        if output.read(len(block)) != block:
+            raise OSError(f"{output.name} lost a write; keep outputs in parts on this mount")
+
+    joined.write_bytes(b"")
+    _for_each_block(parts, sizes, joined, "r+b", copy)
+    _for_each_block(parts, sizes, joined, "rb", compare)
+
+
+def _for_each_block(
+    parts: Sequence[Location],
+    sizes: Sequence[int],
+    joined: Location,
+    mode: str,
+    action: Callable[[bytes, BinaryIO], None],
+) -> None:
+    """In one task per part, give ``action`` its blocks and ``joined``, opened at its offset."""
     placements = list(zip((part.mounted_path for part in parts), accumulate(sizes, initial=0)))
-    joined_path = joined.write_bytes(b"").mounted_path
+    joined_path = joined.mounted_path
 
-    def copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visit_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part_path, offset in (placements[number] for number in batch["id"].to_pylist()):
-                with open(part_path, "rb") as source, open(joined_path, "r+b") as output:
+                with open(part_path, "rb") as source, open(joined_path, mode) as output:
                     output.seek(offset)
-                    shutil.copyfileobj(source, output, 1 << 20)
+                    while block := source.read(_BUFFER_BYTES):
+                        action(block, output)
             yield batch
 
     numbers = joined.spark.range(0, len(parts), numPartitions=len(parts))
-    numbers.mapInArrow(copy_parts, numbers.schema).write.format("noop").mode("append").save()
+    numbers.mapInArrow(visit_parts, numbers.schema).write.format("noop").mode("append").save()

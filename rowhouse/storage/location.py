@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from contextlib import closing
 from os import PathLike, fspath
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Location:
     """A file or folder, in the manner of ``pathlib.Path``. Nothing here overwrites anything."""
@@ -94,6 +91,11 @@ class Location:
         if self.exists():
             raise FileExistsError(f"{self} already exists")
 
+    def require_folder(self) -> Location:
+        if not self.is_folder():
+            raise FileNotFoundError(f"{self} is not a folder")
+        return self
+
     def read_bytes(self, offset: int = 0, length: int | None = None) -> bytes:
         with closing(self.file_system.open(self.path)) as stream:
             stream.seek(offset)
@@ -104,14 +106,6 @@ class Location:
             stream.write(content)
         return self
 
-    def write_from(self, sources: Iterable[Location]) -> None:
-        """Create this file by streaming ``sources`` into it, one after the other."""
-        io_utils = _java_class(self.spark, "org.apache.hadoop.io.IOUtils")
-        with closing(self.file_system.create(self.path, False)) as output:
-            for source in sources:
-                with closing(source.file_system.open(source.path)) as stream:
-                    io_utils.copyBytes(stream, output, _COPY_BUFFER_BYTES)
-
     def _at(self, path) -> Location:
         return Location(self.spark, self.file_system, path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,14 +14,19 @@ from rowhouse.functions.sql import total
 from rowhouse.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros, floor_div
 from rowhouse.lookups import BOUNTY_START, DOWN_VOTE, FIELD_HISTORY_TYPES, UP_VOTE
 from rowhouse.operators.frames import summarize
+from rowhouse.operators.skew import MAX_LANES_PER_PARTITION, lanes_of
 from rowhouse.sinks.tables import Table
 from rowhouse.storage.location import Location
+from rowhouse.storage.workspace import staging
 from rowhouse.streaming.copies import first_arrivals
-from rowhouse.streaming.runner import CATCH_UP, Runner, batch_name
+from rowhouse.streaming.runner import CATCH_UP, SHUFFLE_PARTITIONS, Runner, batch_name
 from rowhouse.streaming.upserts import UpsertTable, consume
 
 SESSION_GAP_MINUTES = 30
 
+# The lanes of a post that was not known to be busy. Each costs a small row of state per post.
+USUAL_LANES = 4
+
 
 def post_state(output: Location) -> UpsertTable:
     """The table that ``track_post_state`` keeps under ``output``."""
@@ -74,14 +81,17 @@ def match_early_comments(
     comments: DataFrame,
     output: Location,
     runner: Runner = CATCH_UP,
-    lanes: int = 4,
+    busy_posts: Iterable[int] = (),
 ) -> StreamingQuery:
     """Append each comment made within 24 hours of its post, whichever of the two arrives first.
 
-    The streams are joined on post, week and one of ``lanes`` lanes, so the comments of a busy post
-    are spread over the state's partitions. The price is about ``lanes`` small state rows per post.
-    ``lanes`` must stay the same for as long as the stored progress is used.
+    The streams are joined on post, week and *lane*: a comment takes one of its post's lanes, and
+    the post is copied to all. The ``busy_posts`` get enough lanes to reach every partition of the
+    state. The lanes of the first run are stored beside the progress, and hold for as long as it.
     """
+    partitions = runner.state_partitions or posts.sparkSession.conf.get(SHUFFLE_PARTITIONS)
+    proposed = dict.fromkeys(busy_posts, MAX_LANES_PER_PARTITION * int(partitions))
+    lanes = _stored_lanes(output / "lanes.json", proposed)
 
     def arrivals(rows: DataFrame, kept: str) -> DataFrame:
         dated = rows.where("creation_date IS NOT NULL")
@@ -97,14 +107,14 @@ def match_early_comments(
         "owner_user_id",
         "micros AS posted",
         f"explode({weeks_open}) AS week",
-        f"explode(sequence(0, {lanes - 1})) AS lane",
+        f"explode(sequence(0, {lanes_of('id', lanes, USUAL_LANES)} - 1)) AS lane",
     )
     reactions = arrivals(comments, "post_id").selectExpr(
         "id AS comment_id",
         "post_id",
         "micros",
         f"{week('micros')} AS week",
-        f"pmod(hash(id), {lanes}) AS lane",
+        f"pmod(hash(id), {lanes_of('post_id', lanes, USUAL_LANES)}) AS lane",
     )
     matches = (
         reactions.join(openings, ["post_id", "week", "lane"])
@@ -164,6 +174,13 @@ def collect_edit_sessions(
     return runner.start(new_changes, append_slots, output)
 
 
+def _stored_lanes(file: Location, proposed: dict[int, int]) -> dict[int, int]:
+    if not file.exists():
+        with staging(file.parent) as stage:
+            (stage / file.name).write_bytes(json.dumps([*proposed.items()]).encode()).move_to(file)
+    return dict(json.loads(file.read_bytes()))
+
+
 def _edit_slots(output: Location) -> Table:
     columns = """user_id bigint, slot bigint, post_id bigint,
         first_at timestamp_ntz, last_at timestamp_ntz, n_changes bigint"""

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rowhouse.concurrency import run_together
-from rowhouse.operators.frames import summarize
+from rowhouse.operators.formats import XML
+from rowhouse.operators.frames import cached, summarize
 from rowhouse.operators.records import accepted, rejected_lines
-from rowhouse.plans.load import checked_once, exported, rejects
+from rowhouse.plans.export import complete_export
+from rowhouse.plans.load import Export, checked_once, exported, rejects
 from rowhouse.schemas import DUMP_SCHEMAS, TableSchema
 from rowhouse.sinks.dataset import Dataset
-from rowhouse.sinks.text_files import write_jsonl_shards
+from rowhouse.sinks.tables import append_files_once
 from rowhouse.sources.data_folder import table_lines
 from rowhouse.storage.location import Location
-from rowhouse.storage.workspace import staging
 from rowhouse.streaming.runner import CATCH_UP, Runner, batch_name
 from rowhouse.streaming.upserts import UpsertTable
 
@@ -28,7 +29,18 @@ def ingest_stream(
     schemas: Sequence[TableSchema] = DUMP_SCHEMAS,
     runner: Runner = CATCH_UP,
 ) -> StreamingQuery:
-    """Append arriving lines to the dataset's tables, exports and quarantines."""
+    """Append arriving lines to the dataset's tables, exports and quarantines.
+
+    An export keeps growing, so it is a folder of parts. Once the job has caught up, the dataset can
+    be verified and released like any other.
+    """
+    for schema in schemas:
+        dataset.table(schema).location.make_folder()
+        export = dataset.export_file(schema.name)
+        if not export.is_folder() and dataset.table(schema).has_rows():
+            dataset.withdraw_export(schema.name)
+            complete_export(dataset, schema, Export.PARTS)
+        export.make_folder()
     write_batch = partial(append_batch, dataset=dataset, schemas=schemas)
     return runner.start(lines, write_batch, dataset.root)
 
@@ -38,20 +50,16 @@ def append_batch(
 ) -> None:
     """Append one batch to each output that does not have it yet.
 
-    A table's export is a folder here, ``export/<Table>/<batch>/``, since it keeps growing.
+    No filter reaches the source of a batch, so it is read once and cached for all its tables.
     """
     batch = batch_name(batch_id)
 
     def append_export(objects: DataFrame, table: str) -> None:
-        export = dataset.export_folder / table / batch
-        if not export.exists():
-            with staging(dataset.root) as stage:
-                write_jsonl_shards(objects, stage / batch / table)
-                (stage / batch).move_to(export)
+        append_files_once(dataset.export_file(table), batch, partial(Export.PARTS.write, objects))
 
     def append_table(schema: TableSchema) -> None:
         quarantine = dataset.quarantine(schema.name).current()
-        with checked_once(table_lines(lines, [schema.name]), schema, export=True) as checked:
+        with checked_once(table_lines(arrived, [schema.name]), schema, export=True) as checked:
             # The first write parses the lines. The other two find them cached.
             dataset.table(schema).append_once(accepted(checked), batch)
             writes = [
@@ -60,7 +68,11 @@ def append_batch(
             ]
             run_together(dataset.spark, writes)
 
-    run_together(dataset.spark, (partial(append_table, schema) for schema in schemas))
+    wanted = table_lines(lines.select("file_name", "line"), [schema.name for schema in schemas])
+    with cached(wanted.drop("table_name")) as arrived:
+        files = {row.file_name for row in arrived.select("file_name").distinct().collect()}
+        present = (schema for schema in schemas if XML.file_name(schema.name) in files)
+        run_together(dataset.spark, (partial(append_table, schema) for schema in present))
 
 
 def error_counts(output: Location) -> UpsertTable:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowhouse.operators.frames import estimated_bytes
+from rowhouse.operators.skew import Salting
 from rowhouse.plans.outcomes import describe_dataset
 from rowhouse.schemas import COMMENTS, DUMP_SCHEMAS, POST_HISTORY, POSTS, VOTES, TableSchema
 from rowhouse.sinks.dataset import Dataset
@@ -17,7 +18,7 @@ from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import new_folder
 from rowhouse.streaming import activity, loading
 from rowhouse.streaming.backfill import backfill
-from rowhouse.streaming.runner import Runner
+from rowhouse.streaming.runner import SHUFFLE_PARTITIONS, Runner
 
 # The stored input that one partition of a job's state stands for.
 _LEAST_BYTES_PER_PARTITION = 128 << 10
@@ -61,8 +62,9 @@ def stream_early_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments within a post's first day, matched between two streams."""
     posts = _events(spark, data_dir, POSTS, "owner_user_id")
     comments = _events(spark, data_dir, COMMENTS, "post_id")
-    output = _backfilled(activity.match_early_comments, posts, comments)
-    return activity.early_comments(output).read()
+    busy_posts = Salting.measure(comments, "post_id").lanes
+    job = partial(activity.match_early_comments, busy_posts=busy_posts)
+    return activity.early_comments(_backfilled(job, posts, comments)).read()
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +90,4 @@ def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
     """Adaptive execution cannot merge the partitions of state, so a small input asks for fewer."""
     useful = min(spark.sparkContext.defaultParallelism, input_bytes // _LEAST_BYTES_PER_PARTITION)
     needed = max(1, useful, input_bytes // _MOST_BYTES_PER_PARTITION)
-    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowhouse.storage.location import Location
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State grows with the data where there is no watermark, so it is kept on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,7 +59,7 @@ class Runner:
         defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if output.mounted_path else {})
         settings = {key: defaults[key] for key in defaults if spark.conf.get(key, None) is None}
         if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = changes.writeStream.outputMode(output_mode).foreachBatch(write_batch)

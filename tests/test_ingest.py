@@ -140,6 +140,9 @@ def test_a_table_by_month_has_a_folder_for_each(spark, dump, dataset):
     load_table(read_lines(Location.of(spark, file), "Badges"), BADGES, dataset, by_month_of="Date")
     months = dataset.monthly_table(BADGES).location.children()
     assert [month.name for month in months] == ["month=2021-03", "month=unknown"]
+    assert_rows(dataset.read(BADGES), [CLEAN_ROW, (1, 1, None, None, None, None)])
+    with pytest.raises(ValueError, match="by month"):
+        replay_quarantine(dataset, BADGES)
 
 
 def test_a_replay_adds_each_record_once_even_if_it_is_stopped(dump, dataset, monkeypatch):
@@ -190,7 +193,7 @@ def test_the_command_line_takes_a_dump_to_a_release_and_back(spark, dump, folder
 
 def test_files_that_are_left_in_parts_are_compressed_and_restored(spark, dump, dataset, folder):
     load_badges(dump, dataset, export=Export.PARTS)
-    compressed = compress_exports(spark, dataset.export_folder, folder / "compressed")
+    compressed = compress_exports(spark, dataset.export_folder, folder / "compressed", True)
     built = build_release(spark, dump, folder / "built", folder / "bad", ["Badges"], [], True)
     for files in (compressed, built):
         assert files[0].is_folder()

@@ -21,8 +21,18 @@ from rowhouse.schemas import (
     VOTES,
     snake_case,
 )
+from rowhouse.sinks.dataset import Dataset
 from tests.support.compare import assert_rows, run_sql
-from tests.support.records import dump_file, export_file, stored_rows
+from tests.support.records import (
+    RowLine,
+    dump_file,
+    export_file,
+    is_xml_row,
+    lines_of,
+    parse_xml,
+    site_rows,
+    stored_rows,
+)
 
 
 def dump_files(site):
@@ -211,3 +221,53 @@ def test_user_versions_open_and_close_on_the_snapshot_dates(spark, site):
     }
     expected = [(key, *period, *rest) for period, rows in periods.items() for key, *rest in rows]
     assert_rows(jobs.user_versions(spark, site), expected)
+
+
+def test_cut_records_are_rejoined_with_the_fewest_lines_that_mend_them(spark, site):
+    expected = []
+    for schema in DUMP_SCHEMAS:
+        head = None
+        for line_id, line in lines_of(site, "dump_lines", f"{schema.name}.xml"):
+            if is_xml_row(line):
+                head, text = (line_id, line) if parse_xml(line) is None else (None, "")
+            elif head is not None and (attrs := parse_xml(text := text + line)) is not None:
+                is_clean = not RowLine(head, text, attrs, schema).errors
+                expected.append((head, line_id, schema.name, text, is_clean))
+                head = None
+    assert_rows(jobs.rejoin_split_rows(spark, site), expected)
+
+
+def test_an_updated_dataset_is_released_with_each_row_once(spark, site):
+    expected = []
+    for schema in DUMP_SCHEMAS:
+        file = dump_file(site, schema)
+        old = {row["Id"]: tuple(row.values()) for row in site_rows(site, schema)}
+        extended = file.latest | old
+        faulty = (line for line in file.records if line.errors)
+        harmless = [line for line in faulty if None not in map(line.values.get, schema.required)]
+        final = {line.row[0]: line.row for line in harmless} | extended
+        n_values = sum(value is not None for row in final.values() for value in row)
+        grown = (len(old), len(extended) - len(old), len(final) - len(extended))
+        n_left = len(file.rejected) - len(harmless)
+        expected.append((schema.name, *grown, n_left, len(final), n_values))
+    assert_rows(jobs.release_updated_dataset(spark, site), expected)
+
+
+def test_closed_accounts_are_erased_and_nothing_else(spark, site, folder, monkeypatch):
+    dumped = {line.values["Id"] for line in dump_file(site, USERS).records}
+    erased = {row["Id"] for row in site_rows(site, USERS)} - dumped
+    monkeypatch.setattr(Dataset, "fresh", lambda spark: Dataset(folder))
+    report, expected = jobs.erase_users(spark, site), set()
+    for schema in (USERS, BADGES, POSTS, COMMENTS, POST_HISTORY, VOTES):
+        name, rest = f"site_{snake_case(schema.name)}", []
+        for row in site_rows(site, schema):
+            if schema in (USERS, BADGES) and row.get("UserId", row["Id"]) in erased:
+                expected.add((name, row["Id"], "deleted", None))
+                continue
+            roles = (r for r in ("Owner", "LastEditor", "") if row.get(f"{r}UserId") in erased)
+            columns = (c for r in roles for c in (f"{r}UserId", f"{r or 'User'}DisplayName"))
+            if cleared := [column for column in columns if row.get(column) is not None]:
+                expected.add((name, row["Id"], "cleared", len(cleared)))
+            rest.append((row | dict.fromkeys(cleared)).values())
+        assert_rows(Dataset(folder).read(schema), rest)
+    assert_rows(report, expected)

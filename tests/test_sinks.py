@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import io
 import json
+import zlib
 from codecs import BOM_UTF8
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from rowhouse.plans.release import compress_exports
+from rowhouse.plans.release import checksum_manifest, compress_exports
 from rowhouse.sinks.tables import Table, TableNotEmptyError, VersionedTable
 from rowhouse.sinks.text_files import (
     unpack_files,
@@ -20,6 +22,7 @@ from rowhouse.sinks.text_files import (
     write_single_file,
 )
 from rowhouse.storage import joining
+from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.support.compare import assert_rows
 from tests.support.files import json_lines, local, names_in, snapshot
@@ -68,15 +71,11 @@ def test_a_batch_is_appended_once(spark, folder):
     assert (table.read().count(), table.read("b").count()) == (4, 2)
 
 
-@pytest.mark.parametrize("direct_copy_bytes", [0, 1 << 20], ids=["by tasks", "directly"])
 @pytest.mark.parametrize(
     ("name", "inflate"),
     [("a.jsonl", bytes), ("a.jsonl.bz2", bz2.decompress), ("a.jsonl.gz", gzip.decompress)],
 )
-def test_parts_are_joined_into_one_file(
-    spark, folder, monkeypatch, name, inflate, direct_copy_bytes
-):
-    monkeypatch.setattr(joining, "DIRECT_COPY_BYTES", direct_copy_bytes)
+def test_parts_are_joined_into_one_file(spark, folder, name, inflate):
     file = write_single_file(objects(spark, 1000, 12), folder / name)
     assert names_in(folder) == [name]
     assert json_lines(inflate(file.read_bytes())) == [{"id": n} for n in range(1000)]
@@ -85,6 +84,53 @@ def test_parts_are_joined_into_one_file(
         write_single_file(objects(spark, 1, 1), file)
 
 
+def test_a_write_that_the_mount_loses_is_noticed(spark, folder, monkeypatch):
+    visit = joining._for_each_block
+
+    def visit_and_leave_a_hole(parts, sizes, joined, *how):
+        visit(parts, sizes, joined, *how)
+        with local(joined).open("r+b") as file:
+            file.write(bytes(10))
+
+    monkeypatch.setattr(joining, "_for_each_block", visit_and_leave_a_hole)
+    with pytest.raises(PySparkException, match="lost a write"):
+        write_single_file(objects(spark, 100, 3), folder / "a.jsonl")
+    assert names_in(folder) == []
+
+
+def test_a_file_system_that_relinks_blocks_gets_the_parts_in_order(spark, store, tmp_path):
+    class Relinking:
+        """Stands in for HDFS, which appends files of the same folder and uses them up."""
+
+        def __getattr__(self, name):
+            return getattr(store.file_system, name)
+
+        def hasPathCapability(self, path, capability):
+            return True
+
+        def concat(self, target, sources):
+            first, *rest = (tmp_path / p.toUri().getPath()[6:] for p in (target, *sources))
+            for file in rest:
+                assert file.parent == first.parent
+                first.write_bytes(first.read_bytes() + file.read_bytes())
+                file.unlink()
+
+    write_single_file(objects(spark, 100, 12), Location(spark, Relinking(), store.path) / "a.jsonl")
+    assert json_lines((tmp_path / "a.jsonl").read_bytes()) == [{"id": n} for n in range(100)]
+
+
+def test_a_store_that_cannot_join_refuses_at_once_and_takes_parts(spark, store, folder):
+    with pytest.raises(joining.CannotJoinError, match="in_parts"):
+        write_single_file(objects(spark, 1, 1), store / "a.jsonl")
+    with pytest.raises(joining.CannotJoinError):
+        write_json_arrays(objects(spark, 1, 1), store / "a")
+    assert names_in(folder) == []
+
+    (shard,) = write_json_arrays(objects(spark, 100, 12), store / "a", 1, in_parts=True)
+    content = b"".join(part.read_bytes() for part in shard.children())
+    assert json.loads(content) == [{"id": n} for n in range(100)]
+
+
 def test_a_file_without_lines_is_still_written(spark, folder):
     assert write_single_file(objects(spark, 0, 1), folder / "a").read_bytes() == b""
     compressed = write_single_file(objects(spark, 0, 1), folder / "a.bz2").read_bytes()
@@ -111,13 +157,21 @@ def test_compression_keeps_every_byte(spark, folder):
         "open-ended.jsonl": b"line\n" * 2000 + b"no line feed",
         "odd [1].jsonl": BOM_UTF8 + b"a\r\n\n\rb\xff\n\n",
         "empty.jsonl": b"",
+        "_b.jsonl": b"hidden\n" * 1000,
+        ".b c.jsonl": BOM_UTF8 + b"hidden too",
     }
     for name, content in (contents | {"other.txt": b"x"}).items():
         (folder / "in" / name).write_bytes(content)
     with settings(spark, SMALL_SPLITS):
-        compress_exports(spark, folder / "in", folder / "out")
+        written = compress_exports(spark, folder / "in", folder / "out")
     files = local(folder / "out").iterdir()
     assert {file.stem: bz2.decompress(file.read_bytes()) for file in files} == contents
+    lines = {f"{name}.bz2": io.BytesIO(content).readlines() for name, content in contents.items()}
+    expected = [
+        (name, len(found), sum(zlib.crc32(line.rstrip(b"\n")) for line in found))
+        for name, found in lines.items()
+    ]
+    assert_rows(checksum_manifest(spark, written).drop("n_bytes", "compressed_bytes"), expected)
 
 
 def test_a_line_table_is_unpacked_in_order(spark, folder):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 from collections import defaultdict
 
@@ -9,6 +10,7 @@ import pytest
 
 from rowhouse.plain_sql import plain_sql
 from rowhouse.plans.outcomes import describe_dataset
+from rowhouse.plans.release import release_dataset
 from rowhouse.schemas import COMMENTS, DUMP_SCHEMAS, POST_HISTORY, POSTS, TAGS, VOTES
 from rowhouse.sinks.dataset import Dataset
 from rowhouse.sources.data_folder import DUMP_LINES, line_table, site_tables
@@ -22,6 +24,11 @@ from tests.support.files import local
 from tests.support.records import dump_file
 
 JOBS = {
+    streams.stream_post_state: (
+        activity.track_post_state,
+        [POST_HISTORY],
+        lambda output: activity.post_state(output).read(),
+    ),
     streams.stream_daily_votes: (
         activity.count_daily_votes,
         [VOTES],
@@ -40,6 +47,28 @@ JOBS = {
 }
 
 
+def losing_a_commit(start_job, output):
+    """The job, but run twice each time, as if it had been stopped just before its last commit."""
+
+    def start(*inputs):
+        run = start_job(*inputs, output)
+        run.awaitTermination()
+        for record in local(output / "progress" / "commits").glob(f"*{run.lastProgress.batchId}*"):
+            record.unlink()
+        return start_job(*inputs, output)
+
+    return start
+
+
+def error_counts(site) -> list[tuple]:
+    line_ids = defaultdict(list)
+    for schema in DUMP_SCHEMAS:
+        for line in dump_file(site, schema).rejected:
+            for reason, location in line.errors:
+                line_ids[schema.name, reason, location or ""].append(line.line_id)
+    return [(*key, len(ids), min(ids), max(ids)) for key, ids in line_ids.items()]
+
+
 def test_a_streamed_dump_has_the_outputs_of_a_batch_load(spark, site):
     files = {schema.name: dump_file(site, schema) for schema in DUMP_SCHEMAS}
     expected = [
@@ -50,13 +79,20 @@ def test_a_streamed_dump_has_the_outputs_of_a_batch_load(spark, site):
 
 
 def test_streamed_error_counts_cover_every_error(spark, site):
-    line_ids = defaultdict(list)
-    for schema in DUMP_SCHEMAS:
-        for line in dump_file(site, schema).rejected:
-            for reason, location in line.errors:
-                line_ids[schema.name, reason, location or ""].append(line.line_id)
-    expected = [(*key, len(ids), min(ids), max(ids)) for key, ids in line_ids.items()]
-    assert_rows(streams.stream_load_errors(spark, site), expected)
+    assert_rows(streams.stream_load_errors(spark, site), error_counts(site))
+
+
+def test_no_error_is_counted_twice_after_a_lost_commit(spark, odd_site, folder):
+    lines = line_table(spark, odd_site, DUMP_LINES)
+    backfill(losing_a_commit(loading.count_errors, folder), [lines], deliveries=2)
+    assert_rows(loading.error_counts(folder).read(), error_counts(odd_site))
+
+
+def test_errors_are_counted_in_files_as_they_arrive(spark, folder):
+    (folder / "inbox" / "Tags.xml").write_bytes(b"<row />")
+    loading.count_errors(stream_folder(spark, folder / "inbox"), folder).awaitTermination()
+    expected = [("Tags", "missing_required", "Id", 1, None, None)]
+    assert_rows(loading.error_counts(folder).read(), expected)
 
 
 def test_pieces_are_loaded_as_they_appear_in_a_folder(spark, folder):
@@ -64,9 +100,31 @@ def test_pieces_are_loaded_as_they_appear_in_a_folder(spark, folder):
     pieces = {"Tags.xml": b'<row Id="1" />', "Tags.xml.gz": gzip.compress(b'<row Id="2" />')}
     for number, (name, content) in enumerate(pieces.items()):
         (inbox / str(number) / name).write_bytes(content)
-        loading.ingest_stream(stream_folder(spark, inbox), dataset, [TAGS]).awaitTermination()
+        run = loading.ingest_stream(stream_folder(spark, inbox), dataset)
+        run.awaitTermination()
+        assert run.lastProgress.numInputRows == 1
     assert_rows(dataset.read(TAGS).select("id"), [(1,), (2,)])
 
+    files = release_dataset(dataset, folder / "release", ["Tags", "Votes"], [])
+    contents = [bz2.decompress(file.read_bytes()) for file in files]
+    assert contents == [b'{"Id":"1"}\n{"Id":"2"}\n', b""]
+
+
+def test_one_week_of_a_busy_post_is_spread_over_the_state(spark, folder):
+    moment = "TIMESTAMP_NTZ '2020-01-01' AS creation_date"
+    posts = spark.range(1, 2).selectExpr("id", moment, "5L AS owner_user_id")
+    comments = spark.range(0, 400, 1, 1).selectExpr("id", moment, "1L AS post_id")
+    told = [[], [1]]
+
+    def start(*inputs):
+        """Only the first run is told of the busy post. The second has to go by what is stored."""
+        return activity.match_early_comments(*inputs, folder, busy_posts=told.pop())
+
+    backfill(start, [posts, comments], deliveries=2)
+    matches = activity.early_comments(folder).read()
+    partitions = {file.split("part-")[1][:5] for file in matches.inputFiles()}
+    assert matches.count() == 400 and len(partitions) > activity.USUAL_LANES + 2
+
 
 def test_a_batch_of_lines_that_is_run_again_adds_nothing(spark, odd_site, folder):
     dataset, file = Dataset(folder), dump_file(odd_site, COMMENTS)
@@ -79,15 +137,8 @@ def test_a_batch_of_lines_that_is_run_again_adds_nothing(spark, odd_site, folder
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
 def test_a_stop_between_writing_and_committing_is_harmless(spark, odd_site, folder, query):
     start_job, schemas, read_output = JOBS[query]
-
-    def run_with_a_lost_commit(*inputs):
-        run = start_job(*inputs, folder)
-        run.awaitTermination()
-        for record in local(folder / "progress" / "commits").glob(f"*{run.lastProgress.batchId}*"):
-            record.unlink()
-        return start_job(*inputs, folder)
-
-    backfill(run_with_a_lost_commit, site_tables(spark, odd_site, *schemas), deliveries=2)
+    tables = site_tables(spark, odd_site, *schemas)
+    backfill(losing_a_commit(start_job, folder), tables, deliveries=2)
     assert_rows(read_output(folder), run_sql(odd_site, plain_sql(query)).fetchall())
 
 
