@@ -13,5 +13,7 @@ from importlib import resources
 def plain_sql(query: Callable) -> str | None:
     """The SQL of a function from one of the ``queries`` modules, or None if it has none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
