@@ -76,7 +76,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     with scratch_folder(spark) as scratch:
-        sample = materialize(_draw_examples(texts, labels, voting, scratch), scratch)
+        sample = _draw_examples(texts, labels, voting, scratch)
         vocabulary, telling = _select_terms(sample, voting)
         bag = _bag_of_terms(spark.sparkContext.broadcast(vocabulary))("text").alias("bag")
         examples = sample.select("place", "doc_id", "toxic", bag).toArrow().sort_by("place")
@@ -175,7 +175,7 @@ def _count(words: Words, vocabulary: pd.Index) -> pa.Array:
 def _draw_examples(
     texts: DataFrame, labels: DataFrame, voting: Voting, scratch: Location
 ) -> DataFrame:
-    """The sample, as ``place, doc_id, toxic, text, terms``.
+    """The sample, as ``place, doc_id, toxic, text``.
 
     Of near copies with the same label only one is taken. They are no independent evidence, and
     together would make each of their words look telling.
@@ -185,22 +185,22 @@ def _draw_examples(
     known = known.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = known.orderBy(F.xxhash64("doc_id")).limit(voting.max_examples)
     sample = summarize(texts.join(F.broadcast(drawn), "doc_id"), drawn.columns, "max(text) AS text")
-    profile = F.arrow_udf(_profiles, "terms array<bigint>, bands array<bigint>")("text")
+    profile = F.arrow_udf(_profiles, "n int, bands array<bigint>")("text")
     sample = sample.select("*", F.xxhash64("doc_id").alias("draw"), profile.alias("profile"))
     sample = materialize(sample.selectExpr("* EXCEPT (profile)", "profile.*"), scratch)
 
-    bands = sample.selectExpr("draw", "toxic", "size(terms) AS n", "explode(bands) AS band")
+    bands = sample.selectExpr("draw", "toxic", "n", "explode(bands) AS band")
     bands = bands.selectExpr("*", "draw = min(draw) OVER (PARTITION BY toxic, band) AS is_first")
     originals = summarize(bands, ["draw", "n"], "every(is_first) AS is_first").where("is_first")
     places = originals.orderBy("draw").limit(voting.max_examples).selectExpr(
         "draw", "row_number() OVER (ORDER BY draw) AS place", "sum(n) OVER (ORDER BY draw) AS total"
     )
-    taken = sample.join(F.broadcast(places.where(f"total <= {voting.max_postings}")), "draw")
-    return taken.select("place", "doc_id", "toxic", "text", "terms")
+    taken = materialize(places.where(f"total <= {voting.max_postings}"), scratch)
+    return sample.join(F.broadcast(taken), "draw").select("place", "doc_id", "toxic", "text")
 
 
 def _profiles(texts: pa.Array) -> pa.Array:
-    """Each text's distinct ``terms``, and the ``bands`` by which its near copies are known."""
+    """Each text's number ``n`` of terms, and the ``bands`` by which its near copies are known."""
     factors = mix(np.arange(1, 2 * _COPY_BANDS + 1, dtype=np.uint64)) | 1
     profiles = []
     for text in each_text(texts):
@@ -208,9 +208,13 @@ def _profiles(texts: pa.Array) -> pa.Array:
         padded = np.append(words.hashes(), np.zeros(len(_COPY_SHINGLE), np.uint64))
         shingles = combine(padded, _COPY_SHINGLE)[: max(len(words.lengths), 1)]
         least = np.array([(shingles * factor).min() for factor in factors]).view(np.int64)
-        profiles.append((pd.unique(_terms(words)[0]), least[::2] ^ least[1::2]))
-    hashes = pa.list_(pa.int64())
-    return pa.array(profiles, pa.struct({"terms": hashes, "bands": hashes}))
+        profiles.append((len(pd.unique(_terms(words)[0])), least[::2] ^ least[1::2]))
+    return pa.array(profiles, pa.struct({"n": pa.int32(), "bands": pa.list_(pa.int64())}))
+
+
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    terms = [pd.unique(_terms(Words([text]))[0]) for text in each_text(texts)]
+    return pa.array(terms, pa.list_(pa.int64()))
 
 
 def _select_terms(sample: DataFrame, voting: Voting) -> tuple[np.ndarray, np.ndarray]:
@@ -223,7 +227,8 @@ def _select_terms(sample: DataFrame, voting: Voting) -> tuple[np.ndarray, np.nda
     totals = sample.selectExpr(*counts).first()
     sides = (slice(at, at + 2) for at in range(0, len(counts), 2))
     tests = (_is_telling(counts[side], totals[side], voting) for side in sides)
-    held = sample.selectExpr("place", "toxic", "explode(terms) AS term")
+    terms = F.arrow_udf(_distinct_terms, "array<bigint>")("text")
+    held = sample.select("place", "toxic", F.explode(terms).alias("term"))
     tested = summarize(held, ["term"], f"array({', '.join(tests)}) AS telling")
     chosen = tested.where("array_contains(telling, true)").toArrow().sort_by("term")
     telling = pc.list_flatten(chosen["telling"]).to_numpy().reshape(-1, len(parts))
