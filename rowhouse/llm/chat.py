@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowhouse.functions.sql import let, quote
 from rowhouse.llm.spans import running_sums
-from rowhouse.operators.frames import summarize, with_column_once
+from rowhouse.operators.frames import summarize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -49,12 +49,10 @@ def expand_conversations(turns: DataFrame) -> DataFrame:
     """
     turn = "struct(turn IS NULL, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     conversations = summarize(turns, ["conv_id"], f"sort_array(collect_list({turn})) AS turns")
-    rendered = with_column_once(conversations, "rendered", F.expr(_render("turns")))
-    rendered = rendered.select("conv_id", "rendered.*")
-
+    is_long = f"size(turns) > {EXAMPLES_PER_LOT}"
     lot_starts = f"explode(sequence(1, size(targets), {EXAMPLES_PER_LOT})) AS lot"
     lots = (
-        rendered.where(f"size(targets) > {EXAMPLES_PER_LOT}")
+        _render(conversations.where(is_long))
         .selectExpr("*", lot_starts)
         .withColumn("targets", F.expr(f"slice(targets, lot, {EXAMPLES_PER_LOT})"))
         .withColumn("transcript", F.expr("left(transcript, element_at(targets, -1).end)"))
@@ -62,7 +60,7 @@ def expand_conversations(turns: DataFrame) -> DataFrame:
         .drop("lot")
     )
     return (
-        rendered.where(f"size(targets) <= {EXAMPLES_PER_LOT}")
+        _render(conversations.where(f"NOT {is_long}"))
         .unionByName(lots)
         .selectExpr("conv_id", "transcript", "inline(targets)")
         .selectExpr(
@@ -117,7 +115,7 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     )
 
 
-def _render(turns: str) -> str:
+def _render(conversations: DataFrame) -> DataFrame:
     """The whole ``transcript``, and the ``targets``: the turns at whose ``end`` an example ends."""
     written = rf"concat({quote(TURN_START)}, url_encode(t.role), '\n', t.text, {quote(TURN_END)})"
     is_reply, is_last = f"t.role = {quote(TRAINED_ROLE)}", "i + 1 = size(safe)"
@@ -127,4 +125,5 @@ def _render(turns: str) -> str:
     result = f"struct(array_join(pieces, '') AS transcript, array_compact({targets}) AS targets)"
     result = let("ends", running_sums("transform(pieces, piece -> length(piece))"), result)
     result = let("pieces", f"transform(safe, t -> {written})", result)
-    return let("safe", f"transform({turns}, t -> struct(t.role, {escape('t.text')} text))", result)
+    result = let("safe", f"transform(turns, t -> struct(t.role, {escape('t.text')} text))", result)
+    return conversations.selectExpr("conv_id", f"inline(array({result}))")
