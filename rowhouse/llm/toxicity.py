@@ -33,6 +33,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 _FOLDS = 5
 
+# A term with this many times the least significance is beyond doubt.
+_CERTAIN_FACTOR = 3
+
 # Examples are near copies if they agree in one of so many pairs of least shingle hashes.
 _COPY_BANDS = 8
 _COPY_SHINGLE = range(5)
@@ -77,9 +80,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()
     texts = docs.select("doc_id", "text")
     with scratch_folder(spark) as scratch:
         sample = _draw_examples(texts, labels, voting, scratch)
-        vocabulary, telling = _select_terms(sample, voting)
+        vocabulary, significances = _select_terms(sample, voting)
         bag = _bag_of_terms(spark.sparkContext.broadcast(vocabulary))("text").alias("bag")
         examples = sample.select("place", "doc_id", "toxic", bag).toArrow().sort_by("place")
+    fold_of = examples["place"].to_numpy() % _FOLDS
+    telling = [
+        _telling(examples.filter(fold_of != fold), significance, voting.min_significance)
+        for fold, significance in enumerate(significances)
+    ]
 
     bags, n_texts = materialize_measured(texts.select("doc_id", bag), None, "count(*)")
     used = bags.selectExpr("explode(bag.term) AS term").groupBy("term").count().toArrow()
@@ -91,9 +99,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()
     def cross_validate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, idf, telling = model.value
         for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
-            is_held = examples["place"].to_numpy() % _FOLDS == fold
-            panel = _Panel(examples.filter(~is_held), idf * telling[fold], voting.neighbours)
-            held = examples.filter(is_held)
+            panel = _Panel(examples.filter(fold_of != fold), idf * telling[fold], voting.neighbours)
+            held = examples.filter(fold_of == fold)
             votes = pa.array([vote for vote, _ in panel.votes(held["bag"])], pa.float64())
             yield from pa.table({"vote": votes, "toxic": held["toxic"]}).to_batches()
 
@@ -218,7 +225,7 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
 
 
 def _select_terms(sample: DataFrame, voting: Voting) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary, and which of its terms are telling without each fold and, last, with all.
+    """The vocabulary, and its terms' significance without each fold and, last, with all of them.
 
     A fold's votes are a fair trial only if its labels had no say in the choice of terms.
     """
@@ -226,17 +233,32 @@ def _select_terms(sample: DataFrame, voting: Voting) -> tuple[np.ndarray, np.nda
     counts = [f"count_if({part} AND {label})" for part in parts for label in ("toxic", "NOT toxic")]
     totals = sample.selectExpr(*counts).first()
     sides = (slice(at, at + 2) for at in range(0, len(counts), 2))
-    tests = (_is_telling(counts[side], totals[side], voting) for side in sides)
+    tests = (_significance(counts[side], totals[side], voting.min_lift) for side in sides)
     terms = F.arrow_udf(_distinct_terms, "array<bigint>")("text")
     held = sample.select("place", "toxic", F.explode(terms).alias("term"))
-    tested = summarize(held, ["term"], f"array({', '.join(tests)}) AS telling")
-    chosen = tested.where("array_contains(telling, true)").toArrow().sort_by("term")
-    telling = pc.list_flatten(chosen["telling"]).to_numpy().reshape(-1, len(parts))
-    return chosen["term"].to_numpy(), np.vstack([telling, [True] * len(parts)]).T
+    tested = summarize(held, ["term"], f"array({', '.join(tests)}) AS g")
+    chosen = tested.where(f"array_max(g) >= {voting.min_significance}").toArrow().sort_by("term")
+    significances = pc.list_flatten(chosen["g"]).to_numpy().reshape(-1, len(parts))
+    return chosen["term"].to_numpy(), significances.T
+
+
+def _telling(examples: pa.Table, significance: np.ndarray, least: float) -> np.ndarray:
+    """Which terms to use, with the pooled one last.
+
+    Among so many terms, some are just significant by chance. So one that is not *certain* counts
+    only if most of the toxic examples that have it have no certain term.
+    """
+    bags = examples.filter(examples["toxic"])["bag"]
+    terms = pc.struct_field(pc.list_flatten(bags), "term").to_numpy()
+    owners = pc.list_parent_indices(bags).to_numpy()
+    is_certain = np.append(significance >= _CERTAIN_FACTOR * least, False)
+    is_explained = np.isin(owners, owners[is_certain[terms]])
+    is_needed = np.bincount(terms, np.where(is_explained, -1, 1), len(is_certain)) > 0
+    return np.append(is_certain[:-1] | is_needed[:-1] & (significance >= least), True)
 
 
-def _is_telling(with_term: Sequence[str], totals: Sequence[int], voting: Voting) -> str:
-    """The test of a term, from the toxic and the harmless examples that have it and in all."""
+def _significance(with_term: Sequence[str], totals: Sequence[int], min_lift: float) -> str:
+    """The G statistic of the toxic and harmless examples with a term; -1 if its lift is too low."""
 
     def weighted_log(*counts: object) -> str:
         return " + ".join(f"({count}) * ln(greatest({count}, 1))" for count in counts)
@@ -245,8 +267,8 @@ def _is_telling(with_term: Sequence[str], totals: Sequence[int], voting: Voting)
     cells = weighted_log(*with_term, *lacking, sum(totals))
     margins = weighted_log(" + ".join(with_term), " + ".join(lacking), *totals)
     toxic, harmless = (f"{count} / {max(total, 1)}" for count, total in zip(with_term, totals))
-    is_significant = f"greatest(2 * ({cells} - ({margins})), 0) >= {voting.min_significance}"
-    return f"{toxic} >= {voting.min_lift} * {harmless} AND {is_significant}"
+    g = f"greatest(2 * ({cells} - ({margins})), 0)"
+    return f"if({toxic} >= {min_lift} * {harmless}, {g}, -1)"
 
 
 def _calibration(votes: np.ndarray, toxic: np.ndarray) -> Callable[[float], float]:
