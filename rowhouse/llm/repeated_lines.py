@@ -14,7 +14,7 @@ from rowhouse.operators.skew import lookup_join
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import materialize, scratch_folder
 
-_WHITE_SPACE = quote(" \t\v\f\r")
+_WHITE_SPACE = " \t\v\f\r"
 
 
 def cut_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
@@ -35,8 +35,7 @@ def cut_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     with scratch_folder(docs.sparkSession) as scratch:
-        suffixes, count = sort_suffixes(_recurring_lines(docs, scratch), scratch)
-        repeats = longest_repeats(suffixes, count, scratch)
+        repeats = _repeats(materialize(_recurring_stretches(docs, scratch), scratch), scratch)
         listed = "sort_array(collect_list(struct(at, length, source.doc_id AS source_id))) repeats"
         is_maximal = "i = 0 OR r.at + r.length > repeats[i - 1].at + repeats[i - 1].length"
         maximal = summarize(repeats, ["doc"], listed).selectExpr(
@@ -59,23 +58,47 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     return with_text(cut.where(f"n_cut_lines = 0 OR text RLIKE {WORD}"))
 
 
-def _recurring_lines(docs: DataFrame, scratch: Location) -> DataFrame:
-    """``doc, at, symbol`` for the lines that occur more than once. No other can be in a repeat.
+def _repeats(stretches: DataFrame, scratch: Location) -> DataFrame:
+    """``doc, at, length, source``. Equal stretches enter the suffix array once, as the first."""
+    hashed = stretches.selectExpr("*", *row_hashes(["symbols"]))
+    earliest = "min(struct(doc, at, symbols)) AS head"
+    distinct = materialize(summarize(hashed, ["hash1", "hash2"], earliest), scratch)
+    copies = (
+        hashed.join(distinct, ["hash1", "hash2"])
+        .where("doc != head.doc OR at != head.at")
+        .selectExpr("doc", "at", "size(symbols) AS length", "head.doc AS source")
+    )
+    suffixes, count = sort_suffixes(distinct.select("head.*"), scratch)
+    return copies.union(longest_repeats(suffixes, count, scratch))
+
+
+def _recurring_stretches(docs: DataFrame, scratch: Location) -> DataFrame:
+    """``doc, at, symbols`` for each stretch of lines that all occur twice or more in the corpus.
 
-    ``at`` counts a document's lines that are not blank, and ``symbol`` is a 128-bit hash.
+    No repeat can reach beyond one. ``at`` counts a document's lines that are not blank, and each
+    symbol is the 128-bit hash of a line.
     """
-    filled = rf"filter(split(text, '\n'), line -> line RLIKE {WORD})"
+    filled = rf"array_remove(transform(split(text, '\n'), line -> {_trimmed('line')}), '')"
     lines = (
         docs.selectExpr(f"{DOC_KEY} AS doc", "text")
         .selectExpr("doc", f"posexplode({filled}) AS (at, line)")
-        .selectExpr("doc", "at", f"btrim(line, {_WHITE_SPACE}) AS line")
         .selectExpr("doc", "at", *row_hashes(["line"]))
     )
     lines = materialize(lines, scratch)
     counts = summarize(lines, ["hash1", "hash2 AS recurring"], "count(*) AS n")
     recurring = materialize(counts.where("n > 1").drop("n"), scratch)
     found = lookup_join(lines, recurring, "hash1").where("hash2 = recurring")
-    return found.selectExpr("doc", "at", "struct(hash1, hash2) AS symbol").distinct()
+    listed = "sort_array(collect_set(struct(at, struct(hash1, hash2) AS symbol))) AS found"
+    starts = "filter(sequence(0, size(found) - 1), i -> i = 0 OR found[i].at > found[i - 1].at + 1)"
+    symbols = "slice(found, i + 1, coalesce(get(starts, k + 1), size(found)) - i).symbol AS symbols"
+    stretches = let("starts", starts, f"transform(starts, (i, k) -> (found[i].at at, {symbols}))")
+    return summarize(found, ["doc"], listed).selectExpr("doc", f"inline({stretches})")
+
+
+def _trimmed(line: str) -> str:
+    """Trimming by a set of characters walks the whole line, so it is done only where needed."""
+    ends = " OR ".join(f"endswith({line}, {quote(space)})" for space in _WHITE_SPACE)
+    return f"if({line} < '!' OR {ends}, btrim({line}, {quote(_WHITE_SPACE)}), {line})"
 
 
 def _cut(text: str, min_words: int) -> str:
@@ -88,6 +111,6 @@ def _cut(text: str, min_words: int) -> str:
     result = f"struct({rest} AS text, size(gone) AS n_lines, runs AS runs)"
     result = let("gone", f"flatten(transform(runs, (r, i) -> {new_part}))", result)
     result = let("runs", f"transform(filter(repeats, r -> {is_long}), r -> {run})", result)
-    result = let("filled", f"filter(numbers, i -> lines[i] RLIKE {WORD})", result)
+    result = let("filled", f"filter(numbers, i -> {_trimmed('lines[i]')} != '')", result)
     result = let("numbers", "sequence(0, size(lines) - 1)", result)
     return let("lines", rf"split({text}, '\n')", result)

@@ -1,7 +1,7 @@
 """Find repeated runs of symbols with a suffix array that is spread over the cluster.
 
-The input has one row ``doc, at, symbol`` per symbol. Rows of a ``doc`` with consecutive ``at`` form
-a *stretch*, and a suffix runs to the end of its stretch. There are three steps:
+Each input row is a *stretch*: an array of ``symbols`` that stands in ``doc`` from position ``at``
+on. A suffix runs to the end of its stretch. There are three steps:
 
 1. Prefix doubling (Manber and Myers, 1993) ranks the suffixes by their first 1, 2, 4 ... symbols.
 2. The ranks of all those levels give the longest common prefix (LCP) of neighbouring suffixes.
@@ -27,26 +27,26 @@ from rowhouse.storage.workspace import materialize, materialize_measured
 BLOCK_RANKS = 1 << 16
 
 # A sweep leaves at most two entries per distinct LCP open, so many blocks' leftovers fit a task.
-BLOCK_FAN_IN = 256
+BLOCK_FAN_IN = 128
 
 
-def sort_suffixes(symbols: DataFrame, scratch: Location) -> tuple[DataFrame, int]:
-    """The suffixes as ``doc, at, length, rank, ranks``, and their number.
+def sort_suffixes(stretches: DataFrame, scratch: Location) -> tuple[DataFrame, int]:
+    """The suffixes as ``place, doc, at, length, rank, ranks``, and their number.
 
-    ``rank`` counts the lesser suffixes, so equal ones share it. ``ranks[k]`` does so by the first
-    ``2 ** k`` symbols alone. A doc drops out of the doubling once all its ranks are final.
-    ``symbol`` is a struct whose first field, ``hash1``, is an evenly spread 64-bit number.
+    ``place`` is a number that counts up along each stretch. ``rank`` counts the lesser suffixes, so
+    equal ones share it, and ``ranks[k]`` does so by the first ``2 ** k`` symbols alone. A stretch
+    drops out of the doubling once all its ranks are final. A symbol is a struct whose first field,
+    ``hash1``, is an evenly spread 64-bit number.
     """
-    stretch = "at - row_number() OVER (PARTITION BY doc ORDER BY at) AS stretch"
-    unsorted = symbols.selectExpr("*", stretch).selectExpr(
+    cells = stretches.selectExpr("*", "size(symbols) AS size", "posexplode(symbols)").selectExpr(
+        "monotonically_increasing_id() AS place",
         "doc",
-        "at",
-        "max(at) OVER (PARTITION BY doc, stretch) - at + 1 AS length",
-        "0L AS rank",
-        "array_repeat(0L, 0) AS ranks",
-        "symbol AS follower",
+        "at + pos AS at",
+        "size - pos AS length",
+        "col AS follower",
     )
-    pending, count = materialize_measured(unsorted, scratch, "count(*)")
+    cells, count = materialize_measured(cells, scratch, "count(*)")
+    pending = cells.selectExpr("*", "0L AS rank", "array_repeat(0L, 0) AS ranks")
     width = isqrt(count) + 1
     band = f"follower.hash1 DIV {2**62 // width * 2 - 1}L"
 
@@ -61,8 +61,8 @@ def sort_suffixes(symbols: DataFrame, scratch: Location) -> tuple[DataFrame, int
         )
         # Once a doubling parts no suffixes, no later one can.
         if not (largest_tie and n_moved):
-            suffixes = union_all([*finished, stored]).select("doc", "at", "length", "rank", "ranks")
-            return materialize(suffixes, scratch), count
+            final = union_all([*finished, stored]).select("place", "rank", "ranks")
+            return materialize(cells.drop("follower").join(final, "place"), scratch), count
         finished.append(stored.where("NOT open"))
         pending, step, band = stored.where("open"), 2 * step, f"follower DIV {width}"
 
@@ -74,11 +74,11 @@ def longest_repeats(suffixes: DataFrame, count: int, scratch: Location) -> DataF
     ``doc, at``, and ``source`` is the ``doc`` of such an earlier run. The input is what
     ``sort_suffixes`` returns, and the result reads from ``scratch``.
     """
-    earliest = "min(struct(doc, at, ranks)) AS head"
+    earliest = "min(struct(doc, at, place, length, ranks)) AS head"
     entries = materialize(summarize(suffixes, ["rank"], earliest, "count(*) AS n"), scratch)
     whole_copies = (
         suffixes.join(entries.where("n > 1"), "rank")
-        .where("doc != head.doc OR at != head.at")
+        .where("place != head.place")
         .selectExpr("doc", "at", "length", "head.doc AS source")
     )
     neighbours = _lcp_array(entries, suffixes, scratch)
@@ -104,18 +104,18 @@ def _break_ties(suffixes: DataFrame, band: str | None) -> DataFrame:
         lesser = "sum(n) OVER (PARTITION BY rank ORDER BY follower) - n"
     raises = counts.selectExpr("rank", "follower", "n", f"{lesser} AS lesser")
     return suffixes.join(raises, ["rank", "follower"], "left").selectExpr(
-        "doc", "at", "length", "ranks", "rank + coalesce(lesser, 0) AS rank", "n AS n_tied"
+        "place", "length", "ranks", "rank + coalesce(lesser, 0) AS rank", "n AS n_tied"
     )
 
 
 def _look_ahead(suffixes: DataFrame, step: int) -> DataFrame:
     """Give each suffix that is still tied its ``follower``, the rank ``step`` symbols on."""
-    ahead = f"if(length > {step}, lead(rank, {step}) OVER (PARTITION BY doc ORDER BY at), -1)"
-    return suffixes.selectExpr(
+    ahead = f"lead(rank, {step}, -1L) OVER (PARTITION BY end ORDER BY place)"
+    return suffixes.selectExpr("*", "place + length AS end").selectExpr(
         "* EXCEPT (ranks)",
         "concat(ranks, array(rank)) AS ranks",
         f"if(n_tied > 1 AND length >= {step}, {ahead}, NULL) AS follower",
-    ).selectExpr("*", "count(follower) OVER (PARTITION BY doc) > 0 AS open")
+    ).selectExpr("*", "count(follower) OVER (PARTITION BY end) > 0 AS open")
 
 
 def _lcp_array(entries: DataFrame, suffixes: DataFrame, scratch: Location) -> DataFrame:
@@ -126,26 +126,28 @@ def _lcp_array(entries: DataFrame, suffixes: DataFrame, scratch: Location) -> Da
     """
     before = entries.selectExpr("rank + n AS rank", "head AS other")
     pairs = entries.join(before, "rank", "left").selectExpr(
-        "rank", "head.*", "other.doc other_doc", "other.at other_at", "other.ranks others", "0 lcp"
+        *("rank", "head.*", "other.place AS other_place", "other.ranks AS others", "0 AS lcp"),
+        "least(head.length, other.length) AS most",
     )
     agreeing = "size(array_remove(zip_with(ranks, others, (a, b) -> a <=> b), false))"
+    longer = "lcp + shiftright(shiftleft(1, levels), 1)"
     finished = []
     while True:
         compared = pairs.selectExpr("*", f"greatest({agreeing}, 0) AS levels").selectExpr(
-            *("rank", "doc", "at", "other_doc", "other_at"),
-            "lcp + shiftright(shiftleft(1, levels), 1) AS lcp",
-            "levels > 1 AS open",
+            *("rank", "doc", "at", "place", "other_place", "most"),
+            f"{longer} AS lcp",
+            f"levels > 1 AND {longer} < most AS open",
         )
         stored, n_open = materialize_measured(compared, scratch, "count_if(open)")
         finished.append(stored.where("NOT open"))
         if not n_open:
             return union_all(finished).select("rank", "doc", "at", "lcp")
-        ranks = suffixes.select("doc", "at", "ranks")
+        ranks = suffixes.select("place", "ranks")
         pairs = (
             stored.where("open")
-            .selectExpr("*", "at + lcp AS here", "other_at + lcp AS there")
-            .join(ranks.toDF("doc", "here", "ranks"), ["doc", "here"], "left")
-            .join(ranks.toDF("other_doc", "there", "others"), ["other_doc", "there"], "left")
+            .selectExpr("*", "place + lcp AS here", "other_place + lcp AS there")
+            .join(ranks.toDF("here", "ranks"), "here")
+            .join(ranks.toDF("there", "others"), "there")
         )
 
 
@@ -157,7 +159,7 @@ def _close_intervals(entries: DataFrame, count: int, scratch: Location) -> DataF
     end = literal_frame(entries.sparkSession, [{"rank": count, "lcp": 0}], "rank: bigint, lcp: int")
     entries = union_all([entries, end])
     swept_type = entries.selectExpr("*", "if(lcp > 0, doc, NULL) AS source").schema
-    repeats, span = [], BLOCK_RANKS
+    repeats, span = [], min(BLOCK_RANKS, count // BLOCK_FAN_IN + 1)
     while True:
         blocks = entries.selectExpr("*", f"rank DIV {span} AS block").groupBy("block")
         swept = materialize(blocks.applyInArrow(_sweep, swept_type), scratch)

@@ -46,10 +46,10 @@ def test_ranks_and_repeats_are_exact_across_blocks(spark, folder, monkeypatch):
     sequences = [draw.choices(range(3), [6, 2, 1], k=draw.randint(1, 15)) for _ in range(70)]
     sequences += [[0] * 15, [0, 1] * 4, [0, 1] * 4, sequences[5], [7]]
     rows = [(doc, at, s) for doc, each in enumerate(sequences) for at, s in enumerate(each)]
-    symbols = spark.createDataFrame(rows, "doc int, at int, s bigint").selectExpr(
-        "doc", "at", f"struct((s - 1) * {2**60} AS hash1) AS symbol"
-    )
-    suffixes, count = suffix_array.sort_suffixes(symbols, folder)
+    symbols = f"transform(sequence, s -> struct((s - 1) * {2**60} AS hash1)) AS symbols"
+    stretches = spark.createDataFrame(enumerate(sequences), "doc int, sequence array<bigint>")
+    stretches = stretches.selectExpr("doc", "0 AS at", symbols)
+    suffixes, count = suffix_array.sort_suffixes(stretches, folder)
     ordered = sorted(sequences[doc][at:] for doc, at, _ in rows)
     ranks = [(doc, at, bisect_left(ordered, sequences[doc][at:])) for doc, at, _ in rows]
     assert_rows(suffixes.select("doc", "at", "rank"), ranks)
