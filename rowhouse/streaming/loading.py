@@ -35,16 +35,22 @@ def ingest_stream(
     be verified and released like any other.
     """
     for schema in schemas:
-        dataset.table(schema).location.make_folder()
-        export = dataset.export_file(schema.name)
-        if not export.is_folder() and dataset.table(schema).has_rows():
-            dataset.withdraw_export(schema.name)
-            complete_export(dataset, schema, Export.PARTS)
-        export.make_folder()
+        _open_for_appends(dataset, schema)
     write_batch = partial(append_batch, dataset=dataset, schemas=schemas)
     return runner.start(lines, write_batch, dataset.root)
 
 
+def _open_for_appends(dataset: Dataset, schema: TableSchema) -> None:
+    """Make a table and its export exist even if no line comes, and the export a folder."""
+    table, export = dataset.table(schema), dataset.export_file(schema.name)
+    table.location.make_folder()
+    if not export.is_folder():
+        dataset.withdraw_export(schema.name)
+        if table.has_rows():
+            complete_export(dataset, schema, Export.PARTS)
+        export.make_folder()
+
+
 def append_batch(
     lines: DataFrame, batch_id: int, dataset: Dataset, schemas: Sequence[TableSchema] = DUMP_SCHEMAS
 ) -> None:
