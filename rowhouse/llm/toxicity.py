@@ -43,6 +43,9 @@ _COPY_SHINGLE = range(5)
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "similarity": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_EVIDENCE)})
 
+# The toxic share of a text's votes, and its voters.
+_Vote = tuple[float, list[tuple]]
+
 
 @dataclass(frozen=True)
 class Voting:
@@ -126,15 +129,24 @@ class _Panel:
         self._idf, self._neighbours = idf, neighbours
         self._ids, self._toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
         self._index = BlockMaxIndex(list(self._vectors(examples["bag"])), len(idf))
-
-    def votes(self, bags: pa.Array | pa.ChunkedArray) -> Iterator[tuple[float, list[tuple]]]:
-        """Each text's toxic share of the votes, and its voters. One vote always goes to harmless,
-        so that a few distant neighbours decide nothing."""
-        for vector in self._vectors(bags):
-            found, similarities = self._index.nearest(vector, self._neighbours)
-            toxic = self._toxic[found]
-            voters = zip(self._ids[found].tolist(), toxic.tolist(), similarities.tolist())
-            yield similarities[toxic].sum() / (similarities.sum() + 1), list(voters)
+        self._lone_votes: dict[int, _Vote] = {}
+
+    def votes(self, bags: pa.Array | pa.ChunkedArray) -> Iterator[_Vote]:
+        """Each text's vote. Most have only the pooled term, and so share a vector and a search."""
+        for terms, weights in self._vectors(bags):
+            if len(terms) != 1:
+                yield self._vote((terms, weights))
+                continue
+            if terms[0] not in self._lone_votes:
+                self._lone_votes[terms[0]] = self._vote((terms, weights))
+            yield self._lone_votes[terms[0]]
+
+    def _vote(self, vector: Vector) -> _Vote:
+        """One vote always goes to harmless, so that a few distant neighbours decide nothing."""
+        found, similarities = self._index.nearest(vector, self._neighbours)
+        toxic = self._toxic[found]
+        voters = zip(self._ids[found].tolist(), toxic.tolist(), similarities.tolist())
+        return similarities[toxic].sum() / (similarities.sum() + 1), list(voters)
 
     def _vectors(self, bags: pa.Array | pa.ChunkedArray) -> Iterator[Vector]:
         entries = pc.list_flatten(bags)

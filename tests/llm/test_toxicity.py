@@ -86,6 +86,15 @@ def test_odd_rows_are_scored_and_the_sample_is_bounded(spark):
     assert len({voter.doc_id for row in scores for voter in row.evidence}) <= 60
 
 
+def test_texts_of_one_term_share_a_search_only_if_it_is_the_same_term(spark):
+    voting = Voting(neighbours=1, min_significance=0, min_lift=0, pooled_weight=0)
+    texts = ["aa", "bb", "aa aa aa", "bb bb", "aa cc", "cc bb"]
+    docs = frame(spark, map(document, range(len(texts)), texts)).coalesce(1)
+    scores = score_toxicity(docs, frame(spark, [(0, 0), (1, 1)], LABELS), voting).collect()
+    evidence = {row.doc_id: row.evidence for row in scores}
+    assert evidence == {i: [(i % 2, i % 2, 1.0)] for i in range(len(texts))}
+
+
 def test_either_table_may_be_empty(spark):
     assert score_toxicity(frame(spark, []), frame(spark, [(1, 1)], LABELS)).collect() == []
     scores = score_toxicity(frame(spark, [document(1, "text")]), frame(spark, [], LABELS))
