@@ -140,7 +140,8 @@ def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
         detected, n_texts = materialize_measured(detected, scratch, "count(*)")
         examined = materialize(_tokenised(detected.where("text IS NOT NULL")), scratch)
         telling = materialize(_telling_forms(examined, texts, n_texts, policy, scratch), scratch)
-        terms = materialize(_term_spans(examined, telling, policy), scratch)
+        risks = materialize(_risky_terms(examined, telling, policy), scratch)
+        terms = materialize(_term_spans(examined, risks, policy), scratch)
 
         base = "transform(mentions, m -> struct(m.start, m.priority, m.end, m.kind, '' AS stem))"
         merged = f"sort_array(concat({base}, coalesce(terms, array())))"
@@ -219,21 +220,33 @@ def _telling_forms(
     return counted.where(tells).select("entity", "form")
 
 
-def _term_spans(examined: DataFrame, telling: DataFrame, policy: Policy) -> DataFrame:
-    """Per text, the spans of its telling ``terms``, wherever in the text they stand."""
+def _risky_terms(examined: DataFrame, telling: DataFrame, policy: Policy) -> DataFrame:
+    """``text_hash, term, kind``: what is to become of each telling term of a text.
+
+    A term is judged once per text. In a list of addresses it may stand beside each of them, and
+    judging every place would pair them all with all.
+    """
     telling_stems = telling.selectExpr("entity", "form AS stem", "true AS stem_tells")
     verdicts = (
         telling.selectExpr("entity", "form AS term", f"{_stem('form')} AS stem")
         .join(telling_stems, ["entity", "stem"], "left")
         .selectExpr("*", f"stem_tells IS NULL AND length(term) > {STEM_LENGTH} AS stem_is_safe")
     )
-    words = examined.selectExpr("text_hash", "inline(tokens)").drop("entity")
-    risks = lookup_join(words, verdicts, "term")
-    if not policy.everywhere:
+    terms = examined.selectExpr("text_hash", "explode(array_distinct(tokens.term)) AS term")
+    if policy.everywhere:
+        verdicts = summarize(verdicts, ["term"], "every(stem_is_safe) AS stem_is_safe")
+        risks = lookup_join(terms, verdicts, "term")
+    else:
         held = examined.selectExpr("text_hash", "explode(entities) AS entity")
-        risks = risks.join(held, ["text_hash", "entity"], "left_semi")
+        risks = lookup_join(terms, verdicts, "term").join(held, held.columns, "left_semi")
     kind = f"if(every(stem_is_safe), '{GENERALISED}', '{REMOVED}') AS kind"
-    decided = summarize(risks, ["text_hash", "start", "end", "stem"], kind)
-    stem = f"if(kind = '{GENERALISED}', stem, '') AS stem"
+    return summarize(risks, ["text_hash", "term"], kind)
+
+
+def _term_spans(examined: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
+    """Per text, the spans of its telling ``terms``, wherever in the text they stand."""
+    words = examined.join(risks, "text_hash", "left_semi").selectExpr("text_hash", "inline(tokens)")
+    stem = f"if(kind = '{GENERALISED}', {_stem('term')}, '') AS stem"
     span = f"struct(start, {len(policy.detectors)} AS priority, end, kind, {stem})"
+    decided = words.join(risks, ["text_hash", "term"])
     return summarize(decided, ["text_hash"], f"collect_list({span}) AS terms")

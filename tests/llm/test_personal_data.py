@@ -121,3 +121,14 @@ def test_a_protected_phrase_can_be_hidden_in_texts_that_only_hint_at_it(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert sanitise(frame(spark, [])).collect() == []
+
+
+def test_a_term_beside_every_address_of_a_long_list_is_found_at_each_place(spark):
+    # The list of members is made up for the test.
+    n_members = 4000
+    members = " ".join(f"quorvex member{i}@example.org" for i in range(n_members))
+    rows = [document(1, f"old {members}"), document(2, f"new {members}")]
+    rows += [document(i, prose(i, 20)) for i in range(3, 40)]
+    found = find_personal_data(frame(spark, rows)).selectExpr("doc_id", "inline(spans)")
+    expected = [(i, kind, n_members) for i in (1, 2) for kind in ("email", "removed")]
+    assert sorted(found.groupBy("doc_id", "kind").count().collect()) == expected
