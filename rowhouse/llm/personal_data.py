@@ -85,14 +85,17 @@ _LETTER = r"[\p{L}\p{M}\p{N}]"
 class Policy:
     """When a term counts as giving an entity away.
 
-    Term and entity co-occur where at most ``reach`` words part them, and must do so in at least
-    ``min_texts`` different texts. The term is then sanitised if it discloses ``max_disclosure`` of
-    the entity or more: in the texts that hold the entity or, with ``everywhere``, in all texts.
-    ``protected`` lists further words or phrases to treat as entities, in any case.
+    Term and entity co-occur where at most ``reach`` words part them, and every such pair is scored.
+    The term is sanitised if it discloses ``max_disclosure`` of the entity or more: in the texts
+    that hold the entity or, with ``everywhere``, in all texts. ``protected`` lists further words or
+    phrases to treat as entities, in any case.
+
+    A pair that only one distinct text attests may be chance. It is scored as if the term stood in
+    ``smoothing`` more texts, which hold the entity no more often than the corpus does.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    smoothing: float = 0.5
     reach: int = 10
     everywhere: bool = False
     protected: Sequence[str] = ()
@@ -112,8 +115,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     overlap; those of terms overlap no other.
 
     Null and empty texts have no spans. Equal texts get equal spans, whatever their ids. Copies and
-    repeated rows count towards frequencies, but only once towards ``min_texts``. An entity that is
-    in every text has nothing to disclose. An empty table gives no rows.
+    repeated rows count towards frequencies. An entity that is in every text has nothing to
+    disclose. An empty table gives no rows.
     """
     return _spans(docs, policy).select("doc_id", "spans")
 
@@ -204,7 +207,7 @@ def _telling_forms(
         .distinct()
     )
     pairs = summarize(nearby, ["entity", "form"], "count(*) AS support", "sum(copies) AS n_both")
-    pairs = materialize(pairs.where(f"support >= {policy.min_texts}"), scratch)
+    pairs = materialize(pairs, scratch)
 
     held = examined.selectExpr("copies", "explode(entities) AS entity")
     entity_counts = summarize(held, ["entity"], "sum(copies) AS n_entity")
@@ -215,7 +218,9 @@ def _telling_forms(
     counted = lookup_join(pairs, entity_counts, "entity")
     counted = lookup_join(counted, form_counts, "form", "left", key_sample=pairs)
     content = f"ln({n_texts}D / n_entity)"
-    mutual = f"{content} + ln(n_both / greatest(n_form, n_both))"
+    added = f"if(support = 1, {policy.smoothing}D, 0)"
+    given_form = f"(n_both + {added} * n_entity / {n_texts}) / (greatest(n_form, n_both) + {added})"
+    mutual = f"{content} + ln({given_form})"
     tells = f"n_entity < {n_texts} AND {mutual} >= {policy.max_disclosure} * {content}"
     return counted.where(tells).select("entity", "form")
 

@@ -69,6 +69,7 @@ def test_term_spans_equal_a_plain_count_of_disclosure(spark, as_if_large):
         words += [f"name{owner}"] * draw.randrange(3) + [f"u{owner}@example.com"] * (i % 4 > 0)
         texts.append(draw.sample(words, len(words)))
     texts += [texts[1]] * 5
+    texts += [[f"w{i + 1}", f"lone{i}", f"lone.{i}@example.com"] for i in range(20)]
 
     def nearby(words: tuple[str, ...]) -> set[tuple[str, str]]:
         around = ((w, words[max(i - 3, 0) : i + 4]) for i, w in enumerate(words) if "@" in w)
@@ -77,12 +78,13 @@ def test_term_spans_equal_a_plain_count_of_disclosure(spark, as_if_large):
     n, frequency = len(texts), Counter(word for words in texts for word in set(words))
     together = Counter(pair for words in texts for pair in nearby(words))
     support = Counter(pair for words in set(map(tuple, texts)) for pair in nearby(words))
-    telling = {
-        (c, t)
-        for (c, t), both in together.items()
-        if support[c, t] >= 2
-        and math.log(both * n / frequency[c] / frequency[t]) >= 0.7 * math.log(n / frequency[c])
-    }
+
+    def disclosure(c: str, t: str) -> float:
+        prior, added = frequency[c] / n, 0.5 * (support[c, t] == 1)
+        posterior = (together[c, t] + added * prior) / (frequency[t] + added)
+        return math.log(posterior / prior) / -math.log(prior)
+
+    telling = {pair for pair in together if disclosure(*pair) >= 0.7}
     expected = [
         [term for term in words if any((entity, term) in telling for entity in words)]
         for words in texts
@@ -103,7 +105,7 @@ def test_telling_terms_are_generalised_or_removed(spark):
         "\U0001f600 Ask Xaver Marlow: xm@example.com.": "\U0001f600 Ask [REMOVED] mar…: [EMAIL].",
         "XM@example.com (Marlow, Xaver)": "[EMAIL] (mar…, [REMOVED])",
         "+378282246310005 once": "[PHONE] once",
-        "Just once 192.0.2.1": "Just once [IP]",
+        "Just once 192.0.2.1": "[REMOVED] once [IP]",
     }
     docs = frame(spark, [*ordinary, *map(document, range(4), changes)])
     cleaned = sanitise(corpus.with_clashing_columns(docs))
@@ -132,3 +134,19 @@ def test_a_term_beside_every_address_of_a_long_list_is_found_at_each_place(spark
     found = find_personal_data(frame(spark, rows)).selectExpr("doc_id", "inline(spans)")
     expected = [(i, kind, n_members) for i in (1, 2) for kind in ("email", "removed")]
     assert sorted(found.groupBy("doc_id", "kind").count().collect()) == expected
+
+
+def test_a_name_goes_even_if_its_entity_stands_in_one_text_or_in_copies_of_one(spark):
+    # The names and addresses are made up for the test.
+    rows = [document(i, f"ask {prose(i, 5)}") for i in range(200)]
+    lone = [document(200, "ask Quorvex qx@example.com")]
+    lone += [document(i, "ask Ylwick 192.0.2.7") for i in range(201, 230)]
+    cleaned = [document(200, "ask [REMOVED] [EMAIL]")]
+    cleaned += [document(i, "ask [REMOVED] [IP]") for i in range(201, 230)]
+    assert_rows(sanitise(frame(spark, rows + lone)), rows + cleaned)
+
+
+def test_smoothing_spares_a_word_whose_rarity_a_tiny_corpus_cannot_show(spark):
+    # The address is made up for the test.
+    rows = [document(0, "hello qx@example.com"), *(document(i, prose(i, 5)) for i in range(1, 8))]
+    assert_rows(sanitise(frame(spark, rows)), [document(0, "hello [EMAIL]"), *rows[1:]])
