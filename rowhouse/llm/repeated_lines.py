@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowhouse.functions.fingerprints import row_hashes
 from rowhouse.functions.sql import let, quote
 from rowhouse.llm.documents import DOC_KEY, WORD, keyed, with_text
+from rowhouse.llm.spans import running_maxima
 from rowhouse.llm.suffix_array import longest_repeats, sort_suffixes
 from rowhouse.operators.frames import summarize, with_column_once
 from rowhouse.operators.skew import lookup_join
@@ -17,14 +18,15 @@ from rowhouse.storage.workspace import materialize, scratch_folder
 _WHITE_SPACE = " \t\v\f\r"
 
 
-def cut_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
+def cut_repeated_lines(docs: DataFrame, min_words: int = 8, min_copies: int = 4) -> DataFrame:
     """One row per row of ``docs``: the input ``row``, its new ``text``, and what was cut.
 
     A maximal run of lines is cut if it holds at least ``min_words`` words and the same run starts
-    at an earlier place, in an earlier document or in the same one. So the first copy of any line
-    stays, and a short line such as ``}`` goes only as part of a longer run. Lines end at line feeds
-    and are compared without the white space around them. Blank lines neither count nor break a
-    run, and go only if they lie inside one.
+    at an earlier place, in an earlier document or in the same one. Of a shorter run, those lines go
+    that the corpus has ``min_copies`` times or more. So the first copy of any line stays, and a
+    later one only if it is both short and rare, as chance repeats are; ``min_copies=2`` leaves
+    none. Lines end at line feeds and are compared without the white space around them. Blank lines
+    neither count nor break a run, and go only if they lie inside one.
 
     ``runs`` lists ``first_line, last_line`` (from 0) and ``source_id``, a document with an earlier
     copy; runs may overlap. ``n_cut_lines`` counts the lines that went.
@@ -32,16 +34,18 @@ def cut_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     Null and empty texts stay as they are. Repeated rows are one document and all get its result.
     Documents are in the order of their ids, null last. An empty table gives no rows.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
+    if min_words < 1 or min_copies < 2:
+        raise ValueError("min_words must be at least 1, and min_copies at least 2")
     with scratch_folder(docs.sparkSession) as scratch:
-        repeats = _repeats(materialize(_recurring_stretches(docs, scratch), scratch), scratch)
+        stretches = materialize(_recurring_stretches(docs, scratch), scratch)
+        repeats = _repeats(stretches, scratch)
         listed = "sort_array(collect_list(struct(at, length, source.doc_id AS source_id))) repeats"
         is_maximal = "i = 0 OR r.at + r.length > repeats[i - 1].at + repeats[i - 1].length"
         maximal = summarize(repeats, ["doc"], listed).selectExpr(
             "doc", f"filter(repeats, (r, i) -> {is_maximal}) AS repeats"
         )
-        maximal = materialize(maximal)
+        frequent = _frequent_places(stretches, min_copies, scratch)
+        maximal = materialize(maximal.join(frequent, "doc", "left"))
     joined = keyed(docs).join(maximal, "doc", "left")
     cut = F.expr(f"if(repeats IS NULL, NULL, {_cut('row.text', min_words)})")
     return with_column_once(joined, "cut", cut).selectExpr(
@@ -52,9 +56,9 @@ def cut_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 8, min_copies: int = 4) -> DataFrame:
     """The documents after ``cut_repeated_lines``, less those whose every word was cut."""
-    cut = cut_repeated_lines(docs, min_words)
+    cut = cut_repeated_lines(docs, min_words, min_copies)
     return with_text(cut.where(f"n_cut_lines = 0 OR text RLIKE {WORD}"))
 
 
@@ -84,10 +88,7 @@ def _recurring_stretches(docs: DataFrame, scratch: Location) -> DataFrame:
         .selectExpr("doc", f"posexplode({filled}) AS (at, line)")
         .selectExpr("doc", "at", *row_hashes(["line"]))
     )
-    lines = materialize(lines, scratch)
-    counts = summarize(lines, ["hash1", "hash2 AS recurring"], "count(*) AS n")
-    recurring = materialize(counts.where("n > 1").drop("n"), scratch)
-    found = lookup_join(lines, recurring, "hash1").where("hash2 = recurring")
+    found = _recurring(materialize(lines, scratch), 2, scratch)
     listed = "sort_array(collect_set(struct(at, struct(hash1, hash2) AS symbol))) AS found"
     starts = "filter(sequence(0, size(found) - 1), i -> i = 0 OR found[i].at > found[i - 1].at + 1)"
     symbols = "slice(found, i + 1, coalesce(get(starts, k + 1), size(found)) - i).symbol AS symbols"
@@ -95,22 +96,55 @@ def _recurring_stretches(docs: DataFrame, scratch: Location) -> DataFrame:
     return summarize(found, ["doc"], listed).selectExpr("doc", f"inline({stretches})")
 
 
+def _frequent_places(stretches: DataFrame, min_copies: int, scratch: Location) -> DataFrame:
+    """``doc, frequent``: flags, indexed by ``at``, up to a document's last frequent line.
+
+    Lines are counted in the stretches, where repeated rows are already one document.
+    """
+    cells = stretches.selectExpr("doc", "at", "posexplode(symbols)")
+    found = _recurring(cells.selectExpr("doc", "at + pos AS at", "col.*"), min_copies, scratch)
+    gap = "array_repeat(false, p - coalesce(get(places, i - 1), -1) - 1)"
+    flags = f"flatten(transform(places, (p, i) -> concat({gap}, array(true)))) AS frequent"
+    return summarize(found, ["doc"], "sort_array(collect_list(at)) places").selectExpr("doc", flags)
+
+
+def _recurring(lines: DataFrame, min_copies: int, scratch: Location) -> DataFrame:
+    """Those ``lines`` whose ``hash1, hash2`` occur ``min_copies`` times or more."""
+    counts = summarize(lines, ["hash1", "hash2 AS recurring"], "count(*) AS n")
+    recurring = materialize(counts.where(f"n >= {min_copies}").drop("n"), scratch)
+    return lookup_join(lines, recurring, "hash1").where("hash2 = recurring")
+
+
 def _trimmed(line: str) -> str:
     """Trimming by a set of characters walks the whole line, so it is done only where needed."""
     ends = " OR ".join(f"endswith({line}, {quote(space)})" for space in _WHITE_SPACE)
     return f"if({line} < '!' OR {ends}, btrim({line}, {quote(_WHITE_SPACE)}), {line})"
 
 
-def _cut(text: str, min_words: int) -> str:
-    """A struct of the ``text`` without those ``repeats`` that are long enough, and what went."""
+def _runs(min_words: int) -> str:
+    """The long ``repeats`` and the ``frequent`` parts of short ones, less those inside another."""
     opening = f"transform(slice(filled, r.at + 1, least(r.length, {min_words})), i -> lines[i])"
     is_long = f"regexp_count(array_join({opening}, ' '), {WORD}) >= {min_words}"
-    run = "struct(filled[r.at] first_line, filled[r.at + r.length - 1] last_line, r.source_id)"
+    end = "r.at + r.length - 1"
+    places = f"filter(sequence(r.at, {end}), p -> get(frequent, p))"
+    firsts = f"filter({places}, p -> p = r.at OR get(frequent, p - 1) IS NOT TRUE)"
+    lasts = f"filter({places}, p -> p = {end} OR get(frequent, p + 1) IS NOT TRUE)"
+    part = "(a, z) -> struct(a AS start, -z AS longest_first, z AS stop, r.source_id)"
+    whole = f"zip_with(array(r.at), array({end}), {part})"
+    parts = f"transform(repeats, r -> if({is_long}, {whole}, zip_with({firsts}, {lasts}, {part})))"
+    outermost = "filter(parts, (r, i) -> i = 0 OR r.stop > reach[i - 1])"
+    outermost = let("reach", running_maxima("parts.stop"), outermost)
+    run = "struct(filled[r.start] AS first_line, filled[r.stop] AS last_line, r.source_id)"
+    return let("parts", f"sort_array(flatten({parts}))", f"transform({outermost}, r -> {run})")
+
+
+def _cut(text: str, min_words: int) -> str:
+    """A struct of the ``text`` without the runs that are to go, and what went."""
     new_part = "sequence(greatest(r.first_line, get(runs, i - 1).last_line + 1), r.last_line)"
     rest = r"array_join(transform(array_except(numbers, gone), i -> lines[i]), '\n')"
     result = f"struct({rest} AS text, size(gone) AS n_lines, runs AS runs)"
     result = let("gone", f"flatten(transform(runs, (r, i) -> {new_part}))", result)
-    result = let("runs", f"transform(filter(repeats, r -> {is_long}), r -> {run})", result)
+    result = let("runs", _runs(min_words), result)
     result = let("filled", f"filter(numbers, i -> {_trimmed('lines[i]')} != '')", result)
     result = let("numbers", "sequence(0, size(lines) - 1)", result)
     return let("lines", rf"split({text}, '\n')", result)

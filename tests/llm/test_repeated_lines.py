@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from os.path import commonprefix
 
 from rowhouse.llm import queries, suffix_array
@@ -25,13 +25,17 @@ def longest_repeats(sequences: list[list]) -> dict[tuple[int, int], int]:
     return lengths
 
 
-def cut_texts(texts: list[str], min_words: int) -> list[str]:
+def cut_texts(texts: list[str], min_words: int, min_copies: int) -> list[str]:
     lines = [text.split("\n") for text in texts]
     filled = [[i for i, line in enumerate(each) if words_of(line)] for each in lines]
     sequences = [[each[i].strip(" \t\v\f\r") for i in used] for each, used in zip(lines, filled)]
     gone = [set() for _ in texts]
+    copies = Counter(line for sequence in sequences for line in sequence)
     for (doc, at), length in longest_repeats(sequences).items():
-        if len(words_of(" ".join(sequences[doc][at : at + length]))) >= min_words:
+        run = sequences[doc][at : at + length]
+        if len(words_of(" ".join(run))) < min_words:
+            length = next((i for i, line in enumerate(run) if copies[line] < min_copies), length)
+        if length:
             gone[doc].update(range(filled[doc][at], filled[doc][at + length - 1] + 1))
     return [
         "\n".join(line for i, line in enumerate(each) if i not in cut)
@@ -69,7 +73,7 @@ def test_texts_equal_those_of_a_search_of_all_places(spark, tmp_path):
     texts += ["\n".join(draw.choices(stock, k=draw.randint(1, 14))) for _ in range(150)]
     folder = corpus.write_documents(spark, tmp_path, map(document, range(len(texts)), texts))
     found = queries.texts_without_repeated_lines(spark, folder)
-    assert_rows(found.select("doc_id", "text"), enumerate(cut_texts(texts, 8)))
+    assert_rows(found.select("doc_id", "text"), enumerate(cut_texts(texts, 8, 4)))
 
 
 def test_a_maximal_run_goes_whole_and_names_its_source(spark, as_if_large):
@@ -87,6 +91,15 @@ def test_a_maximal_run_goes_whole_and_names_its_source(spark, as_if_large):
     ]
 
 
+def test_a_short_footer_goes_if_it_is_frequent_and_a_rare_short_line_stays(spark, as_if_large):
+    footer = "All rights reserved.\n\nContact us"
+    rows = [document(i, f"{prose(i, 9)}\n{footer}\nPart {i // 2}") for i in range(6)]
+    cut = cut_repeated_lines(frame(spark, rows + [rows[5]] * 3))
+    expected = [(i, f"{prose(i, 9)}\nPart {i // 2}", [1], [3]) for i in (1, 2, 3, 4, 5, 5, 5, 5)]
+    found = cut.select("row.doc_id", "text", "runs.first_line", "runs.last_line").collect()
+    assert sorted(found) == [(0, rows[0][1], [], []), *expected]
+
+
 def test_odd_rows_stay_and_whole_copies_go(spark):
     odd = corpus.odd_documents()
     copies = [document(9100, prose("no language", 40)), document(None, odd[-1][1] + "\nown")]
