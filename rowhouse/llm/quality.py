@@ -31,18 +31,23 @@ MEASURES = (
 
 
 class Signal(NamedTuple):
-    """A ratio of measures. ``least_spread`` stands in where a group's quartiles nearly coincide."""
+    """A ratio of measures, which one more occurrence raises by up to one in ``unit``.
+
+    Where a group's quartiles are closer than ``least_spread``, its deciles give the spread. That is
+    kept within ``least_spread``, as junk may reach the deciles, and equals it if they coincide.
+    """
 
     name: str
     value: str
     least_spread: float
     two_sided: bool = False
+    unit: str = "n_words"
 
 
 SIGNALS = (
     Signal("word_length", "try_divide(word_chars, n_words)", 1.0, two_sided=True),
     Signal("symbols", "try_divide(n_symbols, n_words)", 0.025),
-    Signal("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.15),
+    Signal("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.15, unit="n_lines"),
     Signal("capitals", "try_divide(n_capitals, word_chars)", 0.06),
     Signal("stutters", "try_divide(n_stutters, n_words)", 0.05),
 )
@@ -130,20 +135,24 @@ def _peer_quartiles(measured: DataFrame, signals: Sequence[Signal], min_peers: i
     )
     pooled = materialize(pooled)
 
-    keys, shares = ["pool", "signal"], {"low": 0.25, "median": 0.5, "high": 0.75}
+    keys = ["pool", "signal"]
+    shares = {"bottom": 0.1, "low": 0.25, "median": 0.5, "high": 0.75, "top": 0.9}
     pools = summarize(
         sketches.quantiles(sketches.merge(pooled, keys), keys, shares),
         ["pool"],
         "max(n) AS n",
-        "map_from_entries(collect_list(struct(signal, struct(low, median, high)))) AS quartiles",
+        f"map_from_entries(collect_list(struct(signal, struct({', '.join(shares)})))) AS quartiles",
     ).where(f"n >= {min_peers} OR pool = '[]'")
     choices = lookup_join(pooled.select("peers", "width", "pool").distinct(), pools, "pool")
     return summarize(choices, ["peers"], "min_by(quartiles, width) AS quartiles")
 
 
 def _is_outlier(signal: Signal, tolerance: float) -> str:
-    low, high = (f"quartiles[{quote(signal.name)}].{end}" for end in ("low", "high"))
+    ends = ("bottom", "low", "high", "top")
+    bottom, low, high, top = (f"quartiles[{quote(signal.name)}].{end}" for end in ends)
+    # However close the deciles are, a single occurrence must not make an outlier.
+    wide = f"if({top} > {bottom}, greatest({top} - {bottom}, try_divide(1, {signal.unit})), NULL)"
     noise = "sqrt(greatest(1, try_divide(quartiles['n_words'].median, n_words)))"
-    room = f"{tolerance} * greatest({high} - {low}, {signal.least_spread}) * {noise}"
+    room = f"{tolerance} * greatest({high} - {low}, least({wide}, {signal.least_spread})) * {noise}"
     above = f"{signal.value} > {high} + {room}"
     return f"{above} OR {signal.value} < {low} - {room}" if signal.two_sided else above

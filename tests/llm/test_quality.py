@@ -67,6 +67,16 @@ def test_thresholds_follow_the_peers_and_ignore_copies(spark):
     assert dict(judged.select("doc_id", "outliers").collect()) == expected
 
 
+def test_the_deciles_set_the_spread_where_the_quartiles_are_close(spark):
+    def with_capitals(seed: int, n: int) -> str:
+        return f"{prose(seed, n).title()} {prose(-seed, 100 - n)}"
+
+    rows = [document(i, with_capitals(i, 8 + i % 5)) for i in range(1, 100)]
+    rows.append(document(100, with_capitals(100, 70)))
+    judged = judge_quality(frame(spark, rows)).where("NOT kept")
+    assert judged.select("doc_id", "outliers").collect() == [(100, ["capitals"])]
+
+
 def test_the_filter_passes_good_odd_rows_unchanged(spark):
     rows = corpus.odd_documents()
     kept = drop_low_quality(corpus.with_clashing_columns(frame(spark, rows)))
