@@ -65,6 +65,17 @@ def test_the_sample_is_packed_tightly_and_without_conflicts(spark):
     assert max(fills) <= 2048 and sum(fills) > 0.98 * 2048 * len(bins)
 
 
+def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path):
+    text = prose("near copy", 40)
+    texts = [text, text.capitalize(), text.replace(" ", "\n"), prose("other", 40), None]
+    rows = [document(i, each, source=f"site{i}") for i, each in enumerate(texts)]
+    rows += [rows[1], document(None, f"{text} ", source=None)]
+    pieces = queries.packed_pieces(spark, corpus.write_documents(spark, tmp_path, rows)).collect()
+    assert_rows([(piece.doc_id,) for piece in pieces], [row[:1] for row in rows])
+    bins = [piece.bin_id for piece in pieces if piece.doc_id not in (3, 4)]
+    assert len(set(bins)) == len(bins) == len({piece.bin_id for piece in pieces})
+
+
 def test_sequences_give_back_every_token_of_every_row(spark, tokenizer):
     rows = corpus.odd_documents() + [document(i, prose(i % 9, 5), source=None) for i in range(90)]
     docs, packing = frame(spark, rows), Packing(capacity=100, lot_size=50)
