@@ -7,7 +7,7 @@ some seed untouched. So the seeds of both sides are joined, and only the hits ar
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -35,7 +35,8 @@ Screen = Callable[[np.ndarray], np.ndarray]
 class SpacedSeeds:
     """An overlap is ``window`` words in a row of which at most ``max_substitutions`` differ.
 
-    Masks that could miss such an overlap are refused.
+    Masks that could miss such an overlap are refused. An item shorter than the window overlaps as a
+    whole, with the same share of substitutions, rounded down, and has lighter masks of its own.
     """
 
     window: int = 13
@@ -63,15 +64,33 @@ class SpacedSeeds:
     def _places(self) -> list[list[int]]:
         return [[place for place, sign in enumerate(mask) if sign == "#"] for mask in self.masks]
 
-    def cut(self, words: Words, screen: Screen | None) -> Iterator[tuple[np.ndarray, ...]]:
+    def _allowance(self, size: int | np.ndarray) -> int | np.ndarray:
+        return size * self.max_substitutions // self.window
+
+    def _short_places(self, size: int) -> list[range]:
+        """Disjoint masks from a short item's first word on, one more than can be spoiled."""
+        n_masks = self._allowance(size) + 1
+        return [range(first, size, n_masks) for first in range(n_masks)]
+
+    def cut(
+        self, words: Words, short_sizes: Sequence[int], screen: Screen | None
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """Per mask, the seeds that pass: their text, place in it, hash, and the words around.
 
-        Those words are hashes, with 0 beyond the ends of the text.
+        Those words are hashes, with 0 beyond the ends of the text. Without a ``screen`` the texts
+        are items, and the masks for each of the ``short_sizes`` apply only to items of that size.
         """
         hashes = words.hashes()
-        for places in self._places:
+        masks = [(None, places) for places in self._places]
+        masks += [(size, places) for size in short_sizes for places in self._short_places(size)]
+        for size, places in masks:
             seeds = combine(hashes, places)
-            starts = screen(seeds) if screen else np.arange(len(seeds))
+            if screen:
+                starts = screen(seeds)
+            elif size:
+                starts = words.offsets[:-1][np.diff(words.offsets) == size]
+            else:
+                starts = np.arange(len(seeds))
             starts = starts[words.texts_of(starts) == words.texts_of(starts + places[-1])]
             texts = words.texts_of(starts)
             first, end = words.offsets[texts], words.offsets[texts + 1]
@@ -92,8 +111,9 @@ class SpacedSeeds:
         size = (shape[1] - passes[:, ::-1].argmax(axis=1) - start) * passes.any(axis=1)
 
         item_size = np.count_nonzero(wanted, axis=1)
-        whole_item = (item_size < self.window) & (same.sum(axis=1) == item_size)
-        start = np.where(whole_item, same.argmax(axis=1), start) - self.lead
+        whole_item = (item_size < self.window) & (inside.sum(axis=1) == item_size)
+        whole_item &= same.sum(axis=1) >= item_size - self._allowance(item_size)
+        start = np.where(whole_item, inside.argmax(axis=1), start) - self.lead
         size = np.where(whole_item, item_size, size)
         return pa.StructArray.from_arrays([start, size], ["start", "size"])
 
@@ -104,9 +124,9 @@ def find_contamination(
     """One row per row of ``docs``: ``doc_id, contaminated, n_overlap_words, item_ids``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared without case, punctuation and
-    white space. An item shorter than the window must occur whole and unchanged, and one shorter
-    than every mask is no evidence and never matches. Where items share a passage, the least
-    ``item_id`` stands for them all.
+    white space. An item shorter than the window must occur at its full length: by default with one
+    word replaced at most, and unchanged if it has under 7 words. There is no least length, so an
+    item of one word matches wherever that word stands. Items that share a passage are all listed.
 
     Null and empty texts match nothing, on either side. Repeated rows each get the same result.
     An empty benchmark contaminates nothing, and an empty table gives no rows.
@@ -138,32 +158,41 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         return seeds.verify(ours, theirs)
 
     with scratch_folder(docs.sparkSession) as scratch:
-        items = _seeds_of(benchmark.selectExpr("item_id AS doc", "text"), seeds)
-        wanted = summarize(items, ["seed", "words AS item_words"], "min(doc) AS item_id")
-        wanted, count = materialize_measured(wanted, scratch, "count(*)")
+        items = benchmark.selectExpr("item_id AS doc", "text")
+        items = _seeds_of(items, seeds, range(1, seeds.window))
+        contexts = summarize(items, ["seed", "words AS item_words"], "collect_set(doc) AS item_ids")
+        contexts = contexts.selectExpr("*", "xxhash64(seed, item_words) AS context")
+        contexts, count = materialize_measured(contexts, scratch, "count(*)")
+        wanted, owners = contexts.drop("item_ids"), contexts.select("context", "item_ids")
+        sizes = wanted.selectExpr("size(array_remove(item_words, 0L)) AS n").distinct()
+        short_sizes = [row.n for row in sizes.where(f"n < {seeds.window}").collect()]
         texts = docs.selectExpr(f"{DOC_KEY} AS doc", "text")
-        candidates = materialize(_seeds_of(texts, seeds, _bloom_filter(wanted, count)), scratch)
+        candidates = _seeds_of(texts, seeds, short_sizes, _bloom_filter(wanted, count))
+        candidates = materialize(candidates, scratch)
 
         overlap = F.arrow_udf(verify, "start bigint, size bigint")("words", "item_words")
         hits = with_column_once(lookup_join(candidates, wanted, "seed"), "overlap", overlap)
+        verified = hits.where("overlap.size > 0").select("doc", "at", "overlap", "context")
         spans = "collect_set(struct(at + overlap.start AS start, overlap.size))"
         covered = f"flatten(transform({spans}, s -> sequence(s.start, s.start + s.size - 1)))"
         found = summarize(
-            hits.where("overlap.size > 0"),
+            lookup_join(materialize(verified, scratch), owners, "context"),
             ["doc"],
             f"size(array_distinct({covered})) AS n_words",
-            "sort_array(collect_set(item_id)) AS item_ids",
+            "sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids",
         )
         return materialize(found)
 
 
-def _seeds_of(texts: DataFrame, seeds: SpacedSeeds, screen: Screen | None = None) -> DataFrame:
+def _seeds_of(
+    texts: DataFrame, seeds: SpacedSeeds, short_sizes: Sequence[int], screen: Screen | None = None
+) -> DataFrame:
     """From ``doc, text`` to ``doc, at, seed, words``."""
 
     def cut_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, chunk in chunks(batch["text"]):
-                parts = zip(*seeds.cut(Words(chunk), screen))
+                parts = zip(*seeds.cut(Words(chunk), short_sizes, screen))
                 rows, at, seed, around = (np.concatenate(part).view(np.int64) for part in parts)
                 if len(rows):
                     offsets = np.arange(len(rows) + 1) * around.shape[1]

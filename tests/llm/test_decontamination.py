@@ -49,7 +49,8 @@ def test_case_and_punctuation_do_not_hide_a_passage_and_short_items_must_be_whol
     long, short, tiny = prose("long", 20), prose("short", 9), prose("tiny", 4)
     items = [(1, long), (1, long), (None, short), (3, tiny), (4, None), (5, "")]
     leaked = [document(1, long.upper().replace(" ", "”,\n")), document(2, f"so {short} then")]
-    clean = [document(3, short.rpartition(" ")[0] + " changed"), document(4, tiny)]
+    leaked += [document(3, short.rpartition(" ")[0] + " changed"), document(4, tiny)]
+    clean = [document(5, short.rpartition(" ")[0]), document(6, tiny.rpartition(" ")[0] + " other")]
     clean += corpus.odd_documents()
     docs = corpus.with_clashing_columns(frame(spark, [*leaked, *leaked, *clean]))
     kept = drop_contaminated(docs, corpus.with_clashing_columns(frame(spark, items, ITEMS)))
@@ -76,3 +77,20 @@ def test_either_table_may_be_empty(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         SpacedSeeds(masks=("######",))
+
+
+def test_short_items_are_found_and_a_shared_passage_names_all_its_items(spark):
+    # The items and their altered copies are made up for the test.
+    items = {size: [f"s{size}w{i}" for i in range(size)] for size in range(1, 13)}
+    cases = {}
+    for size, item in items.items():
+        for changed in [set(), *({i, j} for i in range(size) for j in range(size))]:
+            text = " ".join("changed" if i in changed else word for i, word in enumerate(item))
+            is_leak = len(changed) <= (size >= 7)
+            cases[text] = cases[f"so {text} then"] = (size, [size]) if is_leak else (0, [])
+    passage = prose("shared", 20)
+    cases[passage] = (20, [20, 21])
+    benchmark = [*((i, " ".join(item)) for i, item in items.items()), (20, passage), (21, passage)]
+    docs = frame(spark, map(document, range(len(cases)), cases))
+    found = find_contamination(docs, frame(spark, benchmark, ITEMS)).collect()
+    assert [row[2:] for row in sorted(found)] == list(cases.values())
