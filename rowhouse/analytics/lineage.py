@@ -9,6 +9,8 @@ those pairs tells which blocks share code, in linear time: no block is compared
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowhouse.analytics.revisions import version_chain
 from rowhouse.functions import markdown
-from rowhouse.functions.sql import let, quote
+from rowhouse.functions.sql import exprs, let, quote
 from rowhouse.operators.frames import summarize, union_all
 from rowhouse.operators.graphs import follow_to_roots
 from rowhouse.storage.workspace import materialize
@@ -25,6 +27,7 @@ from rowhouse.storage.workspace import materialize
 MIN_OVERLAP = 0.5
 
 _STEP = ("post_id", "version", "history_id", "previous_id")
+_PAIR = ("new_at", "new_size", "old_at", "old_size", "n_shared")
 _TOKEN = quote(r"(?U)\w+|[^\w \t]")
 
 
@@ -81,7 +84,7 @@ def _blocks_on_both_sides(history: DataFrame) -> DataFrame:
     """For each version, its own code blocks and those of the version before.
 
     ``twin_no`` is the number of the identical block on the other side, if there is one. All later
-    steps work within one ``history_id``, so this is the last shuffle, and a group is never larger
+    steps work within one ``history_id``, so no code is shuffled again, and a group is never larger
     than two texts.
     """
     numbered = f"transform({markdown.blocks('text')}, (block, i) -> (i + 1L AS no, block AS block))"
@@ -173,30 +176,62 @@ def _reworked(blocks: DataFrame, min_overlap: float) -> DataFrame:
 
 
 def _overlaps(blocks: DataFrame) -> DataFrame:
-    """How many shingles pair off between two blocks. Unpaired ones count against a null block."""
+    """How many shingles pair off between two blocks. Unpaired ones count against a null block.
+
+    As rows, shingles would take hundreds of times the bytes of their code. So they exist only while
+    their version is counted, and no sort or aggregate holds them.
+    """
+    sides = {"new": "is_new", "old": "NOT is_new"}
+    listed = "sort_array(collect_list(struct(no, content)) FILTER (WHERE {})) AS {}"
+    versions = summarize(blocks, _STEP, *(listed.format(sides[side], side) for side in sides))
+
     # Most versions have such blocks on one side only. There, a single shingle stands for a block.
-    in_version = "OVER (PARTITION BY history_id)"
-    shingles = (
-        blocks.selectExpr("*", f"min(is_new) {in_version} < max(is_new) {in_version} AS has_rival")
-        .selectExpr("*", f"if(has_rival, {_shingles('content')}, array(0L)) AS shingles")
-        .selectExpr("*", "size(shingles) AS size", "xxhash64(content) AS hash")
-        .selectExpr("*", "explode_outer(shingles) AS shingle")
+    shingles = f"if(size(new) > 0 AND size(old) > 0, {_shingles('block.content')}, array(0L))"
+    name = "struct(block.no, xxhash64(block.content) AS hash)"
+    counted = versions.select(
+        *_STEP,
+        *exprs(*(f"transform({side}, block -> {name}) AS {side}" for side in sides)),
+        _pair_off(*exprs(*(f"transform({side}, block -> {shingles})" for side in sides))),
     )
-    occurrence = "row_number() OVER (PARTITION BY history_id, shingle, is_new ORDER BY no)"
-    ends = {
-        "block_no": "max(if(is_new, no, NULL))",
-        "new_size": "max(if(is_new, size, NULL))",
-        "new_hash": "max(if(is_new, hash, NULL))",
-        "previous_block_no": "max(if(is_new, NULL, no))",
-        "old_size": "max(if(is_new, NULL, size))",
-        "old_hash": "max(if(is_new, NULL, hash))",
-    }
-    paired = summarize(
-        shingles.selectExpr("*", f"{occurrence} AS occurrence"),
-        [*_STEP, "shingle", "occurrence"],
-        *(f"{value} AS {name}" for name, value in ends.items()),
+    overlaps = counted.selectExpr("*", "inline(pairs)").selectExpr(
+        *_STEP,
+        "get(new, int(new_at)).no AS block_no",
+        "new_size",
+        "get(new, int(new_at)).hash AS new_hash",
+        "get(old, int(old_at)).no AS previous_block_no",
+        "old_size",
+        "get(old, int(old_at)).hash AS old_hash",
+        "n_shared",
     )
-    return summarize(paired, [*_STEP, *ends], "count(*) AS n_shared")
+    return overlaps.repartition("history_id")
+
+
+def _pair_off(new_shingles: Column, old_shingles: Column) -> Column:
+    """``pairs``: the places and sizes of the blocks that share shingles, and how many they share.
+
+    Each side is an array that holds one array of shingles per block.
+    """
+
+    def count(new: list[list[int]], old: list[list[int]]) -> list[tuple]:
+        waiting, shared = defaultdict(list), Counter()
+        for old_at in reversed(range(len(old))):
+            for shingle in old[old_at]:
+                waiting[shingle].append(old_at)
+        for new_at, shingles in enumerate(new):
+            shared.update((new_at, at.pop() if at else None) for at in map(waiting.get, shingles))
+        shared.update((None, old_at) for unpaired in waiting.values() for old_at in unpaired)
+        new_sizes, old_sizes = (dict(enumerate(map(len, side))) for side in (new, old))
+        return [(i, new_sizes.get(i), j, old_sizes.get(j), n) for (i, j), n in shared.items()]
+
+    def one_by_one(versions: pa.Array) -> Iterator[list[list[int]]]:
+        return ([block.values.to_numpy().tolist() for block in side.values] for side in versions)
+
+    def count_all(new: pa.Array, old: pa.Array) -> pa.Array:
+        pair = pa.struct([(name, pa.int64()) for name in _PAIR])
+        return pa.array(list(map(count, one_by_one(new), one_by_one(old))), pa.list_(pair))
+
+    pairs_type = f"array<struct<{', '.join(f'{name}: bigint' for name in _PAIR)}>>"
+    return F.arrow_udf(count_all, pairs_type)(new_shingles, old_shingles).alias("pairs")
 
 
 def _shingles(code: str) -> str:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from rowhouse.analytics import lineage
 from rowhouse.analytics import queries as analytics
 from rowhouse.plain_sql import plain_sql
 from rowhouse.schemas import POST_HISTORY
 from tests.support.compare import assert_rows, run_sql
 from tests.support.odd_site import write_site_table
+from tests.support.plans import frames_given_to, operator_metrics
 
 READ = "    file = open(path)\n    text = file.read()"
 COUNT = "    for word in words:\n        counts[word] += 1"
@@ -72,6 +74,14 @@ def test_small_edits_and_rollbacks_keep_a_lineage_and_other_signs_do_not(spark,
     assert_rows(lineage_of(spark, tmp_path, [[f"    {code}"] for code in codes]), expected)
 
 
+def test_long_blocks_are_matched_without_a_row_per_word(spark, tmp_path, monkeypatch):
+    top, bottom = ("\n".join(f"    {name}{n} = {n}" for n in range(300)) for name in "ab")
+    stored = frames_given_to(monkeypatch, lineage, "materialize")
+    expected = [(1, None, 1, "added", 1, 1), (2, 1, 1, "split", 1, 1), (2, 1, 3, "split", 1, 1)]
+    assert_rows(lineage_of(spark, tmp_path, [[f"{top}\n{bottom}"], [top, bottom]]), expected)
+    assert max(operator_metrics(stored[0], "numOutputRows")) <= 10
+
+
 def test_every_code_block_is_accounted_for_on_both_sides(spark, site):
     blocks = run_sql(site, plain_sql(analytics.revision_blocks)).filter("kind = 'code'").fetchall()
     versions = run_sql(site, plain_sql(analytics.post_versions)).select("history_id, next_id")
