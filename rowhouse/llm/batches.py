@@ -17,13 +17,19 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """Runs of whole texts of about ``CHUNK_BYTES``, each after the index of its first text."""
+def byte_chunks(texts: pa.Array, n_bytes: int) -> Iterator[tuple[int, pa.LargeBinaryArray]]:
+    """Runs of whole texts of about ``n_bytes``, each after the index of its first text."""
     encoded = texts.cast(pa.large_binary()).fill_null(b"")
     ends = np.cumsum(pc.binary_length(encoded).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // n_bytes)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield start, [text.decode(errors="replace") for text in encoded[start:stop].to_pylist()]
+        yield start, encoded[start:stop]
+
+
+def chunks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The ``byte_chunks`` of about ``CHUNK_BYTES``, decoded."""
+    for start, chunk in byte_chunks(texts, CHUNK_BYTES):
+        yield start, [text.decode(errors="replace") for text in chunk.to_pylist()]
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:

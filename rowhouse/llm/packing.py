@@ -24,7 +24,7 @@ from rowhouse.functions.sql import identifier
 from rowhouse.llm.documents import DOC_KEY
 from rowhouse.llm.tokens import Tokenizer
 from rowhouse.operators.frames import summarize
-from rowhouse.storage.workspace import materialize_measured
+from rowhouse.storage.workspace import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,10 @@ class Packing:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packing()
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    packing: Packing = Packing(),
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """One row per piece: ``doc, doc_id, source, token_start, n_tokens, bin_id, bin_offset``.
 
@@ -57,6 +60,9 @@ def pack_documents(
     ties in the order of the documents, each in the fullest bin of its lot that can take it. Bin ids
     are unique but have gaps. The result does not depend on how the input is partitioned.
 
+    ``groups``, a result of ``find_near_duplicates``, takes the place of the cluster column. It is
+    joined to the documents' sizes, so no text is shuffled.
+
     A null or empty text is just the end-of-text token. A null source or cluster conflicts with
     nothing. Each repeat of a row is packed, as a duplicate of the others. An empty table gives no
     rows.
@@ -72,6 +78,10 @@ def pack_documents(
     counting = f"coalesce(sum(repeats * ceil(size / {capacity})), 0)"
     sized, n_pieces = materialize_measured(sized, None, counting)
     n_lots = n_pieces // packing.lot_size + 1
+    if groups is not None:
+        followers = materialize(groups.where("doc != leader").select("doc", "leader").distinct())
+        cluster = F.expr(value_hash("coalesce(leader, doc)"))
+        sized = sized.join(followers, "doc", "left").withColumn("cluster", cluster)
 
     pieces = (
         sized.selectExpr("*", "explode(sequence(1, repeats)) AS repeat")

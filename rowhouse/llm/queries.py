@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.llm import spans
 from rowhouse.llm.decontamination import find_contamination
-from rowhouse.llm.documents import DOC_KEY, read_documents, read_table
+from rowhouse.llm.documents import read_documents, read_table
 from rowhouse.llm.near_duplicates import find_near_duplicates
-from rowhouse.llm.packing import Packing, pack_documents
+from rowhouse.llm.packing import pack_documents
 from rowhouse.llm.personal_data import DETECTORS, find_personal_data
 from rowhouse.llm.quality import judge_quality
 from rowhouse.llm.repeated_lines import cut_repeated_lines
@@ -22,7 +22,6 @@ from rowhouse.llm.secrets import GENERIC_RULES, find_secrets
 from rowhouse.llm.sharding import assign_shards
 from rowhouse.llm.tokens import Tokenizer
 from rowhouse.llm.toxicity import score_toxicity
-from rowhouse.storage.workspace import materialize
 
 N_SHARDS = 40
 
@@ -110,13 +109,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     No sequence holds two documents of one group of near duplicates.
     """
     docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
-    followers = find_near_duplicates(docs).where("doc != leader").select("doc", "leader")
-    grouped = (
-        docs.selectExpr("*", f"{DOC_KEY} AS doc")
-        .join(materialize(followers.distinct()), "doc", "left")
-        .selectExpr(*docs.columns, "coalesce(leader, doc) AS leader")
-    )
-    return pack_documents(grouped, Tokenizer(spark), Packing(cluster_column="leader")).drop("doc")
+    return pack_documents(docs, Tokenizer(spark), groups=find_near_duplicates(docs)).drop("doc")
 
 
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rowhouse.llm.batches import each_text
+from rowhouse.llm.batches import byte_chunks, each_text
 from rowhouse.storage.location import AnyPath, Location
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -21,12 +20,14 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary's tokenizer cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# That pattern always cuts where white space begins, so a text has as many tokens as its words
-# have, each with the space before it. Unlike Unicode, Python takes U+001C to U+001F for spaces.
-_SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]*")
+# Unicode's white space beyond ASCII, and the last two bytes of each as a number.
+_WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:], "big") for point in _WIDE_SPACES]
 
-_MAX_REMEMBERED_WORDS = 1 << 19
-_MAX_REMEMBERED_LENGTH = 40
+# No word holds this, since a word ends where a space follows another character.
+_END_OF_WORD = "\0 "
+
+_BYTES_COUNTED_AT_ONCE = 1 << 23
 
 
 class Tokenizer:
@@ -45,14 +46,14 @@ class Tokenizer:
         self.end_of_text = max(ranks.values()) + 1
 
     def count(self, text: Column) -> Column:
-        """The exact number of tokens. Words recur, so each task encodes a word only once."""
-        ranks = self._ranks
+        """The exact number of tokens. Words recur, so a run of texts encodes each only once."""
+        ranks, marks = self._ranks, {_END_OF_WORD: self.end_of_text}
 
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens_in = _WordCounts(_encoding(ranks.value)).__getitem__
+            encoding = _encoding(ranks.value, marks)
             for texts in batches:
-                words = map(_SPACED_WORD.findall, each_text(texts))
-                yield pa.array([sum(map(tokens_in, each)) for each in words], pa.int64())
+                chunks = byte_chunks(texts, _BYTES_COUNTED_AT_ONCE)
+                yield pa.array(np.concatenate([_count(chunk, encoding) for _, chunk in chunks]))
 
         return F.arrow_udf(count_tokens, "bigint")(text)
 
@@ -60,7 +61,7 @@ class Tokenizer:
         ranks = self._ranks
 
         def list_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = _encoding(ranks.value).encode_ordinary
+            encode = _encoding(ranks.value, {}).encode_ordinary
             for texts in batches:
                 tokens = [np.array(encode(text), np.int32) for text in each_text(texts)]
                 yield pa.array(tokens, pa.list_(pa.int32()))
@@ -68,20 +69,40 @@ class Tokenizer:
         return F.arrow_udf(list_tokens, "array<int>")(text)
 
 
-class _WordCounts(dict):
-    """The number of tokens by word, remembered in bounded memory."""
+def _count(texts: pa.LargeBinaryArray, encoding: tiktoken.Encoding) -> np.ndarray:
+    """The number of tokens in each text. One call encodes the distinct words of them all."""
+    words, offsets = _spaced_words(texts)
+    words = words.dictionary_encode()
+    listed = _END_OF_WORD.encode().join([*words.dictionary.to_numpy(zero_copy_only=False), b""])
+    tokens = encoding.encode_to_numpy(listed.decode(errors="replace"), allowed_special="all")
+    ends = np.flatnonzero(tokens == encoding.encode_single_token(_END_OF_WORD))
+    counts = np.diff(ends, prepend=-1) - 1
+    return np.diff(np.append(0, np.cumsum(counts[words.indices.to_numpy()]))[offsets])
 
-    def __init__(self, encoding: tiktoken.Encoding) -> None:
-        self._encode = encoding.encode_ordinary
 
-    def __missing__(self, word: str) -> int:
-        count = len(self._encode(word))
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = count
-        return count
+def _spaced_words(texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the space before it, and the texts' offsets among them.
 
-
-def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ``SPLIT_PATTERN`` always cuts where white space begins, so a text has as many tokens as its
+    words have. That holds for any choice of those cuts; the ones before an ASCII space are taken.
+    """
+    _, offset_buffer, byte_buffer = texts.buffers()
+    bounds = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(byte_buffer, np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    ends = np.flatnonzero(is_space[1:] & ~is_space[:-1])
+    last_bytes = data[ends - 1].astype(np.uint16) << 8 | data[ends]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[ends + 1] = ~np.isin(last_bytes, _WIDE_SPACE_ENDS)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(texts.type, len(cuts) - 1, buffers), np.searchsorted(cuts, bounds)
+
+
+def _encoding(ranks: dict[bytes, int], marks: dict[str, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding(
+        "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=marks
+    )

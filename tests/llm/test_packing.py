@@ -8,12 +8,14 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from rowhouse.llm import packing as packing_module
 from rowhouse.llm import queries
 from rowhouse.llm.packing import Packing, best_fit, pack_documents, packed_sequences
 from rowhouse.llm.tokens import Tokenizer
 from tests.llm import corpus
 from tests.llm.corpus import document, frame, prose
 from tests.support.compare import assert_rows
+from tests.support.plans import frames_given_to, operator_metrics
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +56,27 @@ def test_counting_by_word_equals_encoding_whole_texts(spark, tokenizer):
     assert wrong.collect() == []
 
 
+def test_counting_is_exact_around_every_kind_of_space_and_broken_bytes(spark, tokenizer):
+    # The texts are made up for the test, and some are not valid UTF-8 on purpose.
+    draw = random.Random(14)
+    spaces = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
+    bits = [*spaces, *[b" ", b"\n", b"word", b"\0", b"\xe2\x80", b"\x85", b"'"] * 3]
+    rows = [(b"".join(draw.choices(bits, k=n % 12)),) for n in range(3000)]
+    texts, text = spark.createDataFrame(rows, "raw binary"), F.col("raw").cast("string")
+    assert texts.where(tokenizer.count(text) != F.size(tokenizer.encode(text))).collect() == []
+
+
+def test_texts_are_not_shuffled_to_meet_their_groups(spark, as_if_large, monkeypatch):
+    texts = [prose(i % 4, 5000) for i in range(8)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")
+    docs = docs.selectExpr("*", "string(doc_id) AS source")
+    monkeypatch.setattr(queries, "read_documents", lambda *_: docs)
+    stored = frames_given_to(monkeypatch, packing_module, "materialize_measured")
+    pieces = queries.packed_pieces(spark, "")
+    shuffled = sum(sum(operator_metrics(step, "dataSize")) for step in [*stored, pieces])
+    assert 0 < shuffled < sum(map(len, texts)) / 10
+
+
 def test_the_sample_is_packed_tightly_and_without_conflicts(spark):
     texts = {row[0]: row[1] for row in corpus.sample_rows("documents")}
     bins = defaultdict(list)
