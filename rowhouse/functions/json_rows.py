@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowhouse.functions.sql import constant, is_one_of, let, quote, struct_of
+from rowhouse.functions.sql import constant, identifier, is_one_of, let, quote, struct_of
 
 _STRICT_JSON = f"""map(
     'allowSingleQuotes', 'false',
@@ -26,6 +27,12 @@ _NEXT_NUMBER = quote(
 )
 _MAY_HOLD_NUMBER = quote(r'"\s*:\s*[-0-9\[{]')
 
+# A valid string without surrogate escapes. Java tests listed characters faster than a range.
+_CONTROLS = "".join(f"\\x{code:02X}" for code in range(0x20))
+_UNESCAPED = rf'[^"\\{_CONTROLS}]*'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u(?![dD])\p{XDigit}{4})'
+_PLAIN_STRING = f'"(?>{_UNESCAPED}(?:{_ESCAPE}{_UNESCAPED})*+)"'
+
 _MEMBERS = "members"
 
 
@@ -53,7 +60,11 @@ def cells(line: str, names: Sequence[str]) -> Column:
     texts = f"transform({constant(list(names), 'array<string>')}, name -> {_MEMBERS}[name])"
     is_other = f"text IS NOT NULL AND NOT {is_one_of('key', names)}"
     others = f"map_filter({_MEMBERS}, (key, text) -> {is_other})"
-    return _parsed(line, struct_of({"texts": texts, "others": others}))
+    checked = _parsed(line, struct_of({"texts": texts, "others": others}))
+    usable = {name.lower() for name in names if re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII)}
+    if not names or len(usable) < len(names):
+        return checked
+    return F.when(_is_plain(line, names), _plain_cells(line, names)).otherwise(checked)
 
 
 def exported_attributes(line: str) -> str:
@@ -61,6 +72,23 @@ def exported_attributes(line: str) -> str:
     return f"from_json({line}, 'map<string,string>', {_STRICT_JSON})"
 
 
+def _is_plain(line: str, names: Sequence[str]) -> Column:
+    """Whether the line is as exports write it: a compact object of strings, in declared order.
+
+    Such a line is proven well-formed, so it can do without the costly checks of ``_parsed``.
+    """
+    members = "".join(rf'(?:"{name}":{_PLAIN_STRING}(?:,(?=")|(?=\}})))?+' for name in names)
+    pattern = quote(rf"\A\{{{members}\}}\z")
+    return F.expr(f"{line} RLIKE {pattern} AND is_valid_utf8({line})")
+
+
+def _plain_cells(line: str, names: Sequence[str]) -> Column:
+    fields = ", ".join(f"{identifier(name)} string" for name in names)
+    texts = f"array({', '.join(f'{_MEMBERS}.{identifier(name)}' for name in names)})"
+    texts = let(_MEMBERS, f"from_json({line}, {quote(fields)}, {_STRICT_JSON})", texts)
+    return F.expr(struct_of({"texts": texts, "others": "CAST(map() AS map<string,string>)"}))
+
+
 def _parsed(line: str, result: str) -> Column:
     """``result``, an expression of the line's members, or null if the line is malformed.
 

@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowhouse.functions.sql import identifier
 from rowhouse.operators.frames import summarize
+from rowhouse.operators.skew import fits_broadcast
+from rowhouse.storage.workspace import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -22,6 +25,23 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return latest.selectExpr(*_unpacked("latest", columns, *keys))
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key of a stored table, in which rows that share a key are copies.
+
+    The keys alone tell which rows are repeated. If those are few, no other row's texts move.
+    """
+    if all(kind != "string" for _, kind in rows.dtypes):
+        return rows.dropDuplicates([key])
+    counts = summarize(rows, [f"{key} AS _repeated"], "count(*) AS n")
+    repeated = materialize(counts.where("n > 1").drop("n"))
+    if not fits_broadcast(repeated):
+        return rows.dropDuplicates([key])
+    is_repeated = F.expr(f"{key} <=> _repeated")
+    single = rows.join(F.broadcast(repeated), is_repeated, "left_anti")
+    copies = rows.join(F.broadcast(repeated), is_repeated, "left_semi")
+    return single.union(copies.dropDuplicates([key]))
+
+
 def upsert(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per key of either side, from ``new`` where it has one, with the ``action`` taken.
 

@@ -18,7 +18,7 @@ from rowhouse.functions.sql import identifier, quote, total
 from rowhouse.lookups import LOOKUP_TABLES, lookup_schema
 from rowhouse.operators.formats import JSONL
 from rowhouse.operators.frames import literal_frame, summarize, summarize_each, union_labelled
-from rowhouse.operators.merge import upsert
+from rowhouse.operators.merge import upsert, without_copies
 from rowhouse.operators.records import check_lines, clean_rows
 from rowhouse.plans import (
     erasure,
@@ -401,7 +401,7 @@ def release_updated_dataset(
     Export.of(in_parts).require_possible(dataset)
 
     def update(schema: TableSchema) -> dict:
-        old = site_table(spark, data_dir, schema).dropDuplicates(["id"]).toDF(*schema.columns)
+        old = without_copies(site_table(spark, data_dir, schema), "id").toDF(*schema.columns)
         n_old = dataset.table(schema).write_if_empty(old).read().count()
         lines = lines_to_parse(spark, data_dir, schema)
         appended = refresh.append_lines(lines, schema, dataset, Export.NONE)

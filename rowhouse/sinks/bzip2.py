@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import bz2
+import sys
 from codecs import BOM_UTF8
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +21,14 @@ from rowhouse.storage.joining import join_files, require_joinable
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import staging
 
+# Tasks get this module's code with the job, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The line reader drops a leading byte-order mark, so it is put back as a stream of its own.
 _MARK_STREAM = bz2.compress(BOM_UTF8)
+
+# Streams go through the line writer. Each is followed by an empty one, whose last byte is left for
+# the writer to add as its line separator.
 _EMPTY_STREAM = bz2.compress(b"")
 
 
@@ -68,21 +81,39 @@ def _read_lines(file: Location) -> DataFrame:
 
 
 def _compress_splits(source: Location, stage: Location) -> list[Location]:
-    """One stream per split, in order. The name of a split sorts by its part and its offset."""
-    split = "format_string('%s-%020d', _metadata.file_name, _metadata.file_block_start) AS split"
-    lines = _read_lines(source).selectExpr(split, "monotonically_increasing_id() position", "value")
+    """One stream per split, in order. The name of a split sorts by its part and its offset.
+
+    Tasks use libbz2, because Hadoop's codec is much slower where it lacks its native library.
+    """
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, runs in groupby(_texts_by_split(batches), itemgetter(0)):
+            compressor = bz2.BZ2Compressor()
+            blocks = [compressor.compress(text) for _, text in runs]
+            stream = b"".join([*blocks, compressor.flush(), _EMPTY_STREAM[:-1]])
+            yield pa.record_batch({"split": [split], "stream": [stream]})
+
+    place = ("_metadata.file_name", "_metadata.file_block_start")
+    lines = _read_lines(source).selectExpr(*place, r"binary(value || '\n') AS line")
+    streams = lines.mapInArrow(compress, "split string, stream binary")
     written = stage / "splits"
-    writer = lines.sortWithinPartitions("split", "position").drop("position").write
-    writer.partitionBy("split").option("maxRecordsPerFile", 0).text(str(written), "bzip2")
+    writer = streams.selectExpr("split", "string(stream)").write.partitionBy("split")
+    writer.text(str(written), "none", lineSep=_EMPTY_STREAM[-1:].decode())
     return [stream for split in written.children() for stream in split.children()]
 
 
-def _without_last_byte(stream: Location, folder: Location) -> list[Location]:
-    """Have a task redo the last split, to take off the line feed that the line writer added.
+def _texts_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each batch's runs of lines from one split, joined, after the name of that split."""
+    for batch in batches:
+        files, starts, lines = batch.columns
+        changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        for first, stop in pairwise([0, *(np.flatnonzero(changes) + 1), len(lines)]):
+            text = b"".join(lines[first:stop].to_numpy(zero_copy_only=False))
+            yield f"{files[first].as_py()}-{starts[first].as_py():020d}", text
 
-    The new stream goes through that writer too. It is followed by an empty stream, whose last
-    byte is left for the writer to add as its line separator.
-    """
+
+def _without_last_byte(stream: Location, folder: Location) -> list[Location]:
+    """Have a task redo the last split, to take off the line feed that its last line was given."""
 
     def redo(streams: pa.Array) -> pa.Array:
         shortened = (bz2.decompress(content)[:-1] for content in streams.to_pylist())

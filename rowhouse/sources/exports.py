@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.functions.json_rows import exported_attributes
 from rowhouse.functions.sql import identifier, is_one_of, quote
 from rowhouse.storage.location import Location
 
+# Exports shrink six- to sixteenfold, so this much of a bzip2 file is ample work for one task.
+BZIP2_BYTES_PER_TASK = 4 << 20
+
 
 def read_objects(files: Sequence[Location]) -> DataFrame:
     """The objects of JSON Lines files or JSON array files, as ``file_name`` and the map ``attrs``.
@@ -17,16 +20,29 @@ def read_objects(files: Sequence[Location]) -> DataFrame:
     Arrays are written with one object per line, so they too can be split among tasks. A file may
     be a folder of parts.
     """
-    lines = files[0].spark.read.text([file.pattern for file in files])
+    spark = files[0].spark
+    is_compressed = any(file.name.endswith(".bz2") for file in files)
+    reader = _with_small_splits(spark).read if is_compressed else spark.read
+    lines = reader.text([file.pattern for file in files])
     name = "_metadata.file_name"
     if folders := [file.name for file in files if file.is_folder()]:
         folder = "split_part(_metadata.file_path, '/', -2)"
         name = f"if({is_one_of(folder, folders)}, {folder}, {name})"
     attrs = exported_attributes("if(startswith(value, ','), substr(value, 2), value)")
     objects = lines.where("endswith(value, '}')")
-    return objects.selectExpr(f"{name} AS file_name", f"{attrs} AS attrs")
+    # A union belongs to the session of its first frame, and a scan keeps the splits of its own.
+    nothing = spark.read.schema("file_name string, attrs map<string,string>").parquet()
+    return nothing.union(objects.selectExpr(f"{name} AS file_name", f"{attrs} AS attrs"))
 
 
 def text_columns(names: Iterable[str]) -> list[str]:
     """One string column per name from ``attrs``, null where an object lacks the key."""
     return [f"attrs[{quote(name)}] AS {identifier(name)}" for name in names]
+
+
+def _with_small_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session for reading bzip2. The size of splits is no option of a single read."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    copy.conf.set("spark.sql.files.maxPartitionBytes", min(usual, BZIP2_BYTES_PER_TASK))
+    return copy

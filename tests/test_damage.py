@@ -26,11 +26,13 @@ RECORD = {
     "Date": "2020-02-28T23:59:50.123",
     "TagBased": "True",
 }
+COMPACT_JSON = json.dumps(RECORD, separators=(",", ":"), ensure_ascii=False)
 SPLINTERS = [*"\"'<>&;#/\\=,:{}[] \t\f\x00\x7f+-.0139Tux", "é", "null", ' Id="1"', ',"Id":1', ""]
 
 FORMATS = {
     "xml": (XML, xml_line(RECORD), is_xml_row, parse_xml),
     "jsonl": (JSONL, json.dumps(RECORD), lambda line: line.strip(" \t"), parse_json),
+    "compact": (JSONL, COMPACT_JSON, lambda line: line.strip(" \t"), parse_json),
 }
 
 

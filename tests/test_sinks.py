@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rowhouse.plans.release import checksum_manifest, compress_exports
+from rowhouse.sinks.bzip2 import compress_file
 from rowhouse.sinks.tables import Table, TableNotEmptyError, VersionedTable
 from rowhouse.sinks.text_files import (
     unpack_files,
@@ -21,6 +22,7 @@ from rowhouse.sinks.text_files import (
     write_jsonl_shards,
     write_single_file,
 )
+from rowhouse.sources import exports
 from rowhouse.storage import joining
 from rowhouse.storage.location import Location
 from rowhouse.storage.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
@@ -174,6 +176,28 @@ def test_compression_keeps_every_byte(spark, folder):
     assert_rows(checksum_manifest(spark, written).drop("n_bytes", "compressed_bytes"), expected)
 
 
+def test_parts_that_share_a_task_are_compressed_by_libbz2_in_order(spark, folder):
+    parts = [b"".join(b"%d of %d\n" % (n, size) for n in range(size)) for size in (5, 90, 40) * 9]
+    for number, part in enumerate(parts):
+        (folder / "a.jsonl" / f"part-{number:02d}").write_bytes(part)
+    with settings(spark, SMALL_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        written = compress_file(folder / "a.jsonl", folder / "a.jsonl.bz2").read_bytes()
+    assert bz2.decompress(written) == b"".join(parts)
+    assert written == b"".join(bz2.compress(part) + bz2.compress(b"") for part in parts)
+
+
+def test_a_compressed_file_is_read_back_in_small_splits(spark, folder, monkeypatch):
+    monkeypatch.setattr(exports, "BZIP2_BYTES_PER_TASK", 500, raising=False)
+    plain = write_single_file(objects(spark, 5000, 1), folder / "a.jsonl")
+    with settings(spark, SMALL_SPLITS):
+        file = compress_file(plain, folder / "a.jsonl.bz2")
+    before = spark.conf.getAll
+    found = exports.read_objects([file]).selectExpr("int(attrs.id)")
+    assert found.rdd.getNumPartitions() >= file.size() // 500 > 1
+    assert found.sparkSession is spark and spark.conf.getAll == before
+    assert_rows(found, zip(range(5000)))
+
+
 def test_a_line_table_is_unpacked_in_order(spark, folder):
     lines = spark.range(0, 600, 1, 5).selectExpr(
         "-id AS line_id", "'f ' || id % 2 AS file_name", "string(id) AS line"
